@@ -39,14 +39,15 @@ def parse_object(rows: DataFrame, value: Column, schema: T.StructType | T.MapTyp
     is_well_formed = F.from_json(_framed(text), record(_closed=BOOLEAN), _STRICT)["_closed"]
     is_one_value = (F.size(frame["items"]) == 1) & F.when(has_fault, is_well_formed).otherwise(frame["_closed"])
 
-    rows = _with_fenced_column(rows, "_frame", _read_frame(utf8_text(value), schema))
-    rows = _with_fenced_column(rows, "doc", F.when(is_one_value, _with_numbers_as_sent(first_reading, text, schema)))
-    return rows.withColumn("has_unfit_field", F.col("doc").isNotNull() & has_fault).drop("_frame")
-
-
-def _with_fenced_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters don't inline and recompute it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    doc = F.when(is_one_value, _with_numbers_as_sent(first_reading, text, schema))
+    return (
+        rows.withColumn("_frame", _read_frame(utf8_text(value), schema))
+        .withColumns({"_doc": doc, "_has_fault": has_fault})
+        # Later filters can't pass a generator, so they don't inline the parse and repeat it.
+        .withColumn("doc", F.explode(F.array("_doc")))
+        .withColumn("has_unfit_field", F.col("doc").isNotNull() & F.col("_has_fault"))
+        .drop("_frame", "_doc", "_has_fault")
+    )
 
 
 def _framed(text: Column) -> Column:

@@ -174,7 +174,7 @@ FROM {_ORDER_REQUESTS} WHERE total_amount IS NOT NULL AND problem IS NOT NULL
 
 CHECK_ORDER_TOTALS = f"""
 SELECT order_id, total_amount, count(order_item_id) AS item_count, coalesce({exact_sum("subtotal")}, 0) AS items_total,
-    count(order_item_id) FILTER (NOT coalesce(subtotal = quantity * unit_price, false)) AS bad_items,
+    count(order_item_id) FILTER (NOT coalesce(subtotal = quantity * unit_price::DECIMAL(28, 2), false)) AS bad_items,
     total_amount - items_total AS difference
 FROM shop_orders LEFT JOIN shop_order_items USING (order_id) GROUP BY 1, 2
 HAVING item_count = 0 OR bad_items > 0 OR difference IS DISTINCT FROM 0
