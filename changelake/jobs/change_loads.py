@@ -14,6 +14,7 @@ from changelake.operators.keyed import absent_from, first_per_key, union_all
 from changelake.operators.state import snapshot_rows
 from changelake.schemas import MESSAGE_ID, ORDER_IMAGE
 from changelake.session import materialize
+from changelake.storage import folders
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.layouts import BY_ARRIVAL_DAY
 from changelake.storage.table import Table
@@ -25,6 +26,7 @@ SOUND_CHANGES = "sound_changes"
 QUARANTINE = "quarantine"
 UNRECOVERABLE = "unrecoverable_letters"
 _CHANGE_ID = ("order_id", "operation", "event_time")
+_SNAPSHOT_BEGUN, _SNAPSHOT_DONE = "begun.json", "done.json"
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
@@ -33,12 +35,21 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 
 def start_from_snapshot(orders: DataFrame, taken_at: datetime, messages: DataFrame, log: Table) -> int:
-    """Begin a log with a snapshot of ``orders``, then add the changes. A later start adds only new changes."""
+    """Begin a log with a snapshot of ``orders``, then add the changes. A later start adds only new changes.
+
+    Markers around the first write tell a finished snapshot from one that must be taken again.
+    """
     changes = log_rows(order_changes(messages)).distinct().withColumn("origin", F.lit("topic"))
-    log.prepare(changes.schema)
-    if not log.read().isEmpty():
+    markers = folders.child(log.database_folder, "_snapshots", log.short_name)
+    marked = folders.entry_names(log.spark, markers)
+    if _SNAPSHOT_DONE in marked or not (_SNAPSHOT_BEGUN in marked or log.is_empty()):
         return insert_if_absent(log, materialize(changes), MESSAGE_ID)
-    return log.rewrite(union_all([changes, snapshot_rows(orders, taken_at).withColumn("origin", F.lit("snapshot"))]))
+    if _SNAPSHOT_BEGUN not in marked:
+        folders.write_marker(log.spark, folders.child(markers, _SNAPSHOT_BEGUN), taken_at.isoformat())
+    snapshot = snapshot_rows(orders, taken_at).withColumn("origin", F.lit("snapshot"))
+    written = log.overwrite(union_all([changes, snapshot]))
+    folders.write_marker(log.spark, folders.child(markers, _SNAPSHOT_DONE), taken_at.isoformat())
+    return written
 
 
 def append_changes(messages: DataFrame, table: Table, image: StructType) -> list[tuple[str, str]]:

@@ -16,7 +16,7 @@ from changelake.operators.state import is_delete, log_order
 from changelake.operators.statistics import STATS_FIELDS, daily_order_stats
 from changelake.schemas import INT, TIMESTAMP, record
 from changelake.session import materialize
-from changelake.storage.latest import LatestMerge
+from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_ORDER_BLOCK, BY_ORDER_DAY
 from changelake.storage.table import Table
 from changelake.storage.warehouse import Warehouse
@@ -65,25 +65,36 @@ def refresh_current(log: DataFrame, warehouse: Warehouse, name: str = CURRENT_ST
     number. Two companion tables hold each order's last change and how far the log is loaded; they
     are written last, so a load that stops midway is simply done again.
     """
-    stats = warehouse.daily_stats(name)
-    loads = warehouse.table(f"{name}_loads")
+    stats, loads = warehouse.daily_stats(name), warehouse.table(f"{name}_loads")
     loads.prepare(_LOADS)
     load_number, loaded = loads.read().agg(F.count("*"), F.unix_micros(F.max("loaded_through"))).first()
     new_rows = log if loaded is None else log.where(F.col("processed_time") > instant(loaded))
-    newest = instant(new_rows.agg(F.unix_micros(F.max("processed_time"))).first()[0])
-
-    order = log_order(log)
-    changes = new_rows.where(F.col("order_id").isNotNull() & (F.col("processed_time") <= newest))
-    orders = warehouse.table(f"{name}_orders", BY_ORDER_BLOCK)
-    merge = LatestMerge.of(orders, changes.select("order_id", *STATS_FIELDS, "operation", *order), "order_id", order)
-
-    def live_by_day(rows: DataFrame) -> DataFrame:
-        return rows.where(~is_delete()).withColumn(stats.layout.column, utc_day("order_date"))
-
-    days = stats.partitions_of(live_by_day(union_all([merge.before, merge.after])))
-    figures = daily_order_stats(live_by_day(merge.merged()).where(stats.within(days)))
-    stats.rewrite(figures.withColumn("last_load", F.lit(load_number)), days)
-    merge.store()
-    loads.append(literal_rows(warehouse.spark, [(load_number, newest)], _LOADS))
-    logger.info("%s: load %d touched %d days", stats.name, load_number, len(days))
+    load_end = instant(new_rows.agg(F.unix_micros(F.max("processed_time"))).first()[0])
+
+    orders = LatestRows(warehouse.table(f"{name}_orders", BY_ORDER_BLOCK), "order_id", log_order(log))
+    new_rows = new_rows.where(F.col("order_id").isNotNull() & (F.col("processed_time") <= load_end))
+    # Ids rise with time, so with the day stored beside each order a scan skips the other days' row groups.
+    day = utc_day("order_date").alias(stats.layout.column)
+    changes = new_rows.select("order_id", *STATS_FIELDS, "operation", *orders.order, day)
+    orders.prepare(changes.schema)
+    newest = materialize(orders.last_of(changes))
+
+    days = _recompute_touched_days(orders, newest, stats, load_number)
+    orders.merge(newest)
+    loads.append(literal_rows(warehouse.spark, [(load_number, load_end)], _LOADS))
+    logger.info("%s: load %d touched %d days", stats.name, load_number, days)
+    return days
+
+
+def _recompute_touched_days(orders: LatestRows, newest: DataFrame, stats: Table, load_number: int) -> int:
+    if orders.table.is_empty():
+        touching = current = newest
+    else:
+        before = orders.look_up(newest)
+        after = materialize(orders.last_of(before, newest))
+        unchanged = balanced_join(orders.read(), before.select("order_id"), ["order_id"], "left_anti")
+        touching, current = union_all([before, after]), union_all([unchanged, after])
+    days = stats.partitions_of(touching.where(~is_delete()))
+    figures = daily_order_stats(current.where(~is_delete() & stats.within(days)))
+    stats.overwrite(figures.withColumn("last_load", F.lit(load_number)), days)
     return len(days)

@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.times import MICROSECOND, shifted
+from changelake.functions.times import MICROSECOND, instant, shifted
 from changelake.operators.flat_rows import archived_orders, typed_orders
 from changelake.operators.json_objects import parse_object
-from changelake.operators.lag import unread_ranges
+from changelake.operators.lag import group_positions, unread_ranges
 from changelake.operators.topics import in_offset_ranges
 from changelake.schemas import COMMITS, FLAT_ORDER, MESSAGE_ID, TOPIC_PARTITION
 from changelake.session import materialize
-from changelake.sources.topics import TopicSource
+from changelake.sources.topics import Offsets, TopicSource
 from changelake.storage import folders
 from changelake.storage.table import Table, counted
 from changelake.storage.warehouse import Warehouse
@@ -25,8 +25,9 @@ logger = logging.getLogger(__name__)
 
 FLAT_ORDERS = "flat_orders"
 ARCHIVE = "order_archive"
+_EXPORT_ENTRIES = ("part-", "_SUCCESS", "_temporary")
 _SAMPLE_ROWS = 5
-_ROWS_PER_ARCHIVE_FILE = 2_000_000
+_SMALL_RUN_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,10 @@ def export_folder(spark: SparkSession, source: TopicSource, folder: str) -> Load
 
     A folder that holds anything but an earlier export is refused, in case the path is a mistake.
     """
-    if strangers := [name for name in folders.entry_names(spark, folder) if not name.startswith(("part-", "_SUCCESS"))]:
+    if strangers := [name for name in folders.entry_names(spark, folder) if not name.startswith(_EXPORT_ENTRIES)]:
         raise ValueError(f"{folder} is not a Parquet export: it holds {strangers[0]}")
-    report = _load(
-        source.read(spark),
-        lambda rows: counted(rows, lambda data: data.write.parquet(folder, mode="overwrite", compression="snappy")),
-        lambda: spark.read.parquet(folder),
-    )
+    messages = source.read(spark)
+    report = _load(messages, lambda rows: _save(rows, folder, "overwrite"), lambda: spark.read.parquet(folder))
     if report.messages_read:
         report = replace(report, files=tuple(sorted(spark.read.parquet(folder).inputFiles())))
     logger.info("%s: %s", folder, report)
@@ -86,8 +84,8 @@ def archive_messages(source: TopicSource, warehouse: Warehouse, name: str = ARCH
     expected = messages.count()
     written = 0
     if expected:
-        packed = rows.repartition(1) if expected <= _ROWS_PER_ARCHIVE_FILE else rows
-        written = counted(packed, lambda data: data.write.parquet(warehouse.folder(name), "append", compression="snappy"))
+        packed = rows.repartition(1) if expected <= _SMALL_RUN_ROWS else rows
+        written = _save(packed, warehouse.folder(name), "append")
     report = LoadReport(written, written, written, schema=rows.schema.simpleString())
     logger.info("%s: %s", warehouse.folder(name), report)
     return report
@@ -100,14 +98,18 @@ def load_from_bookmarks(source: TopicSource, bookmarks: Table, group: str, folde
     A run that stops between the two writes loads its messages again; none is ever skipped.
     """
     bookmarks.prepare(COMMITS)
-    messages = source.read(bookmarks.spark)
-    ranges = materialize(unread_ranges(messages, bookmarks.read(), group).where("start_offset < end_offset"))
-    if ranges.isEmpty():
+    positions = materialize(group_positions(bookmarks.read(), group))
+    messages = source.read(bookmarks.spark, skippable=_as_offsets(positions))
+    ranges = materialize(unread_ranges(messages, positions))
+    oldest = instant(ranges.agg(F.unix_micros(F.min("oldest_time"))).first()[0])
+    if oldest is None:
         return 0
-    rows = parse_object(in_offset_ranges(messages, ranges), F.col("msg_value"), FLAT_ORDER).select(
+    # The bound on time drops no unread message. It lets the scan skip the payloads of older files.
+    unread = in_offset_ranges(messages.where(F.col("msg_time") >= oldest), ranges)
+    rows = parse_object(unread, F.col("msg_value"), FLAT_ORDER).select(
         *MESSAGE_ID, "msg_time", "doc.*", F.col("msg_value").isNull().alias("is_tombstone")
     )
-    loaded = counted(rows.distinct(), lambda data: data.write.parquet(folder, "append", compression="snappy"))
+    loaded = _save(rows.distinct(), folder, "append")
     # The newest commit wins, so ours must be later than the one it follows even if clocks disagree.
     committed_at = F.greatest(F.current_timestamp(), shifted("committed_at", MICROSECOND))
     bookmarks.append(
@@ -120,3 +122,15 @@ def load_from_bookmarks(source: TopicSource, bookmarks: Table, group: str, folde
     )
     logger.info("%s: loaded %d messages for %s", folder, loaded, group)
     return loaded
+
+
+def _as_offsets(positions: DataFrame) -> Offsets:
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in positions.select(*TOPIC_PARTITION, "committed_offset").collect():
+        offsets.setdefault(topic, {})[partition] = offset
+    return offsets
+
+
+def _save(rows: DataFrame, folder: str, mode: str) -> int:
+    options = {"compression": "snappy"} | folders.fresh_attempt()
+    return counted(rows, lambda data: data.write.options(**options).parquet(folder, mode))

@@ -85,6 +85,6 @@ def merge_customer_history(
     changes = materialize(changes.distinct())
     insert_if_absent(known, changes, ["customer_id", *MESSAGE_ID])
     touched = known.partitions_of(changes)
-    written = history.rewrite(versions(known.rows(touched), "customer_id", ARRIVAL_ORDER, CUSTOMER_FIELDS), touched)
+    written = history.overwrite(versions(known.rows(touched), "customer_id", ARRIVAL_ORDER, CUSTOMER_FIELDS), touched)
     logger.info("%s: wrote %d versions in %d blocks", history.name, written, len(touched))
     return history

@@ -13,7 +13,7 @@ from changelake.functions.money import double_total
 from changelake.functions.times import HOUR, instant
 from changelake.jobs import daily_stats
 from changelake.jobs.change_loads import quarantine_table
-from changelake.operators.lag import unread_ranges
+from changelake.operators.lag import group_positions, unread_ranges
 from changelake.operators.quality import quality_report
 from changelake.operators.reports import literal_rows
 from changelake.sources.topics import TopicSource
@@ -78,14 +78,23 @@ def hourly_run(
         return HourlyReport(last_message, capture_ok=False)
 
     unread = F.zeroifnull(F.sum(F.col("end_offset") - F.col("start_offset")))
-    total_lag = unread_ranges(messages, commits, group).agg(unread).first()[0]
+    total_lag = unread_ranges(messages, group_positions(commits, group)).agg(unread).first()[0]
 
     log, stats = warehouse.open(CHANGE_LOG), warehouse.daily_stats()
     daily_stats.publish(log.read(), stats)
     stats_rows, revenue = stats.read().agg(F.count("*"), F.zeroifnull(double_total(F.col("total_revenue")))).first()
 
     log_rows, updated = log.read().agg(F.count("*"), F.unix_micros(F.max("processed_time"))).first()
-    report = HourlyReport(last_message, True, total_lag, stats_rows, revenue, log_rows, instant(updated), log.location())
+    report = HourlyReport(
+        last_message_time=last_message,
+        capture_ok=True,
+        total_lag=total_lag,
+        stats_rows=stats_rows,
+        stats_revenue=revenue,
+        log_rows=log_rows,
+        last_update=instant(updated),
+        log_location=log.location(),
+    )
     logger.info("%s", report)
     return report
 
@@ -100,7 +109,9 @@ def nightly_run(table: Table, target_bytes: int = maintenance.TARGET_FILE_BYTES)
         table.spark.sql(table.analyze_statement())
         logger.info("to free unused files of %s, run: %s", table.name, "; ".join(table.cleanup_statements()))
         return None
-    return NightlyReport(maintenance.compact(table, target_bytes), maintenance.vacuum(table), maintenance.analyze(table))
+    compaction = maintenance.compact(table, target_bytes)
+    cleanup = maintenance.vacuum(table)
+    return NightlyReport(compaction, cleanup, maintenance.analyze(table))
 
 
 def topic_to_statistics(source: TopicSource, warehouse: Warehouse, now: datetime) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from changelake.functions.times import HOUR, parse_instant, period_number, seconds_between
 from changelake.functions.values import header_text
 from changelake.operators.json_objects import parse_object
-from changelake.operators.keyed import union_all
 from changelake.operators.reports import as_rows
 from changelake.schemas import MESSAGE_ID, STRING, record
 from changelake.session import materialize

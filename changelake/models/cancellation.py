@@ -27,8 +27,9 @@ def score_cancellation_risk(orders: DataFrame, cutoff: datetime) -> DataFrame:
     """
     labelled = orders.withColumn("was_cancelled", F.equal_null("status", F.lit(CANCELLED)))
     past, recent = labelled.where(F.col("created_at") < cutoff), labelled.where(F.col("created_at") >= cutoff)
-    records = past.groupBy("customer_id").agg(F.count("*").alias("orders"), F.count_if("was_cancelled").alias("cancels"))
-    records = materialize(records)
+    records = materialize(
+        past.groupBy("customer_id").agg(F.count("*").alias("orders"), F.count_if("was_cancelled").alias("cancels"))
+    )
     total, cancels = records.agg(F.zeroifnull(F.sum("orders")), F.zeroifnull(F.sum("cancels"))).first()
     overall_rate = (cancels + 1) / (total + 2)
     if cancels in (0, total):
@@ -37,13 +38,14 @@ def score_cancellation_risk(orders: DataFrame, cutoff: datetime) -> DataFrame:
     # A training order is left out of its customer's record, or the record would give its label away.
     label = F.col("was_cancelled").cast("int")
     features = array_to_vector(F.array(*_features(F.col("orders") - 1, F.col("cancels") - label, overall_rate)))
-    training = balanced_join(past, records, ["customer_id"], "left").select(label.alias("label"), features.alias("features"))
+    past, recent = (balanced_join(rows, records, ["customer_id"], "left") for rows in (past, recent))
+    training = past.select(label.alias("label"), features.alias("features"))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(training)
 
     terms = zip(model.coefficients.toArray().tolist(), _features(F.col("orders"), F.col("cancels"), overall_rate))
     log_odds = sum((weight * feature for weight, feature in terms), F.lit(model.intercept))
     risk = F.round(1 / (1 + F.exp(-log_odds)), 8)
-    return balanced_join(recent, records, ["customer_id"], "left").select("order_id", "was_cancelled", risk.alias("risk"))
+    return recent.select("order_id", "was_cancelled", risk.alias("risk"))
 
 
 def _features(orders: Column, cancels: Column, overall_rate: float) -> list[Column]:
@@ -56,4 +58,5 @@ def _features(orders: Column, cancels: Column, overall_rate: float) -> list[Colu
         F.col("customer_id").isNull(),
         *[day_part == part for part in range(_DAY_PARTS)],
     ]
-    return [F.log1p(F.abs(F.zeroifnull(amount))), F.log(own_rate / (1 - own_rate)), *[flag.cast("double") for flag in flags]]
+    measures = [F.log1p(F.abs(F.zeroifnull(amount))), F.log(own_rate / (1 - own_rate))]
+    return measures + [flag.cast("double") for flag in flags]

@@ -21,8 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     in number, and a chain about halves in length with every pass.
     """
     one, other = edges.columns
-    proper = edges.where(F.col(one) != F.col(other))
-    links = materialize(proper.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct())
+    downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while True:
         ends = [{"end": F.col("node"), "other": F.col("root")}, {"end": F.col("root"), "other": F.col("node")}]
         non_roots = materialize(

@@ -1,14 +1,16 @@
 """Bulk inserts under two unique columns, decided exactly as inserting row by row would.
 
 A request is inserted unless an earlier *inserted* request holds its id or email, so a decision
-can depend on a chain of any length. One distributed pass settles every request that is first on
+can depend on a chain of any length. A distributed pass settles every request that is first on
 both of its values, along with all that it blocks; that is nearly everything, hot values included.
-What stays contested falls apart into independent groups, which tasks walk in order, a bounded
-number of requests at a time.
+Passes are repeated while they halve what is left. The long chains that stay contested fall apart
+into independent groups, which tasks walk in order, a bounded number of requests at a time.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ _UNIQUE = ("customer_id", "email")
 _REQUESTS_PER_WALK = 200_000
 
 
-def insert_outcomes(customers: DataFrame, requests: DataFrame, requests_per_walk: int = _REQUESTS_PER_WALK) -> DataFrame:
+def insert_outcomes(
+    customers: DataFrame, requests: DataFrame, requests_per_walk: int = _REQUESTS_PER_WALK
+) -> DataFrame:
     """Each request's ``outcome``: 'invalid', 'id_taken', 'email_taken' or 'inserted'."""
     queue = requests.select("request_id", "received_at", *_UNIQUE).distinct()
     for name in _UNIQUE:
@@ -48,9 +52,12 @@ def insert_outcomes(customers: DataFrame, requests: DataFrame, requests_per_walk
 
 def _winners(candidates: DataFrame, requests_per_walk: int) -> DataFrame:
     """The candidates that get inserted."""
-    winners = [materialize(_first_on_both(candidates))]
-    contested = materialize(_unblocked(candidates, winners[0]))
-    remaining = contested.count()
+    winners, contested = [], candidates
+    before = remaining = math.inf
+    while requests_per_walk < remaining <= before / 2:
+        winners.append(materialize(_first_on_both(contested)))
+        contested = materialize(_unblocked(contested, winners[-1]))
+        before, remaining = remaining, contested.count()
     if remaining > requests_per_walk:
         lanes = 4 * remaining // requests_per_walk
         linked = with_linked_group(contested, "request_id", _UNIQUE)

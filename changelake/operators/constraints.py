@@ -53,10 +53,9 @@ def unique_conflicts(existing: DataFrame, requests: DataFrame, column: str) -> D
 def check_required(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per mandatory column with its nulls, from a single scan."""
     counts = rows.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(name).isNull()).alias(name) for name in columns])
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        as_rows({"column_name": F.lit(name), "row_count": F.col("_rows"), "null_count": F.col(name)} for name in columns),
-    ).withColumn("passed", F.col("null_count") == 0)
+    entries = [{"column_name": F.lit(name), "row_count": F.col("_rows"), "null_count": F.col(name)} for name in columns]
+    checks = counts.select(F.lit(table_name).alias("table_name"), as_rows(entries))
+    return checks.withColumn("passed", F.col("null_count") == 0)
 
 
 def check_lengths(table_name: str, rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:

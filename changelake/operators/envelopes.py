@@ -82,7 +82,8 @@ def with_recovered_change(letters: DataFrame) -> DataFrame:
     plain = envelope()
     outer = F.struct(*[F.col("doc")[name].alias(name) for name in plain.names])
     rows = parse_object(letters, F.col("msg_value"), extended(plain, payload=plain))
-    return rows.withColumns(_change_columns(F.coalesce("doc.payload", outer), ORDER_IMAGE)).drop("doc", "has_unfit_field")
+    change = _change_columns(F.coalesce("doc.payload", outer), ORDER_IMAGE)
+    return rows.withColumns(change).drop("doc", "has_unfit_field")
 
 
 def log_rows(changes: DataFrame, image: StructType = ORDER_IMAGE) -> DataFrame:

@@ -58,30 +58,29 @@ def decode_encodings(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_row(messages: DataFrame, table: CapturedTable, any_encoding: bool = False) -> DataFrame:
-    """Every message with the typed columns of ``table`` and ``is_delete``.
-
-    A tombstone has only the id from its key; a message without a readable id has a null one.
-    Money is decimal text and times are epoch milliseconds, unless ``any_encoding`` also allows
-    base64 money, epoch microseconds and ISO times.
+def with_row(
+    messages: DataFrame, table: CapturedTable, only: Column | None = None, any_encoding: bool = False
+) -> DataFrame:
+    """Add each message's typed row, as a struct named after ``table``. A tombstone's has just its key's id.
+
+    The row is null without a readable id, and for messages that don't meet ``only``. Money is
+    decimal text and times are epoch milliseconds, unless ``any_encoding`` also allows base64
+    money, epoch microseconds and ISO times.
     """
-    is_delete = F.col("msg_value").isNull()
     sent = record(**{field.name: _sent_type(field.dataType, any_encoding) for field in table.schema})
-    columns = {
-        field.name: F.when(~is_delete, _typed(F.col("doc")[field.name], field.dataType, any_encoding))
-        for field in table.schema
-    }
-    return (
-        parse_object(messages, F.coalesce("msg_value", "msg_key"), sent)
-        .withColumns(columns | {table.key: F.col("doc")[table.key], "is_delete": is_delete})
-        .drop("doc", "has_unfit_field")
-    )
+    text, doc, has_value = F.coalesce("msg_value", "msg_key"), F.col("doc"), F.col("msg_value").isNotNull()
+    fields = {
+        field.name: F.when(has_value, _typed(doc[field.name], field.dataType, any_encoding)) for field in table.schema
+    } | {table.key: doc[table.key]}
+    row = F.when(doc[table.key].isNotNull(), F.struct(*[value.alias(name) for name, value in fields.items()]))
+    parsed = parse_object(messages, text if only is None else F.when(only, text), sent)
+    return parsed.select(*messages.columns, row.alias(table.name))
 
 
 def row_changes(messages: DataFrame, table: CapturedTable) -> DataFrame:
     """The messages with a readable id: position, arrival time, the table's columns and ``is_delete``."""
-    rows = with_row(messages, table).where(F.col(table.key).isNotNull())
-    return rows.select(*MESSAGE_ID, "msg_time", *table.schema.names, "is_delete")
+    rows = with_row(messages, table).where(F.col(table.name).isNotNull())
+    return rows.select(*MESSAGE_ID, "msg_time", f"{table.name}.*", F.col("msg_value").isNull().alias("is_delete"))
 
 
 def last_changes(messages: DataFrame, table: CapturedTable) -> DataFrame:

@@ -88,8 +88,9 @@ def status_transitions(log: DataFrame) -> DataFrame:
         F.avg(F.col("micros") / 1e6).alias("avg_seconds"),
         (F.max("micros") / 1e6).alias("max_seconds"),
     )
-    return totals.join(exact_median(moves, pair, "micros"), pair).select(
-        *pair, "move_count", "order_count", "avg_seconds", (F.col("median") / 1e6).alias("median_seconds"), "max_seconds"
+    medians = exact_median(moves, pair, "micros").withColumn("median_seconds", F.col("median") / 1e6)
+    return totals.join(medians, pair).select(
+        *pair, "move_count", "order_count", "avg_seconds", "median_seconds", "max_seconds"
     )
 
 

@@ -65,7 +65,11 @@ def _with_numbers_as_sent(doc: Column, text: Column, schema: T.DataType) -> Colu
     if not fields:
         return doc
     quote = F.lit('"')
-    respelled = [field.rlike(_PRINTED_DOUBLE) & ~text.contains(F.concat(quote, field, quote)) for _, field in fields]
+    # Cheapest test first: nearly every row is settled before the pattern is tried.
+    respelled = [
+        field.contains(".") & ~text.contains(F.concat(quote, field, quote)) & field.rlike(_PRINTED_DOUBLE)
+        for _, field in fields
+    ]
     names = "|".join(sorted({re.escape(name) for name, _ in fields}))
     quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
     return F.when(reduce(or_, respelled), F.get(_read_frame(quoted, schema)["items"], 0)).otherwise(doc)

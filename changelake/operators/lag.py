@@ -11,8 +11,7 @@ from changelake.functions.times import HOUR, period_start, seconds_between
 from changelake.functions.values import is_true
 from changelake.operators.keyed import balanced_join
 from changelake.operators.timeline import greatest_as_of
-from changelake.operators.topics import offset_bounds
-from changelake.schemas import CREATE, DELETE, SNAPSHOT_READ, TOPIC_PARTITION, UPDATE
+from changelake.schemas import CREATE, DELETE, MESSAGE_ID, SNAPSHOT_READ, TOPIC_PARTITION, UPDATE
 
 _OPERATION_COUNTS = {"creates": CREATE, "updates": UPDATE, "deletes": DELETE, "snapshot_reads": SNAPSHOT_READ}
 
@@ -25,18 +24,24 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
     )
 
 
-def unread_ranges(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Per partition, the offsets that ``group`` has yet to read: all of them if it never committed."""
-    positions = committed_offsets(commits.where(F.col("consumer_group") == group))
-    start = F.coalesce("committed_offset", "first_offset")
+def group_positions(commits: DataFrame, group: str) -> DataFrame:
+    """The rows of ``committed_offsets`` for one group."""
+    return committed_offsets(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
+
+
+def unread_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per partition with messages past a group's ``positions``: their offsets and the earliest arrival among them.
+
+    A partition on which the group never committed is unread from its first message.
+    """
     return (
-        offset_bounds(messages)
-        .join(positions, list(TOPIC_PARTITION), "left")
-        .select(
-            *TOPIC_PARTITION,
-            start.alias("start_offset"),
-            F.greatest(start, "end_offset").alias("end_offset"),
-            "committed_at",
+        balanced_join(messages.select(*MESSAGE_ID, "msg_time"), positions, TOPIC_PARTITION, "left")
+        .where(~is_true(F.col("msg_offset") < F.col("committed_offset")))
+        .groupBy(*TOPIC_PARTITION, "committed_offset", "committed_at")
+        .agg(
+            F.coalesce("committed_offset", F.min("msg_offset")).alias("start_offset"),
+            (F.max("msg_offset") + 1).alias("end_offset"),
+            F.min("msg_time").alias("oldest_time"),
         )
     )
 

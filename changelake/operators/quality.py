@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from changelake.functions.times import utc_day
 from changelake.functions.values import differing_fields, fingerprint, is_true
 from changelake.operators.envelopes import order_changes
-from changelake.operators.keyed import first_per_key
+from changelake.operators.keyed import first_per_key, union_all
 from changelake.operators.reports import as_rows
 from changelake.operators.state import is_delete, log_order
 from changelake.operators.timeline import Timeline, previous
@@ -126,26 +126,34 @@ def lost_updates(messages: DataFrame) -> DataFrame:
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row per column of any table: nulls, exact distinct values, and range or greatest length."""
-
-    def profile(field: T.StructField) -> Column:
-        value = F.col(field.name)
-        number = value.cast("double") if isinstance(field.dataType, T.NumericType) else None
-        time = value if isinstance(field.dataType, T.TimestampType) else None
-        length = F.length(value) if isinstance(field.dataType, T.StringType) else None
-        extremes = [
-            ("min_number", F.min, number, "double"),
-            ("max_number", F.max, number, "double"),
-            ("min_time", F.min, time, "timestamp_ltz"),
-            ("max_time", F.max, time, "timestamp_ltz"),
-            ("max_length", F.max, length, "bigint"),
-        ]
-        return F.struct(
+    """One row per column of any stored table: nulls, exact distinct values, and range or greatest length.
+
+    Each column is scanned and counted by itself. Several distinct counts in one aggregation
+    would copy every whole row once per column.
+    """
+    return union_all(_profile(rows, field) for field in rows.schema)
+
+
+def _profile(rows: DataFrame, field: T.StructField) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    extremes = [
+        ("min_number", T.NumericType, F.min(value), "double"),
+        ("max_number", T.NumericType, F.max(value), "double"),
+        ("min_time", T.TimestampType, F.min(value), "timestamp_ltz"),
+        ("max_time", T.TimestampType, F.max(value), "timestamp_ltz"),
+        ("max_length", T.StringType, F.max(F.length(value)), "bigint"),
+    ]
+    return (
+        rows.groupBy(F.col(field.name).alias("value"))
+        .count()
+        .agg(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            *[(F.lit(None) if of is None else pick(of)).cast(kind).alias(name) for name, pick, of, kind in extremes],
+            F.zeroifnull(F.sum(count)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            *[
+                (extreme if isinstance(field.dataType, applies_to) else F.lit(None)).cast(sql_type).alias(name)
+                for name, applies_to, extreme, sql_type in extremes
+            ],
         )
-
-    return rows.agg(F.array(*[profile(field) for field in rows.schema]).alias("profiles")).select(F.inline("profiles"))
+    )

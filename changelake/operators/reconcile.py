@@ -46,5 +46,8 @@ def compare_rows(source: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _comparable(orders: DataFrame, name: str) -> DataFrame:
-    cut = {"order_date": period_start("order_date", SECOND), "total_amount": F.col("total_amount").try_cast(MONEY_TOTAL)}
+    cut = {
+        "order_date": period_start("order_date", SECOND),
+        "total_amount": F.col("total_amount").try_cast(MONEY_TOTAL),
+    }
     return orders.withColumns(cut).select("order_id", F.struct(*ORDER_FIELDS).alias(name))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.times import MICROSECOND, micros_between, period_number, seconds_between, utc_day
-from changelake.functions.values import header_text, is_true
+from changelake.functions.times import MICROSECOND, floor_div, micros_between, period_number, seconds_between, utc_day
+from changelake.functions.values import header_text
 from changelake.operators.json_objects import parse_object
 from changelake.operators.keyed import balanced_join
 from changelake.operators.timeline import Timeline, previous
@@ -19,6 +19,8 @@ from changelake.session import materialize
 
 # The context headers of a dead letter, by the column that shows them.
 _ERROR_HEADERS = {"source_topic": "errors.topic", "stage": "errors.stage", "exception": "errors.exception"}
+# One bigint holds a bit for each of this many consecutive offsets.
+_BLOCK_OFFSETS = 64
 
 
 def topic_extent(messages: DataFrame) -> DataFrame:
@@ -40,10 +42,13 @@ def topic_extent(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_bounds(messages: DataFrame) -> DataFrame:
-    """Per partition, its ``first_offset`` and the ``end_offset`` just past its last."""
-    return messages.groupBy(*TOPIC_PARTITION).agg(
-        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+def message_counts(messages: DataFrame) -> DataFrame:
+    """Per partition: its distinct messages, lowest offset and earliest time, without shuffling each message."""
+    blocks = _offset_blocks(messages, F.min("msg_offset").alias("first_offset"), F.min("msg_time").alias("first_time"))
+    return blocks.groupBy(*TOPIC_PARTITION).agg(
+        F.sum(F.bit_count("present")).alias("message_count"),
+        F.min("first_offset").alias("first_offset"),
+        F.min("first_time").alias("first_time"),
     )
 
 
@@ -59,16 +64,22 @@ def in_offset_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def probe(messages: DataFrame, needle: str, depth: int) -> DataFrame:
     """How many of each partition's first ``depth`` messages contain the bytes of ``needle``."""
-    found = is_true(F.contains("msg_value", F.lit(needle.encode())))
-    # Spark applies the rank limit in every task before the window's shuffle, so few rows reach it.
-    rank = F.row_number().over(Window.partitionBy(*TOPIC_PARTITION).orderBy("msg_offset"))
+
+    def first_few(rows: DataFrame, order: str) -> DataFrame:
+        # Spark applies the rank limit in every task before the window's shuffle, so few rows reach it.
+        rank = F.row_number().over(Window.partitionBy(*TOPIC_PARTITION).orderBy(order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= depth).drop("rank")
+
+    found = F.bit_or(F.when(F.contains("msg_value", F.lit(needle.encode())), _offset_bit()))
+    blocks = first_few(_offset_blocks(messages, found.alias("found")), "block")
     return (
-        messages.select(*MESSAGE_ID, found.alias("found"))
-        .distinct()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= depth)
+        first_few(_offsets_of(blocks, F.col("present")), "msg_offset")
         .groupBy(*TOPIC_PARTITION)
-        .agg(F.count("*").alias("probed"), F.max("msg_offset").alias("last_offset"), F.count_if("found").alias("matches"))
+        .agg(
+            F.count("*").alias("probed"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count_if(F.getbit("found", "bit") == 1).alias("matches"),
+        )
     )
 
 
@@ -98,23 +109,32 @@ def capture_gaps(messages: DataFrame, now: datetime, longest_silence: timedelta)
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing inside each partition, with the times of the messages around them."""
-    present = materialize(messages.select(*MESSAGE_ID, "msg_time").distinct())
-    offset, earlier = F.col("msg_offset"), F.col("earlier")
+    offset, first, last = F.col("msg_offset"), F.col("first_missing"), F.col("last_missing")
+    neighbours = materialize(_missing_runs(messages).withColumn("msg_offset", F.explode(F.array(first - 1, last + 1))))
     return (
-        Timeline.of(present, TOPIC_PARTITION, ["msg_offset"])
-        .scan(earlier=previous(F.struct("msg_offset", "msg_time")))
-        .rows.where(offset - 1 > earlier["msg_offset"])
-        .select(
-            *TOPIC_PARTITION,
-            (earlier["msg_offset"] + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - earlier["msg_offset"] - 1).alias("missing_count"),
-            earlier["msg_time"].alias("time_before"),
-            F.col("msg_time").alias("time_after"),
+        balanced_join(messages.select(*MESSAGE_ID, "msg_time"), neighbours, MESSAGE_ID)
+        .groupBy(*TOPIC_PARTITION, first, last)
+        .agg(
+            (last - first + 1).alias("missing_count"),
+            F.max(F.when(offset < first, F.col("msg_time"))).alias("time_before"),
+            F.max(F.when(offset > last, F.col("msg_time"))).alias("time_after"),
         )
     )
 
 
+def _missing_runs(messages: DataFrame) -> DataFrame:
+    """Only the ends of each block's runs of offsets are compared with what precedes them."""
+    present, offset = F.col("present"), F.col("msg_offset")
+    follows_one, precedes_one = F.shiftleft(present, 1), F.shiftrightunsigned(present, 1)
+    ends = present.bitwiseAND(F.bitwise_not(follows_one.bitwiseAND(precedes_one)))
+    return (
+        Timeline.of(_offsets_of(materialize(_offset_blocks(messages)), ends), TOPIC_PARTITION, ["msg_offset"])
+        .scan(earlier=previous(offset))
+        .rows.where((F.getbit(follows_one, "bit") == 0) & (offset - 1 > F.col("earlier")))
+        .select(*TOPIC_PARTITION, (F.col("earlier") + 1).alias("first_missing"), (offset - 1).alias("last_missing"))
+    )
+
+
 def dead_letter_summary(letters: DataFrame) -> DataFrame:
     """Dead letters per day, source topic, failing stage and error, as their headers name them."""
     context = [header_text(F.col("headers"), key).alias(name) for name, key in _ERROR_HEADERS.items()]
@@ -142,14 +162,16 @@ def schema_drift(messages: DataFrame, declared: Sequence[str], inside: str | Non
         F.map_entries(F.col("doc")[inside] if inside else F.col("doc")),
         lambda member: F.struct(member["key"].alias("field_name"), _json_kind(member["value"]).alias("json_kind")),
     )
+    seen = [F.min("msg_time").alias("first"), F.max("msg_time").alias("last")]
     return (
-        parsed.select(*MESSAGE_ID, "msg_time", shape.alias("shape"))
-        .distinct()
-        .groupBy("topic", "shape")
-        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+        _offset_blocks(parsed.withColumn("shape", shape), *seen, by=["shape"])
         .select("*", F.inline(F.array_distinct("shape")))
         .groupBy("topic", "field_name", "json_kind")
-        .agg(F.sum("messages").alias("message_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum(F.bit_count("present")).alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
         .withColumn("is_declared", F.col("field_name").isin(*declared))
     )
 
@@ -159,3 +181,25 @@ def _json_kind(value: Column) -> Column:
     kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
     by_type = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
     return F.when(value.isNull(), "null").otherwise(F.coalesce(F.try_element_at(by_type, sql_type), F.lit("number")))
+
+
+def _offset_blocks(messages: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``block`` of consecutive offsets, with a bit set in ``present`` for each message.
+
+    A repeated row sets the same bit again, and a task sends one row to the shuffle for up to 64 messages.
+    """
+    block = floor_div(F.col("msg_offset"), _BLOCK_OFFSETS).alias("block")
+    return messages.groupBy(*TOPIC_PARTITION, block, *by).agg(F.bit_or(_offset_bit()).alias("present"), *aggregates)
+
+
+def _offset_bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(pmod(msg_offset, {_BLOCK_OFFSETS})))")
+
+
+def _offsets_of(blocks: DataFrame, mask: Column) -> DataFrame:
+    """One row per ``bit`` that is set in a block's ``mask``, with the ``msg_offset`` that it stands for."""
+    return (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_OFFSETS - 1))))
+        .where(F.getbit(mask, "bit") == 1)
+        .withColumn("msg_offset", F.col("block") * _BLOCK_OFFSETS + F.col("bit"))
+    )

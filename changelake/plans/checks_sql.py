@@ -184,7 +184,8 @@ RECONCILE_DAILY_TOTALS = f"""
 WITH source AS (
     SELECT order_date::DATE AS day, count(*) AS n, {exact_sum("total_amount")} AS revenue FROM {ORDERS} GROUP BY 1
 ), lake AS (
-    SELECT order_date::DATE AS day, count(*) AS n, {exact_sum("total_amount")} AS revenue FROM {live_orders()} GROUP BY 1
+    SELECT order_date::DATE AS day, count(*) AS n, {exact_sum("total_amount")} AS revenue
+    FROM {live_orders()} GROUP BY 1
 )
 SELECT coalesce(s.day, l.day) AS order_day, coalesce(s.n, 0) AS source_orders, coalesce(l.n, 0) AS lake_orders,
     coalesce(s.revenue, 0) AS source_revenue, coalesce(l.revenue, 0) AS lake_revenue,

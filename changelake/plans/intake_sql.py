@@ -12,7 +12,8 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY received_at, reques
 
 APPLY_ORDER_DEFAULTS = f"""
 SELECT DISTINCT request_id, {bigint("customer_id")} AS customer_id,
-    CASE WHEN json_exists(doc, '$.order_date') THEN {from_millis(bigint("order_date"))} ELSE received_at END AS order_date,
+    CASE WHEN json_exists(doc, '$.order_date') THEN {from_millis(bigint("order_date"))}
+        ELSE received_at END AS order_date,
     CASE WHEN json_exists(doc, '$.status') THEN {text("status")} ELSE 'pending' END AS status,
     {text("total_amount")} AS total_amount, {text("shipping_address")} AS shipping_address,
     received_at AS created_at, received_at AS updated_at
@@ -21,7 +22,8 @@ FROM {PAYLOADS} WHERE doc IS NOT NULL
 
 ASSIGN_ORDER_IDS = f"""
 SELECT request_id, received_at,
-    row_number() OVER (ORDER BY received_at, request_id) + (SELECT coalesce(max(order_id), 0) FROM shop_orders) AS order_id
+    row_number() OVER (ORDER BY received_at, request_id)
+        + (SELECT coalesce(max(order_id), 0) FROM shop_orders) AS order_id
 FROM (SELECT DISTINCT request_id, received_at FROM {PAYLOADS})
 """
 

@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.jobs import change_loads, flat_loads, merges
 from changelake.operators import flat_rows
 from changelake.operators.reports import describe_schema, literal_rows
 from changelake.plans.calendar import EXPORTED_AT
-from changelake.schemas import BIGINT, BOOLEAN, INT, ORDER_FIELDS, STRING, TIMESTAMP, record
+from changelake.schemas import (
+    ARCHIVED_ORDER,
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    FLAT_ORDER,
+    INT,
+    ORDER_FIELDS,
+    STRING,
+    TIMESTAMP,
+    extended,
+    record,
+)
 from changelake.sources.exports import CUSTOMER_TOPIC, Exports
 from changelake.storage import folders
 from changelake.storage.warehouse import Warehouse
@@ -30,14 +41,15 @@ def batch_orders_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat orders exported to a Parquet folder and read back."""
     source, folder = Exports(spark, data_dir).source("order_flat_topic"), Warehouse.scratch(spark).folder("export")
     flat_loads.export_folder(spark, source, folder)
-    return _read_folder(spark, folder, flat_rows.typed_orders(source.read(spark)).schema)
+    return _read_folder(spark, folder, extended(FLAT_ORDER, total_amount=DOUBLE, processed_time=TIMESTAMP))
 
 
 def batch_orders_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after every flat order message, readable or not, was appended to it."""
     source, warehouse = Exports(spark, data_dir).source("order_flat_topic"), Warehouse.scratch(spark)
     flat_loads.archive_messages(source, warehouse)
-    return _read_folder(spark, warehouse.folder(flat_loads.ARCHIVE), flat_rows.archived_orders(source.read(spark)).schema)
+    schema = extended(ARCHIVED_ORDER, kafka_timestamp=TIMESTAMP, topic=STRING)
+    return _read_folder(spark, warehouse.folder(flat_loads.ARCHIVE), schema)
 
 
 def archive_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +110,6 @@ def merge_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A folder's rows; none if the load had nothing to write."""
-    return spark.read.schema(schema).parquet(folder) if folders.exists(spark, folder) else literal_rows(spark, [], schema)
+    if not folders.exists(spark, folder):
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(folder)

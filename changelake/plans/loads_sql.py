@@ -43,7 +43,8 @@ ARCHIVE_SCHEMA_REPORT = f"""
 WITH archive AS ({BATCH_ORDERS_TO_ARCHIVE})
 SELECT unnest(range(1, 9))::INT AS position,
     unnest([
-        'order_id', 'customer_id', 'order_date', 'status', 'total_amount', 'shipping_address', 'kafka_timestamp', 'topic'
+        'order_id', 'customer_id', 'order_date', 'status', 'total_amount', 'shipping_address',
+        'kafka_timestamp', 'topic'
     ]) AS column_name,
     unnest(['bigint', 'bigint', 'bigint', 'string', 'string', 'string', 'timestamp', 'string']) AS data_type,
     unnest([
@@ -64,7 +65,10 @@ WHERE next_offset IS NULL OR msg_offset >= next_offset
 
 SNAPSHOT_THEN_CHANGES = f"""
 SELECT {LOG_COLUMNS}, 'snapshot' AS origin
-FROM (SELECT * REPLACE (total_amount::DOUBLE AS total_amount), 'r' AS operation, {EXPORTED_AT} AS event_time FROM {ORDERS})
+FROM (
+    SELECT * REPLACE (total_amount::DOUBLE AS total_amount), 'r' AS operation, {EXPORTED_AT} AS event_time
+    FROM {ORDERS}
+)
 UNION ALL
 SELECT {LOG_COLUMNS}, 'topic' FROM (SELECT DISTINCT * FROM {CHANGES})
 """
@@ -74,7 +78,9 @@ _READINGS = {"before": "nullif(has_before, false)", "after": "nullif(has_after,
     for side in ("before", "after")
     for name in ("order_id", "customer_id", "order_date", "total_amount")
 }
-_ANY_UNFIT = " OR ".join(f"(json_type(doc, '$.{path}') <> 'NULL' AND {read} IS NULL)" for path, read in _READINGS.items())
+_ANY_UNFIT = " OR ".join(
+    f"(json_type(doc, '$.{path}') <> 'NULL' AND {read} IS NULL)" for path, read in _READINGS.items()
+)
 
 QUARANTINE_BAD_MESSAGES = f"""
 SELECT DISTINCT topic, msg_partition, msg_offset, msg_time,
@@ -124,7 +130,8 @@ WITH changes AS (
 ), effective AS (
     SELECT * FROM changes WINDOW earlier AS (PARTITION BY customer_id ORDER BY turn)
     QUALIFY is_delete OR coalesce(lag(is_delete) OVER earlier, true)
-        OR [email, first_name, last_name, phone] IS DISTINCT FROM lag([email, first_name, last_name, phone]) OVER earlier
+        OR [email, first_name, last_name, phone]
+            IS DISTINCT FROM lag([email, first_name, last_name, phone]) OVER earlier
 ), closed AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY turn) AS valid_to FROM effective
 )

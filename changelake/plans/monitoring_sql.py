@@ -78,7 +78,8 @@ FROM (
 
 OFFSET_GAPS = f"""
 SELECT topic, msg_partition, msg_offset + 1 AS first_missing, lead(msg_offset) OVER offsets - 1 AS last_missing,
-    last_missing - first_missing + 1 AS missing_count, msg_time AS time_before, lead(msg_time) OVER offsets AS time_after
+    last_missing - first_missing + 1 AS missing_count,
+    msg_time AS time_before, lead(msg_time) OVER offsets AS time_after
 FROM {ALL_MESSAGES} WINDOW offsets AS (PARTITION BY topic, msg_partition ORDER BY msg_offset)
 QUALIFY missing_count > 0
 """

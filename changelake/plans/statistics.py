@@ -74,7 +74,8 @@ def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured order line with the catalog price of its time."""
     data = Exports(spark, data_dir)
-    return marts.item_prices_as_of(data.shop_topic(ITEM_TOPIC), data.shop_topic(PRODUCT_TOPIC), data.table("shop_products"))
+    items, prices = data.shop_topic(ITEM_TOPIC), data.shop_topic(PRODUCT_TOPIC)
+    return marts.item_prices_as_of(items, prices, data.table("shop_products"))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ def orders_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topics_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in which each flat message of the four captured tables landed."""
-    warehouse = Warehouse.scratch(spark)
-    router.route_topics(Exports(spark, data_dir).source("order_flat_topic", "shop_topics"), warehouse).awaitTermination()
+    source, warehouse = Exports(spark, data_dir).source("order_flat_topic", "shop_topics"), Warehouse.scratch(spark)
+    router.route_topics(source, warehouse).awaitTermination()
     return router.routed_messages(warehouse)
 
 
@@ -62,7 +62,7 @@ def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending or processing orders that have seen no change for a day."""
     warehouse = Warehouse.scratch(spark)
     current.watch_stuck_orders(Exports(spark, data_dir).source("order_topic"), warehouse).awaitTermination()
-    return warehouse.table(current.STUCK_ORDERS).read()
+    return current.stuck_orders(warehouse)
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

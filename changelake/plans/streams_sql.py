@@ -46,7 +46,8 @@ SELECT order_id, {ORDER_FIELDS}, event_time FROM {LAST_CHANGES} WHERE operation
 """
 
 STREAM_CURRENT_REVENUE = f"""
-SELECT order_date::DATE AS order_day, status, count(*) AS order_count, coalesce({exact_sum("total_amount")}, 0) AS revenue
+SELECT order_date::DATE AS order_day, status, count(*) AS order_count,
+    coalesce({exact_sum("total_amount")}, 0) AS revenue
 FROM ({STREAM_UPSERT_ORDERS}) GROUP BY 1, 2
 """
 
@@ -71,7 +72,8 @@ WITH lines AS (
         TRY_CAST({bigint("quantity")} AS INT) AS quantity
     FROM {SHOP} WHERE topic = 'shopdb.store.order_items' AND order_item_id IS NOT NULL
 ), creations AS (
-    SELECT DISTINCT msg_partition, msg_offset, msg_time, after_order_id, customer_id FROM {CHANGES} WHERE operation = 'c'
+    SELECT DISTINCT msg_partition, msg_offset, msg_time, after_order_id, customer_id
+    FROM {CHANGES} WHERE operation = 'c'
 )
 SELECT l.msg_partition AS item_partition, l.msg_offset AS item_offset, c.msg_partition AS order_partition,
     c.msg_offset AS order_offset, order_item_id, order_id, product_id, quantity, customer_id

@@ -12,7 +12,7 @@ from changelake.functions.money import money_total
 from changelake.jobs import retention
 from changelake.operators.keyed import union_all
 from changelake.operators.reports import literal_rows
-from changelake.operators.topics import topic_extent
+from changelake.operators.topics import message_counts
 from changelake.plans.calendar import DUMPED_AT, EXPORTED_AT
 from changelake.schemas import BIGINT, INT, MONEY_TOTAL, TOPIC_PARTITION, record
 from changelake.sources.exports import ALL_DUMPS, CUSTOMER_TOPIC, DATA_DUMPS, Exports
@@ -77,9 +77,9 @@ def topic_retention(spark: SparkSession, data_dir: str, now: datetime = DUMPED_A
         table.append(messages)
         retention.expire_messages(table, now, period)
         remaining.append(table.rows())
-    before = data.messages(*ALL_DUMPS).groupBy(*TOPIC_PARTITION).agg(F.count_distinct("msg_offset").alias("before"))
+    before = message_counts(data.messages(*ALL_DUMPS)).select(*TOPIC_PARTITION, F.col("message_count").alias("before"))
     kept = F.zeroifnull("message_count")
-    return before.join(topic_extent(union_all(remaining)), list(TOPIC_PARTITION), "left").select(
+    return before.join(message_counts(union_all(remaining)), list(TOPIC_PARTITION), "left").select(
         *TOPIC_PARTITION,
         (F.col("before") - kept).alias("expired_messages"),
         kept.alias("kept_messages"),

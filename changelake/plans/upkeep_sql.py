@@ -20,7 +20,9 @@ DELETE_ORDERS_BY_PREDICATE = " UNION ALL ".join(
     SELECT {number} AS delete_number, count(*) FILTER (goes_in = {number}) AS deleted_rows,
         count(*) FILTER (goes_in > {number}) AS remaining_rows,
         coalesce({exact_sum(f"CASE WHEN goes_in > {number} THEN total_amount END")}, 0) AS remaining_amount
-    FROM (SELECT *, CASE WHEN status = 'cancelled' THEN 1 WHEN order_id > 3 THEN 2 ELSE 4 END AS goes_in FROM shop_orders)
+    FROM (
+        SELECT *, CASE WHEN status = 'cancelled' THEN 1 WHEN order_id > 3 THEN 2 ELSE 4 END AS goes_in FROM shop_orders
+    )
     """
     for number in (1, 2, 3)
 )
@@ -32,7 +34,8 @@ WITH last_messages AS (
 ), theirs AS (
     SELECT log_id, order_id FROM order_log JOIN last_messages USING (customer_id) WHERE msg_value IS NULL
 )
-SELECT l.* FROM {LOG} l ANTI JOIN theirs own ON l.log_id = own.log_id ANTI JOIN theirs shared ON l.order_id = shared.order_id
+SELECT l.* FROM {LOG} l
+ANTI JOIN theirs own ON l.log_id = own.log_id ANTI JOIN theirs shared ON l.order_id = shared.order_id
 """
 
 CHANGE_LOG_RETENTION = f"""

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark free the checkpoints of finished micro-batches, which a long stream would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

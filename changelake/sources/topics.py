@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from changelake.schemas import HEADERS, MESSAGE, MESSAGE_WITH_HEADERS
 
 Offsets = Mapping[str, Mapping[int, int]]
 
+_EARLIEST_OFFSET = -2
 _KAFKA_COLUMNS = {
     "key": "msg_key",
     "value": "msg_value",
@@ -32,8 +33,8 @@ _KAFKA_COLUMNS = {
 class TopicSource(Protocol):
     """Anything that can deliver the messages of one or more topics."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that are there now."""
+    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
+        """The messages that are there now. Those below the ``skippable`` offsets may be left out."""
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest unless the query has saved progress."""
@@ -51,7 +52,7 @@ class TopicDump:
     def schema(self) -> StructType:
         return MESSAGE_WITH_HEADERS if self.with_headers else MESSAGE
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
         return union_all(spark.read.schema(self.schema).parquet(path) for path in self.paths)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
@@ -79,12 +80,15 @@ class KafkaTopics:
     ``start`` and ``end`` give offsets by topic and partition, the end excluded; without them
     a topic is read from earliest to latest. ``records_per_task`` splits a large partition over
     many tasks, and ``records_per_batch`` keeps a backlog from becoming one huge micro-batch.
+    The connector seeks only if told where to start in every partition, so a resumed load needs
+    the number of ``partitions`` per topic to skip what it has read.
     """
 
     servers: str
     topics: Sequence[str]
     start: Offsets | None = None
     end: Offsets | None = None
+    partitions: int | None = None
     with_headers: bool = False
     records_per_task: int = 1_000_000
     records_per_batch: int | None = None
@@ -105,8 +109,16 @@ class KafkaTopics:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return options
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.options(streaming=False)).load())
+    def resumed(self, offsets: Offsets | None) -> KafkaTopics:
+        """The same topics from ``offsets`` on, and from the earliest message in other partitions."""
+        if not (offsets and self.partitions):
+            return self
+        unread = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
+        return replace(self, start={topic: {**unread, **offsets.get(topic, {})} for topic in self.topics})
+
+    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
+        options = self.resumed(skippable).options(streaming=False)
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.options(streaming=True)).load())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.values import is_true
 from changelake.operators.keyed import absent_from, balanced_join, union_all
+from changelake.operators.reports import literal_rows
 from changelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -29,8 +30,8 @@ def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
 
     Equal keys must share a partition, because only the partitions of ``rows`` are searched.
     """
-    if table.exists():
-        table.prepare(rows.schema)
+    table.prepare(rows.schema)
+    if not table.is_empty():
         rows = absent_from(rows, table.rows(table.partitions_of(rows)), keys)
     return table.append(rows)
 
@@ -41,10 +42,10 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFr
     ``replacing`` may be a superset of ``rows``; its other keys are removed from the table.
     Equal keys must share a partition, because only the partitions of these rows are rewritten.
     """
-    if not table.exists():
+    table.prepare(rows.schema)
+    if table.is_empty():
         table.append(rows)
         return
-    table.prepare(rows.schema)
     replacing = rows if replacing is None else replacing
     touched = table.partitions_of(replacing)
     others = balanced_join(table.rows(touched), replacing.select(*keys), keys, "left_anti", nulls_match=True)
@@ -74,7 +75,11 @@ def keep_only(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Removal
 def _shrink(table: Table, survivors: DataFrame, counts: DataFrame) -> Removal:
     """Rewrite the partitions that lose rows. ``counts`` has each partition's rows before and after."""
     sizes = counts.collect()
-    table.rewrite(survivors, {partition for partition, before, after in sizes if after < before})
+    shrinking = {partition: after for partition, before, after in sizes if after < before}
+    if partly_kept := {partition for partition, after in shrinking.items() if after}:
+        table.rewrite(survivors.where(table.within(partly_kept)), set(shrinking))
+    elif shrinking:
+        table.overwrite(literal_rows(table.spark, [], survivors.schema), set(shrinking))
     removal = Removal(removed=sum(before - after for _, before, after in sizes), kept=sum(row[2] for row in sizes))
     logger.info("%s: removed %d rows, kept %d", table.name, removal.removed, removal.kept)
     return removal

@@ -7,6 +7,7 @@ that ``create_own`` made, under a random name, in this very process.
 from __future__ import annotations
 
 import json
+import secrets
 import uuid
 from typing import Any
 
@@ -40,6 +41,15 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     _own_folders.discard(folder)
 
 
+def fresh_attempt() -> dict[str, str]:
+    """The write option that gives a write a work folder of its own.
+
+    All writes to a folder otherwise share ``_temporary/0``, and would commit along with their own
+    files the finished tasks of an earlier write that was killed.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 def child(folder: str, *names: str) -> str:
     """The path of an entry below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])

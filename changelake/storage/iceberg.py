@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changelake.storage.table import Partition, Table, counted, quoted, sql_text
+from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
 
 _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-codec": "snappy"}
 
@@ -17,8 +17,7 @@ class IcebergTable(Table):
     """An Iceberg table. Its commits are atomic, so nothing has to be staged or recovered."""
 
     def create_statement(self, schema: StructType) -> str:
-        properties = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in _PROPERTIES.items())
-        return f"{self._definition(schema, 'iceberg')} TBLPROPERTIES ({properties})"
+        return f"{self._definition(schema, 'iceberg')} TBLPROPERTIES {sql_properties(_PROPERTIES)}"
 
     def compact_statement(self, target_bytes: int) -> str:
         options = f"map('target-file-size-bytes', '{target_bytes}', 'min-input-files', '2')"
@@ -38,8 +37,8 @@ class IcebergTable(Table):
     def append(self, rows: DataFrame) -> int:
         return counted(self._aligned(rows), lambda data: data.writeTo(self.name).append())
 
-    def overwrite(self, rows: DataFrame) -> int:
-        return self.rewrite(rows)
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
+        return self.rewrite(rows, partitions)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         return counted(self._aligned(rows), lambda data: data.writeTo(self.name).overwritePartitions())

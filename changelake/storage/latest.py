@@ -6,48 +6,71 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.operators.keyed import balanced_join, last_per_key, union_all
+from changelake.schemas import BOOLEAN, extended
 from changelake.session import materialize
-from changelake.storage.table import Partition, Table
+from changelake.storage.table import Table
+
+_DEFERRED = "is_deferred"
+_ROWS_REWRITTEN_PER_CHANGE = 10
 
 
 @dataclass(frozen=True)
-class LatestMerge:
-    """A merge that is worked out but not yet stored, so that totals derived from it can be saved first.
+class LatestRows:
+    """Each ``key``'s last change by ``order``, in a table whose layout follows from the key alone.
 
-    ``before`` and ``after`` hold the last change of every key in the batch, as stored and as it
-    will be. Deletes stay in the table, or an older change arriving later would bring the key back.
+    A merge rewrites the partitions that it touches. Doing that for a few changes would not scale,
+    so a partition of more than ``small_partition_rows`` only has them appended, marked as deferred,
+    until they make up a tenth of it. Deletes stay in the table, or an older change arriving later
+    would bring the key back.
     """
 
     table: Table
     key: str
-    partitions: set[Partition]
-    before: DataFrame
-    after: DataFrame
-
-    @classmethod
-    def of(cls, table: Table, changes: DataFrame, key: str, order: Sequence[str]) -> LatestMerge:
-        """Work out the merge of ``changes``. The table's layout must follow from ``key`` alone."""
-        newest = materialize(last_per_key(changes, [key], order))
-        partitions = table.partitions_of(newest)
-        if not table.exists():
-            return cls(table, key, partitions, newest.limit(0), newest)
-        table.prepare(newest.schema)
-        before = materialize(balanced_join(table.rows(partitions), newest.select(key), [key], "left_semi"))
-        after = materialize(last_per_key(union_all([before, newest]), [key], order))
-        return cls(table, key, partitions, before, after)
-
-    def merged(self, partitions: set[Partition] | None = None) -> DataFrame:
-        """The rows that the table will hold, reading only ``partitions`` (default: all) of it."""
-        if not self.table.exists():
-            return self.after
-        untouched = balanced_join(self.table.rows(partitions), self.before.select(self.key), [self.key], "left_anti")
-        return union_all([untouched, self.after])
-
-    def store(self) -> None:
-        """Write the merge. Merging the same changes again leaves the table as it is."""
-        if self.table.exists():
-            self.table.rewrite(self.merged(self.partitions), self.partitions)
-        else:
-            self.table.append(self.after)
+    order: Sequence[str]
+    small_partition_rows: int = 2_000_000
+
+    def prepare(self, changes: StructType) -> None:
+        """Make the table ready for changes of this schema."""
+        self.table.prepare(extended(changes, **{_DEFERRED: BOOLEAN}))
+
+    def last_of(self, *changes: DataFrame) -> DataFrame:
+        """Each key's last change among the given ones."""
+        return last_per_key(union_all(changes), [self.key], self.order)
+
+    def read(self) -> DataFrame:
+        """One row per key. Only partitions with deferred changes need a shuffle."""
+        rows = self.table.read()
+        if unsettled := self.table.partitions_of(rows.where(_DEFERRED)):
+            is_unsettled = self.table.within(unsettled)
+            rows = union_all([rows.where(~is_unsettled), self.last_of(rows.where(is_unsettled))])
+        return rows.drop(_DEFERRED, self.table.layout.column)
+
+    def look_up(self, newest: DataFrame) -> DataFrame:
+        """What the table holds now for the keys of ``newest``; a later merge doesn't alter the result."""
+        if self.table.is_empty():
+            return newest.limit(0)
+        stored = self.table.rows(self.table.partitions_of(newest)).drop(_DEFERRED)
+        return materialize(self.last_of(balanced_join(stored, newest.select(self.key), [self.key], "left_semi")))
+
+    def merge(self, newest: DataFrame) -> None:
+        """Take in at most one change per key, from rows that are cheap to read again. Repeats change nothing."""
+        if self.table.is_empty():
+            self.table.append(newest.withColumn(_DEFERRED, F.lit(False)))
+            return
+        touched = self.table.partitions_of(newest)
+        arriving = self.table.placed(newest).withColumn(_DEFERRED, F.lit(True))
+        rows = union_all([self.table.read().where(self.table.within(touched)), arriving])
+        if due := self._worth_rewriting(rows):
+            settled = self.last_of(rows.where(self.table.within(due)))
+            self.table.rewrite(settled.withColumn(_DEFERRED, F.lit(False)), due)
+        if deferred := touched - due:
+            self.table.append(arriving.where(self.table.within(deferred)))
+
+    def _worth_rewriting(self, rows: DataFrame) -> set[str]:
+        affordable = F.greatest(F.count_if(_DEFERRED) * _ROWS_REWRITTEN_PER_CHANGE, F.lit(self.small_partition_rows))
+        verdicts = rows.groupBy(self.table.partition_value()).agg(F.count("*") <= affordable)
+        return {partition for partition, is_due in verdicts.collect() if is_due}

@@ -16,16 +16,20 @@ BLOCK_COUNT = 1024
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column, its SQL type, and how it follows from a row."""
+    """A partition column, its SQL type, and how it follows from a row.
+
+    ``holds_totals`` marks a table of aggregates, whose partitions stay small whatever the traffic.
+    """
 
     column: str
     sql_type: str
     derive: Callable[[], Column]
+    holds_totals: bool = False
 
 
-def by_day(time: str, column: str) -> Layout:
+def by_day(time: str, column: str, holds_totals: bool = False) -> Layout:
     """One partition per UTC day of a timestamp column, and one for null."""
-    return Layout(column, "date", lambda: utc_day(time))
+    return Layout(column, "date", lambda: utc_day(time), holds_totals)
 
 
 def by_id_block(key: str, column: str) -> Layout:
@@ -38,7 +42,7 @@ def by_id_block(key: str, column: str) -> Layout:
 
 
 BY_ORDER_DAY = by_day("order_date", "order_day")
-BY_STATS_DAY = by_day("date", "stats_day")
+BY_STATS_DAY = by_day("date", "stats_day", holds_totals=True)
 BY_EVENT_DAY = by_day("event_time", "event_day")
 BY_ARRIVAL_DAY = by_day("msg_time", "arrival_day")
 BY_ORDER_BLOCK = by_id_block("order_id", "order_block")

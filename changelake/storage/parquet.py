@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.session import shuffle_partitions
 from changelake.storage import folders
-from changelake.storage.table import Partition, Table, counted, quoted, sql_text
+from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +25,15 @@ _APPLIED = "_applied.json"
 class ParquetTable(Table):
     """A Parquet table. Spark's overwrite is not atomic, so a rewrite first saves its rows beside the table."""
 
+    # Whether the catalog is known to list every partition folder; it is told only after the files are in place.
+    _catalog_is_current = False
+
     def exists(self) -> bool:
         return super().exists() or self._register_files()
 
+    def is_empty(self) -> bool:
+        return not (self.exists() and self.partitions()) if self.layout else super().is_empty()
+
     def details(self) -> dict[str, Any]:
         """What the catalog knows about the table."""
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
@@ -48,10 +55,13 @@ class ParquetTable(Table):
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> int:
-        return counted(self._clustered(self._aligned(rows)), lambda data: data.write.insertInto(self.name))
+        return counted(self._clustered(self._aligned(rows)), lambda data: self._insert("INTO", data))
 
-    def overwrite(self, rows: DataFrame) -> int:
-        return self._replace(self._clustered(self._aligned(rows)), self.partitions())
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
+        rows = self._aligned(rows)
+        if partitions is None:
+            return self._replace(self._clustered(rows), self.partitions())
+        return self._replace(self._clustered(rows.where(self.within(partitions))), partitions) if partitions else 0
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         return self._replace(self._clustered(self._aligned(rows)), ())
@@ -76,6 +86,11 @@ class ParquetTable(Table):
         return self._apply(stage, distribute or self._clustered)
 
     def recover(self) -> None:
+        if self.layout and not self._catalog_is_current and self.exists():
+            names = folders.entry_names(self.spark, self.location())
+            if sum(name.startswith(f"{self.layout.column}=") for name in names) > len(self.partitions()):
+                self.spark.catalog.recoverPartitions(self.name)
+            self._catalog_is_current = True
         for stage in self._stages():
             if self._is_pending(stage) and self.exists():
                 logger.warning("finishing an interrupted rewrite of %s from %s", self.name, stage)
@@ -114,14 +129,18 @@ class ParquetTable(Table):
         """Overwrite the partitions that ``rows`` fill, and drop those of ``partitions`` that they don't."""
         observation = Observation()
         filled = F.collect_set(F.struct(self.partition_value())).alias("filled")
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}",
-            rows=rows.observe(observation, F.count("*").alias("rows"), filled),
-        )
+        self._insert("OVERWRITE", rows.observe(observation, F.count("*").alias("rows"), filled))
         if self.layout and (emptied := set(partitions) - {row[0] for row in observation.get["filled"]}):
             self._drop_partitions(emptied)
         return observation.get["rows"]
 
+    def _insert(self, mode: str, rows: DataFrame) -> None:
+        """Write with SQL, which unlike ``insertInto`` takes options and so leaves the session's settings alone."""
+        options = sql_properties({"partitionOverwriteMode": "dynamic"} | folders.fresh_attempt())
+        self._catalog_is_current = False
+        rows.sparkSession.sql(f"INSERT {mode} TABLE {self.name} WITH {options} SELECT * FROM {{rows}}", rows=rows)
+        self._catalog_is_current = True
+
     def _drop_partitions(self, partitions: Collection[Partition]) -> None:
         specs = [f"PARTITION ({quoted(self.layout.column)} = {sql_text(value)})" for value in partitions]
         if self.details()["type"] != "MANAGED":
@@ -133,12 +152,18 @@ class ParquetTable(Table):
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a large partition again."""
-        return rows.hint("rebalance", self.layout.column) if self.layout else rows
+        if not self.layout:
+            return rows
+        if self.layout.holds_totals:
+            # Going by bytes, Spark would have a single task create every partition's file in turn.
+            return rows.repartition(shuffle_partitions(self.spark), self.layout.column)
+        return rows.hint("rebalance", self.layout.column)
 
     def _create(self, schema: StructType, location: str = "") -> None:
         database = quoted(*self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.database_folder)}")
         self.spark.sql(f"{self._definition(schema, 'parquet')} OPTIONS (compression 'snappy') {location}")
+        self._catalog_is_current = True
 
     def _register_files(self) -> bool:
         """Find the table again in its folder, as a session without a metastore must after a restart."""

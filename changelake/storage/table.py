@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +31,11 @@ def sql_text(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_properties(properties: Mapping[str, str]) -> str:
+    """An SQL list of options or properties."""
+    return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items()) + ")"
+
+
 def counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Call ``write`` on ``rows`` and return how many it wrote, without a second pass."""
     observation = Observation()
@@ -38,7 +43,7 @@ def counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table(ABC):
     """A catalog table that is created by its first write and widened by any later one.
 
@@ -65,6 +70,10 @@ class Table(ABC):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def is_empty(self) -> bool:
+        """Whether the table is absent or holds nothing, so that new rows need not be compared with it."""
+        return not self.exists() or self.read().isEmpty()
+
     def read(self) -> DataFrame:
         """The table's present rows, with the partition column."""
         if not self.exists():
@@ -85,13 +94,19 @@ class Table(ABC):
         if added := [field for field in fields if field.name.lower() not in stored]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition column. Stored rows keep theirs, so filters on it still prune."""
+        if not self.layout or self.layout.column in rows.columns:
+            return rows
+        return rows.withColumn(self.layout.column, self.layout.derive())
+
     def partition_value(self) -> Column:
         """A stored row's partition, as text. An unpartitioned table is one null partition."""
         return (F.col(self.layout.column) if self.layout else F.lit(None)).cast("string")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
-        return {row[0] for row in self._placed(rows).select(self.partition_value()).distinct().collect()}
+        return {row[0] for row in self.placed(rows).select(self.partition_value()).distinct().collect()}
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter on stored rows that prunes the scan to ``partitions``."""
@@ -115,8 +130,11 @@ class Table(ABC):
         """Add ``rows``; the files that are there stay as they are."""
 
     @abstractmethod
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace all of the table by ``rows``, which must not be read from it."""
+    def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
+        """Replace ``partitions`` (default: all) by the ``rows`` that belong in them, even by none.
+
+        ``rows`` must come from elsewhere, so that a write that stops midway can be done again.
+        """
 
     @abstractmethod
     def overwrite_partitions(self, rows: DataFrame) -> int:
@@ -124,14 +142,11 @@ class Table(ABC):
 
     @abstractmethod
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
-        """Replace ``partitions`` (default: all) by the ``rows`` that belong in them, even by none.
-
-        ``rows`` may be read from this table, and no row is lost wherever the write stops.
-        """
+        """Like ``overwrite``, for rows that are read from this table: none is lost wherever the write stops."""
 
     @abstractmethod
     def recover(self) -> None:
-        """Finish a rewrite that was stopped midway. Call it before reading rows to change them."""
+        """Finish a write that was stopped midway. Call it before reading rows to change them."""
 
     @abstractmethod
     def _create(self, schema: StructType) -> None:
@@ -145,16 +160,10 @@ class Table(ABC):
         columns = f"{schema.toDDL()}, {column} {self.layout.sql_type}"
         return f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {provider} PARTITIONED BY ({column})"
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their partition column. Stored rows keep theirs, so filters on it still prune."""
-        if not self.layout or self.layout.column in rows.columns:
-            return rows
-        return rows.withColumn(self.layout.column, self.layout.derive())
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns, after making room for new ones."""
         self.prepare(rows.schema)
-        rows = self._placed(rows)
+        rows = self.placed(rows)
         # A micro-batch runs in its own session, which remembers the table as it last saw it.
         rows.sparkSession.catalog.refreshTable(self.name)
         stored = rows.sparkSession.table(self.name).schema

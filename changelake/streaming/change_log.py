@@ -119,7 +119,7 @@ def ingest_distinct_events(source: TopicSource, events: Table, every: str | None
     repeat can only be in the day that its payload names, so a batch searches just those days.
     That needs no watermark and no state that grows for ever.
     """
-    changes = order_changes(source.read_stream(events.spark))
-    rows = changes.select(fingerprint(F.col("msg_value")).alias("digest"), *ORDER_IMAGE.names, "operation", "event_time")
+    changes = order_changes(source.read_stream(events.spark)).withColumn("digest", fingerprint(F.col("msg_value")))
+    rows = changes.select("digest", *ORDER_IMAGE.names, "operation", "event_time")
     events.prepare(rows.schema)
     return start(rows, lambda batch, _: insert_if_absent(events, batch.distinct(), ["digest"]), events, every)

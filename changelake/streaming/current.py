@@ -14,9 +14,10 @@ from changelake.operators.envelopes import order_changes, with_change
 from changelake.operators.keyed import union_all
 from changelake.operators.state import is_delete
 from changelake.schemas import BIGINT, CHANGE_ORDER, DATE, MONEY_TOTAL, ORDER_FIELDS, STRING, order_image, record
+from changelake.session import materialize
 from changelake.sources.topics import TopicSource
 from changelake.storage.edits import upsert
-from changelake.storage.latest import LatestMerge
+from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_ORDER_BLOCK
 from changelake.storage.warehouse import Warehouse
 from changelake.streaming.batches import start
@@ -32,18 +33,19 @@ def upsert_orders(
     source: TopicSource, warehouse: Warehouse, name: str = LIVE_ORDERS, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch into a table of every order's last change; read it with ``live_orders``."""
-    table = warehouse.table(name, BY_ORDER_BLOCK)
+    orders = _last_changes(warehouse, name)
     changes = _changes(source, warehouse, *ORDER_FIELDS)
-    table.prepare(changes.schema)
-    return start(
-        changes, lambda batch, _: LatestMerge.of(table, batch, "order_id", CHANGE_ORDER).store(), table, every, cache=False
-    )
+    orders.prepare(changes.schema)
+
+    def write(batch: DataFrame, _: int) -> None:
+        orders.merge(materialize(orders.last_of(batch)))
+
+    return start(changes, write, orders.table, every, cache=False)
 
 
 def live_orders(warehouse: Warehouse, name: str = LIVE_ORDERS) -> DataFrame:
     """The orders that exist, as kept by ``upsert_orders``."""
-    rows = warehouse.table(name, BY_ORDER_BLOCK).read()
-    return rows.where(~is_delete()).select("order_id", *ORDER_FIELDS, "event_time")
+    return _last_changes(warehouse, name).read().where(~is_delete()).select("order_id", *ORDER_FIELDS, "event_time")
 
 
 def track_revenue(
@@ -54,24 +56,27 @@ def track_revenue(
     A batch takes back what its orders counted before and adds what they count now. The totals
     are stored first, marked with the batch, and the orders second, so a replay adds nothing twice.
     """
-    totals = warehouse.table(name)
-    orders = warehouse.table(f"{name}_orders", BY_ORDER_BLOCK)
+    totals, orders = warehouse.table(name), _last_changes(warehouse, f"{name}_orders")
+    changes = _changes(source, warehouse, "order_date", "status", "total_amount")
     totals.prepare(_REVENUE)
+    orders.prepare(changes.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge = LatestMerge.of(orders, batch, "order_id", CHANGE_ORDER)
+        newest = materialize(orders.last_of(batch))
         if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
+            before = orders.look_up(newest)
+            after = orders.last_of(before, newest)
             # A group emptied by this batch stays until the next, so that the mark is never lost.
-            parts = [live_revenue(warehouse, name), _contribution(merge.before, -1), _contribution(merge.after, 1)]
+            parts = [live_revenue(warehouse, name), _contribution(before, -1), _contribution(after, 1)]
             summed = (
                 union_all(parts)
                 .groupBy("order_day", "status")
                 .agg(F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue"))
             )
             totals.rewrite(summed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        merge.store()
+        orders.merge(newest)
 
-    return start(_changes(source, warehouse, "order_date", "status", "total_amount"), write, totals, every, cache=False)
+    return start(changes, write, totals, every, cache=False)
 
 
 def live_revenue(warehouse: Warehouse, name: str = LIVE_REVENUE) -> DataFrame:
@@ -91,7 +96,7 @@ def watch_stuck_orders(
     Spark's state store holds each order's last change, and a companion table the orders that are
     waiting. The clock is the newest message time, so any message can make other orders fall due.
     """
-    alerts = warehouse.table(name)
+    alerts = warehouse.table(name, BY_ORDER_BLOCK)
     waiting = warehouse.table(f"{name}_waiting", BY_ORDER_BLOCK)
     messages = with_change(source.read_stream(warehouse.spark), order_image("customer_id", "status"))
     # Every message also counts under the null key, whose state is the clock.
@@ -116,6 +121,15 @@ def watch_stuck_orders(
     return start(states, write, alerts, every, "update")
 
 
+def stuck_orders(warehouse: Warehouse, name: str = STUCK_ORDERS) -> DataFrame:
+    """The open alerts kept by ``watch_stuck_orders``."""
+    return warehouse.table(name, BY_ORDER_BLOCK).rows()
+
+
+def _last_changes(warehouse: Warehouse, name: str) -> LatestRows:
+    return LatestRows(warehouse.table(name, BY_ORDER_BLOCK), "order_id", CHANGE_ORDER)
+
+
 def _changes(source: TopicSource, warehouse: Warehouse, *fields: str) -> DataFrame:
     changes = order_changes(source.read_stream(warehouse.spark), order_image(*fields))
     return changes.select("order_id", *fields, "operation", "event_time", *CHANGE_ORDER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ class ItemJoin:
     name: str = "item_pairs"
     tolerance: timedelta = HOUR
 
-    @property
+    @cached_property
     def _arrivals(self) -> Table:
         """Every line and every creation, once."""
         return self.warehouse.table(f"{self.name}_arrivals", BY_ARRIVAL_DAY)
 
-    @property
+    @cached_property
     def _pairs(self) -> Table:
         return self.warehouse.table(self.name, BY_ARRIVAL_DAY)
 
@@ -63,18 +64,20 @@ class ItemJoin:
 
     def _write(self, batch: DataFrame, _: int) -> None:
         new = materialize(batch.distinct())
+        pairs = self._match(new, new)
+        if not self._arrivals.is_empty():
+            nearby = self._stored_near(new)
+            pairs = materialize(union_all([pairs, self._match(new, nearby), self._match(nearby, new)]).distinct())
+        insert_if_absent(self._pairs, pairs, _PAIR_ID)
         insert_if_absent(self._arrivals, new, _PAIR_ID)
-        nearby = self._stored_near(new)
-        pairs = union_all([self._match(new, nearby), self._match(nearby, new)])
-        insert_if_absent(self._pairs, materialize(pairs.distinct()), _PAIR_ID)
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """The stored arrivals of the same orders, on the days within reach of ``new``."""
         first, last = (F.unix_date(utc_day(shifted("msg_time", sign * self.tolerance))) for sign in (-1, 1))
-        days = new.select(F.explode(F.sequence(first, last)).alias("day"))
-        partitions = self._arrivals.partitions_of(days.select(F.date_from_unix_date("day").alias(BY_ARRIVAL_DAY.column)))
+        reach = new.select(F.explode(F.sequence(first, last)).alias("day"))
+        days = self._arrivals.partitions_of(reach.select(F.date_from_unix_date("day").alias(BY_ARRIVAL_DAY.column)))
         orders = new.select("order_id").distinct()
-        return materialize(balanced_join(self._arrivals.rows(partitions), orders, ["order_id"], "left_semi"))
+        return materialize(balanced_join(self._arrivals.rows(days), orders, ["order_id"], "left_semi"))
 
     def _match(self, with_lines: DataFrame, with_creations: DataFrame) -> DataFrame:
         """Join on the order and on neighbouring periods, so that far-apart rows of an order never meet."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +31,17 @@ def route_topics(
     every: str | None = None,
 ) -> StreamingQuery:
     """Land every message once: typed in the table that its topic names, or else raw in 'unrouted'."""
-    messages = source.read_stream(warehouse.spark)
-    for name, rows in _split(_decode(messages, tables), tables).items():
-        warehouse.table(name, BY_ARRIVAL_DAY).prepare(rows.schema)
+    decoded = _decode(source.read_stream(warehouse.spark), tables)
+    targets = {name: warehouse.table(name, BY_ARRIVAL_DAY) for name in [*(table.name for table in tables), UNROUTED]}
+    for name, target in targets.items():
+        target.prepare(_bound_for(decoded, name).schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        for name, rows in _split(materialize(_decode(batch, tables).distinct()), tables).items():
-            insert_if_absent(warehouse.table(name, BY_ARRIVAL_DAY), rows, MESSAGE_ID)
+        once = materialize(batch.distinct())
+        for name, target in targets.items():
+            insert_if_absent(target, _bound_for(once, name), MESSAGE_ID)
 
-    return start(messages, write, warehouse.table(UNROUTED), every)
+    return start(decoded, write, targets[UNROUTED], every, cache=False)
 
 
 def routed_messages(warehouse: Warehouse, tables: Sequence[CapturedTable] = CAPTURED_TABLES) -> DataFrame:
@@ -52,19 +56,16 @@ def routed_messages(warehouse: Warehouse, tables: Sequence[CapturedTable] = CAPT
 
 
 def _decode(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
-    """Each message with exactly one filled struct column, named after the table where it belongs."""
-    target = target_table(F.col("topic"))
-    raw = F.struct("msg_key", "msg_value")
-    others = messages.where(~target.isin([table.name for table in tables]))
-    parts = [others.withColumn("is_delete", F.col("msg_value").isNull()).select(*_POSITION, raw.alias(UNROUTED))]
+    """Each message with exactly one filled struct column, named after the table where it belongs.
+
+    The source is read once, and a message is parsed only with the schema of its own topic.
+    """
     for table in tables:
-        has_id = F.col(table.key).isNotNull()
-        typed = F.when(has_id, F.struct(*table.schema.names)).alias(table.name)
-        rows = with_row(messages.where(target == table.name), table, any_encoding=True)
-        parts.append(rows.select(*_POSITION, F.when(~has_id, raw).alias(UNROUTED), typed))
-    return union_all(parts)
+        messages = with_row(messages, table, target_table(F.col("topic")) == table.name, any_encoding=True)
+    names = [table.name for table in tables]
+    raw = F.when(reduce(and_, [F.col(name).isNull() for name in names]), F.struct("msg_key", "msg_value"))
+    return messages.withColumn("is_delete", F.col("msg_value").isNull()).select(*_POSITION, *names, raw.alias(UNROUTED))
 
 
-def _split(decoded: DataFrame, tables: Sequence[CapturedTable]) -> dict[str, DataFrame]:
-    names = [table.name for table in tables] + [UNROUTED]
-    return {name: decoded.where(F.col(name).isNotNull()).select(f"{name}.*", *_POSITION) for name in names}
+def _bound_for(decoded: DataFrame, name: str) -> DataFrame:
+    return decoded.where(F.col(name).isNotNull()).select(f"{name}.*", *_POSITION)

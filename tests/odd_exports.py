@@ -139,7 +139,8 @@ class _Maker:
     def headers(self) -> list[dict | None] | None:
         keys = ["errors.topic", "errors.stage", "errors.exception", "Errors.topic", None]
         values = [ORDER_TOPIC.encode(), b"CONVERT", b"", b"\xff", None]
-        entries = [{"header_key": self.pick(keys), "header_value": self.pick(values)} for _ in range(self.pick([0, 3, 6]))]
+        count = self.pick([0, 3, 6])
+        entries = [{"header_key": self.pick(keys), "header_value": self.pick(values)} for _ in range(count)]
         return self.maybe([[self.maybe([entry]) for entry in entries]])
 
     def image(self, order_id: int) -> dict:
@@ -164,12 +165,14 @@ class _Maker:
 
     def dead_letter(self) -> dict:
         envelope = self.envelope(LOG_DAYS)
-        return self.pick([envelope, {"payload": envelope}, envelope | {"payload": self.pick([{}, "x"])}, self.flat_order()])
+        with_other_payload = envelope | {"payload": self.pick([{}, "x"])}
+        return self.pick([envelope, {"payload": envelope}, with_other_payload, self.flat_order()])
 
     def sent_time(self) -> object:
         millis = self.millis(TOPIC_DAYS)
         texts = ["2025-11-02T06:30:00.123Z", "2025-11-02T05:30:00Z", "2025-02-30T00:00:00Z", "2025-11-02", " 5", "+5"]
-        return self.pick([millis, millis, str(millis), millis * 1000 + 7, -1, 10**14, 10**14 - 1, -(10**14) + 1, *texts])
+        edges = [-1, 10**14, 10**14 - 1, -(10**14) + 1]
+        return self.pick([millis, millis, str(millis), millis * 1000 + 7, *edges, *texts])
 
     def flat_order(self) -> dict:
         times = {name: self.sent_time() for name in ("order_date", "created_at", "updated_at")}
