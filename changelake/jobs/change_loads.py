@@ -1,4 +1,4 @@
-"""Batch loads of change envelopes: starting a log, quarantining bad messages and replaying dead letters."""
+"""Batch loads of changes: starting and repairing a log, quarantining bad messages and replaying dead letters."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from changelake.operators.envelopes import log_rows, order_changes, quarantine_rows, with_change, with_recovered_change
 from changelake.operators.keyed import absent_from, first_per_key, union_all
+from changelake.operators.reconcile import corrections
 from changelake.operators.state import snapshot_rows
 from changelake.schemas import MESSAGE_ID, ORDER_IMAGE
 from changelake.session import materialize
@@ -52,6 +53,15 @@ def start_from_snapshot(orders: DataFrame, taken_at: datetime, messages: DataFra
     return written
 
 
+def repair_from_snapshot(orders: DataFrame, taken_at: datetime, log: Table) -> DataFrame:
+    """Append, and return, the rows that bring a log that has lost changes in line with a snapshot of the source."""
+    log.recover()
+    missing = materialize(corrections(orders, taken_at, log.read()))
+    appended = log.append(missing.withColumn("processed_time", F.current_timestamp()))
+    logger.info("%s: appended %d corrections", log.name, appended)
+    return missing
+
+
 def append_changes(messages: DataFrame, table: Table, image: StructType) -> list[tuple[str, str]]:
     """Append each change once with the fields of ``image``, widening the table if need be.
 

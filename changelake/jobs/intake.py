@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.intake import ACCEPTED, with_verdict
+from changelake.operators.intake import ACCEPTED, assign_ids, with_verdict
 from changelake.operators.keyed import absent_from, first_per_key
-from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, REQUEST_ORDER
+from changelake.operators.statistics import order_totals
+from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, ORDERS, REQUEST_ORDER
 from changelake.session import materialize
+from changelake.sources.trial_orders import trial_orders
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.table import Table
 
@@ -42,7 +45,7 @@ def load_orders(requests: DataFrame, customers: DataFrame, accepted: Table, reje
     A request that either table already holds is not decided again.
     """
     for table in (accepted, rejected):
-        if table.exists():
+        if not table.is_empty():
             requests = absent_from(requests.distinct(), table.read(), ["request_id"])
     decided = materialize(with_verdict(requests, customers))
     passed = F.col("verdict") == ACCEPTED
@@ -52,3 +55,14 @@ def load_orders(requests: DataFrame, customers: DataFrame, accepted: Table, reje
     )
     logger.info("%s: %s", accepted.name, report)
     return report
+
+
+def place_trial_orders(customers: DataFrame, orders: Table, now: datetime, seed: int = 0) -> DataFrame:
+    """Append a made-up order for every customer under the table's next ids, and return the new orders."""
+    orders.prepare(ORDERS)
+    numbered = assign_ids(trial_orders(customers, now, seed), orders.read(), "order_id", order=["customer_id"])
+    placed = materialize(numbered.select(*ORDERS.names))
+    added = orders.append(placed)
+    totals = order_totals(orders.read()).first()
+    logger.info("%s: added %d, now %d orders worth %s", orders.name, added, totals.total_orders, totals.revenue_text)
+    return placed

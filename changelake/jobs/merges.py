@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.envelopes import order_changes
@@ -13,7 +14,15 @@ from changelake.operators.flat_rows import row_changes
 from changelake.operators.history import versions
 from changelake.operators.keyed import balanced_join, last_per_key, union_all
 from changelake.operators.state import is_delete
-from changelake.schemas import ARRIVAL_ORDER, CAPTURED_CUSTOMERS, CHANGE_ORDER, CUSTOMER_FIELDS, MESSAGE_ID, ORDER_FIELDS
+from changelake.schemas import (
+    ARRIVAL_ORDER,
+    CAPTURED_CUSTOMERS,
+    CHANGE_ORDER,
+    CUSTOMER_FIELDS,
+    MESSAGE_ID,
+    ORDER_FIELDS,
+    CapturedTable,
+)
 from changelake.session import materialize
 from changelake.storage.edits import insert_if_absent, upsert
 from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_ORDER_BLOCK
@@ -29,7 +38,7 @@ _ORDER_COLUMNS = ("order_id", *ORDER_FIELDS, "updated_at")
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge did with each order's last change. ``absent`` counts deletes of unknown orders."""
+    """What a merge did with each row's last change. ``absent`` counts deletes of unknown rows."""
 
     inserted: int = 0
     updated: int = 0
@@ -46,27 +55,50 @@ def copy_orders(orders: DataFrame, warehouse: Warehouse, name: str = ORDER_COPY)
 
 
 def merge_order_changes(messages: DataFrame, orders: Table) -> MergeReport:
-    """Apply each order's last change, unless the stored row is newer. Merging again changes nothing."""
-    orders.recover()
+    """Apply each order's last envelope, unless the stored row is newer. Merging again changes nothing."""
     changes = order_changes(messages).withColumnRenamed("event_time", "updated_at")
-    last = materialize(last_per_key(changes.select(*_ORDER_COLUMNS, "operation", *CHANGE_ORDER), ["order_id"], CHANGE_ORDER))
-    stored = orders.rows(orders.partitions_of(last)).select("order_id", F.struct("updated_at").alias("stored"))
-    matched = balanced_join(stored, last.select("order_id"), ["order_id"], "left_semi")
+    changes = changes.select(*_ORDER_COLUMNS, is_delete().alias("is_delete"), *CHANGE_ORDER)
+    return _merge(last_per_key(changes, ["order_id"], CHANGE_ORDER).drop(*CHANGE_ORDER), orders, "order_id")
+
+
+def merge_row_changes(messages: DataFrame, copy: Table, captured: CapturedTable) -> MergeReport:
+    """Apply each row's last flat message to the copy of any captured table; a tombstone deletes.
+
+    Messages count in the order of their ``updated_at``, so a late one doesn't undo a newer one.
+    Those without it, such as tombstones, count at their arrival.
+    """
+    changed_at = F.coalesce(_updated_at(captured.schema.names), "msg_time")
+    changes = row_changes(messages, captured).withColumn("changed_at", changed_at)
+    last = last_per_key(changes, [captured.key], ["changed_at", *ARRIVAL_ORDER])
+    return _merge(last.select(*captured.schema.names, "is_delete"), copy, captured.key)
+
+
+def _merge(last: DataFrame, table: Table, key: str) -> MergeReport:
+    """Apply one change per key: rows of the table's columns, and ``is_delete``."""
+    schema = last.drop("is_delete").schema
+    table.prepare(schema)
+    last, updated_at = materialize(last), _updated_at(schema.names)
+    stored = table.rows(table.partitions_of(last)).select(key, F.struct(updated_at.alias("updated_at")).alias("stored"))
+    matched = balanced_join(stored, last.select(key), [key], "left_semi")
 
     is_stored = F.col("stored").isNotNull()
     action = (
-        F.when(F.col("updated_at") < F.col("stored.updated_at"), "stale")
-        .when(is_delete(), F.when(is_stored, "deleted").otherwise("absent"))
+        F.when(updated_at < F.col("stored.updated_at"), "stale")
+        .when(F.col("is_delete"), F.when(is_stored, "deleted").otherwise("absent"))
         .otherwise(F.when(is_stored, "updated").otherwise("inserted"))
     )
-    decided = materialize(last.join(matched, "order_id", "left").select(*_ORDER_COLUMNS, action.alias("action")))
+    decided = materialize(last.join(matched, key, "left").select(*schema.names, action.alias("action")))
     effective = decided.where(F.col("action").isin("inserted", "updated", "deleted"))
-    upsert(orders, effective.where(F.col("action") != "deleted").drop("action"), ["order_id"], replacing=effective)
+    upsert(table, effective.where(F.col("action") != "deleted").drop("action"), [key], replacing=effective)
     report = MergeReport(**dict(decided.groupBy("action").count().collect()))
-    logger.info("%s: %s", orders.name, report)
+    logger.info("%s: %s", table.name, report)
     return report
 
 
+def _updated_at(columns: Sequence[str]) -> Column:
+    return F.col("updated_at") if "updated_at" in columns else F.lit(None).cast("timestamp_ltz")
+
+
 def merge_customer_history(
     messages: DataFrame, warehouse: Warehouse, export: DataFrame | None = None, name: str = CUSTOMER_HISTORY
 ) -> Table:
@@ -77,7 +109,8 @@ def merge_customer_history(
     """
     history = warehouse.table(name, BY_CUSTOMER_BLOCK)
     known = warehouse.table(f"{name}_changes", BY_CUSTOMER_BLOCK)
-    changes = row_changes(messages, CAPTURED_CUSTOMERS.only(*CUSTOMER_FIELDS)).withColumn("valid_from", F.col("msg_time"))
+    changes = row_changes(messages, CAPTURED_CUSTOMERS.only(*CUSTOMER_FIELDS))
+    changes = changes.withColumn("valid_from", F.col("msg_time"))
     if export is not None:
         # Exported rows have no arrival time, which sorts them before every message.
         opened = [F.col("updated_at").alias("valid_from"), F.lit(False).alias("is_delete")]

@@ -88,9 +88,14 @@ def last_changes(messages: DataFrame, table: CapturedTable) -> DataFrame:
     return last_per_key(row_changes(messages, table).drop("topic"), [table.key], ARRIVAL_ORDER)
 
 
-def target_table(topic: Column) -> Column:
-    """The table whose changes a topic carries: the text after the topic's last dot."""
-    return F.substring_index(topic, ".", -1)
+def carries(table: CapturedTable) -> Column:
+    """Whether a message's topic carries the changes of ``table``: the text after its last dot names it."""
+    return F.substring_index("topic", ".", -1) == table.name
+
+
+def messages_of(messages: DataFrame, table: CapturedTable) -> DataFrame:
+    """The messages whose topic carries the changes of ``table``."""
+    return messages.where(carries(table))
 
 
 def _sent_type(data_type: T.DataType, any_encoding: bool) -> T.DataType:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,9 +87,8 @@ def with_verdict(requests: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(requests: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
-    """Give each request, in the order received, the next id after the greatest existing one."""
+def assign_ids(rows: DataFrame, existing: DataFrame, id_column: str, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
+    """Give each distinct row, by ``order``, the next id after the greatest existing one."""
     last_id = existing.agg(F.max(id_column)).first()[0] or 0
-    queue = materialize(requests.select("request_id", "received_at").distinct())
-    numbered = Timeline.of(queue, [], REQUEST_ORDER).scan(number=running_sum(F.lit(1))).rows
-    return numbered.select("request_id", "received_at", (F.col("number") + last_id).alias(id_column))
+    numbered = Timeline.of(materialize(rows.distinct()), [], order).scan(_number=running_sum(F.lit(1))).rows
+    return numbered.select(*rows.columns, (F.col("_number") + last_id).alias(id_column))

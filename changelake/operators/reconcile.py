@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from changelake.functions.money import money_total
 from changelake.functions.times import SECOND, period_start, utc_day
 from changelake.functions.values import differing_fields
 from changelake.operators.keyed import union_all
-from changelake.operators.state import current_orders
-from changelake.schemas import MONEY_TOTAL, ORDER_FIELDS
+from changelake.operators.state import current_orders, snapshot_rows
+from changelake.schemas import DELETE, MONEY_TOTAL, ORDER_FIELDS
 
 
 def compare_daily_totals(source: DataFrame, log: DataFrame) -> DataFrame:
@@ -45,6 +47,22 @@ def compare_rows(source: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def corrections(source: DataFrame, taken_at: datetime, log: DataFrame) -> DataFrame:
+    """The log rows that make up for lost changes: a snapshot read of each wrong or missing order, else a delete.
+
+    An order that has changed since ``source`` was taken is left alone, as the lake knows it better.
+    """
+    moment = period_start(F.lit(taken_at), SECOND)
+    changed_since = log.where(F.col("event_time") >= moment).select("order_id").distinct()
+    return (
+        compare_rows(source, log)
+        .select("order_id")
+        .join(changed_since, "order_id", "left_anti")
+        .join(snapshot_rows(source, taken_at), "order_id", "left")
+        .withColumns({"operation": F.coalesce("operation", F.lit(DELETE)), "event_time": moment})
+    )
+
+
 def _comparable(orders: DataFrame, name: str) -> DataFrame:
     cut = {
         "order_date": period_start("order_date", SECOND),

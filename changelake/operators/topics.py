@@ -135,6 +135,25 @@ def _missing_runs(messages: DataFrame) -> DataFrame:
     )
 
 
+def moved_keys(messages: DataFrame) -> DataFrame:
+    """The keys seen on several partitions of their topic. Offsets can't put such a key's changes in order."""
+    stays = (
+        messages.where(F.col("msg_key").isNotNull())
+        .groupBy("msg_key", *TOPIC_PARTITION)
+        .agg(F.min("msg_time").alias("since"), F.max("msg_time").alias("until"))
+    )
+    return (
+        stays.groupBy("topic", "msg_key")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.min("since").alias("first_time"),
+            F.max("since").alias("last_moved"),
+            F.max("until").alias("last_time"),
+        )
+        .where(F.col("partitions") > 1)
+    )
+
+
 def dead_letter_summary(letters: DataFrame) -> DataFrame:
     """Dead letters per day, source topic, failing stage and error, as their headers name them."""
     context = [header_text(F.col("headers"), key).alias(name) for name, key in _ERROR_HEADERS.items()]

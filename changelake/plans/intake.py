@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.jobs.intake import insert_customers, load_orders
+from changelake.jobs.intake import insert_customers, load_orders, place_trial_orders
 from changelake.operators import components, conflicts, intake
 from changelake.operators.keyed import union_all
+from changelake.plans.calendar import EXPORTED_AT
 from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from changelake.sources.exports import Exports
-from changelake.storage.layouts import BY_CUSTOMER_BLOCK
+from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_ORDER_BLOCK
 from changelake.storage.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def apply_order_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive order ids that the waiting requests get."""
     data = Exports(spark, data_dir)
-    return intake.assign_ids(data.table("order_intake"), data.table("shop_orders"), "order_id")
+    requests = data.table("order_intake").select("request_id", "received_at")
+    return intake.assign_ids(requests, data.table("shop_orders"), "order_id")
 
 
 def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,10 @@ def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_orders(data.table("order_intake"), data.table("shop_customers"), accepted, rejected)
     both = union_all([accepted.read().withColumn("verdict", F.lit(intake.ACCEPTED)), rejected.read()])
     return both.select("request_id", "verdict", "customer_id", "total_amount", "status")
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial orders, one per customer, that a smoke test adds to a stored copy of the orders."""
+    data, orders = Exports(spark, data_dir), Warehouse.scratch(spark).table("orders", BY_ORDER_BLOCK)
+    orders.append(data.table("shop_orders"))
+    return place_trial_orders(data.table("shop_customers"), orders, EXPORTED_AT)

@@ -13,17 +13,21 @@ from changelake.schemas import (
     ARCHIVED_ORDER,
     BIGINT,
     BOOLEAN,
+    CAPTURED_ITEMS,
+    CAPTURED_PRODUCTS,
     DOUBLE,
     FLAT_ORDER,
     INT,
     ORDER_FIELDS,
     STRING,
     TIMESTAMP,
+    CapturedTable,
     extended,
     record,
 )
-from changelake.sources.exports import CUSTOMER_TOPIC, Exports
+from changelake.sources.exports import CUSTOMER_TOPIC, ITEM_TOPIC, PRODUCT_TOPIC, Exports
 from changelake.storage import folders
+from changelake.storage.layouts import BY_KEY_BLOCK
 from changelake.storage.warehouse import Warehouse
 
 ARCHIVE_GROUP = "archiver"
@@ -93,6 +97,13 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("msg_partition", "msg_offset", "order_id", *ORDER_FIELDS, "operation", "event_time")
 
 
+def repair_log_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows appended to the change log to make its current orders agree with the source's export."""
+    data, log = Exports(spark, data_dir), Warehouse.scratch(spark).change_log()
+    log.append(data.table("order_log"))
+    return change_loads.repair_from_snapshot(data.table("shop_orders"), EXPORTED_AT, log)
+
+
 def merge_changes_into_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported orders after the topic's inserts, updates and deletes were merged in."""
     data = Exports(spark, data_dir)
@@ -101,6 +112,16 @@ def merge_changes_into_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.rows()
 
 
+def merge_changes_into_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported catalog after the product topic's changes and tombstones were merged in."""
+    return _merged_copy(Exports(spark, data_dir), "shop_products", PRODUCT_TOPIC, CAPTURED_PRODUCTS)
+
+
+def merge_changes_into_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported order lines after their topic's changes and tombstones were merged in."""
+    return _merged_copy(Exports(spark, data_dir), "shop_order_items", ITEM_TOPIC, CAPTURED_ITEMS)
+
+
 def merge_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, from the export and the customer topic."""
     data = Exports(spark, data_dir)
@@ -108,6 +129,13 @@ def merge_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_customer_history(messages, Warehouse.scratch(spark), data.table("shop_customers")).rows()
 
 
+def _merged_copy(data: Exports, export: str, topic: str, captured: CapturedTable) -> DataFrame:
+    copy = Warehouse.scratch(data.spark).table(captured.name, BY_KEY_BLOCK[captured.key])
+    copy.append(data.table(export))
+    merges.merge_row_changes(data.shop_topic(topic), copy, captured)
+    return copy.rows()
+
+
 def _read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A folder's rows; none if the load had nothing to write."""
     if not folders.exists(spark, folder):

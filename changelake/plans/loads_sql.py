@@ -6,6 +6,7 @@ from changelake.plans.common_sql import (
     ENVELOPES,
     EXPORTED_AT,
     FLAT,
+    LAST_ARRIVED,
     LAST_CHANGES,
     LATEST_COMMITS,
     LOG,
@@ -14,7 +15,11 @@ from changelake.plans.common_sql import (
     ORDERS,
     SHOP,
     bigint,
+    from_millis,
+    in_utc,
     is_object,
+    live_orders,
+    money,
     parsed,
     row_id,
     text,
@@ -119,6 +124,69 @@ UNION ALL
 SELECT order_id, {ORDER_FIELDS}, event_time FROM applied WHERE operation IS DISTINCT FROM 'd'
 """
 
+
+def _merged_copy(export: str, topic: str, key: str, fields: dict[str, str]) -> str:
+    times = [name for name in fields if name.endswith("_at")]
+    changed_at = "coalesce(updated_at, msg_time)" if "updated_at" in fields else "msg_time"
+    is_stale = "c.updated_at < e.updated_at" if "updated_at" in fields else "false"
+    return f"""
+        WITH exported AS {in_utc(export, *times)}, changes AS (
+            SELECT {row_id(key)} AS {key}, {", ".join(f"{value} AS {name}" for name, value in fields.items())},
+                msg_value IS NULL AS is_delete
+            FROM {SHOP} WHERE topic = '{topic}' AND {key} IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {changed_at} DESC, {LAST_ARRIVED}) = 1
+        ), applied AS (
+            SELECT c.* FROM changes c LEFT JOIN exported e USING ({key}) WHERE NOT coalesce({is_stale}, false)
+        )
+        SELECT * FROM exported WHERE {key} NOT IN (SELECT {key} FROM applied)
+        UNION ALL
+        SELECT * EXCLUDE is_delete FROM applied WHERE NOT is_delete
+    """
+
+
+MERGE_CHANGES_INTO_PRODUCTS = _merged_copy(
+    "shop_products",
+    "shopdb.store.products",
+    "product_id",
+    {
+        "product_name": text("product_name"),
+        "category": text("category"),
+        "price": money(text("price")),
+        "stock_quantity": f"TRY_CAST({bigint('stock_quantity')} AS INT)",
+        "created_at": from_millis(bigint("created_at")),
+        "updated_at": from_millis(bigint("updated_at")),
+    },
+)
+
+MERGE_CHANGES_INTO_ORDER_ITEMS = _merged_copy(
+    "shop_order_items",
+    "shopdb.store.order_items",
+    "order_item_id",
+    {
+        "order_id": bigint("order_id"),
+        "product_id": bigint("product_id"),
+        "quantity": f"TRY_CAST({bigint('quantity')} AS INT)",
+        "unit_price": money(text("unit_price")),
+        "subtotal": money(text("subtotal")),
+        "created_at": from_millis(bigint("created_at")),
+    },
+)
+
+REPAIR_LOG_FROM_SOURCE = f"""
+WITH source AS (
+    SELECT order_id, customer_id, date_trunc('second', order_date) AS order_date, status,
+        total_amount::DOUBLE AS total_amount, shipping_address
+    FROM {ORDERS}
+), lake AS (
+    SELECT order_id, {ORDER_FIELDS} FROM {live_orders()}
+)
+SELECT *, {EXPORTED_AT} AS event_time FROM (
+    SELECT *, 'r' AS operation FROM (SELECT * FROM source EXCEPT SELECT * FROM lake)
+    UNION ALL BY NAME
+    SELECT order_id, 'd' AS operation FROM lake WHERE order_id NOT IN (SELECT order_id FROM source)
+) ANTI JOIN (SELECT order_id FROM {LOG} WHERE event_time >= {EXPORTED_AT}) USING (order_id)
+"""
+
 MERGE_CUSTOMER_HISTORY = f"""
 WITH changes AS (
     SELECT customer_id, email, first_name, last_name, phone, updated_at AS valid_from, false AS is_delete, 0 AS turn

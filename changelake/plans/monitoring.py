@@ -66,6 +66,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.offset_gaps(Exports(spark, data_dir).messages(*ALL_DUMPS))
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that moved between partitions, and whose changes a consumer may therefore get out of order."""
+    return topics.moved_keys(Exports(spark, data_dir).messages(*DATA_DUMPS))
+
+
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters by day, source topic, stage and error."""
     return topics.dead_letter_summary(Exports(spark, data_dir).table("dead_letters"))

@@ -84,6 +84,13 @@ FROM {ALL_MESSAGES} WINDOW offsets AS (PARTITION BY topic, msg_partition ORDER B
 QUALIFY missing_count > 0
 """
 
+KEYS_ACROSS_PARTITIONS = f"""
+SELECT topic, msg_key, count(DISTINCT msg_partition) AS partitions, min(msg_time) AS first_time,
+    max(since) AS last_moved, max(msg_time) AS last_time
+FROM (SELECT *, min(msg_time) OVER (PARTITION BY topic, msg_key, msg_partition) AS since FROM {DATA_MESSAGES})
+WHERE msg_key IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT msg_partition) > 1
+"""
+
 DEAD_LETTER_SUMMARY = f"""
 SELECT msg_time::DATE AS error_day, {_header("errors.topic")} AS source_topic, {_header("errors.stage")} AS stage,
     {_header("errors.exception")} AS exception,

@@ -1 +1 @@
-"""Where rows come from: message topics, table exports and the operational database."""
+"""Where rows come from: message topics, table exports, the operational database and a generator."""

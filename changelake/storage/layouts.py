@@ -47,8 +47,14 @@ BY_EVENT_DAY = by_day("event_time", "event_day")
 BY_ARRIVAL_DAY = by_day("msg_time", "arrival_day")
 BY_ORDER_BLOCK = by_id_block("order_id", "order_block")
 BY_CUSTOMER_BLOCK = by_id_block("customer_id", "customer_block")
+BY_KEY_BLOCK = {
+    "order_id": BY_ORDER_BLOCK,
+    "customer_id": BY_CUSTOMER_BLOCK,
+    "product_id": by_id_block("product_id", "product_block"),
+    "order_item_id": by_id_block("order_item_id", "item_block"),
+}
 
 LAYOUTS = {
     layout.column: layout
-    for layout in (BY_ORDER_DAY, BY_STATS_DAY, BY_EVENT_DAY, BY_ARRIVAL_DAY, BY_ORDER_BLOCK, BY_CUSTOMER_BLOCK)
+    for layout in (BY_ORDER_DAY, BY_STATS_DAY, BY_EVENT_DAY, BY_ARRIVAL_DAY, *BY_KEY_BLOCK.values())
 }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.operators.flat_rows import target_table, with_row
+from changelake.operators.flat_rows import carries, with_row
 from changelake.operators.keyed import union_all
 from changelake.schemas import CAPTURED_TABLES, MESSAGE_ID, CapturedTable
 from changelake.session import materialize
@@ -61,7 +61,7 @@ def _decode(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     The source is read once, and a message is parsed only with the schema of its own topic.
     """
     for table in tables:
-        messages = with_row(messages, table, target_table(F.col("topic")) == table.name, any_encoding=True)
+        messages = with_row(messages, table, carries(table), any_encoding=True)
     names = [table.name for table in tables]
     raw = F.when(reduce(and_, [F.col(name).isNull() for name in names]), F.struct("msg_key", "msg_value"))
     return messages.withColumn("is_delete", F.col("msg_value").isNull()).select(*_POSITION, *names, raw.alias(UNROUTED))
