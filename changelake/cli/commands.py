@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.cli.arguments import (
     Options,
+    UsageError,
     clock_options,
     moment,
     option,
@@ -27,9 +28,17 @@ from changelake.jobs import change_loads, daily_stats, flat_loads, intake, merge
 from changelake.operators.flat_rows import messages_of
 from changelake.operators.statistics import order_totals
 from changelake.plans.catalog import MODULES, queries_of
-from changelake.schemas import CAPTURED_CUSTOMERS, CAPTURED_ITEMS, CAPTURED_ORDERS, CAPTURED_TABLES, COMMITS
+from changelake.schemas import (
+    CAPTURED_CUSTOMERS,
+    CAPTURED_ITEMS,
+    CAPTURED_ORDERS,
+    CAPTURED_TABLES,
+    COMMITS,
+    CUSTOMER_REQUESTS,
+    ORDER_REQUESTS,
+)
 from changelake.storage import edits, maintenance
-from changelake.storage.layouts import BY_EVENT_DAY, BY_KEY_BLOCK, BY_ORDER_BLOCK
+from changelake.storage.layouts import BY_EVENT_DAY, BY_ORDER_BLOCK
 from changelake.storage.warehouse import CHANGE_LOG
 from changelake.streaming import aggregates, change_log, current, router
 from changelake.streaming.item_join import ItemJoin
@@ -41,6 +50,7 @@ COMMANDS: dict[str, tuple[Command, tuple[Options, ...]]] = {}
 _CAPTURED = {table.name: table for table in CAPTURED_TABLES}
 _QUERIES = queries_of(*MODULES)
 _LOG = table_option(CHANGE_LOG)
+_REQUESTS = option("--requests", required=True, metavar="PATH", help="the waiting requests, as Parquet")
 _TAKEN_AT = option("--taken-at", type=moment, required=True, help="ISO time at which the snapshot began")
 
 
@@ -72,6 +82,8 @@ def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     log, steps = warehouse.change_log(args.table), []
     if args.record_progress:
         steps.append(change_log.record_progress(warehouse.table(f"{args.table}_progress")))
+    if args.compact_every and args.iceberg_catalog:
+        raise UsageError("an Iceberg table is compacted by 'nightly', which can run beside the stream")
     if args.compact_every:
         steps.append(change_log.compact_every(args.compact_every, log))
     quarantine = change_loads.quarantine_table(warehouse) if args.quarantine else None
@@ -194,6 +206,19 @@ def replay_dead_letters(spark: SparkSession, args: Namespace) -> DataFrame:
     return change_loads.replay_dead_letters(letters, warehouse.change_log(args.table), unrecoverable)
 
 
+@command(snapshot_options, warehouse_options, table_option(merges.ORDER_COPY))
+def copy_orders(spark: SparkSession, args: Namespace) -> None:
+    """Start the copy of the orders that merge-orders keeps up to date."""
+    merges.copy_orders(snapshot_of(spark, args, CAPTURED_ORDERS), warehouse_of(spark, args), args.table)
+
+
+@command(option("captured", choices=_CAPTURED), snapshot_options, warehouse_options)
+def copy_rows(spark: SparkSession, args: Namespace) -> int:
+    """Start the copy of a captured table that merge-rows keeps up to date."""
+    captured = _CAPTURED[args.captured]
+    return merges.copy_of(captured, warehouse_of(spark, args)).overwrite(snapshot_of(spark, args, captured))
+
+
 @command(topic_options, warehouse_options, table_option(merges.ORDER_COPY))
 def merge_orders(spark: SparkSession, args: Namespace) -> merges.MergeReport:
     """Merge order envelopes into the lake's copy of the orders."""
@@ -205,15 +230,36 @@ def merge_orders(spark: SparkSession, args: Namespace) -> merges.MergeReport:
 def merge_rows(spark: SparkSession, args: Namespace) -> merges.MergeReport:
     """Merge a captured table's flat messages into its copy, current_<name>."""
     captured = _CAPTURED[args.captured]
-    copy = warehouse_of(spark, args).table(f"current_{captured.name}", BY_KEY_BLOCK[captured.key])
+    copy = merges.copy_of(captured, warehouse_of(spark, args))
     return merges.merge_row_changes(messages_of(topics_of(args).read(spark), captured), copy, captured)
 
 
-@command(topic_options, warehouse_options, table_option(merges.CUSTOMER_HISTORY))
+@command(
+    topic_options,
+    warehouse_options,
+    table_option(merges.CUSTOMER_HISTORY),
+    option("--export", metavar="PATH", help="a Parquet export of the customers, for their first versions"),
+)
 def customer_history(spark: SparkSession, args: Namespace) -> None:
     """Merge customer messages into the table that keeps every version."""
     messages = messages_of(topics_of(args).read(spark), CAPTURED_CUSTOMERS)
-    merges.merge_customer_history(messages, warehouse_of(spark, args), name=args.table)
+    export = snapshot_of(spark, args, CAPTURED_CUSTOMERS) if args.export else None
+    merges.merge_customer_history(messages, warehouse_of(spark, args), export, args.table)
+
+
+@command(_REQUESTS, warehouse_options)
+def insert_customers(spark: SparkSession, args: Namespace) -> intake.InsertReport:
+    """Add the waiting accounts whose id is new to the copy of the customers."""
+    requests = spark.read.schema(CUSTOMER_REQUESTS).parquet(args.requests)
+    return intake.insert_customers(requests, merges.copy_of(CAPTURED_CUSTOMERS, warehouse_of(spark, args)))
+
+
+@command(_REQUESTS, warehouse_options)
+def load_orders(spark: SparkSession, args: Namespace) -> intake.InsertReport:
+    """Store the waiting orders that meet the database's constraints, and the others with the reason."""
+    requests, warehouse = spark.read.schema(ORDER_REQUESTS).parquet(args.requests), warehouse_of(spark, args)
+    accepted, rejected = warehouse.table(intake.ACCEPTED_ORDERS), warehouse.table(intake.REJECTED_ORDERS)
+    return intake.load_orders(requests, merges.copy_of(CAPTURED_CUSTOMERS, warehouse).read(), accepted, rejected)
 
 
 @command(
@@ -262,11 +308,13 @@ def source_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     clock_options,
     option("--commits", required=True, metavar="PATH", help="the consumers' committed offsets, as Parquet"),
     option("--group", default=scheduled.INGEST_GROUP, help="whose lag to measure (default: %(default)s)"),
+    option("--since", type=moment, help="refresh only the order days with rows landed from this ISO time on"),
 )
 def hourly(spark: SparkSession, args: Namespace) -> scheduled.HourlyReport:
     """Check capture, measure lag, refresh the statistics and validate the change log."""
     messages, commits = topics_of(args).read(spark), spark.read.schema(COMMITS).parquet(args.commits)
-    report = scheduled.hourly_run(messages, commits, warehouse_of(spark, args), args.now, group=args.group)
+    warehouse = warehouse_of(spark, args)
+    report = scheduled.hourly_run(messages, commits, warehouse, args.now, group=args.group, since=args.since)
     if not report.capture_ok:
         raise CheckFailedError("capture is not alive")
     return report
@@ -282,6 +330,14 @@ def nightly(spark: SparkSession, args: Namespace) -> scheduled.NightlyReport | N
     return scheduled.nightly_run(warehouse_of(spark, args).open(args.table), args.file_bytes)
 
 
+@command(warehouse_options, _LOG)
+def files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a Parquet table's files and bytes per partition, the most fragmented first."""
+    if args.iceberg_catalog:
+        raise UsageError("an Iceberg table lists its files in its 'partitions' metadata table")
+    return maintenance.partition_sizes(warehouse_of(spark, args).open(args.table)).sort("files", ascending=False)
+
+
 @command(topic_options, warehouse_options, clock_options)
 def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest what is new, report quality and publish the statistics."""
@@ -318,6 +374,15 @@ def expire(spark: SparkSession, args: Namespace) -> edits.Removal:
     return retention.expire_messages(messages, args.now, timedelta(days=args.keep_days))
 
 
+@command(warehouse_options, _LOG, option("--into", required=True, help="the table to write the repaired log to"))
+def remove_replays(spark: SparkSession, args: Namespace) -> edits.Removal:
+    """Write a copy of the change log in which every replayed change appears once."""
+    if args.into.lower() == args.table.lower():
+        raise UsageError("--into must name another table")
+    warehouse = warehouse_of(spark, args)
+    return retention.repair_replays(warehouse.open(args.table).rows(), warehouse.change_log(args.into))
+
+
 @command(topic_options, warehouse_options, _LOG)
 def erase_customers(spark: SparkSession, args: Namespace) -> retention.Erasure:
     """Remove the order history of the customers whose last message is a tombstone."""

@@ -14,7 +14,7 @@ from changelake.operators.keyed import absent_from, first_per_key, union_all
 from changelake.operators.reconcile import corrections
 from changelake.operators.state import snapshot_rows
 from changelake.schemas import MESSAGE_ID, ORDER_IMAGE
-from changelake.session import materialize
+from changelake.session import materialize, side_by_side
 from changelake.storage import folders
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.layouts import BY_ARRIVAL_DAY
@@ -85,9 +85,12 @@ def split_sound_and_bad(messages: DataFrame, warehouse: Warehouse) -> dict[str,
     rows = with_change(messages, before=ORDER_IMAGE).select(*decoded, *raw, "fault", outcome.alias("outcome"))
     rows = materialize(rows.distinct())
     sound = rows.where(F.col("outcome") == "sound").select(*decoded)
-    insert_if_absent(warehouse.table(SOUND_CHANGES, BY_ARRIVAL_DAY), sound, MESSAGE_ID)
-    insert_if_absent(quarantine_table(warehouse), quarantine_rows(rows), MESSAGE_ID)
-    counts = dict(rows.groupBy("outcome").count().collect())
+    counts, *_ = side_by_side(
+        warehouse.spark,
+        lambda: dict(rows.groupBy("outcome").count().collect()),
+        lambda: insert_if_absent(warehouse.table(SOUND_CHANGES, BY_ARRIVAL_DAY), sound, MESSAGE_ID),
+        lambda: insert_if_absent(quarantine_table(warehouse), quarantine_rows(rows), MESSAGE_ID),
+    )
     logger.info("messages by outcome: %s", counts)
     return counts
 

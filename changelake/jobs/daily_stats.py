@@ -1,4 +1,4 @@
-"""Publishing the daily order statistics: in full, for a range, behind a quality gate, or load by load."""
+"""Publishing the daily order statistics: in full, for some days, behind a quality gate, or load by load."""
 
 from __future__ import annotations
 
@@ -45,6 +45,15 @@ def backfill(log: DataFrame, stats: Table, first_day: date, last_day: date) -> i
     return publish(rows, stats)
 
 
+def publish_landed(log: Table, stats: Table, since: datetime) -> int:
+    """Publish again only the order days that have rows landed from ``since`` on.
+
+    Rows removed from the log leave no such trace, so follow a removal with a full ``publish``.
+    """
+    days = log.partitions_of(log.read().where(F.col("processed_time") >= since))
+    return publish(log.rows(days), stats)
+
+
 def publish_checked(
     log: DataFrame, stats: Table, held: Table, now: datetime, tolerated_percent: float = TOLERATED_BAD_PERCENT
 ) -> DataFrame:

@@ -20,6 +20,9 @@ from changelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
+ACCEPTED_ORDERS = "accepted_orders"
+REJECTED_ORDERS = "rejected_orders"
+
 
 @dataclass(frozen=True)
 class InsertReport:

@@ -25,7 +25,7 @@ from changelake.schemas import (
 )
 from changelake.session import materialize
 from changelake.storage.edits import insert_if_absent, upsert
-from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_ORDER_BLOCK
+from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_KEY_BLOCK, BY_ORDER_BLOCK
 from changelake.storage.table import Table
 from changelake.storage.warehouse import Warehouse
 
@@ -54,6 +54,11 @@ def copy_orders(orders: DataFrame, warehouse: Warehouse, name: str = ORDER_COPY)
     return table
 
 
+def copy_of(captured: CapturedTable, warehouse: Warehouse) -> Table:
+    """The lake's copy of any captured table, with the source's own columns, for ``merge_row_changes``."""
+    return warehouse.table(f"current_{captured.name}", BY_KEY_BLOCK[captured.key])
+
+
 def merge_order_changes(messages: DataFrame, orders: Table) -> MergeReport:
     """Apply each order's last envelope, unless the stored row is newer. Merging again changes nothing."""
     changes = order_changes(messages).withColumnRenamed("event_time", "updated_at")

@@ -67,10 +67,12 @@ def hourly_run(
     now: datetime,
     longest_silence: timedelta = HOUR,
     group: str = INGEST_GROUP,
+    since: datetime | None = None,
 ) -> HourlyReport:
     """Check that capture is alive, measure the ingest's lag, refresh the statistics and validate the log.
 
-    The steps run in that order, and one that fails ends the run.
+    The steps run in that order, and one that fails ends the run. With ``since``, a time before the
+    last successful run, only the order days that have got rows from then on are computed again.
     """
     last_message = instant(messages.agg(F.unix_micros(F.max("msg_time"))).first()[0])
     if last_message is None or last_message < now - longest_silence:
@@ -81,7 +83,10 @@ def hourly_run(
     total_lag = unread_ranges(messages, group_positions(commits, group)).agg(unread).first()[0]
 
     log, stats = warehouse.open(CHANGE_LOG), warehouse.daily_stats()
-    daily_stats.publish(log.read(), stats)
+    if since:
+        daily_stats.publish_landed(log, stats, since)
+    else:
+        daily_stats.publish(log.read(), stats)
     stats_rows, revenue = stats.read().agg(F.count("*"), F.zeroifnull(double_total(F.col("total_revenue")))).first()
 
     log_rows, updated = log.read().agg(F.count("*"), F.unix_micros(F.max("processed_time"))).first()

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.session import shuffle_partitions
+from changelake.session import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING, limit_of, shuffle_partitions
 
-BROADCAST_LIMIT_SETTING = "spark.changelake.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _FIELD_BYTES = 16
-_MOST_HOT_KEYS = 1000
+# The sample holds about this many rows of the smallest key that is worth splitting.
+_SAMPLES_PER_HOT_KEY = 16
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -77,25 +76,33 @@ def absent_from(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured now, stay within the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, T.StructType | T.ArrayType | T.MapType):
             row_bytes += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_of(rows.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over a quarter of a task, found with a sketch of fixed size."""
-    total, frequent = (
+    """Hashes of the keys that would fill over a quarter of a task, going by a sample.
+
+    The sample decides only how even the tasks are. Whichever keys it names, the join has all its rows.
+    """
+    spark = rows.sparkSession
+    most_keys = 4 * shuffle_partitions(spark)
+    counts = dict(
         rows.select(F.xxhash64(*keys).alias("hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(hash, {_MOST_HOT_KEYS}, {20 * _MOST_HOT_KEYS})"))
-        .first()
+        .sample(min(1.0, _SAMPLES_PER_HOT_KEY / limit_of(spark, HOT_KEY_ROWS_SETTING)), seed=0)
+        .rollup("hash")
+        .count()
+        .where(F.col("count") >= _SAMPLES_PER_HOT_KEY)
+        .orderBy(F.desc("count"))
+        .take(most_keys + 1)
     )
-    threshold = max(1.0, total / shuffle_partitions(rows.sparkSession) / 4)
-    return [entry["item"] for entry in frequent or () if entry["count"] > threshold]
+    sampled = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if count * most_keys > sampled]
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

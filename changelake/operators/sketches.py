@@ -15,6 +15,7 @@ _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many ranks.
 _QUANTILE_ACCURACY = 2_000
 _DELAY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+_MERGING_TASKS = 512
 
 
 def distinct_sketch(column: str) -> Column:
@@ -66,16 +67,18 @@ def hot_keys(messages: DataFrame, share: float) -> DataFrame:
 
     One pass with a frequent-items sketch per topic, whose counts are off by under a tenth of
     ``share``. Reporting from three quarters of ``share`` leaves room for that on both sides.
+    The tasks' sketches are merged in two steps, so that no task gets all those of a large topic.
     """
     candidates = math.ceil(2 / share)
+    tracked = 20 * candidates
     return (
         messages.where(F.col("msg_key").isNotNull())
+        .select("topic", F.hex("msg_key").alias("key"), (F.spark_partition_id() % _MERGING_TASKS).alias("part"))
+        .groupBy("topic", "part")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"))
         .groupBy("topic")
-        .agg(
-            F.count("*").alias("topic_rows"),
-            F.expr(f"approx_top_k(hex(msg_key), {candidates}, {20 * candidates})").alias("frequent"),
-        )
-        .select("topic", "topic_rows", F.inline("frequent"))
+        .agg(F.sum("rows").alias("topic_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("topic", "topic_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
         .where(F.col("count") >= 0.75 * share * F.col("topic_rows"))
         .select("topic", F.unhex("item").alias("msg_key"), F.col("count").alias("estimated_rows"), "topic_rows")
     )

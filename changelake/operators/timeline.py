@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.operators.keyed import balanced_join, union_all
-from changelake.session import materialize, shuffle_partitions
+from changelake.session import HOT_KEY_ROWS_SETTING, limit_of, materialize, shuffle_partitions
 
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 16_384
-_FEWEST_SLICE_ROWS = 2_000
 _SAMPLES_PER_SLICE = 16
+_SLICE_COLUMNS = ("_is_cut", "_slice")
 
 
 @dataclass(frozen=True)
@@ -94,15 +94,15 @@ class Timeline:
         key_hash = F.xxhash64(F.lit(0), *keys)
         position = F.array(key_hash, *[_as_number(rows.schema[name]) for name in order])
         cuts = _choose_cuts(rows, position)
-        slice_number = F.lit(None).cast("int")
         if cuts:
-            slice_number = F.when(key_hash.isin(sorted({cut[0] for cut in cuts})), _cuts_passed(cuts, position))
-        return cls(rows.withColumn("_slice", slice_number), tuple(keys), tuple(order), bool(cuts))
+            rows = rows.withColumn("_is_cut", key_hash.isin(sorted({cut[0] for cut in cuts})))
+            rows = _with_slice(rows, F.when(F.col("_is_cut"), position), cuts)
+        return cls(rows, tuple(keys), tuple(order), bool(cuts))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced.drop("_slice")
+        return self.sliced.drop(*_SLICE_COLUMNS)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet ``condition``; later scans see only those."""
@@ -110,13 +110,14 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per named scan."""
-        group = [*self.keys, "_slice"]
-        window = Window.partitionBy(*group).orderBy(*self.order)
+        # With _is_cut among the window's keys, the summaries of a later scan don't sort the other keys' rows.
+        window = Window.partitionBy(*self.keys, *(_SLICE_COLUMNS if self.has_cuts else ())).orderBy(*self.order)
         scanned = self.sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
         carried = dict.fromkeys(scans, F.lit(None))
         if self.has_cuts:
             # One row per slice, and the capped sample allows at most 2 * _MOST_SLICES cuts.
-            scanned = scanned.join(F.broadcast(self._carries(scans)), F.struct(*group) == F.col("_group"), "left")
+            is_same_slice = F.when(F.col("_is_cut"), F.struct(*self.keys, "_slice")) == F.col("_group")
+            scanned = scanned.join(F.broadcast(self._carries(scans)), is_same_slice, "left")
             carried = {name: F.col("_carry")[name] for name in scans}
         combined = {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
         return replace(self, sliced=scanned.withColumns(combined).drop("_group", "_carry"))
@@ -126,7 +127,7 @@ class Timeline:
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
-            self.sliced.where(F.col("_slice").isNotNull())
+            self.sliced.where("_is_cut")
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
             .select(F.struct(*self.keys, "_slice").alias("_group"), F.struct(*carried).alias("_carry"))
@@ -173,15 +174,16 @@ def _as_number(field: T.StructField) -> Column:
 
 def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int | None]]:
     """Sorted positions at which to cut the keys that are larger than two slices."""
-    total = rows.count()
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SLICES, total // _FEWEST_SLICE_ROWS)
+    spark, total = rows.sparkSession, rows.count()
+    fewest_rows = limit_of(spark, HOT_KEY_ROWS_SETTING)
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES, total // fewest_rows)
     if slices < 2:
         return []
     samples = slices * _SAMPLES_PER_SLICE
     slice_starts = F.filter("sampled", lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
     return (
         rows.select(position.alias("position"))
-        .sample(samples / total, seed=0)
+        .sample(min(1.0, samples / total), seed=0)
         .limit(2 * samples)
         .groupBy(F.col("position")[0])
         .agg(F.sort_array(F.collect_list("position")).alias("sampled"))
@@ -191,12 +193,13 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int | None]]:
     )
 
 
-def _cuts_passed(cuts: list[list[int | None]], position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+def _with_slice(rows: DataFrame, position: Column, cuts: list[list[int | None]]) -> DataFrame:
+    """Add ``_slice``: how many of the sorted ``cuts`` lie at or before ``position``.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per step, because a loop over an array is not compiled.
+    """
+    rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = f"from_json('{json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])}', 'array<array<bigint>>')"
+        rows = rows.withColumn("_slice", F.expr(f"2 * _slice + IF(_position >= get({middles}, _slice), 1, 0)"))
+    return rows.drop("_position")

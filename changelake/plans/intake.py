@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.jobs.intake import insert_customers, load_orders, place_trial_orders
+from changelake.jobs.intake import ACCEPTED_ORDERS, REJECTED_ORDERS, insert_customers, load_orders, place_trial_orders
 from changelake.operators import components, conflicts, intake
 from changelake.operators.keyed import union_all
 from changelake.plans.calendar import EXPORTED_AT
@@ -50,7 +50,7 @@ def assign_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order request's verdict, read back from the tables of accepted and rejected ones."""
     data, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
-    accepted, rejected = warehouse.table("accepted_orders"), warehouse.table("rejected_orders")
+    accepted, rejected = warehouse.table(ACCEPTED_ORDERS), warehouse.table(REJECTED_ORDERS)
     load_orders(data.table("order_intake"), data.table("shop_customers"), accepted, rejected)
     both = union_all([accepted.read().withColumn("verdict", F.lit(intake.ACCEPTED)), rejected.read()])
     return both.select("request_id", "verdict", "customer_id", "total_amount", "status")

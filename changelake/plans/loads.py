@@ -27,7 +27,6 @@ from changelake.schemas import (
 )
 from changelake.sources.exports import CUSTOMER_TOPIC, ITEM_TOPIC, PRODUCT_TOPIC, Exports
 from changelake.storage import folders
-from changelake.storage.layouts import BY_KEY_BLOCK
 from changelake.storage.warehouse import Warehouse
 
 ARCHIVE_GROUP = "archiver"
@@ -130,7 +129,7 @@ def merge_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_copy(data: Exports, export: str, topic: str, captured: CapturedTable) -> DataFrame:
-    copy = Warehouse.scratch(data.spark).table(captured.name, BY_KEY_BLOCK[captured.key])
+    copy = merges.copy_of(captured, Warehouse.scratch(data.spark))
     copy.append(data.table(export))
     merges.merge_row_changes(data.shop_topic(topic), copy, captured)
     return copy.rows()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from changelake.operators.reports import literal_rows
 from changelake.operators.topics import message_counts
 from changelake.plans.calendar import DUMPED_AT, EXPORTED_AT
 from changelake.schemas import BIGINT, INT, MONEY_TOTAL, TOPIC_PARTITION, record
+from changelake.session import side_by_side
 from changelake.sources.exports import ALL_DUMPS, CUSTOMER_TOPIC, DATA_DUMPS, Exports
 from changelake.storage import maintenance
 from changelake.storage.edits import delete_where
@@ -67,16 +68,18 @@ def remove_replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_retention(spark: SparkSession, data_dir: str, now: datetime = DUMPED_AT) -> DataFrame:
     """Per partition, the messages that expire from a stored copy of the topics and those that stay."""
     data, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
-    copies = {
-        "data_messages": (data.messages(*DATA_DUMPS), retention.DATA_RETENTION),
-        "error_messages": (data.table("dead_letters"), retention.ERROR_RETENTION),
-    }
-    remaining = []
-    for name, (messages, period) in copies.items():
+
+    def store_and_expire(name: str, messages: DataFrame, period: timedelta) -> DataFrame:
         table = warehouse.table(name, BY_ARRIVAL_DAY)
         table.append(messages)
         retention.expire_messages(table, now, period)
-        remaining.append(table.rows())
+        return table.rows()
+
+    remaining = side_by_side(
+        spark,
+        lambda: store_and_expire("data_messages", data.messages(*DATA_DUMPS), retention.DATA_RETENTION),
+        lambda: store_and_expire("error_messages", data.table("dead_letters"), retention.ERROR_RETENTION),
+    )
     before = message_counts(data.messages(*ALL_DUMPS)).select(*TOPIC_PARTITION, F.col("message_count").alias("before"))
     kept = F.zeroifnull("message_count")
     return before.join(message_counts(union_all(remaining)), list(TOPIC_PARTITION), "left").select(

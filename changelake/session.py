@@ -3,26 +3,50 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The measured size up to which one side of a join is broadcast.
+BROADCAST_LIMIT_SETTING = "spark.changelake.broadcastLimitBytes"
+# A key with fewer rows than this is never split over several tasks.
+HOT_KEY_ROWS_SETTING = "spark.changelake.hotKeyRows"
+_DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 50_000}
+
+# A small write spends its time opening files, which Spark doesn't count when it merges tasks by their bytes.
+SMALL_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 # Results never depend on these; they only make the jobs faster or leaner.
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark free the checkpoints of finished micro-batches, which a long stream would pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no min/max statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps a stream's state off the heap; the list of stuck orders needs an entry for every order.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **SMALL_WRITE_SETTINGS,
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with ``settings``, and this library's defaults where neither they nor the cluster say otherwise."""
+    settings = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in _SQL_DEFAULTS.items():
+        if setting not in settings and not submitted.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_of(spark: SparkSession, setting: str) -> int:
+    """The value of one of this library's settings in the session."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -51,3 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps, such as writes to different tables, at the same time and return their results.
+
+    No step leaves the cluster idle while it plans or commits. If one fails, the others end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

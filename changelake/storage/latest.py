@@ -31,7 +31,7 @@ class LatestRows:
     table: Table
     key: str
     order: Sequence[str]
-    small_partition_rows: int = 2_000_000
+    small_partition_rows: int = 200_000
 
     def prepare(self, changes: StructType) -> None:
         """Make the table ready for changes of this schema."""

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators.keyed import balanced_join
 from changelake.operators.reports import literal_rows
+from changelake.session import shuffle_partitions
 from changelake.storage import folders
 from changelake.storage.parquet import ParquetTable
 from changelake.storage.table import Partition
@@ -23,11 +24,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Compaction:
-    """The partitions that were packed, and their files and rows."""
+    """How many partitions and rows were packed, and how many files every partition had before."""
 
     partitions: int
-    files_before: int
     rows: int
+    files_before: Mapping[Partition, int] = field(repr=False)
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,11 @@ def data_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Da
 
 
 def partition_sizes(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row per partition, with whether packing would at least halve its files."""
+    """One row per partition, with whether packing would at least halve its files. No file is opened."""
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.location())
     return (
-        data_files(table)
-        .groupBy("partition")
-        .agg(F.count("*").alias("files"), F.sum("file_bytes").alias("bytes"), F.sum("row_count").alias("row_count"))
+        listing.groupBy(table.partition_of_file(F.col("path")).alias("partition"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .withColumn("needs_compaction", (F.col("files") > 1) & (2 * F.col("bytes") < F.col("files") * target_bytes))
     )
 
@@ -78,23 +79,24 @@ def partition_sizes(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES)
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Pack each fragmented partition into files of about ``target_bytes``; other partitions stay untouched."""
     table.recover()
-    fragmented = partition_sizes(table, target_bytes).where("needs_compaction").collect()
-    files = {row["partition"]: max(1, row["bytes"] // target_bytes) for row in fragmented}
-    rows = table.rewrite(table.read(), set(files), lambda saved: _one_task_per_file(table, saved, files))
-    result = Compaction(len(files), sum(row["files"] for row in fragmented), rows)
-    logger.info("%s: packed %d files in %d partitions", table.name, result.files_before, result.partitions)
-    return result
-
-
-def _one_task_per_file(table: ParquetTable, rows: DataFrame, files: dict[Partition, int]) -> DataFrame:
-    """Deal each partition's rows evenly to as many tasks as it should have files."""
-    first_tasks = accumulate(files.values(), initial=0)
-    shares = literal_rows(table.spark, zip(files, files.values(), first_tasks), "_part string, _files int, _first int")
-    row_hash = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    sizes = partition_sizes(table, target_bytes).collect()
+    fragmented = {row["partition"]: row["bytes"] for row in sizes if row["needs_compaction"]}
+    rows = table.rewrite(table.read(), set(fragmented), lambda saved: _dealt(table, saved, fragmented, target_bytes))
+    logger.info("%s: packed %d rows in %d partitions", table.name, rows, len(fragmented))
+    return Compaction(len(fragmented), rows, {row["partition"]: row["files"] for row in sizes})
+
+
+def _dealt(table: ParquetTable, rows: DataFrame, sizes: Mapping[Partition, int], target_bytes: int) -> DataFrame:
+    """Deal each partition's rows evenly to as many tasks as it should have files. Small ones share a task."""
+    files = [max(1, size // target_bytes) for size in sizes.values()]
+    tasks = min(sum(files), max(sum(sizes.values()) // target_bytes, shuffle_partitions(table.spark)))
+    first_files = accumulate(files, initial=0)
+    shares = literal_rows(table.spark, zip(sizes, files, first_files), "_part string, _files int, _first int")
+    row_hash = F.xxhash64("_metadata.file_size", "_metadata.row_index")
     keyed = rows.select("*", row_hash.alias("_hash"), table.partition_value().alias("_part"))
-    task = (F.col("_first") + F.pmod("_hash", "_files")).cast("int")
-    placed = balanced_join(keyed, shares, ["_part"], nulls_match=True).select(*rows.columns, task.alias("_task"))
-    return placed.repartitionById(sum(files.values()), "_task").drop("_task")
+    file = (F.col("_first") + F.pmod("_hash", "_files")).cast("int")
+    placed = balanced_join(keyed, shares, ["_part"], nulls_match=True).select(*rows.columns, file.alias("_file"))
+    return placed.repartitionById(tasks, F.col("_file") % tasks).drop("_file")
 
 
 def vacuum(table: ParquetTable) -> Cleanup:

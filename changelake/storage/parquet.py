@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from changelake.session import shuffle_partitions
 from changelake.storage import folders
+from changelake.storage.layouts import LAYOUTS
 from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
 
 logger = logging.getLogger(__name__)
@@ -20,6 +22,10 @@ logger = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_ready.json"
 _APPLIED = "_applied.json"
+# A shuffle before a write is worth its cost only if the files would otherwise be smaller than this.
+_FAIR_FILE_BYTES = 32 * 1024 * 1024
+
+Distribution = Callable[[DataFrame], DataFrame]
 
 
 class ParquetTable(Table):
@@ -29,7 +35,7 @@ class ParquetTable(Table):
     _catalog_is_current = False
 
     def exists(self) -> bool:
-        return super().exists() or self._register_files()
+        return super().exists() or self._register_again()
 
     def is_empty(self) -> bool:
         return not (self.exists() and self.partitions()) if self.layout else super().is_empty()
@@ -48,9 +54,15 @@ class ParquetTable(Table):
         values = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
         return {None if value == _NULL_PARTITION else value for value in values}
 
+    def partition_of_file(self, path: Column) -> Column:
+        """The partition that a data file belongs to, as its path tells."""
+        if not self.layout:
+            return self.partition_value()
+        return F.nullif(F.regexp_extract(path, "=([^/=]*)/[^/]*$", 1), F.lit(_NULL_PARTITION))
+
     def attach(self, location: str, schema: StructType) -> None:
         """Register Parquet files that already exist as this table, without copying them."""
-        self._create(schema, f"LOCATION {sql_text(location)}")
+        self._declare(schema, f"LOCATION {sql_text(location)}")
         if self.layout:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -67,12 +79,13 @@ class ParquetTable(Table):
         return self._replace(self._clustered(self._aligned(rows)), ())
 
     def rewrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
-        distribute: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, distribute: Distribution | None = None
     ) -> int:
-        """See ``Table.rewrite``. ``distribute`` deals the saved rows out to the writing tasks."""
+        """See ``Table.rewrite``. ``distribute`` deals the saved rows out to the writing tasks.
+
+        By default they are shuffled only if they have been mixed. What a filter or a broadcast join
+        leaves of stored files still lies together by partition, and is written back as it is.
+        """
         rows = self._aligned(rows)
         if partitions is None:
             partitions = self.partitions()
@@ -81,9 +94,9 @@ class ParquetTable(Table):
         else:
             return 0
         stage = folders.create_own(self.spark, self._staging_folder)
-        rows.write.parquet(folders.child(stage, "rows"))
+        is_mixed = self._save(rows, folders.child(stage, "rows"), len(partitions))
         folders.write_marker(self.spark, folders.child(stage, _READY), list(partitions))
-        return self._apply(stage, distribute or self._clustered)
+        return self._apply(stage, distribute or (self._clustered if is_mixed else None))
 
     def recover(self) -> None:
         if self.layout and not self._catalog_is_current and self.exists():
@@ -116,10 +129,20 @@ class ParquetTable(Table):
         names = folders.entry_names(self.spark, stage)
         return _READY in names and _APPLIED not in names
 
-    def _apply(self, stage: str, distribute: Callable[[DataFrame], DataFrame]) -> int:
+    def _save(self, rows: DataFrame, folder: str, partitions: int) -> bool:
+        """Save ``rows``, and tell whether a file for each task and partition would fragment the table."""
+        observation = Observation()
+        file = F.xxhash64(F.spark_partition_id(), *([self.layout.column] if self.layout else []))
+        watched = rows.withColumn("_file", file).observe(observation, F.approx_count_distinct("_file").alias("files"))
+        watched.drop("_file").write.parquet(folder)
+        _, size = folders.usage(self.spark, folder)
+        return observation.get["files"] > 2 * partitions + size // _FAIR_FILE_BYTES
+
+    def _apply(self, stage: str, distribute: Distribution | None) -> int:
         """Copy a complete stage into the table. Doing so twice gives the same table."""
         saved = self.spark.read.schema(self.spark.table(self.name).schema).parquet(folders.child(stage, "rows"))
-        written = self._replace(distribute(saved), folders.read_marker(self.spark, folders.child(stage, _READY)))
+        partitions = folders.read_marker(self.spark, folders.child(stage, _READY))
+        written = self._replace(distribute(saved) if distribute else saved, partitions)
         folders.write_marker(self.spark, folders.child(stage, _APPLIED), written)
         if folders.is_own(stage):
             folders.remove_own(self.spark, stage)
@@ -127,10 +150,13 @@ class ParquetTable(Table):
 
     def _replace(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         """Overwrite the partitions that ``rows`` fill, and drop those of ``partitions`` that they don't."""
+        if not (self.layout and partitions):
+            return counted(rows, lambda data: self._insert("OVERWRITE", data))
         observation = Observation()
-        filled = F.collect_set(F.struct(self.partition_value())).alias("filled")
-        self._insert("OVERWRITE", rows.observe(observation, F.count("*").alias("rows"), filled))
-        if self.layout and (emptied := set(partitions) - {row[0] for row in observation.get["filled"]}):
+        filled = F.transform(F.collect_set(F.struct(self.layout.column)), lambda box: box[self.layout.column])
+        figures = [F.count("*").alias("rows"), filled.cast("array<string>").alias("filled")]
+        self._insert("OVERWRITE", rows.observe(observation, *figures))
+        if emptied := set(partitions) - set(observation.get["filled"]):
             self._drop_partitions(emptied)
         return observation.get["rows"]
 
@@ -159,20 +185,38 @@ class ParquetTable(Table):
             return rows.repartition(shuffle_partitions(self.spark), self.layout.column)
         return rows.hint("rebalance", self.layout.column)
 
-    def _create(self, schema: StructType, location: str = "") -> None:
+    def _create(self, schema: StructType) -> None:
+        self._declare(schema)
+        self._catalog_is_current = True
+        self._note_definition(schema)
+
+    def _add_columns(self, added: StructType) -> None:
+        super()._add_columns(added)
+        self._note_definition(self.rows().schema)
+
+    def _declare(self, schema: StructType, location: str = "") -> None:
         database = quoted(*self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.database_folder)}")
         self.spark.sql(f"{self._definition(schema, 'parquet')} OPTIONS (compression 'snappy') {location}")
-        self._catalog_is_current = True
 
-    def _register_files(self) -> bool:
-        """Find the table again in its folder, as a session without a metastore must after a restart."""
+    @property
+    def _definitions_folder(self) -> str:
+        return folders.child(self.database_folder, "_definitions", self.short_name)
+
+    def _note_definition(self, schema: StructType) -> None:
+        """Keep the columns and layout beside the table, because a session without a metastore forgets them."""
+        number = len(folders.entry_names(self.spark, self._definitions_folder))
+        definition = {"columns": schema.jsonValue(), "partitioned_by": self.layout and self.layout.column}
+        folders.write_marker(self.spark, folders.child(self._definitions_folder, f"{number:06}.json"), definition)
+
+    def _register_again(self) -> bool:
+        """Put a table that an earlier session made back into the catalog, if its folder is still there."""
         location = folders.child(self.database_folder, self.short_name)
-        saved = [folders.child(stage, "rows") for stage in self._stages() if self._is_pending(stage)]
-        present = [folder for folder in (location, *saved) if folders.exists(self.spark, folder)]
-        files = self.spark.read.option("recursiveFileLookup", "true")
-        if not present or not files.format("binaryFile").load(present).inputFiles():
+        noted = [name for name in folders.entry_names(self.spark, self._definitions_folder) if name.endswith(".json")]
+        if not (noted and folders.exists(self.spark, location)):
             return False
-        rows = files.option("mergeSchema", "true").parquet(*present)
-        self.attach(location, (rows.drop(self.layout.column) if self.layout else rows).schema)
+        definition = folders.read_marker(self.spark, folders.child(self._definitions_folder, noted[-1]))
+        known = LAYOUTS | ({self.layout.column: self.layout} if self.layout else {})
+        layout = known[column] if (column := definition["partitioned_by"]) else None
+        replace(self, layout=layout).attach(location, StructType.fromJson(definition["columns"]))
         return True

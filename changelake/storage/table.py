@@ -92,7 +92,7 @@ class Table(ABC):
         if self.layout and self.layout.column not in stored:
             raise ValueError(f"table {self.name} exists but is not partitioned by {self.layout.column}")
         if added := [field for field in fields if field.name.lower() not in stored]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+            self._add_columns(StructType(added))
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column. Stored rows keep theirs, so filters on it still prune."""
@@ -152,6 +152,9 @@ class Table(ABC):
     def _create(self, schema: StructType) -> None:
         """Create the database if absent, and the table with ``schema`` and the partition column."""
 
+    def _add_columns(self, added: StructType) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+
     def _definition(self, schema: StructType, provider: str) -> str:
         """The start of the statement that creates the table."""
         if not self.layout:
@@ -169,4 +172,4 @@ class Table(ABC):
         stored = rows.sparkSession.table(self.name).schema
         given = {name.lower() for name in rows.columns}
         missing = {field.name: F.lit(None).cast(field.dataType) for field in stored if field.name.lower() not in given}
-        return rows.withColumns(missing).select(*[quoted(name) for name in stored.names])
+        return rows.withColumns(missing).selectExpr(*[quoted(name) for name in stored.names])

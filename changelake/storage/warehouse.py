@@ -12,7 +12,7 @@ from changelake.storage import folders
 from changelake.storage.iceberg import IcebergTable
 from changelake.storage.layouts import BY_ORDER_DAY, BY_STATS_DAY, LAYOUTS, Layout
 from changelake.storage.parquet import ParquetTable
-from changelake.storage.table import MissingTableError, Table
+from changelake.storage.table import Table
 
 CHANGE_LOG = "order_log"
 DAILY_STATS = "daily_order_stats"
@@ -45,17 +45,15 @@ class Warehouse:
     def open(self, name: str) -> Table:
         """A table that must exist, with the layout it has."""
         plain = self.table(name)
-        if self.spark.catalog.tableExists(plain.name):
-            columns = [column.name for column in self.spark.catalog.listColumns(plain.name) if column.isPartition]
+        stored = plain.read().columns
+        if self.iceberg_catalog:
+            # A table that Iceberg partitions by a hidden transform has no such column, and needs none.
+            columns = [column for column in stored if column in LAYOUTS]
         else:
-            entries = folders.entry_names(self.spark, self.folder(plain.short_name))
-            columns = [entry.partition("=")[0] for entry in entries if "=" in entry]
+            columns = [column.name for column in self.spark.catalog.listColumns(plain.name) if column.isPartition]
         if unknown := set(columns) - set(LAYOUTS):
             raise ValueError(f"table {plain.name} is partitioned by unknown columns {sorted(unknown)}")
-        table = self.table(name, LAYOUTS[columns[0]] if columns else None)
-        if not table.exists():
-            raise MissingTableError(f"table {table.name} doesn't exist")
-        return table
+        return self.table(name, LAYOUTS[columns[-1]] if columns else None)
 
     def change_log(self, name: str = CHANGE_LOG) -> Table:
         """The append-only log of order changes, partitioned by order day."""

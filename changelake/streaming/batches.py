@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changelake.session import SMALL_WRITE_SETTINGS
+from changelake.storage import folders
 from changelake.storage.table import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def start(
     rows: DataFrame,
@@ -26,10 +30,12 @@ def start(
     With ``every`` (such as '1 minute') the stream runs until stopped; without, it handles what is
     there and ends. ``cache`` keeps a batch that is used more than once from being computed again.
     """
+    # Stateful streams switch adaptive execution off to keep their state's partitioning, which a batch has left.
+    settings = {_ADAPTIVE: target.spark.conf.get(_ADAPTIVE), **SMALL_WRITE_SETTINGS}
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stateful streams switch this off to keep their state's partitioning, which the batch has left behind.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", target.spark.conf.get("spark.sql.adaptive.enabled"))
+        for name, value in settings.items():
+            batch.sparkSession.conf.set(name, value)
         try:
             handle(batch.persist() if cache else batch, batch_id)
         finally:
@@ -40,6 +46,11 @@ def start(
     return writer.foreachBatch(handle_batch).start()
 
 
+def has_run(target: Table) -> bool:
+    """Whether the stream that feeds ``target`` was started before."""
+    return folders.exists(target.spark, target.progress_folder)
+
+
 class BatchAppender:
     """Appends micro-batches to a table so that a replayed batch is stored once.
 
@@ -49,9 +60,9 @@ class BatchAppender:
     the files of any batches.
     """
 
-    def __init__(self, table: Table) -> None:
+    def __init__(self, table: Table, is_restart: bool) -> None:
         self._table = table
-        self._may_be_replay = table.exists()
+        self._may_be_replay = is_restart
 
     def append(self, rows: DataFrame, batch_id: int, stamps: Mapping[str, Column] | None = None) -> int:
         """Append what is missing of a batch. ``stamps`` are columns that may differ between attempts."""

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 from changelake.functions.values import fingerprint
 from changelake.operators.envelopes import MALFORMED, MISSING_KEY, log_rows, order_changes, quarantine_rows, with_change
 from changelake.schemas import BIGINT, ORDER_IMAGE, TOPIC_PARTITION, extended
+from changelake.session import side_by_side
 from changelake.sources.topics import TopicSource
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.maintenance import compact
 from changelake.storage.parquet import ParquetTable
 from changelake.storage.table import Table
-from changelake.streaming.batches import BatchAppender, start
+from changelake.streaming.batches import BatchAppender, has_run, start
 
 logger = logging.getLogger(__name__)
 
@@ -58,15 +60,17 @@ def ingest_changes(
     """
     decoded = with_change(source.read_stream(log.spark), image).drop("before", "after")
     stamps = {"processed_time": F.current_timestamp()} | {name: F.lit(value) for name, value in (labels or {}).items()}
-    changes = BatchAppender(log)
-    rejects = BatchAppender(quarantine) if quarantine else None
+    is_restart = has_run(log)
+    changes = BatchAppender(log, is_restart)
+    rejects = BatchAppender(quarantine, is_restart) if quarantine else None
     log.prepare(extended(log_rows(decoded, image).withColumns(stamps).schema, batch_id=BIGINT))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         started_at, clock = datetime.now(UTC), time.monotonic()
-        written = changes.append(log_rows(batch, image), batch_id, stamps)
+        appends = [partial(changes.append, log_rows(batch, image), batch_id, stamps)]
         if rejects:
-            rejects.append(quarantine_rows(batch, (MALFORMED, MISSING_KEY)), batch_id)
+            appends.append(partial(rejects.append, quarantine_rows(batch, (MALFORMED, MISSING_KEY)), batch_id))
+        written, *_ = side_by_side(log.spark, *appends)
         logger.info("%s: batch %d wrote %d rows", log.name, batch_id, written)
         for step in after_batch:
             step(WrittenBatch(batch_id, batch, written, started_at, time.monotonic() - clock))

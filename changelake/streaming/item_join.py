@@ -20,7 +20,7 @@ from changelake.operators.envelopes import order_changes
 from changelake.operators.flat_rows import row_changes
 from changelake.operators.keyed import balanced_join, union_all
 from changelake.schemas import CAPTURED_ITEMS, CREATE, order_image
-from changelake.session import materialize
+from changelake.session import materialize, side_by_side
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.layouts import BY_ARRIVAL_DAY
 from changelake.storage.table import Table
@@ -68,8 +68,11 @@ class ItemJoin:
         if not self._arrivals.is_empty():
             nearby = self._stored_near(new)
             pairs = materialize(union_all([pairs, self._match(new, nearby), self._match(nearby, new)]).distinct())
-        insert_if_absent(self._pairs, pairs, _PAIR_ID)
-        insert_if_absent(self._arrivals, new, _PAIR_ID)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: insert_if_absent(self._pairs, pairs, _PAIR_ID),
+            lambda: insert_if_absent(self._arrivals, new, _PAIR_ID),
+        )
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """The stored arrivals of the same orders, on the days within reach of ``new``."""

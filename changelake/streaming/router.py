@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changelake.operators.flat_rows import carries, with_row
 from changelake.operators.keyed import union_all
 from changelake.schemas import CAPTURED_TABLES, MESSAGE_ID, CapturedTable
-from changelake.session import materialize
+from changelake.session import materialize, side_by_side
 from changelake.sources.topics import TopicSource
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.layouts import BY_ARRIVAL_DAY
@@ -38,8 +38,11 @@ def route_topics(
 
     def write(batch: DataFrame, _: int) -> None:
         once = materialize(batch.distinct())
-        for name, target in targets.items():
-            insert_if_absent(target, _bound_for(once, name), MESSAGE_ID)
+
+        def land(name: str) -> int:
+            return insert_if_absent(targets[name], _bound_for(once, name), MESSAGE_ID)
+
+        side_by_side(warehouse.spark, *[partial(land, name) for name in targets])
 
     return start(decoded, write, targets[UNROUTED], every, cache=False)
 

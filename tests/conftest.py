@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from changelake.session import build_session
+from changelake.session import HOT_KEY_ROWS_SETTING, build_session
 from changelake.sources.exports import Exports
 from changelake.storage.warehouse import Warehouse
 from tests.builders import Inbox
@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Low enough for the hot keys of small inputs to be split.
+            HOT_KEY_ROWS_SETTING: "40",
         },
     )
 

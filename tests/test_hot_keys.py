@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changelake.operators import timeline
-from changelake.operators.keyed import BROADCAST_LIMIT_SETTING, absent_from, balanced_join, fits_broadcast
+from changelake.operators.keyed import absent_from, balanced_join, fits_broadcast
 from changelake.operators.reports import literal_rows
 from changelake.operators.timeline import Timeline, following, previous, running_max, running_sum
+from changelake.session import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING
 from tests.compare import assert_same, rows, run_sql
 from tests.test_queries import QUERIES, STATEMENTS
 
@@ -92,6 +93,21 @@ def test_scans_over_slices_equal_plain_windows(skewed, keys, fullest_task_share)
     assert fullest_task_share(found) < 0.3
 
 
+def test_a_key_cut_into_hundreds_of_slices_is_numbered_without_gaps(spark, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    line = Timeline.of(spark.range(1, ROWS + 1, 1, 4), [], ["id"])
+    assert line.sliced.select("_slice").distinct().count() > 500
+    assert line.scan(number=running_sum(F.lit(1))).rows.where("number = id").count() == ROWS
+
+
+def test_small_keys_are_left_whole(skewed, configure):
+    configure(HOT_KEY_ROWS_SETTING, str(ROWS))
+    line, value = Timeline.of(skewed, ["key"], ["id"]), F.col("value")
+    assert not line.has_cuts
+    plain = skewed.withColumn("earlier", F.lag(value).over(Window.partitionBy("key").orderBy("id")))
+    assert_same(line.scan(earlier=previous(value)).rows, plain)
+
+
 def test_a_scan_looks_past_slices_that_a_filter_emptied(skewed):
     is_rare, number = F.col("id") % 9_999 == 0, F.col("id")
     found = Timeline.of(skewed, ["key"], ["id"]).where(is_rare).scan(earlier=previous(number)).rows

@@ -38,7 +38,8 @@ def test_the_nightly_run_packs_what_is_fragmented_and_then_rests(fragmented):
     assert rows(fragmented.read()) == content
     assert len(packed) == 3
     assert [name.partition("/")[0] for name in packed & files] == ["order_day=2025-11-04"]
-    assert report.compaction == maintenance.Compaction(partitions=2, files_before=4, rows=4)
+    files_before = {"2025-11-03": 2, None: 2, "2025-11-04": 1}
+    assert report.compaction == maintenance.Compaction(partitions=2, rows=4, files_before=files_before)
     sizes = [(local(fragmented.location()) / name).stat().st_size for name in packed]
     assert report.statistics == maintenance.TableStatistics(rows=5, bytes=sum(sizes))
 
