@@ -44,7 +44,7 @@ def start_from_snapshot(orders: DataFrame, taken_at: datetime, messages: DataFra
     markers = folders.child(log.database_folder, "_snapshots", log.short_name)
     marked = folders.entry_names(log.spark, markers)
     if _SNAPSHOT_DONE in marked or not (_SNAPSHOT_BEGUN in marked or log.is_empty()):
-        return insert_if_absent(log, materialize(changes), MESSAGE_ID)
+        return insert_if_absent(log, changes, MESSAGE_ID)
     if _SNAPSHOT_BEGUN not in marked:
         folders.write_marker(log.spark, folders.child(markers, _SNAPSHOT_BEGUN), taken_at.isoformat())
     snapshot = snapshot_rows(orders, taken_at).withColumn("origin", F.lit("snapshot"))

@@ -35,7 +35,7 @@ class InsertReport:
 def insert_customers(requests: DataFrame, customers: Table) -> InsertReport:
     """Append the earliest request for each id that the table lacks, and skip the rest without error."""
     earliest = first_per_key(requests.where(F.col("customer_id").isNotNull()), ["customer_id"], REQUEST_ORDER)
-    new_rows = materialize(earliest.select("customer_id", *CUSTOMER_FIELDS, "request_id"))
+    new_rows = earliest.select("customer_id", *CUSTOMER_FIELDS, "request_id")
     inserted = insert_if_absent(customers, new_rows, ["customer_id"])
     report = InsertReport(inserted, requests.select("request_id").distinct().count() - inserted)
     logger.info("%s: %s", customers.name, report)

@@ -83,7 +83,7 @@ def _merge(last: DataFrame, table: Table, key: str) -> MergeReport:
     schema = last.drop("is_delete").schema
     table.prepare(schema)
     last, updated_at = materialize(last), _updated_at(schema.names)
-    stored = table.rows(table.partitions_of(last)).select(key, F.struct(updated_at.alias("updated_at")).alias("stored"))
+    stored = table.rows_near(last).select(key, F.struct(updated_at.alias("updated_at")).alias("stored"))
     matched = balanced_join(stored, last.select(key), [key], "left_semi")
 
     is_stored = F.col("stored").isNotNull()

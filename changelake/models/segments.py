@@ -52,7 +52,8 @@ def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
     total_variance = points.count() * len(_MEASURES)
     best = None
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # The block solver fails where there are fewer distinct points than segments.
+        model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
         if best is None or model.summary.trainingCost < best.summary.trainingCost:
             best = model
         if best.summary.trainingCost <= _GOOD_UNEXPLAINED_SHARE * total_variance:

@@ -45,7 +45,12 @@ def money(amount: str, digits: int = 10) -> str:
 
 
 def exact_sum(amount: str) -> str:
-    return f"sum(CAST({amount} AS DECIMAL(20, 2)))::DECIMAL(20, 2)"
+    return f"sum(TRY_CAST({amount} AS DECIMAL(20, 2)))::DECIMAL(20, 2)"
+
+
+def double_sum(amount: str) -> str:
+    """Like ``exact_sum``, with room for the oversized amounts that a message can carry."""
+    return f"sum(CAST({amount} AS DECIMAL(38, 2)))::DOUBLE"
 
 
 def differing(left: str, right: str) -> str:
@@ -110,7 +115,7 @@ def live_orders(condition: str = "true") -> str:
 def daily_stats(rows: str) -> str:
     return f"""
         SELECT date_trunc('day', order_date)::TIMESTAMP AS date, status, count(*) AS order_count,
-            {exact_sum("total_amount")}::DOUBLE AS total_revenue,
+            {double_sum("total_amount")} AS total_revenue,
             total_revenue / nullif(count(total_amount), 0) AS avg_order_value,
             count(DISTINCT customer_id) AS unique_customers
         FROM {rows} GROUP BY 1, 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from changelake.functions.values import is_true
 from changelake.operators.keyed import absent_from, balanced_join, union_all
 from changelake.operators.reports import literal_rows
+from changelake.session import materialize
 from changelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -28,11 +29,12 @@ class Removal:
 def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the ``rows``, unique by ``keys``, that the table lacks. Repeating it adds nothing.
 
-    Equal keys must share a partition, because only the partitions of ``rows`` are searched.
+    Equal keys must agree in the time or id that the table is partitioned by, which narrows the search.
     """
     table.prepare(rows.schema)
     if not table.is_empty():
-        rows = absent_from(rows, table.rows(table.partitions_of(rows)), keys)
+        rows = materialize(rows)
+        rows = absent_from(rows, table.rows_near(rows), keys)
     return table.append(rows)
 
 
@@ -57,8 +59,7 @@ def delete_where(table: Table, condition: Column | str) -> Removal:
     table.recover()
     stays = ~is_true(F.expr(condition) if isinstance(condition, str) else condition)
     stored = table.read()
-    counts = stored.groupBy(table.partition_value()).agg(F.count("*"), F.count_if(stays))
-    return _shrink(table, stored.where(stays), counts)
+    return _shrink(table, stored.where(stays), table.per_partition(stored, F.count("*"), F.count_if(stays)))
 
 
 def keep_only(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Removal:
@@ -66,9 +67,8 @@ def keep_only(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Removal
     table.recover()
     stored = table.read()
     survivors = choose(stored)
-    partition = table.partition_value().alias("partition")
-    marked = union_all([stored.select(partition), survivors.select(partition, F.lit(True).alias("stays"))])
-    counts = marked.groupBy("partition").agg(F.count_if(F.col("stays").isNull()), F.count("stays"))
+    marked = union_all([stored, survivors.withColumn("_stays", F.lit(True))])
+    counts = table.per_partition(marked, F.count_if(F.col("_stays").isNull()), F.count("_stays"))
     return _shrink(table, survivors, counts)
 
 

@@ -53,7 +53,7 @@ class LatestRows:
         """What the table holds now for the keys of ``newest``; a later merge doesn't alter the result."""
         if self.table.is_empty():
             return newest.limit(0)
-        stored = self.table.rows(self.table.partitions_of(newest)).drop(_DEFERRED)
+        stored = self.table.rows_near(newest).drop(_DEFERRED)
         return materialize(self.last_of(balanced_join(stored, newest.select(self.key), [self.key], "left_semi")))
 
     def merge(self, newest: DataFrame) -> None:
@@ -72,5 +72,5 @@ class LatestRows:
 
     def _worth_rewriting(self, rows: DataFrame) -> set[str]:
         affordable = F.greatest(F.count_if(_DEFERRED) * _ROWS_REWRITTEN_PER_CHANGE, F.lit(self.small_partition_rows))
-        verdicts = rows.groupBy(self.table.partition_value()).agg(F.count("*") <= affordable)
+        verdicts = self.table.per_partition(rows, F.count("*") <= affordable)
         return {partition for partition, is_due in verdicts.collect() if is_due}

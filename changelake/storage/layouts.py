@@ -16,20 +16,25 @@ BLOCK_COUNT = 1024
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column, its SQL type, and how it follows from a row.
+    """A partition column, its SQL type, and how it follows from a row's ``source`` column.
 
     ``holds_totals`` marks a table of aggregates, whose partitions stay small whatever the traffic.
     """
 
     column: str
     sql_type: str
-    derive: Callable[[], Column]
+    source: str
+    transform: Callable[[Column], Column]
     holds_totals: bool = False
 
+    def derive(self) -> Column:
+        """A row's partition value."""
+        return self.transform(F.col(self.source))
+
 
 def by_day(time: str, column: str, holds_totals: bool = False) -> Layout:
     """One partition per UTC day of a timestamp column, and one for null."""
-    return Layout(column, "date", lambda: utc_day(time), holds_totals)
+    return Layout(column, "date", time, utc_day, holds_totals)
 
 
 def by_id_block(key: str, column: str) -> Layout:
@@ -38,7 +43,11 @@ def by_id_block(key: str, column: str) -> Layout:
     Changes cluster on recently issued ids, so a merge rewrites a few blocks where hashing would
     touch them all. A row never moves between blocks, whatever else changes in it.
     """
-    return Layout(column, "int", lambda: F.pmod(floor_div(F.col(key), IDS_PER_BLOCK), F.lit(BLOCK_COUNT)).cast("int"))
+    return Layout(column, "int", key, _block_of)
+
+
+def _block_of(row_id: Column) -> Column:
+    return F.pmod(floor_div(row_id, IDS_PER_BLOCK), F.lit(BLOCK_COUNT)).cast("int")
 
 
 BY_ORDER_DAY = by_day("order_date", "order_day")

@@ -56,12 +56,12 @@ def data_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Da
     return (
         table.read()
         .groupBy(
-            table.partition_value().alias("partition"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
         .agg(F.count("*").alias("row_count"))
+        .select(table.partition_of_file(F.col("file_path")).alias("partition"), "*")
         .withColumn("is_small", F.col("file_bytes") < target_bytes / 2)
     )
 

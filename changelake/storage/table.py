@@ -106,7 +106,13 @@ class Table(ABC):
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong."""
-        return {row[0] for row in self.placed(rows).select(self.partition_value()).distinct().collect()}
+        return {row["partition"] for row in self.per_partition(rows, F.count("*")).collect()}
+
+    def per_partition(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row for each ``partition`` in which ``rows`` belong, with ``aggregates`` over them."""
+        value = F.col(self.layout.column) if self.layout else F.lit(None).cast("string")
+        totals = self.placed(rows).groupBy(value.alias("partition")).agg(*aggregates)
+        return totals.withColumn("partition", F.col("partition").cast("string"))
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter on stored rows that prunes the scan to ``partitions``."""
@@ -121,6 +127,19 @@ class Table(ABC):
         stored = self.read() if partitions is None else self.read().where(self.within(partitions))
         return stored.drop(self.layout.column) if self.layout else stored
 
+    def rows_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that can have the same time or id as one of ``rows``.
+
+        They lie in the same partitions and are no older, so a scan skips the files of earlier batches.
+        """
+        if not self.layout:
+            return self.rows()
+        source = F.col(self.layout.source)
+        least = dict(self.per_partition(rows, F.min(source).cast("bigint")).collect())
+        oldest = F.lit(min((value for value in least.values() if value is not None), default=0))
+        is_recent = source >= oldest.cast(rows.schema[self.layout.source].dataType)
+        return self.rows(least.keys()).where(source.isNull() | is_recent)
+
     @abstractmethod
     def location(self) -> str:
         """The folder that holds the table's data."""

@@ -69,7 +69,7 @@ class BatchAppender:
         columns = {**(stamps or {}), "batch_id": F.lit(batch_id).cast("bigint")}
         if self._may_be_replay:
             self._table.prepare(rows.withColumns(columns).schema)
-            stored = self._table.rows(self._table.partitions_of(rows)).where(F.col("batch_id") == batch_id)
+            stored = self._table.rows_near(rows).where(F.col("batch_id") == batch_id)
             if not stored.isEmpty():
                 rows = rows.exceptAll(stored.select(*rows.columns))
         written = self._table.append(rows.withColumns(columns))

@@ -126,4 +126,8 @@ def ingest_distinct_events(source: TopicSource, events: Table, every: str | None
     changes = order_changes(source.read_stream(events.spark)).withColumn("digest", fingerprint(F.col("msg_value")))
     rows = changes.select("digest", *ORDER_IMAGE.names, "operation", "event_time")
     events.prepare(rows.schema)
-    return start(rows, lambda batch, _: insert_if_absent(events, batch.distinct(), ["digest"]), events, every)
+
+    def write(batch: DataFrame, _: int) -> None:
+        insert_if_absent(events, batch.distinct(), ["digest"])
+
+    return start(rows, write, events, every, cache=False)

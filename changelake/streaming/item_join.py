@@ -67,7 +67,7 @@ class ItemJoin:
         pairs = self._match(new, new)
         if not self._arrivals.is_empty():
             nearby = self._stored_near(new)
-            pairs = materialize(union_all([pairs, self._match(new, nearby), self._match(nearby, new)]).distinct())
+            pairs = union_all([pairs, self._match(new, nearby), self._match(nearby, new)]).distinct()
         side_by_side(
             self.warehouse.spark,
             lambda: insert_if_absent(self._pairs, pairs, _PAIR_ID),
@@ -75,12 +75,14 @@ class ItemJoin:
         )
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored arrivals of the same orders, on the days within reach of ``new``."""
-        first, last = (F.unix_date(utc_day(shifted("msg_time", sign * self.tolerance))) for sign in (-1, 1))
-        reach = new.select(F.explode(F.sequence(first, last)).alias("day"))
-        days = self._arrivals.partitions_of(reach.select(F.date_from_unix_date("day").alias(BY_ARRIVAL_DAY.column)))
+        """The stored arrivals of the same orders that can be within reach of ``new``."""
+        earliest, latest = (shifted("msg_time", sign * self.tolerance) for sign in (-1, 1))
+        days = F.sequence(F.unix_date(utc_day(earliest)), F.unix_date(utc_day(latest)))
+        reach = new.withColumn("day", F.explode(days)).select(
+            earliest.alias("msg_time"), F.date_from_unix_date("day").alias(BY_ARRIVAL_DAY.column)
+        )
         orders = new.select("order_id").distinct()
-        return materialize(balanced_join(self._arrivals.rows(days), orders, ["order_id"], "left_semi"))
+        return materialize(balanced_join(self._arrivals.rows_near(reach), orders, ["order_id"], "left_semi"))
 
     def _match(self, with_lines: DataFrame, with_creations: DataFrame) -> DataFrame:
         """Join on the order and on neighbouring periods, so that far-apart rows of an order never meet."""

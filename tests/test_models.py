@@ -43,6 +43,13 @@ def test_equal_customers_share_a_segment(spark):
     assert rows(segment_customers(orders, NOON)) == [(n, 1, 1, 0, 0) for n in (1, 2, 3)]
 
 
+@pytest.mark.parametrize("customers", [1, 2, 4])
+def test_fewer_customers_than_segments_get_one_each(spark, customers):
+    placed = [{"customer_id": n, "created_at": NOON - (n + 1) * DAY} for n in range(customers)]
+    segments = rows(segment_customers(frame(spark, ORDERS, placed), NOON), "segment")
+    assert segments == [(n,) for n in range(customers)]
+
+
 @pytest.mark.parametrize(("data", "share_of_baseline"), [("sf0.01", 1.0), ("sf0.1", 0.7)])
 def test_forecast_beats_the_hourly_mean(spark, data_dirs, data, share_of_baseline):
     week = as_pandas(learning.order_volume_forecast(spark, data_dirs[data]))

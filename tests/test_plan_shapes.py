@@ -10,12 +10,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.functions.times import DAY
+from changelake.functions.times import DAY, HOUR
 from changelake.operators.envelopes import log_rows, order_changes
 from changelake.schemas import order_image
 from changelake.storage import edits
 from changelake.storage.parquet import ParquetTable
 from tests.builders import NOON, data_files, log_of
+from tests.compare import rows
 from tests.test_queries import QUERIES
 
 
@@ -80,6 +81,14 @@ def test_reading_some_partitions_prunes_the_others(spark, warehouse):
     assert re.search(r"PartitionFilters: \[.*2025-11-03", plan_of(log.rows({"2025-11-03", None})))
 
 
+def test_the_search_for_repeats_skips_what_is_older_than_the_batch(spark, warehouse):
+    log = warehouse.change_log()
+    log.append(log_of(spark, *[{"order_date": time} for time in (NOON - HOUR, NOON, NOON + DAY, None)]))
+    near = log.rows_near(log_of(spark, {"order_date": NOON}, {"order_date": None}))
+    assert rows(near, "log_id") == [(1,), (3,)]
+    assert "GreaterThanOrEqual(order_date" in plan_of(near)
+
+
 def test_a_rewrite_shuffles_only_rows_that_were_mixed(spark, warehouse):
     log = warehouse.change_log()
     log.append(log_of(spark, *[{"order_id": n, "order_date": NOON + n % 2 * DAY} for n in range(100)]))
