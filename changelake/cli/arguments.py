@@ -10,10 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.schemas import CapturedTable
+from changelake.schemas import COMMITS, CapturedTable
 from changelake.sources.database import SourceDatabase
 from changelake.sources.topics import KafkaTopics, TopicDump, TopicSource
-from changelake.storage.warehouse import Warehouse
+from changelake.storage.warehouse import CHANGE_LOG, CONSUMER_COMMITS, Warehouse
 
 Options = Callable[[ArgumentParser], object]
 
@@ -31,6 +31,11 @@ def table_option(default: str) -> Options:
     return option("--table", default=default, help="the table's name (default: %(default)s)")
 
 
+log_option = table_option(CHANGE_LOG)
+output_option = option("--output", dest="result_folder", help="write the whole result to this new folder")
+commits_option = option("--commits", metavar="PATH", help=f"committed offsets as Parquet (default: {CONSUMER_COMMITS})")
+
+
 def moment(text: str) -> datetime:
     """An ISO time; without a zone it is UTC."""
     parsed = datetime.fromisoformat(text)
@@ -69,6 +74,12 @@ def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.iceberg_catalog)
 
 
+def commits_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.commits:
+        return spark.read.schema(COMMITS).parquet(args.commits)
+    return warehouse_of(spark, args).open(CONSUMER_COMMITS).read()
+
+
 def topic_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("messages")
     origin = group.add_mutually_exclusive_group(required=True)

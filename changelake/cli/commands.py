@@ -1,414 +1,32 @@
-"""The commands. Each turns its options into the arguments of one job and returns the job's result."""
+"""A command turns its options into the arguments of one job and returns the job's result."""
 
 from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
-from changelake.cli.arguments import (
-    Options,
-    UsageError,
-    clock_options,
-    moment,
-    option,
-    snapshot_of,
-    snapshot_options,
-    stream_options,
-    table_option,
-    topic_options,
-    topics_of,
-    warehouse_of,
-    warehouse_options,
-)
-from changelake.jobs import change_loads, daily_stats, flat_loads, intake, merges, retention, scheduled
-from changelake.operators.flat_rows import messages_of
-from changelake.operators.statistics import order_totals
-from changelake.plans.catalog import MODULES, queries_of
-from changelake.schemas import (
-    CAPTURED_CUSTOMERS,
-    CAPTURED_ITEMS,
-    CAPTURED_ORDERS,
-    CAPTURED_TABLES,
-    COMMITS,
-    CUSTOMER_REQUESTS,
-    ORDER_REQUESTS,
-)
-from changelake.storage import edits, maintenance
-from changelake.storage.layouts import BY_EVENT_DAY, BY_ORDER_BLOCK
-from changelake.storage.warehouse import CHANGE_LOG
-from changelake.streaming import aggregates, change_log, current, router
-from changelake.streaming.item_join import ItemJoin
+from changelake.cli.arguments import Options
 
 Command = Callable[[SparkSession, Namespace], object]
 
-COMMANDS: dict[str, tuple[Command, tuple[Options, ...]]] = {}
-
-_CAPTURED = {table.name: table for table in CAPTURED_TABLES}
-_QUERIES = queries_of(*MODULES)
-_LOG = table_option(CHANGE_LOG)
-_REQUESTS = option("--requests", required=True, metavar="PATH", help="the waiting requests, as Parquet")
-_TAKEN_AT = option("--taken-at", type=moment, required=True, help="ISO time at which the snapshot began")
-
 
 class CheckFailedError(RuntimeError):
     """A run found something that its scheduler should raise an alarm about."""
 
 
-def command(*options: Options) -> Callable[[Command], Command]:
-    """Register a function as the command of the same name, with hyphens."""
-
-    def register(run: Command) -> Command:
-        COMMANDS[run.__name__.replace("_", "-")] = (run, options)
-        return run
-
-    return register
-
-
-@command(
-    stream_options,
-    warehouse_options,
-    _LOG,
-    option("--quarantine", action="store_true", help="keep the messages that name no order"),
-    option("--record-progress", action="store_true", help="store each batch's offsets, rows and duration"),
-    option("--compact-every", type=int, metavar="BATCHES", help="pack small files between batches"),
-)
-def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Stream order envelopes into the change log."""
-    warehouse = warehouse_of(spark, args)
-    log, steps = warehouse.change_log(args.table), []
-    if args.record_progress:
-        steps.append(change_log.record_progress(warehouse.table(f"{args.table}_progress")))
-    if args.compact_every and args.iceberg_catalog:
-        raise UsageError("an Iceberg table is compacted by 'nightly', which can run beside the stream")
-    if args.compact_every:
-        steps.append(change_log.compact_every(args.compact_every, log))
-    quarantine = change_loads.quarantine_table(warehouse) if args.quarantine else None
-    return change_log.ingest_changes(topics_of(args), log, quarantine=quarantine, after_batch=steps, every=args.every)
-
-
-@command(stream_options, warehouse_options)
-def route(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Stream the flat topics of all captured tables into one typed table each."""
-    return router.route_topics(topics_of(args), warehouse_of(spark, args), every=args.every)
-
-
-@command(stream_options, warehouse_options, table_option("order_events"))
-def distinct_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Stream order envelopes into a table that holds each payload once."""
-    events = warehouse_of(spark, args).table(args.table, BY_EVENT_DAY)
-    return change_log.ingest_distinct_events(topics_of(args), events, args.every)
-
-
-@command(stream_options, warehouse_options, table_option(current.LIVE_ORDERS))
-def live_orders(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep a table of the current orders."""
-    return current.upsert_orders(topics_of(args), warehouse_of(spark, args), args.table, args.every)
-
-
-@command(stream_options, warehouse_options, table_option(current.LIVE_REVENUE))
-def live_revenue(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the current orders' count and revenue per day and status."""
-    return current.track_revenue(topics_of(args), warehouse_of(spark, args), args.table, args.every)
-
-
-@command(stream_options, warehouse_options, table_option("live_order_stats"))
-def live_stats(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the daily statistics over all changes."""
-    return aggregates.track_daily_stats(topics_of(args), warehouse_of(spark, args).daily_stats(args.table), args.every)
-
-
-@command(stream_options, warehouse_options, table_option("hourly_changes"))
-def live_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the volume, late arrivals and faults per event hour."""
-    counts = warehouse_of(spark, args).table(args.table)
-    return aggregates.track_hourly_changes(topics_of(args), counts, every=args.every)
-
-
-@command(
-    stream_options,
-    warehouse_options,
-    table_option(current.STUCK_ORDERS),
-    option("--hours", type=float, default=24, help="how long an order may wait (default: %(default)s)"),
-)
-def stuck_orders(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep a list of the pending or processing orders that have stopped changing."""
-    patience = timedelta(hours=args.hours)
-    return current.watch_stuck_orders(topics_of(args), warehouse_of(spark, args), args.table, patience, args.every)
-
-
-@command(stream_options, warehouse_options)
-def pair_items(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Pair streamed order lines with the creation of their order."""
-    messages = topics_of(args).read_stream(spark)
-    items, orders = messages_of(messages, CAPTURED_ITEMS), messages_of(messages, CAPTURED_ORDERS)
-    return ItemJoin(warehouse_of(spark, args)).start(items, orders, args.every)
-
-
-@command(topic_options, warehouse_options, table_option(flat_loads.FLAT_ORDERS))
-def load_table(spark: SparkSession, args: Namespace) -> flat_loads.LoadReport:
-    """Replace a table's rows by a whole topic of flat orders."""
-    return flat_loads.load_table(topics_of(args), warehouse_of(spark, args), args.table)
-
-
-@command(topic_options, option("--output", required=True, help="the folder to replace"))
-def export_folder(spark: SparkSession, args: Namespace) -> flat_loads.LoadReport:
-    """Replace a Parquet folder by a whole topic of flat orders."""
-    return flat_loads.export_folder(spark, topics_of(args), args.output)
-
-
-@command(topic_options, warehouse_options)
-def archive(spark: SparkSession, args: Namespace) -> flat_loads.LoadReport:
-    """Append every flat order message, readable or not, to the archive."""
-    return flat_loads.archive_messages(topics_of(args), warehouse_of(spark, args))
-
-
-@command(
-    topic_options,
-    warehouse_options,
-    option("--group", required=True, help="the name under which the bookmarks are kept"),
-    option("--output", required=True, help="the folder to append to"),
-)
-def resume(spark: SparkSession, args: Namespace) -> int:
-    """Load the flat order messages that are new since the last run."""
-    bookmarks = warehouse_of(spark, args).table("bookmarks")
-    return flat_loads.load_from_bookmarks(topics_of(args), bookmarks, args.group, args.output)
-
-
-@command(snapshot_options, _TAKEN_AT, topic_options, warehouse_options, _LOG)
-def snapshot(spark: SparkSession, args: Namespace) -> int:
-    """Start a change log from a snapshot of the orders, followed by their changes."""
-    orders, log = snapshot_of(spark, args, CAPTURED_ORDERS), warehouse_of(spark, args).change_log(args.table)
-    return change_loads.start_from_snapshot(orders, args.taken_at, topics_of(args).read(spark), log)
-
-
-@command(snapshot_options, _TAKEN_AT, warehouse_options, _LOG)
-def repair(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append what the change log lacks to agree with a snapshot of the orders."""
-    orders, log = snapshot_of(spark, args, CAPTURED_ORDERS), warehouse_of(spark, args).open(args.table)
-    return change_loads.repair_from_snapshot(orders, args.taken_at, log)
-
-
-@command(topic_options, warehouse_options)
-def sort_out(spark: SparkSession, args: Namespace) -> dict[str, int]:
-    """Split order envelopes into sound changes and a quarantine."""
-    return change_loads.split_sound_and_bad(topics_of(args).read(spark), warehouse_of(spark, args))
-
-
-@command(topic_options, warehouse_options, _LOG)
-def replay_dead_letters(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append the changes that can be recovered from the dead-letter topic."""
-    letters, warehouse = topics_of(args, with_headers=True).read(spark), warehouse_of(spark, args)
-    unrecoverable = warehouse.table(change_loads.UNRECOVERABLE)
-    return change_loads.replay_dead_letters(letters, warehouse.change_log(args.table), unrecoverable)
-
-
-@command(snapshot_options, warehouse_options, table_option(merges.ORDER_COPY))
-def copy_orders(spark: SparkSession, args: Namespace) -> None:
-    """Start the copy of the orders that merge-orders keeps up to date."""
-    merges.copy_orders(snapshot_of(spark, args, CAPTURED_ORDERS), warehouse_of(spark, args), args.table)
-
-
-@command(option("captured", choices=_CAPTURED), snapshot_options, warehouse_options)
-def copy_rows(spark: SparkSession, args: Namespace) -> int:
-    """Start the copy of a captured table that merge-rows keeps up to date."""
-    captured = _CAPTURED[args.captured]
-    return merges.copy_of(captured, warehouse_of(spark, args)).overwrite(snapshot_of(spark, args, captured))
-
-
-@command(topic_options, warehouse_options, table_option(merges.ORDER_COPY))
-def merge_orders(spark: SparkSession, args: Namespace) -> merges.MergeReport:
-    """Merge order envelopes into the lake's copy of the orders."""
-    copy = warehouse_of(spark, args).table(args.table, BY_ORDER_BLOCK)
-    return merges.merge_order_changes(topics_of(args).read(spark), copy)
-
-
-@command(option("captured", choices=_CAPTURED), topic_options, warehouse_options)
-def merge_rows(spark: SparkSession, args: Namespace) -> merges.MergeReport:
-    """Merge a captured table's flat messages into its copy, current_<name>."""
-    captured = _CAPTURED[args.captured]
-    copy = merges.copy_of(captured, warehouse_of(spark, args))
-    return merges.merge_row_changes(messages_of(topics_of(args).read(spark), captured), copy, captured)
-
-
-@command(
-    topic_options,
-    warehouse_options,
-    table_option(merges.CUSTOMER_HISTORY),
-    option("--export", metavar="PATH", help="a Parquet export of the customers, for their first versions"),
-)
-def customer_history(spark: SparkSession, args: Namespace) -> None:
-    """Merge customer messages into the table that keeps every version."""
-    messages = messages_of(topics_of(args).read(spark), CAPTURED_CUSTOMERS)
-    export = snapshot_of(spark, args, CAPTURED_CUSTOMERS) if args.export else None
-    merges.merge_customer_history(messages, warehouse_of(spark, args), export, args.table)
-
-
-@command(_REQUESTS, warehouse_options)
-def insert_customers(spark: SparkSession, args: Namespace) -> intake.InsertReport:
-    """Add the waiting accounts whose id is new to the copy of the customers."""
-    requests = spark.read.schema(CUSTOMER_REQUESTS).parquet(args.requests)
-    return intake.insert_customers(requests, merges.copy_of(CAPTURED_CUSTOMERS, warehouse_of(spark, args)))
-
-
-@command(_REQUESTS, warehouse_options)
-def load_orders(spark: SparkSession, args: Namespace) -> intake.InsertReport:
-    """Store the waiting orders that meet the database's constraints, and the others with the reason."""
-    requests, warehouse = spark.read.schema(ORDER_REQUESTS).parquet(args.requests), warehouse_of(spark, args)
-    accepted, rejected = warehouse.table(intake.ACCEPTED_ORDERS), warehouse.table(intake.REJECTED_ORDERS)
-    return intake.load_orders(requests, merges.copy_of(CAPTURED_CUSTOMERS, warehouse).read(), accepted, rejected)
-
-
-@command(
-    warehouse_options,
-    _LOG,
-    option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="backfill only these days"),
-)
-def stats(spark: SparkSession, args: Namespace) -> int:
-    """Publish the daily order statistics from the change log."""
-    warehouse = warehouse_of(spark, args)
-    log, target = warehouse.open(args.table).read(), warehouse.daily_stats()
-    return daily_stats.backfill(log, target, *args.days) if args.days else daily_stats.publish(log, target)
-
-
-@command(warehouse_options, _LOG, clock_options)
-def checked_stats(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the statistics of the days that pass the quality checks, and show the others."""
-    warehouse = warehouse_of(spark, args)
-    log, held = warehouse.open(args.table).read(), warehouse.table(daily_stats.HELD_DAYS)
-    daily_stats.publish_checked(log, warehouse.daily_stats(), held, args.now)
-    return held.read()
-
-
-@command(warehouse_options, _LOG)
-def current_stats(spark: SparkSession, args: Namespace) -> int:
-    """Refresh the statistics over current orders for the days that new changes touch."""
-    warehouse = warehouse_of(spark, args)
-    return daily_stats.refresh_current(warehouse.open(args.table).read(), warehouse)
-
-
-@command(warehouse_options, _LOG, clock_options)
-def quality(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report the change log's quality counters. Warnings don't fail the command."""
-    return scheduled.report_quality(warehouse_of(spark, args).open(args.table).read(), args.now)
-
-
-@command(snapshot_options)
-def source_totals(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the source's orders and total their revenue."""
-    return order_totals(snapshot_of(spark, args, CAPTURED_ORDERS))
-
-
-@command(
-    topic_options,
-    warehouse_options,
-    clock_options,
-    option("--commits", required=True, metavar="PATH", help="the consumers' committed offsets, as Parquet"),
-    option("--group", default=scheduled.INGEST_GROUP, help="whose lag to measure (default: %(default)s)"),
-    option("--since", type=moment, help="refresh only the order days with rows landed from this ISO time on"),
-)
-def hourly(spark: SparkSession, args: Namespace) -> scheduled.HourlyReport:
-    """Check capture, measure lag, refresh the statistics and validate the change log."""
-    messages, commits = topics_of(args).read(spark), spark.read.schema(COMMITS).parquet(args.commits)
-    warehouse = warehouse_of(spark, args)
-    report = scheduled.hourly_run(messages, commits, warehouse, args.now, group=args.group, since=args.since)
-    if not report.capture_ok:
-        raise CheckFailedError("capture is not alive")
-    return report
-
-
-@command(
-    warehouse_options,
-    _LOG,
-    option("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES, help="target size (default: %(default)s)"),
-)
-def nightly(spark: SparkSession, args: Namespace) -> scheduled.NightlyReport | None:
-    """Compact, vacuum and analyze a table."""
-    return scheduled.nightly_run(warehouse_of(spark, args).open(args.table), args.file_bytes)
-
-
-@command(warehouse_options, _LOG)
-def files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show a Parquet table's files and bytes per partition, the most fragmented first."""
-    if args.iceberg_catalog:
-        raise UsageError("an Iceberg table lists its files in its 'partitions' metadata table")
-    return maintenance.partition_sizes(warehouse_of(spark, args).open(args.table)).sort("files", ascending=False)
-
-
-@command(topic_options, warehouse_options, clock_options)
-def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Ingest what is new, report quality and publish the statistics."""
-    return scheduled.topic_to_statistics(topics_of(args), warehouse_of(spark, args), args.now)
-
-
-@command(warehouse_options, option("--table", required=True), option("--where", required=True, help="an SQL condition"))
-def delete(spark: SparkSession, args: Namespace) -> edits.Removal:
-    """Delete the rows that meet a condition."""
-    return edits.delete_where(warehouse_of(spark, args).open(args.table), args.where)
-
-
-@command(
-    warehouse_options,
-    _LOG,
-    clock_options,
-    option("--keep-days", type=int, default=retention.DATA_RETENTION.days, help="default: %(default)s"),
-)
-def trim(spark: SparkSession, args: Namespace) -> edits.Removal:
-    """Remove old history from the change log, keeping every order's state."""
-    log = warehouse_of(spark, args).open(args.table)
-    return retention.trim_change_log(log, args.now - timedelta(days=args.keep_days))
-
-
-@command(
-    warehouse_options,
-    clock_options,
-    option("--table", required=True, help="a table of stored messages"),
-    option("--keep-days", type=int, required=True),
-)
-def expire(spark: SparkSession, args: Namespace) -> edits.Removal:
-    """Remove stored messages by their age."""
-    messages = warehouse_of(spark, args).open(args.table)
-    return retention.expire_messages(messages, args.now, timedelta(days=args.keep_days))
-
-
-@command(warehouse_options, _LOG, option("--into", required=True, help="the table to write the repaired log to"))
-def remove_replays(spark: SparkSession, args: Namespace) -> edits.Removal:
-    """Write a copy of the change log in which every replayed change appears once."""
-    if args.into.lower() == args.table.lower():
-        raise UsageError("--into must name another table")
-    warehouse = warehouse_of(spark, args)
-    return retention.repair_replays(warehouse.open(args.table).rows(), warehouse.change_log(args.into))
-
-
-@command(topic_options, warehouse_options, _LOG)
-def erase_customers(spark: SparkSession, args: Namespace) -> retention.Erasure:
-    """Remove the order history of the customers whose last message is a tombstone."""
-    messages = messages_of(topics_of(args).read(spark), CAPTURED_CUSTOMERS)
-    return retention.erase_deleted_customers(messages, warehouse_of(spark, args).open(args.table))
+class Commands:
+    """A decorator that collects a module's commands with their options."""
 
+    def __init__(self) -> None:
+        self.by_name: dict[str, tuple[Command, tuple[Options, ...]]] = {}
 
-@command(
-    snapshot_options,
-    warehouse_options,
-    table_option("trial_orders"),
-    clock_options,
-    option("--seed", type=int, default=0),
-)
-def trial_orders(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add a made-up order for each of the source's customers to a lake table."""
-    orders = warehouse_of(spark, args).table(args.table, BY_ORDER_BLOCK)
-    return intake.place_trial_orders(snapshot_of(spark, args, CAPTURED_CUSTOMERS), orders, args.now, args.seed)
+    def __call__(self, *options: Options) -> Callable[[Command], Command]:
+        """Register a function as the command of the same name, with hyphens."""
 
+        def register(run: Command) -> Command:
+            self.by_name[run.__name__.replace("_", "-")] = (run, options)
+            return run
 
-@command(
-    option("name", choices=_QUERIES, metavar="NAME", help="one of: %(choices)s"),
-    option("--data", required=True, help="the folder of exports and topic dumps"),
-    option("--output", help="a new folder for the whole result; without it the first rows are shown"),
-)
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run a ready-made query over a folder of exports."""
-    result = _QUERIES[args.name](spark, args.data)
-    return result.write.parquet(args.output) if args.output else result
+        return register

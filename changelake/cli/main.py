@@ -9,13 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changelake.cli import loads, publishing, reports, streams, upkeep
 from changelake.cli.arguments import UsageError, setting
-from changelake.cli.commands import COMMANDS, CheckFailedError
+from changelake.cli.commands import CheckFailedError
 from changelake.session import build_session
 from changelake.storage.table import MissingTableError
 
 logger = logging.getLogger("changelake")
 
+COMMANDS = {
+    name: entry
+    for module in (streams, loads, publishing, reports, upkeep)
+    for name, entry in module.command.by_name.items()
+}
 _SHOWN_ROWS = 20
 
 
@@ -25,7 +31,7 @@ def build_parser() -> ArgumentParser:
     for name, (run, option_groups) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--conf", type=setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, result_folder=None)
         for add_options in option_groups:
             add_options(command)
     return parser
@@ -47,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif args.result_folder:
+        result.write.parquet(args.result_folder)
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     elif result is not None:

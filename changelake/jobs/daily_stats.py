@@ -86,24 +86,20 @@ def refresh_current(log: DataFrame, warehouse: Warehouse, name: str = CURRENT_ST
     day = utc_day("order_date").alias(stats.layout.column)
     changes = new_rows.select("order_id", *STATS_FIELDS, "operation", *orders.order, day)
     orders.prepare(changes.schema)
-    newest = materialize(orders.last_of(changes))
 
-    days = _recompute_touched_days(orders, newest, stats, load_number)
-    orders.merge(newest)
+    days = _load_changes(materialize(orders.last_of(changes)), orders, stats, load_number)
     loads.append(literal_rows(warehouse.spark, [(load_number, load_end)], _LOADS))
     logger.info("%s: load %d touched %d days", stats.name, load_number, days)
     return days
 
 
-def _recompute_touched_days(orders: LatestRows, newest: DataFrame, stats: Table, load_number: int) -> int:
-    if orders.table.is_empty():
-        touching = current = newest
-    else:
-        before = orders.look_up(newest)
-        after = materialize(orders.last_of(before, newest))
-        unchanged = balanced_join(orders.read(), before.select("order_id"), ["order_id"], "left_anti")
-        touching, current = union_all([before, after]), union_all([unchanged, after])
-    days = stats.partitions_of(touching.where(~is_delete()))
-    figures = daily_order_stats(current.where(~is_delete() & stats.within(days)))
-    stats.overwrite(figures.withColumn("last_load", F.lit(load_number)), days)
+def _load_changes(newest: DataFrame, orders: LatestRows, stats: Table, load_number: int) -> int:
+    """Recompute the days that ``newest`` touches, then store it."""
+    before = orders.look_up(newest)
+    is_first_load = orders.table.is_empty()
+    after = newest if is_first_load else materialize(orders.last_of(before, newest))
+    days = stats.partitions_of(union_all([before, after]).where(~is_delete()))
+    current = after if is_first_load else orders.last_where(stats.within(days), after)
+    stats.overwrite(daily_order_stats(current.where(~is_delete())).withColumn("last_load", F.lit(load_number)), days)
+    orders.merge(after)
     return len(days)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,14 @@ class LatestRows:
             rows = union_all([rows.where(~is_unsettled), self.last_of(rows.where(is_unsettled))])
         return rows.drop(_DEFERRED, self.table.layout.column)
 
+    def last_where(self, condition: Column, newer: DataFrame) -> DataFrame:
+        """The last changes, stored or in ``newer``, that meet ``condition``. Other settled rows are not read.
+
+        That is right only if no merged change was older than the stored one, which ``look_up`` can ensure.
+        """
+        stored = self.table.rows().where(condition | F.col(_DEFERRED)).drop(_DEFERRED)
+        return self.last_of(stored, newer).where(condition)
+
     def look_up(self, newest: DataFrame) -> DataFrame:
         """What the table holds now for the keys of ``newest``; a later merge doesn't alter the result."""
         if self.table.is_empty():

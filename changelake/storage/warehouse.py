@@ -16,6 +16,7 @@ from changelake.storage.table import Table
 
 CHANGE_LOG = "order_log"
 DAILY_STATS = "daily_order_stats"
+CONSUMER_COMMITS = "consumer_commits"
 
 
 @dataclass(frozen=True)

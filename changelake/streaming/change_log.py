@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from changelake.functions.values import fingerprint
 from changelake.operators.envelopes import MALFORMED, MISSING_KEY, log_rows, order_changes, quarantine_rows, with_change
-from changelake.schemas import BIGINT, ORDER_IMAGE, TOPIC_PARTITION, extended
+from changelake.schemas import BIGINT, COMMITS, ORDER_IMAGE, TOPIC_PARTITION, extended
 from changelake.session import side_by_side
 from changelake.sources.topics import TopicSource
 from changelake.storage.edits import insert_if_absent
@@ -90,6 +90,20 @@ def compact_every(batches: int, log: ParquetTable) -> AfterBatch:
     return step
 
 
+def record_commits(commits: Table, group: str) -> AfterBatch:
+    """A step for ``ingest_changes`` that stores how far it has read, so that its lag can be measured.
+
+    Spark keeps its position to itself and commits nothing to the brokers.
+    """
+    commits.prepare(COMMITS)
+
+    def step(batch: WrittenBatch) -> None:
+        ends = batch.messages.groupBy(*TOPIC_PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
+        commits.append(ends.withColumns({"consumer_group": F.lit(group), "committed_at": F.current_timestamp()}))
+
+    return step
+
+
 def record_progress(progress: Table) -> AfterBatch:
     """A step for ``ingest_changes`` that stores each batch's offsets, rows, duration and throughput."""
 

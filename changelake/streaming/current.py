@@ -19,6 +19,7 @@ from changelake.sources.topics import TopicSource
 from changelake.storage.edits import upsert
 from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_ORDER_BLOCK
+from changelake.storage.table import Partition, Table
 from changelake.storage.warehouse import Warehouse
 from changelake.streaming.batches import start
 
@@ -116,7 +117,8 @@ def watch_stuck_orders(
         if clock is not None:
             changed = batch.where(F.col("order_id").isNotNull())
             upsert(waiting, _waiting(changed, patience), ["order_id"], replacing=changed)
-            alerts.overwrite(waiting.rows().where(F.col("due_time") < clock))
+            due = waiting.read().where(F.col("due_time") < clock)
+            alerts.overwrite(due, None if alerts.is_empty() else _outdated_blocks(alerts, due, changed))
 
     return start(states, write, alerts, every, "update")
 
@@ -144,6 +146,13 @@ def _contribution(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _outdated_blocks(alerts: Table, due: DataFrame, changed: DataFrame) -> set[Partition]:
+    """The blocks with a changed order, and those in which more orders are due than have an alert."""
+    signed = union_all([due.withColumn("sign", F.lit(1)), alerts.read().withColumn("sign", F.lit(-1))])
+    behind = {block for block, missing in alerts.per_partition(signed, F.sum("sign")).collect() if missing}
+    return behind | alerts.partitions_of(changed)
+
+
 def _waiting(states: DataFrame, patience: timedelta) -> DataFrame:
     return states.where(~is_delete() & F.col("status").isin(*WAITING_STATUSES)).select(
         "order_id",

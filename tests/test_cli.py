@@ -11,7 +11,8 @@ import pytest
 
 from changelake.cli import main as cli
 from changelake.cli.arguments import topics_of
-from changelake.cli.commands import COMMANDS
+from changelake.cli.main import COMMANDS
+from changelake.cli.reports import LOG_REPORTS, TOPIC_REPORTS
 from changelake.plans import history_sql, loads_sql, streams_sql
 from changelake.sources.exports import SCHEMAS
 from changelake.streaming.current import live_orders
@@ -95,6 +96,28 @@ def test_a_command_fills_its_table(run, warehouse, line, table):
     assert not warehouse.open(table).is_empty()
 
 
+def test_reports_run_on_topics_and_on_a_streamed_log(run, spark, tmp_path):
+    assert run("ingest --dump {order_topic} {lake}") == 0
+    lines = [
+        *[f"topic-report {name} --dump {{order_topic}} {{dead_letters}}" for name in TOPIC_REPORTS],
+        *[f"log-report {name} {{lake}}" for name in LOG_REPORTS],
+        "silences --dump {order_topic}",
+        "reconcile --export {shop_orders} {lake}",
+        "reconcile --export {shop_orders} {lake} --rows",
+    ]
+    for number, line in enumerate(lines):
+        assert run(f"{line} --output {tmp_path}/{number}") == 0, line
+        assert not spark.read.parquet(f"{tmp_path}/{number}").isEmpty(), line
+
+
+def test_lag_is_measured_from_the_offsets_that_the_ingest_stored(run, spark, inbox, tmp_path):
+    inbox.deliver(message_rows([change(1), None], first_offset=5))
+    assert run(f"ingest --dump {inbox.folder} {{lake}} --group lake_writer") == 0
+    inbox.deliver(message_rows([change(2)] * 3, first_offset=7))
+    assert run(f"lag --dump {inbox.folder} {{lake}} --output {tmp_path}/lag") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/lag"), "committed_offset", "offset_lag") == [(7, 3)]
+
+
 def test_results_are_printed_or_written(run, spark, odd, tmp_path, capsys):
     assert run("source-totals --export {shop_orders}") == 0
     assert run("archive --dump {order_flat_topic} {lake}") == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 import pytest
 
@@ -63,6 +64,18 @@ def test_a_refresh_clears_the_day_that_an_order_left_also_after_a_crash(spark, w
     assert_same(stats.rows().drop("last_load"), daily_order_stats(current_orders(grown)))
 
 
+def test_refreshes_are_right_while_changes_wait_to_be_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(daily_stats, "LatestRows", partial(LatestRows, small_partition_rows=0))
+    landed = [{"order_id": number} for number in range(100)]
+    daily_stats.refresh_current(log_of(spark, *landed), warehouse)
+    moved, stale = {"order_id": 1, "order_date": TOMORROW}, {"order_id": 2, "order_date": TOMORROW, "event_time": None}
+    for hours, load in enumerate([[moved, stale], [{"order_id": 3}], [{"order_id": 100, "order_date": TOMORROW}]], 1):
+        landed += [row | {"processed_time": NOON + hours * HOUR} for row in load]
+        daily_stats.refresh_current(log_of(spark, *landed), warehouse)
+    stats = warehouse.daily_stats(daily_stats.CURRENT_STATS).read()
+    assert rows(stats, "stats_day", "order_count", "last_load") == [(NOON.date(), 99, 2), (TOMORROW.date(), 2, 3)]
+
+
 def test_quality_warnings_are_logged_and_fail_nothing(spark, caplog):
     with caplog.at_level(logging.WARNING, "changelake"):
         report = scheduled.report_quality(log_of(spark, *EARLY), now=NOON)

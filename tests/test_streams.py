@@ -12,12 +12,13 @@ from changelake.operators.flat_rows import messages_of
 from changelake.plans import streams_sql
 from changelake.schemas import CAPTURED_ITEMS, CAPTURED_ORDERS, ORDER_IMAGE, STRING, extended
 from changelake.storage.latest import LatestRows
-from changelake.storage.layouts import BY_EVENT_DAY
+from changelake.storage.layouts import BY_EVENT_DAY, IDS_PER_BLOCK
 from changelake.storage.parquet import ParquetTable
 from changelake.streaming import aggregates, change_log, current, router
 from changelake.streaming.item_join import ItemJoin
 from tests.builders import NOON, NOON_MILLIS, change, crash_in, data_files, local, lose_last_progress, message_rows
 from tests.compare import assert_same, records, rows, run_sql
+from tests.odd_exports import MILLISECOND
 
 
 @pytest.fixture
@@ -162,3 +163,16 @@ def test_an_order_falls_due_by_other_messages_and_its_next_change_withdraws_the_
     assert alerts_after(change(1, status="pending"), 0, NOON + DAY) == []
     assert alerts_after(None, 1, NOON + DAY + HOUR) == [(1,)]
     assert alerts_after(change(1, status="shipped"), 2, NOON) == []
+
+
+def test_only_the_blocks_whose_alerts_change_are_rewritten(inbox, warehouse):
+    alerts, later = warehouse.table(current.STUCK_ORDERS), NOON_MILLIS + 2 * DAY // MILLISECOND
+    waiting = [change(1, status="pending"), change(IDS_PER_BLOCK, at=later, status="pending")]
+    inbox.deliver(message_rows(waiting, msg_time=NOON + 2 * DAY))
+    current.watch_stuck_orders(inbox.source, warehouse).awaitTermination()
+    files = data_files(alerts.location())
+
+    inbox.deliver(message_rows([None], first_offset=2, msg_time=NOON + 4 * DAY))
+    current.watch_stuck_orders(inbox.source, warehouse).awaitTermination()
+    assert rows(current.stuck_orders(warehouse), "order_id") == [(1,), (IDS_PER_BLOCK,)]
+    assert files and files < data_files(alerts.location())
