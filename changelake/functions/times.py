@@ -22,8 +22,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _FIRST_MICROS = (datetime.min.replace(tzinfo=UTC) - EPOCH) // MICROSECOND
 _LAST_MICROS = (datetime.max.replace(tzinfo=UTC) - EPOCH) // MICROSECOND
 
-# As milliseconds this would be the year 5138, so an epoch this large is taken as microseconds.
-_SMALLEST_EPOCH_MICROS = 10**14
+# As milliseconds, 15 digits would be the year 5138 or later, so such an epoch is taken as microseconds.
+_EPOCH_MILLIS = r"\A-?0*[0-9]{1,14}\z"
 _INTEGER = r"\A-?[0-9]+\z"
 _ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
@@ -87,8 +87,8 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """A time sent as epoch milliseconds, epoch microseconds or ISO text in UTC; anything else is null."""
-    epoch = text.try_cast("bigint")
-    is_millis = (epoch > -_SMALLEST_EPOCH_MICROS) & (epoch < _SMALLEST_EPOCH_MICROS)
-    from_epoch = F.when(is_millis, from_epoch_millis(epoch)).otherwise(from_epoch_micros(epoch))
-    from_iso = from_epoch_micros(F.unix_micros(text.try_cast("timestamp_ltz")))
-    return F.when(text.rlike(_INTEGER), from_epoch).when(text.rlike(_ISO_INSTANT), from_iso)
+    return from_epoch_micros(
+        F.when(text.rlike(_EPOCH_MILLIS), text.try_cast("bigint") * 1000)
+        .when(text.rlike(_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_ISO_INSTANT), F.unix_micros(text.try_cast("timestamp_ltz")))
+    )

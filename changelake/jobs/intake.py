@@ -13,7 +13,7 @@ from changelake.operators.intake import ACCEPTED, assign_ids, with_verdict
 from changelake.operators.keyed import absent_from, first_per_key
 from changelake.operators.statistics import order_totals
 from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, ORDERS, REQUEST_ORDER
-from changelake.session import materialize
+from changelake.session import materialize, side_by_side
 from changelake.sources.trial_orders import trial_orders
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.table import Table
@@ -52,10 +52,9 @@ def load_orders(requests: DataFrame, customers: DataFrame, accepted: Table, reje
             requests = absent_from(requests.distinct(), table.read(), ["request_id"])
     decided = materialize(with_verdict(requests, customers))
     passed = F.col("verdict") == ACCEPTED
-    report = InsertReport(
-        accepted.append(decided.where(passed).select("request_id", *ORDER_FIELDS, "created_at", "updated_at")),
-        rejected.append(decided.where(~passed).select("request_id", "received_at", "payload", "verdict")),
-    )
+    orders = decided.where(passed).select("request_id", *ORDER_FIELDS, "created_at", "updated_at")
+    raw = decided.where(~passed).select("request_id", "received_at", "payload", "verdict")
+    report = InsertReport(*side_by_side(accepted.spark, lambda: accepted.append(orders), lambda: rejected.append(raw)))
     logger.info("%s: %s", accepted.name, report)
     return report
 

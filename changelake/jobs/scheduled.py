@@ -16,6 +16,7 @@ from changelake.jobs.change_loads import quarantine_table
 from changelake.operators.lag import group_positions, unread_ranges
 from changelake.operators.quality import quality_report
 from changelake.operators.reports import literal_rows
+from changelake.session import side_by_side
 from changelake.sources.topics import TopicSource
 from changelake.storage import maintenance
 from changelake.storage.iceberg import IcebergTable
@@ -123,6 +124,6 @@ def topic_to_statistics(source: TopicSource, warehouse: Warehouse, now: datetime
     """Stream what is new onto the change log, report its quality, publish the statistics, and return the report."""
     log = warehouse.change_log()
     ingest_changes(source, log, quarantine=quarantine_table(warehouse)).awaitTermination()
-    report = report_quality(log.read(), now)
-    daily_stats.publish(log.read(), warehouse.daily_stats())
+    rows, stats = log.read(), warehouse.daily_stats()
+    report, _ = side_by_side(log.spark, lambda: report_quality(rows, now), lambda: daily_stats.publish(rows, stats))
     return report

@@ -64,9 +64,12 @@ def _winners(candidates: DataFrame, requests_per_walk: int) -> DataFrame:
         contested = materialize(linked.withColumn("lane", F.pmod(F.xxhash64("group_id"), F.lit(lanes))))
     else:
         contested = contested.withColumn("lane", F.lit(0))
-    while not contested.isEmpty():
-        winners.append(materialize(_walk(contested, requests_per_walk).select(*candidates.columns)))
+    while remaining > requests_per_walk:
+        winners.append(materialize(_walk(_earliest(contested, requests_per_walk))))
         contested = materialize(_unblocked(contested, winners[-1]))
+        remaining = contested.count()
+    if remaining:
+        winners.append(materialize(_walk(contested)))
     return union_all(winners)
 
 
@@ -84,12 +87,18 @@ def _unblocked(candidates: DataFrame, winners: DataFrame) -> DataFrame:
     return candidates
 
 
-def _walk(contested: DataFrame, requests_per_walk: int) -> DataFrame:
-    """The winners among each lane's earliest requests, which no later request can affect."""
+def _earliest(contested: DataFrame, count: int) -> DataFrame:
+    """Each lane's first ``count`` requests, which no later request can affect."""
+    ranked = Timeline.of(contested, ["lane"], REQUEST_ORDER).scan(turn=running_sum(F.lit(1))).rows
+    return materialize(ranked.where(F.col("turn") <= count).drop("turn"))
+
+
+def _walk(requests: DataFrame) -> DataFrame:
+    """The winners among ``requests``, whose lanes are small enough for a task."""
 
     def first_come(lane: pd.DataFrame) -> pd.DataFrame:
         ids, emails, won = set(), set(), []
-        for request in lane.sort_values("turn").itertuples():
+        for request in lane.sort_values(["micros", "request_id"]).itertuples():
             if request.customer_id not in ids and request.email not in emails:
                 ids.add(request.customer_id)
                 emails.add(request.email)
@@ -97,11 +106,8 @@ def _walk(contested: DataFrame, requests_per_walk: int) -> DataFrame:
         return pd.DataFrame({"request_id": won})
 
     won = (
-        Timeline.of(contested, ["lane"], REQUEST_ORDER)
-        .scan(turn=running_sum(F.lit(1)))
-        .rows.where(F.col("turn") <= requests_per_walk)
-        .select("lane", "turn", "request_id", *_UNIQUE)
+        requests.select("lane", F.unix_micros("received_at").alias("micros"), "request_id", *_UNIQUE)
         .groupBy("lane")
         .applyInPandas(first_come, "request_id bigint")
     )
-    return contested.join(won, "request_id", "left_semi")
+    return requests.drop("lane").join(won, "request_id", "left_semi")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,29 +61,34 @@ def decode_encodings(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_row(
-    messages: DataFrame, table: CapturedTable, only: Column | None = None, any_encoding: bool = False
-) -> DataFrame:
-    """Add each message's typed row, as a struct named after ``table``. A tombstone's has just its key's id.
+def with_sent_fields(messages: DataFrame, tables: Sequence[CapturedTable], any_encoding: bool = False) -> DataFrame:
+    """Add ``is_delete`` and ``doc``: the fields of all ``tables`` as sent, from the key if there is no value.
 
-    The row is null without a readable id, and for messages that don't meet ``only``. Money is
-    decimal text and times are epoch milliseconds, unless ``any_encoding`` also allows base64
-    money, epoch microseconds and ISO times.
+    Money is decimal text and times are epoch milliseconds, unless ``any_encoding`` also allows
+    base64 money, epoch microseconds and ISO times.
     """
-    sent = record(**{field.name: _sent_type(field.dataType, any_encoding) for field in table.schema})
-    text, doc, has_value = F.coalesce("msg_value", "msg_key"), F.col("doc"), F.col("msg_value").isNotNull()
-    fields = {
-        field.name: F.when(has_value, _typed(doc[field.name], field.dataType, any_encoding)) for field in table.schema
+    sent: dict[str, T.DataType] = {}
+    for field in chain.from_iterable(table.schema for table in tables):
+        sent_type = _sent_type(field.dataType, any_encoding)
+        if sent.setdefault(field.name, sent_type) != sent_type:
+            raise ValueError(f"the tables disagree on the type of {field.name}, so they can't be decoded together")
+    parsed = parse_object(messages, F.coalesce("msg_value", "msg_key"), record(**sent))
+    return parsed.withColumn("is_delete", F.isnull("msg_value"))
+
+
+def typed_columns(table: CapturedTable, any_encoding: bool = False) -> list[Column]:
+    """A table's columns from the rows of ``with_sent_fields``. A tombstone gives nothing but its id."""
+    doc, has_value = F.col("doc"), ~F.col("is_delete")
+    columns = {
+        field.name: _typed(F.when(has_value, doc[field.name]), field.dataType, any_encoding) for field in table.schema
     } | {table.key: doc[table.key]}
-    row = F.when(doc[table.key].isNotNull(), F.struct(*[value.alias(name) for name, value in fields.items()]))
-    parsed = parse_object(messages, text if only is None else F.when(only, text), sent)
-    return parsed.select(*messages.columns, row.alias(table.name))
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def row_changes(messages: DataFrame, table: CapturedTable) -> DataFrame:
     """The messages with a readable id: position, arrival time, the table's columns and ``is_delete``."""
-    rows = with_row(messages, table).where(F.col(table.name).isNotNull())
-    return rows.select(*MESSAGE_ID, "msg_time", f"{table.name}.*", F.col("msg_value").isNull().alias("is_delete"))
+    rows = with_sent_fields(messages, [table]).select(*MESSAGE_ID, "msg_time", *typed_columns(table), "is_delete")
+    return rows.where(F.isnotnull(table.key))
 
 
 def last_changes(messages: DataFrame, table: CapturedTable) -> DataFrame:

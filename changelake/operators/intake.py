@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from changelake.functions.times import from_epoch_millis
 from changelake.operators.constraints import ORDER_LENGTHS, amount_problem
 from changelake.operators.json_objects import parse_object
 from changelake.operators.keyed import balanced_join
-from changelake.operators.timeline import Timeline, running_sum
+from changelake.operators.reports import literal_rows
 from changelake.schemas import ORDER_PAYLOAD, REQUEST_ORDER, subset
 from changelake.session import materialize
 
@@ -88,7 +89,15 @@ def with_verdict(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def assign_ids(rows: DataFrame, existing: DataFrame, id_column: str, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
-    """Give each distinct row, by ``order``, the next id after the greatest existing one."""
+    """Give each distinct row, by ``order``, the next id after the greatest existing one.
+
+    After a sort, each task numbers its own range of rows, and the tasks' sizes say where each range starts.
+    """
     last_id = existing.agg(F.max(id_column)).first()[0] or 0
-    numbered = Timeline.of(materialize(rows.distinct()), [], order).scan(_number=running_sum(F.lit(1))).rows
-    return numbered.select(*rows.columns, (F.col("_number") + last_id).alias(id_column))
+    places = {"_task": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = materialize(rows.distinct().sort(*order).withColumns(places))
+    tasks = sorted(numbered.groupBy("_task").agg(F.min("_number"), F.count("*")).collect())
+    first_ids = accumulate((size for _, _, size in tasks), initial=last_id + 1)
+    shifts = [(task, first_id - first_number) for (task, first_number, _), first_id in zip(tasks, first_ids)]
+    shifted = balanced_join(numbered, literal_rows(rows.sparkSession, shifts, "_task int, _shift bigint"), ["_task"])
+    return shifted.select(*rows.columns, (F.col("_number") + F.col("_shift")).alias(id_column))

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from changelake.schemas import BOOLEAN, STRING, record
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _PRINTED_DOUBLE = r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+_FIRST_READING = "get(_frame.items, 0)"
 
 
 def parse_object(rows: DataFrame, value: Column, schema: T.StructType | T.MapType) -> DataFrame:
@@ -32,21 +31,18 @@ def parse_object(rows: DataFrame, value: Column, schema: T.StructType | T.MapTyp
     UTF-8 JSON object. A field that is absent or doesn't fit its type is null.
     ``has_unfit_field`` tells whether a declared field was present but didn't fit.
     """
-    text = value.cast("string")
-    frame = F.col("_frame")
-    first_reading = F.get(frame["items"], 0)
-    has_fault = frame["fault"].isNotNull()
+    text, has_fault = F.col("_text"), F.isnotnull("_frame.fault")
     is_well_formed = F.from_json(_framed(text), record(_closed=BOOLEAN), _STRICT)["_closed"]
-    is_one_value = (F.size(frame["items"]) == 1) & F.when(has_fault, is_well_formed).otherwise(frame["_closed"])
-
-    doc = F.when(is_one_value, _with_numbers_as_sent(first_reading, text, schema))
+    is_closed = F.when(has_fault, is_well_formed).otherwise(F.col("_frame._closed"))
+    is_one_value = F.expr("size(_frame.items) = 1") & is_closed
     return (
-        rows.withColumn("_frame", _read_frame(utf8_text(value), schema))
-        .withColumns({"_doc": doc, "_has_fault": has_fault})
+        rows.withColumn("_text", utf8_text(value))
+        .withColumn("_frame", _read_frame(text, schema))
+        .withColumns({"_doc": F.when(is_one_value, _with_numbers_as_sent(schema)), "_has_fault": has_fault})
         # Later filters can't pass a generator, so they don't inline the parse and repeat it.
         .withColumn("doc", F.explode(F.array("_doc")))
-        .withColumn("has_unfit_field", F.col("doc").isNotNull() & F.col("_has_fault"))
-        .drop("_frame", "_doc", "_has_fault")
+        .withColumn("has_unfit_field", F.expr("doc IS NOT NULL AND _has_fault"))
+        .drop("_text", "_frame", "_doc", "_has_fault")
     )
 
 
@@ -59,26 +55,28 @@ def _read_frame(text: Column, schema: T.DataType) -> Column:
     return F.from_json(_framed(text), record(items=T.ArrayType(schema), _closed=BOOLEAN, fault=STRING), _STRICT)
 
 
-def _with_numbers_as_sent(doc: Column, text: Column, schema: T.DataType) -> Column:
-    """``doc``, read again with its numbers quoted if a text field seems to hold a respelled one."""
-    fields = list(_text_fields(doc, schema))
+def _with_numbers_as_sent(schema: T.DataType) -> Column:
+    """The frame's object, read again with its numbers quoted if a text field seems to hold a respelled one."""
+    fields = dict(_text_fields(_FIRST_READING, schema))
     if not fields:
-        return doc
-    quote = F.lit('"')
+        return F.expr(_FIRST_READING)
     # Cheapest test first: nearly every row is settled before the pattern is tried.
-    respelled = [
-        field.contains(".") & ~text.contains(F.concat(quote, field, quote)) & field.rlike(_PRINTED_DOUBLE)
-        for _, field in fields
-    ]
-    names = "|".join(sorted({re.escape(name) for name, _ in fields}))
-    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
-    return F.when(reduce(or_, respelled), F.get(_read_frame(quoted, schema)["items"], 0)).otherwise(doc)
+    is_respelled = " OR ".join(
+        f"""contains({path}, '.') AND NOT contains(_text, '"' || {path} || '"') AND {path} RLIKE r'{_PRINTED_DOUBLE}'"""
+        for path in fields
+    )
+    names = "|".join(sorted({re.escape(name) for name in fields.values()}))
+    quoted = F.regexp_replace("_text", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    second_reading = F.get(_read_frame(quoted, schema)["items"], 0)
+    return F.when(F.expr(is_respelled), second_reading).otherwise(F.expr(_FIRST_READING))
 
 
-def _text_fields(value: Column, data_type: T.DataType) -> Iterator[tuple[str, Column]]:
+def _text_fields(path: str, data_type: T.DataType) -> Iterator[tuple[str, str]]:
+    """The SQL path and the name of every text field below ``path``."""
     if isinstance(data_type, T.StructType):
         for field in data_type:
+            inner = f"{path}.`{field.name}`"
             if field.dataType == STRING:
-                yield field.name, value[field.name]
+                yield inner, field.name
             else:
-                yield from _text_fields(value[field.name], field.dataType)
+                yield from _text_fields(inner, field.dataType)

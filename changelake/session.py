@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_LIMIT_SETTING = "spark.changelake.broadcastLimitBytes"
 # A key with fewer rows than this is never split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.changelake.hotKeyRows"
-_DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 50_000}
+_DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 10_000}
 
 # A small write spends its time opening files, which Spark doesn't count when it merges tasks by their bytes.
 SMALL_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}

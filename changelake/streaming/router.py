@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.operators.flat_rows import carries, with_row
+from changelake.operators.flat_rows import carries, typed_columns, with_sent_fields
 from changelake.operators.keyed import union_all
 from changelake.schemas import CAPTURED_TABLES, MESSAGE_ID, CapturedTable
 from changelake.session import materialize, side_by_side
@@ -22,6 +21,7 @@ from changelake.streaming.batches import start
 
 UNROUTED = "unrouted"
 _POSITION = (*MESSAGE_ID, "msg_time", "is_delete")
+_RAW = ("msg_key", "msg_value")
 
 
 def route_topics(
@@ -32,18 +32,19 @@ def route_topics(
 ) -> StreamingQuery:
     """Land every message once: typed in the table that its topic names, or else raw in 'unrouted'."""
     decoded = _decode(source.read_stream(warehouse.spark), tables)
-    targets = {name: warehouse.table(name, BY_ARRIVAL_DAY) for name in [*(table.name for table in tables), UNROUTED]}
-    for name, target in targets.items():
-        target.prepare(_bound_for(decoded, name).schema)
+    columns = {table.name: typed_columns(table, any_encoding=True) for table in tables} | {UNROUTED: _RAW}
+    targets = {name: warehouse.table(name, BY_ARRIVAL_DAY) for name in columns}
+
+    def bound_for(name: str, messages: DataFrame) -> DataFrame:
+        return messages.where(F.col("target") == name).select(*columns[name], *_POSITION)
 
     def write(batch: DataFrame, _: int) -> None:
         once = materialize(batch.distinct())
+        inserts = [partial(insert_if_absent, targets[name], bound_for(name, once), MESSAGE_ID) for name in targets]
+        side_by_side(warehouse.spark, *inserts)
 
-        def land(name: str) -> int:
-            return insert_if_absent(targets[name], _bound_for(once, name), MESSAGE_ID)
-
-        side_by_side(warehouse.spark, *[partial(land, name) for name in targets])
-
+    for name, table in targets.items():
+        table.prepare(bound_for(name, decoded).schema)
     return start(decoded, write, targets[UNROUTED], every, cache=False)
 
 
@@ -59,16 +60,11 @@ def routed_messages(warehouse: Warehouse, tables: Sequence[CapturedTable] = CAPT
 
 
 def _decode(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
-    """Each message with exactly one filled struct column, named after the table where it belongs.
-
-    The source is read once, and a message is parsed only with the schema of its own topic.
-    """
-    for table in tables:
-        messages = with_row(messages, table, carries(table), any_encoding=True)
-    names = [table.name for table in tables]
-    raw = F.when(reduce(and_, [F.col(name).isNull() for name in names]), F.struct("msg_key", "msg_value"))
-    return messages.withColumn("is_delete", F.col("msg_value").isNull()).select(*_POSITION, *names, raw.alias(UNROUTED))
-
-
-def _bound_for(decoded: DataFrame, name: str) -> DataFrame:
-    return decoded.where(F.col(name).isNotNull()).select(f"{name}.*", *_POSITION)
+    """Each message's ``target`` and fields, from one parse. Only an unrouted message keeps its bytes."""
+    claims = [F.when(carries(table) & F.isnotnull(f"doc.{table.key}"), table.name) for table in tables]
+    return (
+        with_sent_fields(messages, tables, any_encoding=True)
+        .withColumn("target", F.coalesce(*claims, F.lit(UNROUTED)))
+        .withColumns({name: F.when(F.col("target") == UNROUTED, F.col(name)) for name in _RAW})
+        .select(*_POSITION, "target", "doc", *_RAW)
+    )

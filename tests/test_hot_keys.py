@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changelake.operators import timeline
+from changelake.operators.intake import assign_ids
 from changelake.operators.keyed import absent_from, balanced_join, fits_broadcast
 from changelake.operators.reports import literal_rows
 from changelake.operators.timeline import Timeline, following, previous, running_max, running_sum
@@ -125,3 +126,10 @@ def test_an_as_of_join_includes_the_same_instant_and_skips_nulls(spark):
     probes = literal_rows(spark, [(None, 30), (1, None), (1, 9), (1, 10), (1, 25), (2, 25)], "key int, time int")
     found = rows(timeline.greatest_as_of(probes, events, ["key"], "time", "value"))
     assert [value for _, _, value in found] == [None, None, None, 5, 7, None]
+
+
+def test_ids_are_consecutive_across_tasks_even_where_a_third_of_the_rows_tie(spark, skewed, fullest_task_share):
+    requests = skewed.select("key", "id")
+    found = assign_ids(requests.union(requests), spark.range(8).toDF("order_id"), "order_id", ["key", "id"])
+    assert rows(found) == [(*request, number) for number, request in enumerate(rows(requests), start=8)]
+    assert fullest_task_share(found) < 0.3

@@ -1,4 +1,7 @@
-"""Batch loads and merges: what they report, and that running them again is harmless."""
+"""Batch loads and merges: what they report, and that running them again is harmless.
+
+All messages, the broken ones too, are made up for the tests.
+"""
 
 from __future__ import annotations
 

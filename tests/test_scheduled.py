@@ -1,4 +1,7 @@
-"""Publishing statistics, the scheduled runs, and removing rows on purpose."""
+"""Publishing statistics, the scheduled runs, and removing rows on purpose.
+
+All messages, the broken ones too, are made up for the tests.
+"""
 
 from __future__ import annotations
 
