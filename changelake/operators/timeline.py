@@ -96,7 +96,7 @@ class Timeline:
         cuts = _choose_cuts(rows, position)
         if cuts:
             rows = rows.withColumn("_is_cut", key_hash.isin(sorted({cut[0] for cut in cuts})))
-            rows = _with_slice(rows, F.when(F.col("_is_cut"), position), cuts)
+            rows = with_slice(rows, F.when(F.col("_is_cut"), position), cuts)
         return cls(rows, tuple(keys), tuple(order), bool(cuts))
 
     @property
@@ -193,7 +193,7 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[list[int | None]]:
     )
 
 
-def _with_slice(rows: DataFrame, position: Column, cuts: list[list[int | None]]) -> DataFrame:
+def with_slice(rows: DataFrame, position: Column, cuts: list[list[int | None]]) -> DataFrame:
     """Add ``_slice``: how many of the sorted ``cuts`` lie at or before ``position``.
 
     This is a binary search with one projection per step, because a loop over an array is not compiled.

@@ -81,11 +81,16 @@ def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 def write_marker(spark: SparkSession, location: str, content: Any) -> None:
     """Write a small JSON file that appears whole or not at all."""
+    write_file(spark, location, json.dumps(content).encode())
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all."""
     system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, path):
