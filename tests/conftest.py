@@ -54,14 +54,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+class DataDirs(dict[str, str]):
+    """Folders of exports by name. Only those that the tests don't build themselves need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of exports by name: three sizes of ordinary ones, hostile ones and empty ones."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {name: str(root / name) for name in ("sf0.001", "sf0.01", "sf0.1")} | {
-        "odd": write_exports(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
-        "empty": write_exports(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """Three sizes of ordinary exports, hostile ones and empty ones."""
+    return DataDirs(
+        odd=write_exports(tmp_path_factory.mktemp("odd"), odd_tables(seed=1)),
+        empty=write_exports(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session")
