@@ -20,7 +20,8 @@ from changelake.schemas import BOOLEAN, STRING, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
-_PRINTED_DOUBLE = r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+# The numbers that may not survive being parsed and printed: those with a fraction or an exponent, and minus zero.
+_FRAGILE_NUMBER = r"(?:-0|-?[0-9]++[.eE])"
 _FIRST_READING = "get(_frame.items, 0)"
 
 
@@ -34,7 +35,7 @@ def parse_object(rows: DataFrame, value: Column, schema: T.StructType | T.MapTyp
     text, has_fault = F.col("_text"), F.isnotnull("_frame.fault")
     is_well_formed = F.from_json(_framed(text), record(_closed=BOOLEAN), _STRICT)["_closed"]
     is_closed = F.when(has_fault, is_well_formed).otherwise(F.col("_frame._closed"))
-    is_one_value = F.expr("size(_frame.items) = 1") & is_closed
+    is_one_value = F.expr("size(_frame.items) = 1") & is_closed & _stays_in_frame(text)
     return (
         rows.withColumn("_text", utf8_text(value))
         .withColumn("_frame", _read_frame(text, schema))
@@ -51,24 +52,28 @@ def _framed(text: Column) -> Column:
     return F.concat(F.lit('{"items":['), text, F.lit('],"_closed":true}'))
 
 
+def _stays_in_frame(text: Column) -> Column:
+    """A text could close the frame's array itself and go on. It can't also do that to a frame without an array."""
+    as_member = F.concat(F.lit('{"item":'), text, F.lit(',"_closed":true}'))
+    return ~text.contains("]") | F.from_json(as_member, record(_closed=BOOLEAN), _STRICT)["_closed"]
+
+
 def _read_frame(text: Column, schema: T.DataType) -> Column:
     return F.from_json(_framed(text), record(items=T.ArrayType(schema), _closed=BOOLEAN, fault=STRING), _STRICT)
 
 
 def _with_numbers_as_sent(schema: T.DataType) -> Column:
-    """The frame's object, read again with its numbers quoted if a text field seems to hold a respelled one."""
+    """The frame's object, read again with its numbers quoted if a text field was sent a fragile one."""
     fields = dict(_text_fields(_FIRST_READING, schema))
     if not fields:
         return F.expr(_FIRST_READING)
-    # Cheapest test first: nearly every row is settled before the pattern is tried.
-    is_respelled = " OR ".join(
-        f"""contains({path}, '.') AND NOT contains(_text, '"' || {path} || '"') AND {path} RLIKE r'{_PRINTED_DOUBLE}'"""
-        for path in fields
-    )
     names = "|".join(sorted({re.escape(name) for name in fields.values()}))
+    # Cheapest test first: the pattern is tried only if some field reads as such a number would be printed.
+    printed = " OR ".join(f"contains({path}, '.') OR contains({path}, 'Infinity') OR {path} = '0'" for path in fields)
+    is_respelled = F.expr(printed) & F.col("_text").rlike(rf'"(?:{names})"\s*+:\s*+{_FRAGILE_NUMBER}')
     quoted = F.regexp_replace("_text", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
     second_reading = F.get(_read_frame(quoted, schema)["items"], 0)
-    return F.when(F.expr(is_respelled), second_reading).otherwise(F.expr(_FIRST_READING))
+    return F.when(is_respelled, second_reading).otherwise(F.expr(_FIRST_READING))
 
 
 def _text_fields(path: str, data_type: T.DataType) -> Iterator[tuple[str, str]]:

@@ -30,6 +30,14 @@ def test_only_one_complete_utf8_object_is_read(spark):
     assert parsed(spark, [b' {\n "id" : 1 }\r\n', b"{}"], "doc.id") == [1, None]
 
 
+def test_a_value_cannot_close_the_document_around_it(spark):
+    tails = [b'],"x":[1', b'],"_closed":true} junk', b',1],"items":[{"id":2}', b',"_closed":true}]', b' \n],"x":[']
+    assert parsed(spark, [b'{"id":1}' + tail for tail in tails]) == [None] * len(tails)
+    assert parsed(spark, [b'{"id":1,"x":[{}],"text":"}],"}'], "doc.text") == ["}],"]
+    escapes = [b'{"after":{"order_id":1},"op":"c"}' + tail for tail in tails[:2]]
+    assert rows(envelopes.with_change(messages(spark, *escapes)), "fault") == [("malformed",)] * 2
+
+
 def test_an_unfit_field_is_null_and_leaves_the_others(spark):
     unfit = [{"id": value, "amount": 2, "text": "kept"} for value in ("1", 1.0, 2**63, True, [1], {"id": 1}, "")]
     assert parsed(spark, unfit) == [{"id": None, "amount": 2.0, "text": "kept"}] * len(unfit)
@@ -38,10 +46,14 @@ def test_an_unfit_field_is_null_and_leaves_the_others(spark):
 
 
 def test_a_number_read_as_text_keeps_its_digits(spark):
-    numbers = ["12345678.90", "1.50", "0.00001", "1e2", "7", "9" * 45, "99999999.9949999999999"]
+    numbers = ["12345678.90", "1.50", "0.00001", "1e2", "7", "9" * 45, "99999999.9949999999999", "1e400", "-0"]
     assert parsed(spark, [f'{{"text": {number}, "id": 1}}'.encode() for number in numbers], "doc.text") == numbers
 
 
+def test_a_number_keeps_its_digits_when_another_field_spells_it_shorter(spark):
+    assert parsed(spark, [b'{"other":"12.5","text":12.50}', b'{"text":"12.5"}'], "doc.text") == ["12.50", "12.5"]
+
+
 def test_a_delete_keeps_only_its_id_and_the_log_only_whole_seconds(spark):
     create = change(1, "c", NOON_MILLIS + 999, status="pending", order_date=-1)
     topic = messages(spark, create, change(2, "d", status="shipped"), None, {"order_id": 3})
