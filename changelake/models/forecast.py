@@ -4,54 +4,75 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.times import EPOCH, HOUR, period_number
-from changelake.session import materialize
+from changelake.operators.reports import literal_rows
+from changelake.schemas import BIGINT, DOUBLE, TIMESTAMP, record
 
-_DAY_HOURS = 24
+_FORECAST = record(hour_start=TIMESTAMP, actual_orders=BIGINT, predicted_orders=DOUBLE)
+_WEEK = (7, 24)
 _WEEK_HOURS = 168
-# An hour counts for at most this many times the 99th percentile, so that one burst is not learned as a pattern.
-_BURST_LIMIT = 2
-_FEWEST_WEEKS_FOR_TREND = 4
+_REFITS = 12
+# An hour that is off by more than so many deviations loses weight, so that a burst is not learned as a pattern.
+_HUBER_DEVIATIONS = 2.5
+# The patterns lean towards flat as if by so many orders, and the trend as if by so many level pairs of weeks.
+_PATTERN_PRIOR = 5.0
+_TREND_PRIOR = 4.0
 
 
-def forecast_hourly_orders(orders: DataFrame, start: datetime, hours: int = _WEEK_HOURS, weeks: int = 8) -> DataFrame:
-    """The ``hours`` from ``start`` with their actual orders, and those predicted from the ``weeks`` before.
+def forecast_hourly_orders(
+    orders: DataFrame, start: datetime, hours: int = _WEEK_HOURS, half_life_weeks: float = 4.0
+) -> DataFrame:
+    """The ``hours`` from ``start`` with their actual orders, and those predicted from all orders before.
 
-    One aggregation reduces the orders to a count per hour; the model is fitted on those counts.
-    Weeks before the first order are not taken as quiet ones.
+    One aggregation reduces the orders to a count per hour, so the calendar bounds what the model is fitted on.
+    A week counts half as much as one ``half_life_weeks`` later. One without any order is taken as closed, not quiet.
     """
     first_hour = (start - EPOCH) // HOUR
-    created, hour = F.col("created_at"), F.col("hour")
-    counts = (
-        orders.where((created >= start - weeks * _WEEK_HOURS * HOUR) & (created < start + hours * HOUR))
-        .groupBy((period_number(created, HOUR) - first_hour).alias("hour"))
+    hourly = (
+        orders.where(F.col("created_at") < start + hours * HOUR)
+        .groupBy(period_number("created_at", HOUR) - first_hour)
         .count()
     )
-    grid = orders.sparkSession.range(-weeks * _WEEK_HOURS, hours).toDF("hour")
-    week = F.floor(hour / _WEEK_HOURS)
-    hourly = materialize(grid.join(counts, "hour", "left").fillna(0).withColumn("week", week))
-
-    busy = hourly.where((hour < 0) & (F.col("count") > 0))
-    first_week, usual_peak = busy.agg(F.min("week"), F.percentile_approx("count", 0.99)).first()
-    hourly = hourly.where(F.col("week") >= (first_week or -1)).withColumn(
-        "learned", F.when(hour < 0, F.least("count", F.lit(_BURST_LIMIT * (usual_peak or 0))))
-    )
-    mean, middle_week, slope = (
-        hourly.where(hour < 0).agg(F.avg("learned"), F.avg("week"), F.regr_slope("learned", "week")).first()
-    )
-    trend = slope if -(first_week or 0) >= _FEWEST_WEEKS_FOR_TREND else 0.0
-    level = F.greatest(mean + trend * (F.col("week") - middle_week), F.lit(0.0))
-    by_hour = F.avg("learned").over(Window.partitionBy(F.pmod(hour, F.lit(_DAY_HOURS))))
-    by_weekday = F.avg("learned").over(Window.partitionBy(F.floor(F.pmod(hour, F.lit(_WEEK_HOURS)) / _DAY_HOURS)))
-    return (
-        hourly.withColumn("predicted_orders", F.zeroifnull(F.try_divide(level * by_hour * by_weekday, F.lit(mean**2))))
-        .where(hour >= 0)
-        .select(
-            F.timestamp_seconds((hour + first_hour) * HOUR.seconds).alias("hour_start"),
-            F.col("count").alias("actual_orders"),
-            "predicted_orders",
-        )
-    )
+    hour, count = (column.to_numpy() for column in hourly.toArrow().columns)
+    is_past = hour < 0
+    weeks, week = np.unique(hour[is_past] // _WEEK_HOURS, return_inverse=True)
+    history = np.zeros((len(weeks), _WEEK_HOURS))
+    history[week, hour[is_past] % _WEEK_HOURS] = count[is_past]
+    predicted = _predict(history.reshape(-1, *_WEEK), weeks, hours, half_life_weeks) if len(weeks) else np.zeros(hours)
+    actual = dict(zip(hour[~is_past].tolist(), count[~is_past].tolist()))
+    rows = [(EPOCH + (first_hour + ahead) * HOUR, actual.get(ahead, 0), predicted[ahead]) for ahead in range(hours)]
+    return literal_rows(orders.sparkSession, rows, _FORECAST)
+
+
+def _predict(history: np.ndarray, weeks: np.ndarray, hours: int, half_life_weeks: float) -> np.ndarray:
+    """Fit each of the three factors in turn to ``history`` (week, day, hour), reweighting outliers between turns."""
+    week = weeks[:, None, None]
+    recency = 0.5 ** ((week.max() - week) / half_life_weeks)
+    weights, by_day, by_hour = np.broadcast_to(recency, history.shape), np.ones((_WEEK[0], 1)), np.ones(_WEEK[1])
+    for _ in range(_REFITS):
+        seen, exposure = weights * history, weights * by_day * by_hour
+        mean, middle = seen.sum() / exposure.sum(), (week * exposure).sum() / exposure.sum()
+        spread = ((week - middle) ** 2 * exposure).sum() + _TREND_PRIOR * _WEEK_HOURS / 2
+        slope = ((week - middle) * seen).sum() / spread
+        level = np.maximum(mean + slope * (week - middle), 0)
+        by_day = _shrunk_ratio(seen, weights * level * by_hour, over=(0, 2))
+        by_hour = _shrunk_ratio(seen, weights * level * by_day, over=(0, 1))
+        weights = recency * _huber_weights(history, level * by_day * by_hour, recency)
+    coming = np.arange(hours // _WEEK_HOURS + 1)[:, None, None]
+    return (np.maximum(mean + slope * (coming - middle), 0) * by_day * by_hour).ravel()[:hours]
+
+
+def _shrunk_ratio(seen: np.ndarray, expected: np.ndarray, over: tuple[int, int]) -> np.ndarray:
+    return (seen.sum(over, keepdims=True) + _PATTERN_PRIOR) / (expected.sum(over, keepdims=True) + _PATTERN_PRIOR)
+
+
+def _huber_weights(history: np.ndarray, fitted: np.ndarray, recency: np.ndarray) -> np.ndarray:
+    """Deviations are those of Poisson counts, or wider if the median error says so."""
+    errors = np.abs(history - fitted) / np.sqrt(fitted + 1)
+    median = np.quantile(errors, 0.5, weights=np.broadcast_to(recency, errors.shape), method="inverted_cdf")
+    tolerated = _HUBER_DEVIATIONS * max(1.0, median / 0.6745)
+    return tolerated / np.maximum(errors, tolerated)

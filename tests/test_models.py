@@ -69,6 +69,20 @@ def test_forecast_ignores_the_week_it_predicts(spark, data_dirs):
     assert_same(forecast_hourly_orders(orders, start).drop("actual_orders"), blind.drop("actual_orders"))
 
 
+def _predicted(spark, times):
+    orders = frame(spark, ORDERS, [{"created_at": time} for time in times])
+    return as_pandas(forecast_hourly_orders(orders, NOON))["predicted_orders"]
+
+
+def test_forecast_learns_from_old_orders_but_not_from_one_burst(spark):
+    steady = [NOON - hours * HOUR for hours in range(1, 4 * 168 + 1)] * 4
+    usual = _predicted(spark, steady)
+    assert np.allclose(usual, 4)
+    assert not np.allclose(_predicted(spark, [*steady, NOON - 63 * DAY]), usual)
+    assert np.allclose(_predicted(spark, [*steady, NOON - 20_000 * DAY]), usual)
+    assert np.allclose(_predicted(spark, steady + [NOON - 5 * HOUR] * 3000), usual, rtol=0.15)
+
+
 def test_risk_ranks_cancelled_orders_higher(spark, data_dirs):
     scored = as_pandas(learning.cancellation_risk(spark, data_dirs["sf0.1"]))
     cancelled, kept = scored["was_cancelled"].sum(), (~scored["was_cancelled"]).sum()
