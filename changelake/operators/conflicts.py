@@ -19,7 +19,7 @@ from changelake.operators.components import with_linked_group
 from changelake.operators.keyed import balanced_join, union_all
 from changelake.operators.timeline import Timeline, running_sum
 from changelake.schemas import REQUEST_ORDER
-from changelake.session import materialize
+from changelake.session import materialize, shuffle_partitions
 
 _UNIQUE = ("customer_id", "email")
 _REQUESTS_PER_WALK = 200_000
@@ -54,22 +54,16 @@ def _winners(candidates: DataFrame, requests_per_walk: int) -> DataFrame:
     """The candidates that get inserted."""
     winners, contested = [], candidates
     before = remaining = math.inf
-    while requests_per_walk < remaining <= before / 2:
+    while 0 < remaining <= before / 2:
         winners.append(materialize(_first_on_both(contested)))
         contested = materialize(_unblocked(contested, winners[-1]))
         before, remaining = remaining, contested.count()
-    if remaining > requests_per_walk:
-        lanes = 4 * remaining // requests_per_walk
-        linked = with_linked_group(contested, "request_id", _UNIQUE)
-        contested = materialize(linked.withColumn("lane", F.pmod(F.xxhash64("group_id"), F.lit(lanes))))
-    else:
-        contested = contested.withColumn("lane", F.lit(0))
-    while remaining > requests_per_walk:
+    lanes = max(shuffle_partitions(candidates.sparkSession), 4 * remaining // requests_per_walk)
+    linked = with_linked_group(contested, "request_id", _UNIQUE)
+    contested = materialize(linked.withColumn("lane", F.pmod(F.xxhash64("group_id"), F.lit(lanes))))
+    while not contested.isEmpty():
         winners.append(materialize(_walk(_earliest(contested, requests_per_walk))))
         contested = materialize(_unblocked(contested, winners[-1]))
-        remaining = contested.count()
-    if remaining:
-        winners.append(materialize(_walk(contested)))
     return union_all(winners)
 
 

@@ -59,10 +59,12 @@ def balanced_join(
 
     ways = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(hot_hashes)
-    # Salting by input split also spreads identical rows, and repeats when a task is retried.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
+    # Numbers and times spread a key that sits in one split, the split spreads equal rows, and both repeat on a retry.
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType | T.TimestampType)]
+    salted = rows.withColumn("_split", F.spark_partition_id())
+    salted = salted.withColumn("_salt", F.when(is_hot, F.pmod(F.hash("_split", *varying), ways)).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return _join(salted, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return _join(salted, copied, [*keys, "_salt"], how, nulls_match).drop("_salt", "_split")
 
 
 def absent_from(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
