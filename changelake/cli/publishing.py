@@ -63,9 +63,8 @@ def current_stats(spark: SparkSession, args: Namespace) -> int:
 )
 def hourly(spark: SparkSession, args: Namespace) -> scheduled.HourlyReport:
     """Check capture, measure lag, refresh the statistics and validate the change log."""
-    messages, commits = topics_of(args).read(spark), commits_of(spark, args)
-    warehouse = warehouse_of(spark, args)
-    report = scheduled.hourly_run(messages, commits, warehouse, args.now, group=args.group, since=args.since)
+    commits, warehouse = commits_of(spark, args), warehouse_of(spark, args)
+    report = scheduled.hourly_run(topics_of(args), commits, warehouse, args.now, group=args.group, since=args.since)
     if not report.capture_ok:
         raise CheckFailedError("capture is not alive")
     return report

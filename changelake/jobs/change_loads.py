@@ -55,9 +55,9 @@ def start_from_snapshot(orders: DataFrame, taken_at: datetime, messages: DataFra
 
 def repair_from_snapshot(orders: DataFrame, taken_at: datetime, log: Table) -> DataFrame:
     """Append, and return, the rows that bring a log that has lost changes in line with a snapshot of the source."""
-    log.recover()
-    missing = materialize(corrections(orders, taken_at, log.read()))
-    appended = log.append(missing.withColumn("processed_time", F.current_timestamp()))
+    with log.writing():
+        missing = materialize(corrections(orders, taken_at, log.read()))
+        appended = log.append(missing.withColumn("processed_time", F.current_timestamp()))
     logger.info("%s: appended %d corrections", log.name, appended)
     return missing
 
@@ -102,9 +102,10 @@ def replay_dead_letters(letters: DataFrame, log: Table, unrecoverable: Table) ->
     """
     decoded = materialize(with_recovered_change(letters.dropDuplicates(list(MESSAGE_ID))).drop("before", "after"))
     recovered = first_per_key(log_rows(decoded), _CHANGE_ID, ["msg_partition", "msg_offset"])
-    log.prepare(recovered.schema)
-    missing = materialize(absent_from(recovered, log.read(), _CHANGE_ID))
-    appended = log.append(missing.withColumn("processed_time", F.current_timestamp()))
+    with log.writing():
+        log.prepare(recovered.schema)
+        missing = materialize(absent_from(recovered, log.read(), _CHANGE_ID))
+        appended = log.append(missing.withColumn("processed_time", F.current_timestamp()))
     kept = insert_if_absent(unrecoverable, decoded.where("order_id IS NULL").select(*letters.columns), MESSAGE_ID)
     logger.info("%s: appended %d recovered changes, kept %d letters raw", log.name, appended, kept)
     return missing

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.times import DAY, instant, utc, utc_day
-from changelake.operators.keyed import balanced_join, union_all
+from changelake.operators.keyed import balanced_join, last_per_key, union_all
 from changelake.operators.quality import daily_quality
 from changelake.operators.reports import literal_rows
 from changelake.operators.state import is_delete, log_order
@@ -18,7 +18,7 @@ from changelake.schemas import INT, TIMESTAMP, record
 from changelake.session import materialize
 from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_ORDER_BLOCK, BY_ORDER_DAY
-from changelake.storage.table import Table
+from changelake.storage.table import Table, in_partitions
 from changelake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -72,34 +72,40 @@ def refresh_current(log: DataFrame, warehouse: Warehouse, name: str = CURRENT_ST
 
     Recomputes only the days on which a changed order stood before or stands now, and returns their
     number. Two companion tables hold each order's last change and how far the log is loaded; they
-    are written last, so a load that stops midway is simply done again.
+    are written last, so a load that stops midway is simply done again. The last batch of the previous
+    load is read again, since only part of it may have been there; its orders count only if their state changes.
     """
     stats, loads = warehouse.daily_stats(name), warehouse.table(f"{name}_loads")
-    loads.prepare(_LOADS)
-    load_number, loaded = loads.read().agg(F.count("*"), F.unix_micros(F.max("loaded_through"))).first()
-    new_rows = log if loaded is None else log.where(F.col("processed_time") > instant(loaded))
-    load_end = instant(new_rows.agg(F.unix_micros(F.max("processed_time"))).first()[0])
-
     orders = LatestRows(warehouse.table(f"{name}_orders", BY_ORDER_BLOCK), "order_id", log_order(log))
-    new_rows = new_rows.where(F.col("order_id").isNotNull() & (F.col("processed_time") <= load_end))
-    # Ids rise with time, so with the day stored beside each order a scan skips the other days' row groups.
-    day = utc_day("order_date").alias(stats.layout.column)
-    changes = new_rows.select("order_id", *STATS_FIELDS, "operation", *orders.order, day)
-    orders.prepare(changes.schema)
-
-    days = _load_changes(materialize(orders.last_of(changes)), orders, stats, load_number)
-    loads.append(literal_rows(warehouse.spark, [(load_number, load_end)], _LOADS))
+    landed = F.col("processed_time")
+    with loads.writing():
+        loads.prepare(_LOADS)
+        load_number, loaded = loads.read().agg(F.count("*"), F.unix_micros(F.max("loaded_through"))).first()
+        new_rows = log if loaded is None else log.where(landed >= instant(loaded))
+        load_end = instant(new_rows.agg(F.unix_micros(F.max(landed))).first()[0])
+
+        # Ids rise with time, so with the day stored beside each order a scan skips the other days' row groups.
+        day = utc_day("order_date").alias(stats.layout.column)
+        columns = dict.fromkeys(["order_id", *STATS_FIELDS, "operation", "processed_time", *orders.order])
+        changes = new_rows.where(F.col("order_id").isNotNull() & (landed <= load_end)).select(*columns, day)
+        has_new_rows = F.bool_or(~landed.eqNullSafe(instant(loaded))).alias("has_new_rows")
+        newest = materialize(last_per_key(changes, ["order_id"], orders.order, has_new_rows))
+        days = _load_changes(newest, orders, stats, load_number)
+        loads.append(literal_rows(warehouse.spark, [(load_number, load_end)], _LOADS))
     logger.info("%s: load %d touched %d days", stats.name, load_number, days)
     return days
 
 
 def _load_changes(newest: DataFrame, orders: LatestRows, stats: Table, load_number: int) -> int:
-    """Recompute the days that ``newest`` touches, then store it."""
-    before = orders.look_up(newest)
+    """Recompute the days of the orders that have new rows or a new state, then store those orders."""
+    before, after = orders.before_and_after(newest.drop("has_new_rows"))
     is_first_load = orders.table.is_empty()
-    after = newest if is_first_load else materialize(orders.last_of(before, newest))
+    if not is_first_load:
+        touched = union_all([newest.where("has_new_rows"), after.exceptAll(before.select(after.columns))])
+        keys = materialize(touched.select("order_id").distinct())
+        before, after = (balanced_join(rows, keys, ["order_id"], "left_semi") for rows in (before, after))
     days = stats.partitions_of(union_all([before, after]).where(~is_delete()))
-    current = after if is_first_load else orders.last_where(stats.within(days), after)
+    current = after if is_first_load else orders.last_where(in_partitions(stats.layout, days), after)
     stats.overwrite(daily_order_stats(current.where(~is_delete())).withColumn("last_load", F.lit(load_number)), days)
-    orders.merge(after)
+    orders.store(after)
     return len(days)

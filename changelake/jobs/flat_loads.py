@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from changelake.functions.times import MICROSECOND, instant, shifted
 from changelake.operators.flat_rows import archived_orders, typed_orders
 from changelake.operators.json_objects import parse_object
-from changelake.operators.lag import group_positions, unread_ranges
+from changelake.operators.lag import as_offsets, group_positions, unread_ranges
 from changelake.operators.topics import in_offset_ranges
 from changelake.schemas import COMMITS, FLAT_ORDER, MESSAGE_ID, TOPIC_PARTITION
 from changelake.session import materialize
-from changelake.sources.topics import Offsets, TopicSource
+from changelake.sources.topics import TopicSource
 from changelake.storage import folders
 from changelake.storage.table import Table, counted
 from changelake.storage.warehouse import Warehouse
@@ -27,7 +28,9 @@ FLAT_ORDERS = "flat_orders"
 ARCHIVE = "order_archive"
 _EXPORT_ENTRIES = ("part-", "_SUCCESS", "_temporary")
 _SAMPLE_ROWS = 5
-_SMALL_RUN_ROWS = 250_000
+_ARCHIVED_ROW_BYTES = 16
+# So much JSON makes about 128 MiB of Parquet.
+_PAYLOAD_PER_FILE = 512 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -77,15 +80,18 @@ def _load(messages: DataFrame, write: Callable[[DataFrame], int], read_back: Cal
     return LoadReport(seen.get["messages"], parsed, read_back().count())
 
 
-def archive_messages(source: TopicSource, warehouse: Warehouse, name: str = ARCHIVE) -> LoadReport:
-    """Append every message, readable or not, to the archive folder. A small run adds a single file."""
-    messages = source.read(warehouse.spark)
-    rows = archived_orders(messages)
-    expected = messages.count()
-    written = 0
-    if expected:
-        packed = rows.repartition(1) if expected <= _SMALL_RUN_ROWS else rows
-        written = _save(packed, warehouse.folder(name), "append")
+def archive_messages(
+    source: TopicSource, warehouse: Warehouse, name: str = ARCHIVE, payload_per_file: int = _PAYLOAD_PER_FILE
+) -> LoadReport:
+    """Append every message, readable or not, to the archive folder, in as few files as their bytes need.
+
+    The topic is read once, and the rows wait in the shared folder until their size is known.
+    """
+    seen, messages = Observation(), source.read(warehouse.spark)
+    size = F.sum(F.zeroifnull(F.octet_length("msg_value")) + _ARCHIVED_ROW_BYTES).alias("bytes")
+    rows = materialize(archived_orders(messages.observe(seen, size)))
+    files = math.ceil((seen.get["bytes"] or 0) / payload_per_file)
+    written = _save(rows.coalesce(files), warehouse.folder(name), "append") if files else 0
     report = LoadReport(written, written, written, schema=rows.schema.simpleString())
     logger.info("%s: %s", warehouse.folder(name), report)
     return report
@@ -99,7 +105,7 @@ def load_from_bookmarks(source: TopicSource, bookmarks: Table, group: str, folde
     """
     bookmarks.prepare(COMMITS)
     positions = materialize(group_positions(bookmarks.read(), group))
-    messages = source.read(bookmarks.spark, skippable=_as_offsets(positions))
+    messages = source.read(bookmarks.spark, skippable=as_offsets(positions))
     ranges = materialize(unread_ranges(messages, positions))
     oldest = instant(ranges.agg(F.unix_micros(F.min("oldest_time"))).first()[0])
     if oldest is None:
@@ -124,13 +130,6 @@ def load_from_bookmarks(source: TopicSource, bookmarks: Table, group: str, folde
     return loaded
 
 
-def _as_offsets(positions: DataFrame) -> Offsets:
-    offsets: dict[str, dict[int, int]] = {}
-    for topic, partition, offset in positions.select(*TOPIC_PARTITION, "committed_offset").collect():
-        offsets.setdefault(topic, {})[partition] = offset
-    return offsets
-
-
 def _save(rows: DataFrame, folder: str, mode: str) -> int:
     options = {"compression": "snappy"} | folders.fresh_attempt()
     return counted(rows, lambda data: data.write.options(**options).parquet(folder, mode))

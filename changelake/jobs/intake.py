@@ -9,10 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.operators.defaults import with_defaults
 from changelake.operators.intake import ACCEPTED, assign_ids, with_verdict
 from changelake.operators.keyed import absent_from, first_per_key
 from changelake.operators.statistics import order_totals
-from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, ORDERS, REQUEST_ORDER
+from changelake.schemas import CAPTURED_CUSTOMERS, CUSTOMER_FIELDS, ORDER_FIELDS, ORDERS, REQUEST_ORDER, CapturedTable
 from changelake.session import materialize, side_by_side
 from changelake.sources.trial_orders import trial_orders
 from changelake.storage.edits import insert_if_absent
@@ -32,10 +33,26 @@ class InsertReport:
     skipped: int
 
 
+def insert_rows(
+    inserts: DataFrame,
+    table: Table,
+    captured: CapturedTable,
+    inserted_at: datetime | str,
+    *,
+    nulls_left_out: bool = False,
+) -> int:
+    """Append ``inserts``, unchecked, completed by ``with_defaults``. ``inserted_at`` is a time or names a column."""
+    if isinstance(inserted_at, datetime):
+        return table.append(with_defaults(inserts, captured, inserted_at, nulls_left_out=nulls_left_out))
+    completed = with_defaults(inserts, captured, F.col(inserted_at), nulls_left_out=nulls_left_out)
+    return table.append(completed if inserted_at in captured.schema.names else completed.drop(inserted_at))
+
+
 def insert_customers(requests: DataFrame, customers: Table) -> InsertReport:
-    """Append the earliest request for each id that the table lacks, and skip the rest without error."""
+    """Append the earliest request for each id that the table lacks, with its defaults, and skip the rest."""
     earliest = first_per_key(requests.where(F.col("customer_id").isNotNull()), ["customer_id"], REQUEST_ORDER)
-    new_rows = earliest.select("customer_id", *CUSTOMER_FIELDS, "request_id")
+    given = earliest.select("customer_id", *CUSTOMER_FIELDS, *REQUEST_ORDER)
+    new_rows = with_defaults(given, CAPTURED_CUSTOMERS, F.col("received_at")).drop("received_at")
     inserted = insert_if_absent(customers, new_rows, ["customer_id"])
     report = InsertReport(inserted, requests.select("request_id").distinct().count() - inserted)
     logger.info("%s: %s", customers.name, report)

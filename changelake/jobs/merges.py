@@ -25,6 +25,7 @@ from changelake.schemas import (
 )
 from changelake.session import materialize
 from changelake.storage.edits import insert_if_absent, upsert
+from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_KEY_BLOCK, BY_ORDER_BLOCK
 from changelake.storage.table import Table
 from changelake.storage.warehouse import Warehouse
@@ -34,6 +35,7 @@ logger = logging.getLogger(__name__)
 ORDER_COPY = "orders_copy"
 CUSTOMER_HISTORY = "customer_history"
 _ORDER_COLUMNS = ("order_id", *ORDER_FIELDS, "updated_at")
+_RANK = ("changed_at", *ARRIVAL_ORDER)
 
 
 @dataclass(frozen=True)
@@ -63,38 +65,43 @@ def merge_order_changes(messages: DataFrame, orders: Table) -> MergeReport:
     """Apply each order's last envelope, unless the stored row is newer. Merging again changes nothing."""
     changes = order_changes(messages).withColumnRenamed("event_time", "updated_at")
     changes = changes.select(*_ORDER_COLUMNS, is_delete().alias("is_delete"), *CHANGE_ORDER)
-    return _merge(last_per_key(changes, ["order_id"], CHANGE_ORDER).drop(*CHANGE_ORDER), orders, "order_id")
+    last = last_per_key(changes, ["order_id"], CHANGE_ORDER).drop(*CHANGE_ORDER)
+    last = last.withColumns({"changed_at": F.col("updated_at"), "is_overtaken": F.lit(False)})
+    return _merge(materialize(last), orders, "order_id", _ORDER_COLUMNS)
 
 
 def merge_row_changes(messages: DataFrame, copy: Table, captured: CapturedTable) -> MergeReport:
     """Apply each row's last flat message to the copy of any captured table; a tombstone deletes.
 
-    Messages count in the order of their ``updated_at``, so a late one doesn't undo a newer one.
-    Those without it, such as tombstones, count at their arrival.
+    Messages count in the order of their ``updated_at``. Those without it, such as tombstones, count at their
+    arrival. A companion table keeps the rank of each row's last message, deletes included, so a late one undoes
+    nothing, and any split or replay of a topic gives the same copy.
     """
+    key, ranks = captured.key, LatestRows(copy.companion("ranks"), captured.key, _RANK)
     changed_at = F.coalesce(_updated_at(captured.schema.names), "msg_time")
     changes = row_changes(messages, captured).withColumn("changed_at", changed_at)
-    last = last_per_key(changes, [captured.key], ["changed_at", *ARRIVAL_ORDER])
-    return _merge(last.select(*captured.schema.names, "is_delete"), copy, captured.key)
+    last = materialize(ranks.last_of(changes.select(*captured.schema.names, "is_delete", *_RANK)))
+    with copy.writing():
+        best = ranks.merge(last.select(key, *_RANK)).select(key, F.struct(*_RANK).alias("best"))
+        ranked = last.join(best, key).withColumn("is_overtaken", F.struct(*_RANK) < F.col("best"))
+        return _merge(materialize(ranked), copy, key, captured.schema.names)
 
 
-def _merge(last: DataFrame, table: Table, key: str) -> MergeReport:
-    """Apply one change per key: rows of the table's columns, and ``is_delete``."""
-    schema = last.drop("is_delete").schema
-    table.prepare(schema)
-    last, updated_at = materialize(last), _updated_at(schema.names)
-    stored = table.rows_near(last).select(key, F.struct(updated_at.alias("updated_at")).alias("stored"))
-    matched = balanced_join(stored, last.select(key), [key], "left_semi")
-
+def _merge(last: DataFrame, table: Table, key: str, columns: Sequence[str]) -> MergeReport:
+    """Apply one change per key: the table's ``columns``, ``is_delete``, ``changed_at`` and ``is_overtaken``."""
     is_stored = F.col("stored").isNotNull()
     action = (
-        F.when(updated_at < F.col("stored.updated_at"), "stale")
+        F.when(F.col("is_overtaken") | (F.col("changed_at") < F.col("stored.updated_at")), "stale")
         .when(F.col("is_delete"), F.when(is_stored, "deleted").otherwise("absent"))
         .otherwise(F.when(is_stored, "updated").otherwise("inserted"))
     )
-    decided = materialize(last.join(matched, key, "left").select(*schema.names, action.alias("action")))
-    effective = decided.where(F.col("action").isin("inserted", "updated", "deleted"))
-    upsert(table, effective.where(F.col("action") != "deleted").drop("action"), [key], replacing=effective)
+    with table.writing():
+        table.prepare(last.select(*columns).schema)
+        stored = table.rows_near(last).select(key, F.struct(_updated_at(columns).alias("updated_at")).alias("stored"))
+        matched = balanced_join(stored, last.select(key), [key], "left_semi")
+        decided = materialize(last.join(matched, key, "left").select(*columns, action.alias("action")))
+        effective = decided.where(F.col("action").isin("inserted", "updated", "deleted"))
+        upsert(table, effective.where(F.col("action") != "deleted").drop("action"), [key], replacing=effective)
     report = MergeReport(**dict(decided.groupBy("action").count().collect()))
     logger.info("%s: %s", table.name, report)
     return report
@@ -121,8 +128,10 @@ def merge_customer_history(
         opened = [F.col("updated_at").alias("valid_from"), F.lit(False).alias("is_delete")]
         changes = union_all([changes, export.select("customer_id", *CUSTOMER_FIELDS, *opened)])
     changes = materialize(changes.distinct())
-    insert_if_absent(known, changes, ["customer_id", *MESSAGE_ID])
     touched = known.partitions_of(changes)
-    written = history.overwrite(versions(known.rows(touched), "customer_id", ARRIVAL_ORDER, CUSTOMER_FIELDS), touched)
+    with known.writing():
+        insert_if_absent(known, changes, ["customer_id", *MESSAGE_ID])
+        rebuilt = versions(known.rows(touched), "customer_id", ARRIVAL_ORDER, CUSTOMER_FIELDS)
+        written = history.overwrite(rebuilt, touched)
     logger.info("%s: wrote %d versions in %d blocks", history.name, written, len(touched))
     return history

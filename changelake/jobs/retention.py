@@ -15,6 +15,8 @@ from changelake.operators.state import baseline_rows, is_before, without_replays
 from changelake.schemas import CAPTURED_CUSTOMERS
 from changelake.session import materialize
 from changelake.storage.edits import Removal, delete_where, keep_only
+from changelake.storage.iceberg import IcebergTable
+from changelake.storage.maintenance import vacuum
 from changelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -24,6 +26,10 @@ DATA_RETENTION = timedelta(days=7)
 ERROR_RETENTION = timedelta(days=30)
 
 
+class IncompleteErasureError(RuntimeError):
+    """Rows are gone from a table, but may still be in files that this run is not entitled to remove."""
+
+
 @dataclass(frozen=True)
 class Erasure:
     """How many customers count as erased, and how many log rows went with them."""
@@ -39,11 +45,13 @@ def expire_messages(messages: Table, now: datetime, retention: timedelta) -> Rem
 
 def trim_change_log(log: Table, horizon: datetime) -> Removal:
     """Remove the history before ``horizon``, keeping what is needed to rebuild any state from then on."""
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        return union_all([rows.where(~is_before(horizon)), materialize(baseline_rows(rows, horizon))])
-
-    return keep_only(log, survivors)
+    with log.writing():
+        rows = log.stored()
+        baseline = materialize(baseline_rows(rows, horizon))
+        marked = union_all([rows.withColumn("is_stored", F.lit(True)), baseline])
+        going = F.count_if(is_before(horizon) & F.col("is_stored")) - F.count_if(F.col("is_stored").isNull())
+        census = log.per_partition(marked, F.count("is_stored"), going)
+        return keep_only(log, union_all([rows.where(~is_before(horizon)), baseline]), census)
 
 
 def repair_replays(log: DataFrame, repaired: Table) -> Removal:
@@ -55,16 +63,28 @@ def repair_replays(log: DataFrame, repaired: Table) -> Removal:
 
 
 def erase_deleted_customers(customer_messages: DataFrame, log: Table) -> Erasure:
-    """Remove every log row of a deleted customer, and the whole history of any order they ever had."""
+    """Remove every log row of a deleted customer, and the whole history of any order they ever had.
+
+    The rows always go. If files that may hold a copy remain beside the table, the job then fails and names them.
+    """
     last = last_changes(customer_messages, CAPTURED_CUSTOMERS.only())
-    erased = materialize(last.where("is_delete").select("customer_id"))
+    erased = materialize(last.where("is_delete").select("customer_id", F.lit(True).alias("is_erased")))
+    with log.writing():
+        rows = log.stored()
+        theirs = balanced_join(rows.select("customer_id", "order_id"), erased, ["customer_id"])
+        orders = materialize(theirs.select("order_id", F.col("is_erased").alias("was_theirs")).distinct())
+        marked = balanced_join(balanced_join(rows, erased, ["customer_id"], "left"), orders, ["order_id"], "left")
+        goes = F.coalesce("is_erased", "was_theirs")
+        census = log.per_partition(marked, F.count("*"), F.count(goes))
+        removal = keep_only(log, marked.where(goes.isNull()).select(rows.columns), census)
+        erasure = Erasure(erased.count(), removal.removed)
+        logger.info("%s: %s", log.name, erasure)
+        _require_no_copies(log)
+    return erasure
 
-    def survivors(rows: DataFrame) -> DataFrame:
-        theirs = balanced_join(rows.select("customer_id", "order_id"), erased, ["customer_id"], "left_semi")
-        orders = materialize(theirs.select("order_id").distinct())
-        others = balanced_join(rows, erased, ["customer_id"], "left_anti")
-        return balanced_join(others, orders, ["order_id"], "left_anti")
 
-    erasure = Erasure(erased.count(), keep_only(log, survivors).removed)
-    logger.info("%s: %s", log.name, erasure)
-    return erasure
+def _require_no_copies(log: Table) -> None:
+    if isinstance(log, IcebergTable):
+        logger.warning("older snapshots hold the erased rows until you run: %s", "; ".join(log.cleanup_statements()))
+    elif left := vacuum(log).left:
+        raise IncompleteErasureError(f"stopped writes left copies of {log.name}; delete {', '.join(left)}")

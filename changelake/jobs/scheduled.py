@@ -13,7 +13,7 @@ from changelake.functions.money import double_total
 from changelake.functions.times import HOUR, instant
 from changelake.jobs import daily_stats
 from changelake.jobs.change_loads import quarantine_table
-from changelake.operators.lag import group_positions, unread_ranges
+from changelake.operators.lag import as_offsets, group_positions, liveness_and_lag
 from changelake.operators.quality import quality_report
 from changelake.operators.reports import literal_rows
 from changelake.session import side_by_side
@@ -62,7 +62,7 @@ def report_quality(log: DataFrame, now: datetime) -> DataFrame:
 
 
 def hourly_run(
-    messages: DataFrame,
+    source: TopicSource,
     commits: DataFrame,
     warehouse: Warehouse,
     now: datetime,
@@ -75,14 +75,11 @@ def hourly_run(
     The steps run in that order, and one that fails ends the run. With ``since``, a time before the
     last successful run, only the order days that have got rows from then on are computed again.
     """
-    last_message = instant(messages.agg(F.unix_micros(F.max("msg_time"))).first()[0])
+    last_message, total_lag = _watch_capture(source, group_positions(commits, group), now - longest_silence)
     if last_message is None or last_message < now - longest_silence:
         logger.error("capture has delivered nothing since %s", last_message)
         return HourlyReport(last_message, capture_ok=False)
 
-    unread = F.zeroifnull(F.sum(F.col("end_offset") - F.col("start_offset")))
-    total_lag = unread_ranges(messages, group_positions(commits, group)).agg(unread).first()[0]
-
     log, stats = warehouse.open(CHANGE_LOG), warehouse.daily_stats()
     if since:
         daily_stats.publish_landed(log, stats, since)
@@ -105,9 +102,25 @@ def hourly_run(
     return report
 
 
+def _watch_capture(source: TopicSource, positions: DataFrame, alive_since: datetime) -> tuple[datetime | None, int]:
+    """The newest arrival and the group's lag, from one scan that starts at the last messages that it has read.
+
+    Those offsets may hold no message, so a silence is confirmed on the whole topic before it raises an alarm.
+    """
+    spark = positions.sparkSession
+    positions = spark.createDataFrame(positions.toArrow())
+    for skippable in (as_offsets(positions, rewind=1), None):
+        figures = liveness_and_lag(source.read(spark, skippable, tolerate_loss=True), positions)
+        micros, total_lag = figures.select(F.unix_micros("last_message_time"), "total_lag").first()
+        if micros is not None and instant(micros) >= alive_since:
+            break
+    return instant(micros), total_lag
+
+
 def nightly_run(table: Table, target_bytes: int = maintenance.TARGET_FILE_BYTES) -> NightlyReport | None:
     """Compact, vacuum and analyze a table, each step finishing before the next. It can be repeated at any point.
 
+    A stream may keep running: its next batch waits while files are packed.
     An Iceberg table is compacted and analyzed by its catalog's procedures, which keep their own records.
     """
     if isinstance(table, IcebergTable):
@@ -115,8 +128,9 @@ def nightly_run(table: Table, target_bytes: int = maintenance.TARGET_FILE_BYTES)
         table.spark.sql(table.analyze_statement())
         logger.info("to free unused files of %s, run: %s", table.name, "; ".join(table.cleanup_statements()))
         return None
-    compaction = maintenance.compact(table, target_bytes)
-    cleanup = maintenance.vacuum(table)
+    with table.writing():
+        compaction = maintenance.compact(table, target_bytes)
+        cleanup = maintenance.vacuum(table)
     return NightlyReport(compaction, cleanup, maintenance.analyze(table))
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from changelake.functions.money import from_decimal_text
 from changelake.functions.times import from_epoch_millis
 from changelake.operators.constraints import ORDER_LENGTHS, amount_problem
+from changelake.operators.defaults import default_of
 from changelake.operators.json_objects import parse_object
 from changelake.operators.keyed import balanced_join
 from changelake.operators.reports import literal_rows
-from changelake.schemas import ORDER_PAYLOAD, REQUEST_ORDER, subset
+from changelake.schemas import CAPTURED_ORDERS, ORDER_PAYLOAD, REQUEST_ORDER, subset
 from changelake.session import materialize
 
-DEFAULT_STATUS = "pending"
 ACCEPTED = "accepted"
 
 
@@ -42,30 +42,33 @@ def with_order_columns(requests: DataFrame) -> DataFrame:
 
     A default fills only a field that the payload leaves out; an explicit null stays null.
     """
-    received = F.col("received_at")
     return (
         parse_object(requests.distinct(), F.col("payload"), ORDER_PAYLOAD)
         .withColumns(
             {
                 "is_readable": F.col("doc").isNotNull(),
                 "customer_id": F.col("doc.customer_id"),
-                "order_date": _or_default("order_date", from_epoch_millis(F.col("doc.order_date")), received),
-                "status": _or_default("status", F.col("doc.status"), F.lit(DEFAULT_STATUS)),
+                "order_date": _or_default("order_date", from_epoch_millis(F.col("doc.order_date"))),
+                "status": _or_default("status", F.col("doc.status")),
                 "total_amount": F.col("doc.total_amount"),
                 "shipping_address": F.col("doc.shipping_address"),
-                "created_at": received,
-                "updated_at": received,
+                "created_at": _default("created_at"),
+                "updated_at": _default("updated_at"),
             }
         )
         .drop("doc", "has_unfit_field")
     )
 
 
-def _or_default(name: str, given: Column, default: Column) -> Column:
+def _default(name: str) -> Column:
+    return default_of(CAPTURED_ORDERS, name, F.col("received_at"))
+
+
+def _or_default(name: str, given: Column) -> Column:
     # Unless it is spelled with escapes, a member can't be there without its name; that spares most rows a parse.
     may_be_there = F.col("payload").contains(name) | F.col("payload").contains("\\u")
     is_there = may_be_there & F.array_contains(F.json_object_keys("payload"), name)
-    return F.coalesce(given, F.when(~is_there, default))
+    return F.coalesce(given, F.when(~is_there, _default(name)))
 
 
 def with_verdict(requests: DataFrame, customers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.times import HOUR, period_start, seconds_between
@@ -46,35 +46,60 @@ def unread_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def as_offsets(positions: DataFrame, rewind: int = 0) -> dict[str, dict[int, int]]:
+    """A group's positions by topic and partition, set back by ``rewind`` messages."""
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in positions.select(*TOPIC_PARTITION, "committed_offset").collect():
+        offsets.setdefault(topic, {})[partition] = max(offset - rewind, 0)
+    return offsets
+
+
+def liveness_and_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row from one pass: the ``last_message_time``, and the ``total_lag`` of a group's ``positions``."""
+    return (
+        messages.groupBy(*TOPIC_PARTITION)
+        .agg(*_offset_range(), F.max("msg_time").alias("last_time"))
+        .join(positions, list(TOPIC_PARTITION), "left")
+        .agg(F.max("last_time").alias("last_message_time"), F.zeroifnull(F.sum(_offset_lag())).alias("total_lag"))
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each group's lag on every partition of the topics it reads, in offsets and by its oldest unread message."""
-    positions = committed_offsets(commits).drop("committed_at")
+    """Each group's lag on every partition of the topics it reads, in offsets and by its oldest unread message.
+
+    The messages are read once, and reduced to the stretches between any two groups' positions.
+    """
+    positions, committed = committed_offsets(commits).drop("committed_at"), F.col("committed_offset")
     position = ["consumer_group", *TOPIC_PARTITION]
-    partitions = messages.groupBy(*TOPIC_PARTITION).agg(
-        F.min("msg_offset").alias("first_offset"),
-        (F.max("msg_offset") + 1).alias("end_offset"),
-        F.min("msg_time").alias("oldest_time"),
-    )
-    unread = (
-        balanced_join(messages.select(*TOPIC_PARTITION, "msg_offset", "msg_time"), positions, TOPIC_PARTITION)
-        .groupBy(*position, "committed_offset")
-        .agg(F.min(F.when(F.col("msg_offset") >= F.col("committed_offset"), F.col("msg_time"))).alias("unread_time"))
+    marks = positions.groupBy(*TOPIC_PARTITION).agg(F.collect_set(committed).alias("marks"))
+    stretches = (
+        balanced_join(messages.select(*MESSAGE_ID, "msg_time"), marks, TOPIC_PARTITION, "left")
+        .withColumn("stretch", F.array_size(F.filter("marks", lambda mark: mark <= F.col("msg_offset"))))
+        .groupBy(*TOPIC_PARTITION, "stretch")
+        .agg(*_offset_range(), F.min("msg_time").alias("oldest_time"))
     )
-    lag = F.col("end_offset") - F.coalesce("committed_offset", "first_offset")
-    oldest_unread = F.nvl2("committed_offset", "unread_time", "oldest_time")
+    unread_time = F.when(~is_true(F.col("first_offset") < committed), F.col("oldest_time"))
     return (
-        partitions.join(commits.select("consumer_group", "topic").distinct(), "topic")
-        .join(unread, position, "left")
-        .select(
-            *position,
-            "committed_offset",
-            "end_offset",
-            F.greatest(lag, F.lit(0)).alias("offset_lag"),
-            oldest_unread.alias("oldest_unread_time"),
+        stretches.join(commits.select("consumer_group", "topic").distinct(), "topic")
+        .join(positions, position, "left")
+        .groupBy(*position, committed)
+        .agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("end_offset").alias("end_offset"),
+            F.min(unread_time).alias("oldest_unread_time"),
         )
+        .select(*position, committed, "end_offset", _offset_lag().alias("offset_lag"), "oldest_unread_time")
     )
 
 
+def _offset_range() -> list[Column]:
+    return [F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")]
+
+
+def _offset_lag() -> Column:
+    return F.greatest(F.col("end_offset") - F.coalesce("committed_offset", "first_offset"), F.lit(0))
+
+
 def lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's lag per topic and hour, measured at every commit against what had arrived by then."""
     arrivals = messages.select(*TOPIC_PARTITION, F.col("msg_time").alias("committed_at"), "msg_offset")

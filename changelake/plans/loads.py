@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changelake.jobs import change_loads, flat_loads, merges
-from changelake.operators import flat_rows
 from changelake.operators.reports import describe_schema, literal_rows
 from changelake.plans.calendar import EXPORTED_AT
 from changelake.schemas import (
@@ -56,8 +55,10 @@ def batch_orders_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's columns and types, with how many of the topic's messages fill each."""
-    return describe_schema(flat_rows.archived_orders(Exports(spark, data_dir).table("order_flat_topic")))
+    """The columns and types that the archive's files hold, with how many archived messages fill each."""
+    archive = batch_orders_to_archive(spark, data_dir)
+    files = archive.inputFiles()
+    return describe_schema(spark.read.parquet(*files, mergeSchema=True) if files else archive)
 
 
 def batch_read_from_bookmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,19 +128,19 @@ SELECT order_id, {ORDER_FIELDS}, event_time FROM applied WHERE operation IS DIST
 def _merged_copy(export: str, topic: str, key: str, fields: dict[str, str]) -> str:
     times = [name for name in fields if name.endswith("_at")]
     changed_at = "coalesce(updated_at, msg_time)" if "updated_at" in fields else "msg_time"
-    is_stale = "c.updated_at < e.updated_at" if "updated_at" in fields else "false"
+    is_stale = "c.changed_at < e.updated_at" if "updated_at" in fields else "false"
     return f"""
         WITH exported AS {in_utc(export, *times)}, changes AS (
             SELECT {row_id(key)} AS {key}, {", ".join(f"{value} AS {name}" for name, value in fields.items())},
-                msg_value IS NULL AS is_delete
+                msg_value IS NULL AS is_delete, {changed_at} AS changed_at
             FROM {SHOP} WHERE topic = '{topic}' AND {key} IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {changed_at} DESC, {LAST_ARRIVED}) = 1
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY changed_at DESC, {LAST_ARRIVED}) = 1
         ), applied AS (
             SELECT c.* FROM changes c LEFT JOIN exported e USING ({key}) WHERE NOT coalesce({is_stale}, false)
         )
         SELECT * FROM exported WHERE {key} NOT IN (SELECT {key} FROM applied)
         UNION ALL
-        SELECT * EXCLUDE is_delete FROM applied WHERE NOT is_delete
+        SELECT * EXCLUDE (is_delete, changed_at) FROM applied WHERE NOT is_delete
     """
 
 

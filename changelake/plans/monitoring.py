@@ -42,7 +42,7 @@ def hourly_monitoring_run(spark: SparkSession, data_dir: str, now: datetime = DU
     """The findings of the hourly run: capture alive, lag, refreshed statistics and the log's last update."""
     data, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     warehouse.table(CHANGE_LOG).attach(data.path("order_log"), ORDER_LOG)
-    report = hourly_run(data.table("order_topic"), data.table("consumer_commits"), warehouse, now)
+    report = hourly_run(data.source("order_topic"), data.table("consumer_commits"), warehouse, now)
     return literal_rows(spark, [[getattr(report, name) for name in _HOURLY_FINDINGS.names]], _HOURLY_FINDINGS)
 
 

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_LIMIT_SETTING = "spark.changelake.broadcastLimitBytes"
 # A key with fewer rows than this is never split over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.changelake.hotKeyRows"
-_DEFAULT_LIMITS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 10_000}
+# How long a crashed writer keeps others from a table, and how long a writer waits for its turn.
+LEASE_SECONDS_SETTING = "spark.changelake.leaseSeconds"
+LEASE_WAIT_SECONDS_SETTING = "spark.changelake.leaseWaitSeconds"
+_DEFAULT_LIMITS = {
+    BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024,
+    HOT_KEY_ROWS_SETTING: 10_000,
+    LEASE_SECONDS_SETTING: 120,
+    LEASE_WAIT_SECONDS_SETTING: 4 * 3600,
+}
 
 # A small write spends its time opening files, which Spark doesn't count when it merges tasks by their bytes.
 SMALL_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
@@ -29,7 +37,7 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps a stream's state off the heap; the list of stuck orders needs an entry for every order.
+    # Keeps a stream's state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -33,8 +33,11 @@ _KAFKA_COLUMNS = {
 class TopicSource(Protocol):
     """Anything that can deliver the messages of one or more topics."""
 
-    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
-        """The messages that are there now. Those below the ``skippable`` offsets may be left out."""
+    def read(self, spark: SparkSession, skippable: Offsets | None = None, tolerate_loss: bool = False) -> DataFrame:
+        """The messages that are there now. Those below the ``skippable`` offsets may be left out.
+
+        It is an error if messages from those offsets on have expired, unless the reader can ``tolerate_loss``.
+        """
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest unless the query has saved progress."""
@@ -52,7 +55,7 @@ class TopicDump:
     def schema(self) -> StructType:
         return MESSAGE_WITH_HEADERS if self.with_headers else MESSAGE
 
-    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, skippable: Offsets | None = None, tolerate_loss: bool = False) -> DataFrame:
         return union_all(spark.read.schema(self.schema).parquet(path) for path in self.paths)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
@@ -116,8 +119,8 @@ class KafkaTopics:
         unread = dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET)
         return replace(self, start={topic: {**unread, **offsets.get(topic, {})} for topic in self.topics})
 
-    def read(self, spark: SparkSession, skippable: Offsets | None = None) -> DataFrame:
-        options = self.resumed(skippable).options(streaming=False)
+    def read(self, spark: SparkSession, skippable: Offsets | None = None, tolerate_loss: bool = False) -> DataFrame:
+        options = self.resumed(skippable).options(streaming=False) | {"failOnDataLoss": str(not tolerate_loss).lower()}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,11 +31,12 @@ def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
 
     Equal keys must agree in the time or id that the table is partitioned by, which narrows the search.
     """
-    table.prepare(rows.schema)
-    if not table.is_empty():
-        rows = materialize(rows)
-        rows = absent_from(rows, table.rows_near(rows), keys)
-    return table.append(rows)
+    with table.writing():
+        table.prepare(rows.schema)
+        if not table.is_empty():
+            rows = materialize(rows)
+            rows = absent_from(rows, table.rows_near(rows), keys)
+        return table.append(rows)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
@@ -44,42 +45,37 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFr
     ``replacing`` may be a superset of ``rows``; its other keys are removed from the table.
     Equal keys must share a partition, because only the partitions of these rows are rewritten.
     """
-    table.prepare(rows.schema)
-    if table.is_empty():
-        table.append(rows)
-        return
-    replacing = rows if replacing is None else replacing
-    touched = table.partitions_of(replacing)
-    others = balanced_join(table.rows(touched), replacing.select(*keys), keys, "left_anti", nulls_match=True)
-    table.rewrite(union_all([others, rows]), touched)
+    with table.writing():
+        table.prepare(rows.schema)
+        if table.is_empty():
+            table.append(rows)
+            return
+        replacing = rows if replacing is None else replacing
+        touched = table.partitions_of(replacing)
+        others = balanced_join(table.rows(touched), replacing.select(*keys), keys, "left_anti", nulls_match=True)
+        table.rewrite(union_all([others, rows]), touched)
 
 
 def delete_where(table: Table, condition: Column | str) -> Removal:
     """Remove the rows for which ``condition`` is true; where it is null they stay, as in SQL."""
-    table.recover()
-    stays = ~is_true(F.expr(condition) if isinstance(condition, str) else condition)
-    stored = table.read()
-    return _shrink(table, stored.where(stays), table.per_partition(stored, F.count("*"), F.count_if(stays)))
-
-
-def keep_only(table: Table, choose: Callable[[DataFrame], DataFrame]) -> Removal:
-    """Remove all rows but those that ``choose`` picks, unchanged, from the stored ones."""
-    table.recover()
-    stored = table.read()
-    survivors = choose(stored)
-    marked = union_all([stored, survivors.withColumn("_stays", F.lit(True))])
-    counts = table.per_partition(marked, F.count_if(F.col("_stays").isNull()), F.count("_stays"))
-    return _shrink(table, survivors, counts)
-
-
-def _shrink(table: Table, survivors: DataFrame, counts: DataFrame) -> Removal:
-    """Rewrite the partitions that lose rows. ``counts`` has each partition's rows before and after."""
-    sizes = counts.collect()
-    shrinking = {partition: after for partition, before, after in sizes if after < before}
-    if partly_kept := {partition for partition, after in shrinking.items() if after}:
+    goes = is_true(F.expr(condition) if isinstance(condition, str) else condition)
+    with table.writing():
+        stored = table.stored()
+        return keep_only(table, stored.where(~goes), table.per_partition(stored, F.count("*"), F.count_if(goes)))
+
+
+def keep_only(table: Table, survivors: DataFrame, census: DataFrame) -> Removal:
+    """Remove all stored rows but ``survivors``. Call it inside ``table.writing``.
+
+    ``census`` gives each partition's rows and how many of them go, from a pass over just the deciding columns.
+    The survivors are computed once, while they are written, and only in partitions that lose some rows but not all.
+    """
+    sizes = census.collect()
+    shrinking = {partition: rows - going for partition, rows, going in sizes if going}
+    if partly_kept := {partition for partition, left in shrinking.items() if left}:
         table.rewrite(survivors.where(table.within(partly_kept)), set(shrinking))
     elif shrinking:
         table.overwrite(literal_rows(table.spark, [], survivors.schema), set(shrinking))
-    removal = Removal(removed=sum(before - after for _, before, after in sizes), kept=sum(row[2] for row in sizes))
+    removal = Removal(sum(going for _, _, going in sizes), sum(rows - going for _, rows, going in sizes))
     logger.info("%s: removed %d rows, kept %d", table.name, removal.removed, removal.kept)
     return removal

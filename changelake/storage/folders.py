@@ -11,6 +11,7 @@ import secrets
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _own_folders: set[str] = set()
@@ -19,11 +20,16 @@ _own_folders: set[str] = set()
 def create_own(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder under ``parent`` and return its path."""
     folder = child(parent, uuid.uuid4().hex)
+    create(spark, folder)
+    _own_folders.add(folder)
+    return folder
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and its parents, where they don't exist."""
     system, path = _resolve(spark, folder)
     if not system.mkdirs(path):
         raise OSError(f"cannot create {folder}")
-    _own_folders.add(folder)
-    return folder
 
 
 def is_own(folder: str) -> bool:
@@ -67,9 +73,14 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in ``folder``; none if it doesn't exist."""
+    """The sorted names directly in ``folder``; none if it doesn't exist, or goes meanwhile."""
     system, path = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+    try:
+        return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+    except Py4JJavaError:
+        if system.exists(path):
+            raise
+        return []
 
 
 def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -110,5 +121,5 @@ def read_marker(spark: SparkSession, location: str) -> Any:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-cod
 class IcebergTable(Table):
     """An Iceberg table. Its commits are atomic, so nothing has to be staged or recovered."""
 
+    # The snapshot that the rows of the present rewrite were read from.
+    _read_snapshot: int | None = None
+
     def create_statement(self, schema: StructType) -> str:
         return f"{self._definition(schema, 'iceberg')} TBLPROPERTIES {sql_properties(_PROPERTIES)}"
 
@@ -34,6 +39,15 @@ class IcebergTable(Table):
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}")
         return described.where(F.col("col_name") == "Location").first()["data_type"]
 
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """Iceberg prunes hidden days, and replaces them, by ranges of their timestamp."""
+        if not (self.hides_days and partitions):
+            return super().within(partitions)
+        time = quoted(self.layout.source)
+        starts = [f"86400L * unix_date(DATE {sql_text(day)})" for day in sorted(set(partitions) - {None})]
+        ranges = [f"{time} >= timestamp_seconds({at}) AND {time} < timestamp_seconds({at} + 86400)" for at in starts]
+        return F.expr(" OR ".join(ranges + [f"{time} IS NULL"] * (None in partitions)))
+
     def append(self, rows: DataFrame) -> int:
         return counted(self._aligned(rows), lambda data: data.writeTo(self.name).append())
 
@@ -45,10 +59,34 @@ class IcebergTable(Table):
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
         scope = F.lit(True) if partitions is None else self.within(partitions)
-        return counted(self._aligned(rows).where(scope), lambda data: data.writeTo(self.name).overwrite(scope))
-
-    def recover(self) -> None:
-        """A commit either happened or didn't."""
+        scoped, options = self._aligned(rows).where(scope), self.rewrite_options()
+        return counted(scoped, lambda data: data.writeTo(self.name).options(**options).overwrite(scope))
+
+    def rewrite_options(self) -> dict[str, str]:
+        """The options with which Iceberg refuses a rewrite if another writer has changed its scope since the read."""
+        if self._read_snapshot is None:
+            return {}
+        return {"isolation-level": "serializable", "validate-from-snapshot-id": str(self._read_snapshot)}
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        outer = self._read_snapshot
+        self._read_snapshot = outer or self._current_snapshot()
+        try:
+            yield
+        finally:
+            self._read_snapshot = outer
+
+    def _current_snapshot(self) -> int | None:
+        if not self.exists():
+            return None
+        return self.spark.sql(f"SELECT max_by(snapshot_id, made_current_at) FROM {self.name}.history").first()[0]
+
+    def _definition(self, schema: StructType, provider: str) -> str:
+        if not self.hides_days:
+            return super()._definition(schema, provider)
+        unpartitioned = replace(self, layout=None)._definition(schema, provider)
+        return f"{unpartitioned} PARTITIONED BY (days({quoted(self.layout.source)}))"
 
     def _create(self, schema: StructType) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(*self.database)}")

@@ -6,79 +6,52 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changelake.operators.keyed import balanced_join, last_per_key, union_all
-from changelake.schemas import BOOLEAN, extended
 from changelake.session import materialize
+from changelake.storage.edits import upsert
 from changelake.storage.table import Table
 
-_DEFERRED = "is_deferred"
-_ROWS_REWRITTEN_PER_CHANGE = 10
-
 
 @dataclass(frozen=True)
 class LatestRows:
-    """Each ``key``'s last change by ``order``, in a table whose layout follows from the key alone.
+    """One row per ``key``, its last change by ``order``, in a table whose layout follows from the key alone.
 
-    A merge rewrites the partitions that it touches. Doing that for a few changes would not scale,
-    so a partition of more than ``small_partition_rows`` only has them appended, marked as deferred,
-    until they make up a tenth of it. Deletes stay in the table, or an older change arriving later
-    would bring the key back.
+    Deletes stay in the table, or an older change arriving later would bring the key back.
     """
 
     table: Table
     key: str
     order: Sequence[str]
-    small_partition_rows: int = 200_000
-
-    def prepare(self, changes: StructType) -> None:
-        """Make the table ready for changes of this schema."""
-        self.table.prepare(extended(changes, **{_DEFERRED: BOOLEAN}))
 
     def last_of(self, *changes: DataFrame) -> DataFrame:
         """Each key's last change among the given ones."""
         return last_per_key(union_all(changes), [self.key], self.order)
 
-    def read(self) -> DataFrame:
-        """One row per key. Only partitions with deferred changes need a shuffle."""
-        rows = self.table.read()
-        if unsettled := self.table.partitions_of(rows.where(_DEFERRED)):
-            is_unsettled = self.table.within(unsettled)
-            rows = union_all([rows.where(~is_unsettled), self.last_of(rows.where(is_unsettled))])
-        return rows.drop(_DEFERRED, self.table.layout.column)
+    def before_and_after(self, newest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What the table holds for the keys of ``newest``, and what it should hold. Later writes alter neither.
 
-    def last_where(self, condition: Column, newer: DataFrame) -> DataFrame:
-        """The last changes, stored or in ``newer``, that meet ``condition``. Other settled rows are not read.
-
-        That is right only if no merged change was older than the stored one, which ``look_up`` can ensure.
+        ``newest`` has at most one change per key and is cheap to read again.
         """
-        stored = self.table.rows().where(condition | F.col(_DEFERRED)).drop(_DEFERRED)
-        return self.last_of(stored, newer).where(condition)
-
-    def look_up(self, newest: DataFrame) -> DataFrame:
-        """What the table holds now for the keys of ``newest``; a later merge doesn't alter the result."""
         if self.table.is_empty():
-            return newest.limit(0)
-        stored = self.table.rows_near(newest).drop(_DEFERRED)
-        return materialize(self.last_of(balanced_join(stored, newest.select(self.key), [self.key], "left_semi")))
-
-    def merge(self, newest: DataFrame) -> None:
-        """Take in at most one change per key, from rows that are cheap to read again. Repeats change nothing."""
-        if self.table.is_empty():
-            self.table.append(newest.withColumn(_DEFERRED, F.lit(False)))
-            return
-        touched = self.table.partitions_of(newest)
-        arriving = self.table.placed(newest).withColumn(_DEFERRED, F.lit(True))
-        rows = union_all([self.table.read().where(self.table.within(touched)), arriving])
-        if due := self._worth_rewriting(rows):
-            settled = self.last_of(rows.where(self.table.within(due)))
-            self.table.rewrite(settled.withColumn(_DEFERRED, F.lit(False)), due)
-        if deferred := touched - due:
-            self.table.append(arriving.where(self.table.within(deferred)))
-
-    def _worth_rewriting(self, rows: DataFrame) -> set[str]:
-        affordable = F.greatest(F.count_if(_DEFERRED) * _ROWS_REWRITTEN_PER_CHANGE, F.lit(self.small_partition_rows))
-        verdicts = self.table.per_partition(rows, F.count("*") <= affordable)
-        return {partition for partition, is_due in verdicts.collect() if is_due}
+            return newest.limit(0), newest
+        near, keys = self.table.rows_near(newest), newest.select(self.key)
+        before = materialize(balanced_join(near, keys, [self.key], "left_semi", nulls_match=True))
+        return before, materialize(self.last_of(before, newest))
+
+    def last_where(self, condition: Column, after: DataFrame) -> DataFrame:
+        """The rows that will meet ``condition`` once ``after`` is stored. Other stored rows are not read."""
+        stored, keys = self.table.rows().where(condition), after.select(self.key)
+        others = balanced_join(stored, keys, [self.key], "left_anti", nulls_match=True)
+        return union_all([others, after.where(condition)])
+
+    def store(self, after: DataFrame) -> None:
+        """Put rows from ``before_and_after`` in place. Doing so again changes nothing."""
+        upsert(self.table, after, [self.key])
+
+    def merge(self, newest: DataFrame) -> DataFrame:
+        """Take in at most one change per key, and return what the table then holds for those keys."""
+        with self.table.writing():
+            _, after = self.before_and_after(newest)
+            self.store(after)
+        return after

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from changelake.functions.times import floor_div, utc_day
 
 IDS_PER_BLOCK = 1 << 20
-BLOCK_COUNT = 1024
 
 
 @dataclass(frozen=True)
@@ -19,6 +18,7 @@ class Layout:
     """A partition column, its SQL type, and how it follows from a row's ``source`` column.
 
     ``holds_totals`` marks a table of aggregates, whose partitions stay small whatever the traffic.
+    The column of a layout that ``is_hidden`` is not among those that the table declares.
     """
 
     column: str
@@ -26,6 +26,17 @@ class Layout:
     source: str
     transform: Callable[[Column], Column]
     holds_totals: bool = False
+    is_hidden: bool = False
+
+    @property
+    def is_by_day(self) -> bool:
+        return self.transform is utc_day
+
+    def hidden(self) -> Layout:
+        """The same days, without a day column for readers and writers."""
+        if not self.is_by_day:
+            raise ValueError(f"only days can be hidden, not {self.column}")
+        return replace(self, is_hidden=True)
 
     def derive(self) -> Column:
         """A row's partition value."""
@@ -38,16 +49,17 @@ def by_day(time: str, column: str, holds_totals: bool = False) -> Layout:
 
 
 def by_id_block(key: str, column: str) -> Layout:
-    """Runs of consecutive ids, dealt out over a fixed number of partitions.
+    """One partition per run of ``IDS_PER_BLOCK`` ids, for ids that a sequence issues.
 
+    A larger table has more blocks, not larger ones, so changing a row costs the same at any size.
     Changes cluster on recently issued ids, so a merge rewrites a few blocks where hashing would
     touch them all. A row never moves between blocks, whatever else changes in it.
     """
-    return Layout(column, "int", key, _block_of)
+    return Layout(column, "bigint", key, _block_of)
 
 
 def _block_of(row_id: Column) -> Column:
-    return F.pmod(floor_div(row_id, IDS_PER_BLOCK), F.lit(BLOCK_COUNT)).cast("int")
+    return floor_div(row_id, IDS_PER_BLOCK)
 
 
 BY_ORDER_DAY = by_day("order_date", "order_day")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators.keyed import balanced_join
@@ -38,6 +39,8 @@ class Cleanup:
     files_freed: int
     bytes_freed: int
     left: tuple[str, ...]
+    files_left: int = 0
+    bytes_left: int = 0
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ def data_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Da
     No column is decoded; the figures come from file metadata.
     """
     return (
-        table.read()
+        table.stored()
         .groupBy(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_bytes"),
@@ -67,31 +70,49 @@ def data_files(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Da
 
 
 def partition_sizes(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row per partition, with whether packing would at least halve its files. No file is opened."""
+    """One row per partition: its files, its bytes, and the ``packed_files`` that it would have. No file is opened.
+
+    Those are fewer if it has two files under half the target, or several that together are under the target.
+    """
     listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.location())
-    return (
-        listing.groupBy(table.partition_of_file(F.col("path")).alias("partition"))
-        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-        .withColumn("needs_compaction", (F.col("files") > 1) & (2 * F.col("bytes") < F.col("files") * target_bytes))
+    size = F.col("length")
+    is_small = size < target_bytes / 2
+    by_file = F.count_if(~is_small) + F.ceil(F.sum(F.when(is_small, size).otherwise(0)) / target_bytes)
+    by_size = F.greatest(F.floor(F.sum(size) / target_bytes), F.lit(1))
+    is_fragmented = (F.count_if(is_small) > 1) | (F.sum(size) < target_bytes)
+    return listing.groupBy(table.partition_of_file(F.col("path")).alias("partition")).agg(
+        F.count("*").alias("files"),
+        F.sum(size).alias("bytes"),
+        F.when(is_fragmented, F.least(by_file, by_size)).otherwise(F.count("*")).alias("packed_files"),
     )
 
 
 def compact(table: ParquetTable, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Pack each fragmented partition into files of about ``target_bytes``; other partitions stay untouched."""
-    table.recover()
-    sizes = partition_sizes(table, target_bytes).collect()
-    fragmented = {row["partition"]: row["bytes"] for row in sizes if row["needs_compaction"]}
-    rows = table.rewrite(table.read(), set(fragmented), lambda saved: _dealt(table, saved, fragmented, target_bytes))
-    logger.info("%s: packed %d rows in %d partitions", table.name, rows, len(fragmented))
-    return Compaction(len(fragmented), rows, {row["partition"]: row["files"] for row in sizes})
+    """Pack each fragmented partition into files of about ``target_bytes``; other partitions stay untouched.
 
-
-def _dealt(table: ParquetTable, rows: DataFrame, sizes: Mapping[Partition, int], target_bytes: int) -> DataFrame:
+    Very small files shrink when they are packed. So this goes on until no partition can lose a file, and a
+    second run rewrites nothing. Other writers wait meanwhile.
+    """
+    with table.writing():
+        sizes = partition_sizes(table, target_bytes).collect()
+        files_before, passes = {size.partition: size.files for size in sizes}, []
+        while plan := [size for size in sizes if size.packed_files < size.files]:
+            distribute = partial(_dealt, table, plan=plan, target_bytes=target_bytes)
+            passes.append((len(plan), table.rewrite(table.stored(), {size.partition for size in plan}, distribute)))
+            split = {size.partition: size.files for size in plan if size.packed_files > 1}
+            sizes = partition_sizes(table, target_bytes).collect() if split else []
+            sizes = [size for size in sizes if size.files < split.get(size.partition, 0)]
+    partitions, rows = passes[0] if passes else (0, 0)
+    logger.info("%s: packed %d rows in %d partitions", table.name, rows, partitions)
+    return Compaction(partitions, rows, files_before)
+
+
+def _dealt(table: ParquetTable, rows: DataFrame, plan: Sequence[Row], target_bytes: int) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it should have files. Small ones share a task."""
-    files = [max(1, size // target_bytes) for size in sizes.values()]
-    tasks = min(sum(files), max(sum(sizes.values()) // target_bytes, shuffle_partitions(table.spark)))
+    partitions, _, sizes, files = zip(*plan)
+    tasks = min(sum(files), max(sum(sizes) // target_bytes, shuffle_partitions(table.spark)))
     first_files = accumulate(files, initial=0)
-    shares = literal_rows(table.spark, zip(sizes, files, first_files), "_part string, _files int, _first int")
+    shares = literal_rows(table.spark, zip(partitions, files, first_files), "_part string, _files int, _first int")
     row_hash = F.xxhash64("_metadata.file_size", "_metadata.row_index")
     keyed = rows.select("*", row_hash.alias("_hash"), table.partition_value().alias("_part"))
     file = (F.col("_first") + F.pmod("_hash", "_files")).cast("int")
@@ -100,28 +121,29 @@ def _dealt(table: ParquetTable, rows: DataFrame, sizes: Mapping[Partition, int],
 
 
 def vacuum(table: ParquetTable) -> Cleanup:
-    """Free what stopped writes have left in and beside the table."""
-    return free(table.spark, table.unused_folders())
+    """Free what stopped writes have left in and beside the table. It waits for a write in progress to end."""
+    with table.writing():
+        return free(table.spark, table.unused_folders())
 
 
 def free(spark: SparkSession, unused: Iterable[str]) -> Cleanup:
-    """Remove the unused folders that this run made, and report the others.
-
-    Only the run that made a folder can know that nobody is still writing or reading it.
-    """
-    files_freed = bytes_freed = 0
-    left = []
+    """Remove the unused folders that this run made, and report the others that hold any file."""
+    freed, left = {}, {}
     for folder in unused:
+        files, size = folders.usage(spark, folder)
         if folders.is_own(folder):
-            files, size = folders.usage(spark, folder)
             folders.remove_own(spark, folder)
-            files_freed += files
-            bytes_freed += size
-        else:
-            logger.warning("%s is unused and can be deleted", folder)
-            left.append(folder)
-    logger.info("freed %d files, %d bytes", files_freed, bytes_freed)
-    return Cleanup(files_freed, bytes_freed, tuple(left))
+            freed[folder] = files, size
+        elif files:
+            logger.warning("%s is unused and can be deleted: %d files, %d bytes", folder, files, size)
+            left[folder] = files, size
+    cleanup = Cleanup(*_totals(freed), tuple(left), *_totals(left))
+    logger.info("freed %d files, %d bytes", cleanup.files_freed, cleanup.bytes_freed)
+    return cleanup
+
+
+def _totals(usages: Mapping[str, tuple[int, int]]) -> tuple[int, int]:
+    return sum(files for files, _ in usages.values()), sum(size for _, size in usages.values())
 
 
 def analyze(table: ParquetTable) -> TableStatistics:

@@ -1,11 +1,13 @@
-"""Lake tables as Snappy Parquet in Spark's own catalog. A table takes one writer at a time."""
+"""Lake tables as Snappy Parquet in Spark's own catalog. The writers of a table take turns."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import replace
+import threading
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,11 +16,14 @@ from pyspark.sql.types import StructType
 
 from changelake.session import shuffle_partitions
 from changelake.storage import folders
-from changelake.storage.layouts import LAYOUTS
+from changelake.storage.layouts import LAYOUTS, Layout
+from changelake.storage.leases import Lease, leased
 from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
 
 logger = logging.getLogger(__name__)
 
+# Parquet has no hidden partitions, so such a table is a view of its declared columns over one with this suffix.
+HIDDEN_SUFFIX = "__by_day"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_ready.json"
 _APPLIED = "_applied.json"
@@ -28,14 +33,19 @@ _FAIR_FILE_BYTES = 32 * 1024 * 1024
 Distribution = Callable[[DataFrame], DataFrame]
 
 
+@dataclass
 class ParquetTable(Table):
     """A Parquet table. Spark's overwrite is not atomic, so a rewrite first saves its rows beside the table."""
 
-    # Whether the catalog is known to list every partition folder; it is told only after the files are in place.
-    _catalog_is_current = False
+    # By thread, since each thread that uses a handle is a writer of its own.
+    _leases: dict[int, Lease] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @property
+    def name(self) -> str:
+        return quoted(*self.database, self._stored_name)
 
     def exists(self) -> bool:
-        return super().exists() or self._register_again()
+        return self.spark.catalog.tableExists(quoted(*self.database, self.short_name)) or self._register_again()
 
     def is_empty(self) -> bool:
         return not (self.exists() and self.partitions()) if self.layout else super().is_empty()
@@ -67,16 +77,19 @@ class ParquetTable(Table):
             self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> int:
-        return counted(self._clustered(self._aligned(rows)), lambda data: self._insert("INTO", data))
+        with self.writing():
+            return counted(self._clustered(self._aligned(rows)), lambda data: self._insert("INTO", data))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
-        rows = self._aligned(rows)
-        if partitions is None:
-            return self._replace(self._clustered(rows), self.partitions())
-        return self._replace(self._clustered(rows.where(self.within(partitions))), partitions) if partitions else 0
+        with self.writing():
+            rows = self._aligned(rows)
+            if partitions is None:
+                return self._replace(self._clustered(rows), self.partitions())
+            return self._replace(self._clustered(rows.where(self.within(partitions))), partitions) if partitions else 0
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
-        return self._replace(self._clustered(self._aligned(rows)), ())
+        with self.writing():
+            return self._replace(self._clustered(self._aligned(rows)), ())
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, distribute: Distribution | None = None
@@ -86,40 +99,67 @@ class ParquetTable(Table):
         By default they are shuffled only if they have been mixed. What a filter or a broadcast join
         leaves of stored files still lies together by partition, and is written back as it is.
         """
-        rows = self._aligned(rows)
-        if partitions is None:
-            partitions = self.partitions()
-        elif partitions:
-            rows = rows.where(self.within(partitions))
-        else:
-            return 0
-        stage = folders.create_own(self.spark, self._staging_folder)
-        is_mixed = self._save(rows, folders.child(stage, "rows"), len(partitions))
-        folders.write_marker(self.spark, folders.child(stage, _READY), list(partitions))
-        return self._apply(stage, distribute or (self._clustered if is_mixed else None))
-
-    def recover(self) -> None:
-        if self.layout and not self._catalog_is_current and self.exists():
-            names = folders.entry_names(self.spark, self.location())
-            if sum(name.startswith(f"{self.layout.column}=") for name in names) > len(self.partitions()):
-                self.spark.catalog.recoverPartitions(self.name)
-            self._catalog_is_current = True
-        for stage in self._stages():
-            if self._is_pending(stage) and self.exists():
-                logger.warning("finishing an interrupted rewrite of %s from %s", self.name, stage)
-                self._apply(stage, self._clustered)
+        with self.writing():
+            rows = self._aligned(rows)
+            if partitions is None:
+                partitions = self.partitions()
+            elif partitions:
+                rows = rows.where(self.within(partitions))
+            else:
+                return 0
+            stage = folders.create_own(self.spark, self._staging_folder)
+            is_mixed = self._save(rows, folders.child(stage, "rows"), len(partitions))
+            self._lease.check()
+            folders.write_marker(self.spark, folders.child(stage, _READY), list(partitions))
+            return self._apply(stage, distribute or (self._clustered if is_mixed else None))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """See ``Table.writing``. Other writers, of this or any other process, wait until the block ends."""
+        thread = threading.get_ident()
+        if thread in self._leases:
+            yield
+            return
+        with leased(self.spark, folders.child(self.database_folder, "_leases", self._stored_name)) as lease:
+            self._leases[thread] = lease
+            try:
+                if self.exists():
+                    self._catch_up()
+                yield
+            finally:
+                del self._leases[thread]
 
     def unused_folders(self) -> list[str]:
-        """What stopped writes have left behind. No row of the table depends on these."""
+        """What stopped writes have left behind. Inside ``writing``, no row and no running write depends on these."""
         location = self.location()
         names = folders.entry_names(self.spark, location)
         unfinished = [name for name in names if name == "_temporary" or name.startswith(".spark-staging-")]
         spent = [stage for stage in self._stages() if not self._is_pending(stage)]
         return spent + [folders.child(location, name) for name in unfinished]
 
+    @property
+    def _lease(self) -> Lease:
+        return self._leases[threading.get_ident()]
+
+    def _catch_up(self) -> None:
+        """Tell the catalog what other sessions have added, and finish a rewrite that was stopped midway."""
+        known = {name.lower() for name in self.stored().columns}
+        noted, _ = self._noted_definition() or ([], None)
+        if added := [column for column in noted if column.name.lower() not in known]:
+            super()._add_columns(StructType(added))
+            self._declare_view()
+        if self.layout:
+            listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            names = folders.entry_names(self.spark, self.location())
+            if listed != {name for name in names if name.startswith(f"{self.layout.column}=")}:
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        for stage in filter(self._is_pending, self._stages()):
+            logger.warning("finishing an interrupted rewrite of %s from %s", self.name, stage)
+            self._apply(stage, self._clustered)
+
     @property
     def _staging_folder(self) -> str:
-        return folders.child(self.database_folder, "_rewrites", self.short_name)
+        return folders.child(self.database_folder, "_rewrites", self._stored_name)
 
     def _stages(self) -> list[str]:
         names = folders.entry_names(self.spark, self._staging_folder)
@@ -163,15 +203,14 @@ class ParquetTable(Table):
     def _insert(self, mode: str, rows: DataFrame) -> None:
         """Write with SQL, which unlike ``insertInto`` takes options and so leaves the session's settings alone."""
         options = sql_properties({"partitionOverwriteMode": "dynamic"} | folders.fresh_attempt())
-        self._catalog_is_current = False
+        self._lease.check()
         rows.sparkSession.sql(f"INSERT {mode} TABLE {self.name} WITH {options} SELECT * FROM {{rows}}", rows=rows)
-        self._catalog_is_current = True
 
     def _drop_partitions(self, partitions: Collection[Partition]) -> None:
         specs = [f"PARTITION ({quoted(self.layout.column)} = {sql_text(value)})" for value in partitions]
         if self.details()["type"] != "MANAGED":
             # The catalog would only forget the partitions, and their rows would stay on disk.
-            nulls = ", ".join("NULL" for _ in self.read().drop(self.layout.column).columns)
+            nulls = ", ".join("NULL" for _ in self.rows().columns)
             for spec in specs:
                 self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {spec} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
@@ -187,21 +226,31 @@ class ParquetTable(Table):
 
     def _create(self, schema: StructType) -> None:
         self._declare(schema)
-        self._catalog_is_current = True
         self._note_definition(schema)
 
     def _add_columns(self, added: StructType) -> None:
         super()._add_columns(added)
+        self._declare_view()
         self._note_definition(self.rows().schema)
 
     def _declare(self, schema: StructType, location: str = "") -> None:
         database = quoted(*self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.database_folder)}")
         self.spark.sql(f"{self._definition(schema, 'parquet')} OPTIONS (compression 'snappy') {location}")
+        self._declare_view()
+
+    def _declare_view(self) -> None:
+        if self.hides_days:
+            declared = f"SELECT * EXCEPT ({quoted(self.layout.column)}) FROM {self.name}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(*self.database, self.short_name)} AS {declared}")
+
+    @property
+    def _stored_name(self) -> str:
+        return self.short_name + HIDDEN_SUFFIX * self.hides_days
 
     @property
     def _definitions_folder(self) -> str:
-        return folders.child(self.database_folder, "_definitions", self.short_name)
+        return folders.child(self.database_folder, "_definitions", self._stored_name)
 
     def _note_definition(self, schema: StructType) -> None:
         """Keep the columns and layout beside the table, because a session without a metastore forgets them."""
@@ -209,14 +258,21 @@ class ParquetTable(Table):
         definition = {"columns": schema.jsonValue(), "partitioned_by": self.layout and self.layout.column}
         folders.write_marker(self.spark, folders.child(self._definitions_folder, f"{number:06}.json"), definition)
 
-    def _register_again(self) -> bool:
-        """Put a table that an earlier session made back into the catalog, if its folder is still there."""
-        location = folders.child(self.database_folder, self.short_name)
+    def _noted_definition(self) -> tuple[StructType, Layout | None] | None:
+        """The columns and layout as any session last noted them."""
         noted = [name for name in folders.entry_names(self.spark, self._definitions_folder) if name.endswith(".json")]
-        if not (noted and folders.exists(self.spark, location)):
-            return False
+        if not noted:
+            return None
         definition = folders.read_marker(self.spark, folders.child(self._definitions_folder, noted[-1]))
         known = LAYOUTS | ({self.layout.column: self.layout} if self.layout else {})
         layout = known[column] if (column := definition["partitioned_by"]) else None
-        replace(self, layout=layout).attach(location, StructType.fromJson(definition["columns"]))
+        return StructType.fromJson(definition["columns"]), layout
+
+    def _register_again(self) -> bool:
+        """Put a table that an earlier session made back into the catalog, if its folder is still there."""
+        location = folders.child(self.database_folder, self._stored_name)
+        if not (folders.exists(self.spark, location) and (noted := self._noted_definition())):
+            return False
+        schema, layout = noted
+        replace(self, layout=layout).attach(location, schema)
         return True

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.functions.times import MICROSECOND
 from changelake.storage import folders
 from changelake.storage.layouts import Layout
 
@@ -36,6 +39,15 @@ def sql_properties(properties: Mapping[str, str]) -> str:
     return "(" + ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items()) + ")"
 
 
+def in_partitions(layout: Layout, partitions: Collection[Partition]) -> Column:
+    """Whether the layout's column holds one of ``partitions``."""
+    if not partitions:
+        return F.lit(False)
+    values = ", ".join(f"CAST({sql_text(value)} AS {layout.sql_type})" for value in partitions)
+    listed = F.expr(f"{quoted(layout.column)} IN ({values})")
+    return listed | F.col(layout.column).isNull() if None in partitions else listed
+
+
 def counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     """Call ``write`` on ``rows`` and return how many it wrote, without a second pass."""
     observation = Observation()
@@ -67,6 +79,15 @@ class Table(ABC):
         """Where the stream that feeds this table saves its progress."""
         return folders.child(self.database_folder, "_progress", self.short_name)
 
+    @property
+    def hides_days(self) -> bool:
+        """Whether the table is partitioned by the day of a timestamp without declaring a day column."""
+        return bool(self.layout and self.layout.is_hidden)
+
+    def companion(self, suffix: str) -> Table:
+        """A table beside this one, with the same layout, for what a job must remember about it."""
+        return replace(self, short_name=f"{self.short_name}_{suffix}")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -75,24 +96,36 @@ class Table(ABC):
         return not self.exists() or self.read().isEmpty()
 
     def read(self) -> DataFrame:
+        """The table's present rows with its declared columns, which include the partition column unless hidden."""
+        return self.rows() if self.hides_days else self.stored()
+
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a table by day whose time is from ``start`` up to ``end``. Other days' files stay closed."""
+        first_day, last_day = (moment.astimezone(UTC).date() for moment in (start, end - MICROSECOND))
+        time, day = F.col(self.layout.source), F.col(self.layout.column)
+        rows = self.stored().where(day.between(first_day, last_day) & (time >= start) & (time < end))
+        return rows.drop(self.layout.column) if self.hides_days else rows
+
+    def stored(self) -> DataFrame:
         """The table's present rows, with the partition column."""
         if not self.exists():
             raise MissingTableError(f"table {self.name} doesn't exist")
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        return self.placed(rows) if self.hides_days else rows
 
     def prepare(self, schema: StructType) -> None:
         """Create the database and table if absent, and add the columns of ``schema`` that it lacks."""
         fields = [field for field in schema.toNullable() if not (self.layout and field.name == self.layout.column)]
-        if not self.exists():
-            self._create(StructType(fields))
-            return
-        self.recover()
-        stored = {name.lower() for name in self.read().columns}
-        if self.layout and self.layout.column not in stored:
-            raise ValueError(f"table {self.name} exists but is not partitioned by {self.layout.column}")
-        if added := [field for field in fields if field.name.lower() not in stored]:
-            self._add_columns(StructType(added))
+        with self.writing():
+            if not self.exists():
+                self._create(StructType(fields))
+                return
+            stored = {name.lower() for name in self.stored().columns}
+            if self.layout and self.layout.column not in stored:
+                raise ValueError(f"table {self.name} exists but is not partitioned by {self.layout.column}")
+            if added := [field for field in fields if field.name.lower() not in stored]:
+                self._add_columns(StructType(added))
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column. Stored rows keep theirs, so filters on it still prune."""
@@ -116,15 +149,11 @@ class Table(ABC):
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter on stored rows that prunes the scan to ``partitions``."""
-        if not self.layout or not partitions:
-            return F.lit(bool(partitions))
-        values = ", ".join(f"CAST({sql_text(value)} AS {self.layout.sql_type})" for value in partitions)
-        listed = F.expr(f"{quoted(self.layout.column)} IN ({values})")
-        return listed | F.col(self.layout.column).isNull() if None in partitions else listed
+        return in_partitions(self.layout, partitions) if self.layout else F.lit(bool(partitions))
 
     def rows(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of ``partitions`` (default: all), without the partition column."""
-        stored = self.read() if partitions is None else self.read().where(self.within(partitions))
+        stored = self.stored() if partitions is None else self.stored().where(self.within(partitions))
         return stored.drop(self.layout.column) if self.layout else stored
 
     def rows_near(self, rows: DataFrame) -> DataFrame:
@@ -161,11 +190,14 @@ class Table(ABC):
 
     @abstractmethod
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
-        """Like ``overwrite``, for rows that are read from this table: none is lost wherever the write stops."""
+        """Like ``overwrite``, for rows read from this table inside ``writing``: none is lost if the write stops."""
 
     @abstractmethod
-    def recover(self) -> None:
-        """Finish a write that was stopped midway. Call it before reading rows to change them."""
+    def writing(self) -> AbstractContextManager[None]:
+        """A block in which to read rows and change them, without losing what other writers add meanwhile.
+
+        It first finishes any write that was stopped midway. Blocks may be nested.
+        """
 
     @abstractmethod
     def _create(self, schema: StructType) -> None:

@@ -12,6 +12,7 @@ from changelake.storage.maintenance import Cleanup, free
 
 VERSION_RETENTION = timedelta(days=7)
 _PUBLISHED = "_published.json"
+_EXPIRED = "_expired.json"
 
 
 @dataclass(frozen=True, order=True)
@@ -25,7 +26,7 @@ class Version:
 
 @dataclass(frozen=True)
 class PublishedVersions:
-    """The versions under ``location``. A folder counts only once its marker file is written."""
+    """The versions under ``location``. A folder counts from when it is marked published until it expires."""
 
     spark: SparkSession
     location: str
@@ -50,7 +51,7 @@ class PublishedVersions:
         return sorted(
             Version(marker["number"], datetime.fromisoformat(marker["published_at"]), folder)
             for folder, marker in markers.items()
-            if marker
+            if marker and not folders.exists(self.spark, folders.child(folder, _EXPIRED))
         )
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -61,10 +62,14 @@ class PublishedVersions:
         return self.spark.read.parquet(matching[-1].folder)
 
     def vacuum(self, now: datetime, retention: timedelta = VERSION_RETENTION) -> Cleanup:
-        """Free drafts and the versions older than ``retention``; the newest version always stays."""
-        versions = self.versions()
-        retained = [version for version in versions if version.published_at >= now - retention] + versions[-1:]
-        return free(self.spark, sorted(set(self._folders()) - {version.folder for version in retained}))
+        """Expire the versions older than ``retention``, but never the newest, and free them and all drafts.
+
+        An expired version can't be read any more, also where its folder is only reported; see ``free``.
+        """
+        for version in self.versions()[:-1]:
+            if version.published_at < now - retention:
+                folders.write_marker(self.spark, folders.child(version.folder, _EXPIRED), now.isoformat())
+        return free(self.spark, sorted(set(self._folders()) - {version.folder for version in self.versions()}))
 
     def _folders(self) -> list[str]:
         return [folders.child(self.location, name) for name in folders.entry_names(self.spark, self.location)]

@@ -11,7 +11,7 @@ from changelake.session import shared_folder
 from changelake.storage import folders
 from changelake.storage.iceberg import IcebergTable
 from changelake.storage.layouts import BY_ORDER_DAY, BY_STATS_DAY, LAYOUTS, Layout
-from changelake.storage.parquet import ParquetTable
+from changelake.storage.parquet import HIDDEN_SUFFIX, ParquetTable
 from changelake.storage.table import Table
 
 CHANGE_LOG = "order_log"
@@ -38,18 +38,23 @@ class Warehouse:
         return folders.child(folders.qualified(self.spark, self.location), self.database, *names)
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
-        """A handle on a table that may not exist yet."""
+        """A handle on a table that may not exist yet. One that exists keeps its way of showing or hiding days.
+
+        A new Iceberg table hides them, with ``days(...)``; a new Parquet table does so if its layout is hidden.
+        """
+        if layout and layout.is_by_day and self._hides_days(name, layout):
+            layout = layout.hidden()
         if self.iceberg_catalog:
             return IcebergTable(self.spark, (self.iceberg_catalog, self.database), self.folder(), name, layout)
         return ParquetTable(self.spark, (self.database,), self.folder(), name.lower(), layout)
 
     def open(self, name: str) -> Table:
         """A table that must exist, with the layout it has."""
-        plain = self.table(name)
+        plain = self.table(name + HIDDEN_SUFFIX * self._has_hidden_folder(name))
         stored = plain.read().columns
         if self.iceberg_catalog:
-            # A table that Iceberg partitions by a hidden transform has no such column, and needs none.
-            columns = [column for column in stored if column in LAYOUTS]
+            described = {row["data_type"] for row in self.spark.sql(f"DESCRIBE {plain.name}").collect()}
+            columns = [key for key, layout in LAYOUTS.items() if key in stored or f"days({layout.source})" in described]
         else:
             columns = [column.name for column in self.spark.catalog.listColumns(plain.name) if column.isPartition]
         if unknown := set(columns) - set(LAYOUTS):
@@ -63,3 +68,12 @@ class Warehouse:
     def daily_stats(self, name: str = DAILY_STATS) -> Table:
         """The order statistics per day and status, partitioned by day."""
         return self.table(name, BY_STATS_DAY)
+
+    def _hides_days(self, name: str, layout: Layout) -> bool:
+        if not self.iceberg_catalog:
+            return self._has_hidden_folder(name)
+        plain = self.table(name)
+        return not (plain.exists() and layout.column in plain.read().columns)
+
+    def _has_hidden_folder(self, name: str) -> bool:
+        return not self.iceberg_catalog and folders.exists(self.spark, self.folder(name.lower() + HIDDEN_SUFFIX))

@@ -62,16 +62,17 @@ class BatchAppender:
 
     def __init__(self, table: Table, is_restart: bool) -> None:
         self._table = table
-        self._may_be_replay = is_restart
+        self.may_be_replay = is_restart
 
     def append(self, rows: DataFrame, batch_id: int, stamps: Mapping[str, Column] | None = None) -> int:
         """Append what is missing of a batch. ``stamps`` are columns that may differ between attempts."""
         columns = {**(stamps or {}), "batch_id": F.lit(batch_id).cast("bigint")}
-        if self._may_be_replay:
-            self._table.prepare(rows.withColumns(columns).schema)
-            stored = self._table.rows_near(rows).where(F.col("batch_id") == batch_id)
-            if not stored.isEmpty():
-                rows = rows.exceptAll(stored.select(*rows.columns))
-        written = self._table.append(rows.withColumns(columns))
-        self._may_be_replay = False
+        with self._table.writing():
+            if self.may_be_replay:
+                self._table.prepare(rows.withColumns(columns).schema)
+                stored = self._table.rows_near(rows).where(F.col("batch_id") == batch_id)
+                if not stored.isEmpty():
+                    rows = rows.exceptAll(stored.select(*rows.columns))
+            written = self._table.append(rows.withColumns(columns))
+        self.may_be_replay = False
         return written

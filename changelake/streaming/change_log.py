@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,6 +27,8 @@ from changelake.streaming.batches import BatchAppender, has_run, start
 
 logger = logging.getLogger(__name__)
 
+_UNUSABLE = (MALFORMED, MISSING_KEY)
+
 
 @dataclass(frozen=True)
 class WrittenBatch:
@@ -55,8 +57,8 @@ def ingest_changes(
     """Append every change of the topic to the change log, exactly once per input row.
 
     A restart with more fields in ``image`` widens the log. Messages that name no order go to
-    ``quarantine`` if one is given. ``labels`` are constant columns, such as the number of the run.
-    The ``after_batch`` steps run between batches, while nothing else writes to the log.
+    ``quarantine`` if one is given; otherwise each batch warns of how many it dropped. ``labels`` are constant
+    columns, such as the number of the run. The ``after_batch`` steps run between batches.
     """
     decoded = with_change(source.read_stream(log.spark), image).drop("before", "after")
     stamps = {"processed_time": F.current_timestamp()} | {name: F.lit(value) for name, value in (labels or {}).items()}
@@ -67,10 +69,17 @@ def ingest_changes(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         started_at, clock = datetime.now(UTC), time.monotonic()
-        appends = [partial(changes.append, log_rows(batch, image), batch_id, stamps)]
+
+        def append(messages: DataFrame) -> int:
+            return changes.append(log_rows(messages, image), batch_id, stamps)
+
         if rejects:
-            appends.append(partial(rejects.append, quarantine_rows(batch, (MALFORMED, MISSING_KEY)), batch_id))
-        written, *_ = side_by_side(log.spark, *appends)
+            set_aside = partial(rejects.append, quarantine_rows(batch, _UNUSABLE), batch_id)
+            written, _ = side_by_side(log.spark, partial(append, batch), set_aside)
+        else:
+            written, dropped = _counting_unusable(batch, append, reads_once=not changes.may_be_replay)
+            if dropped:
+                logger.warning("%s: batch %d dropped %d messages that name no order", log.name, batch_id, dropped)
         logger.info("%s: batch %d wrote %d rows", log.name, batch_id, written)
         for step in after_batch:
             step(WrittenBatch(batch_id, batch, written, started_at, time.monotonic() - clock))
@@ -80,6 +89,15 @@ def ingest_changes(
     return start(decoded.withColumns(raw), write, log, every, cache=bool(quarantine or after_batch))
 
 
+def _counting_unusable(batch: DataFrame, append: Callable[[DataFrame], int], reads_once: bool) -> tuple[int, int]:
+    """The rows that ``append`` writes, and the batch's unusable messages, counted on the way where it can be."""
+    unusable = F.count_if(F.col("fault").isin(*_UNUSABLE)).alias("unusable")
+    if not reads_once:
+        return append(batch), batch.agg(unusable).first()[0]
+    seen = Observation()
+    return append(batch.observe(seen, unusable)), seen.get["unusable"]
+
+
 def compact_every(batches: int, log: ParquetTable) -> AfterBatch:
     """A step for ``ingest_changes`` that packs the log's small files after every so many batches."""
 

@@ -12,6 +12,7 @@ from changelake.functions.money import money_total
 from changelake.functions.times import DAY, instant, shifted, utc_day
 from changelake.operators.envelopes import order_changes, with_change
 from changelake.operators.keyed import union_all
+from changelake.operators.reports import as_rows
 from changelake.operators.state import is_delete
 from changelake.schemas import BIGINT, CHANGE_ORDER, DATE, MONEY_TOTAL, ORDER_FIELDS, STRING, order_image, record
 from changelake.session import materialize
@@ -27,6 +28,7 @@ LIVE_ORDERS = "live_orders"
 LIVE_REVENUE = "live_revenue"
 STUCK_ORDERS = "stuck_orders"
 WAITING_STATUSES = ("pending", "processing")
+_WATCHED = ("order_id", "customer_id", "status", "operation", "event_time", *CHANGE_ORDER)
 _REVENUE = record(order_day=DATE, status=STRING, order_count=BIGINT, revenue=MONEY_TOTAL, batch_id=BIGINT)
 
 
@@ -36,7 +38,7 @@ def upsert_orders(
     """Merge each batch into a table of every order's last change; read it with ``live_orders``."""
     orders = _last_changes(warehouse, name)
     changes = _changes(source, warehouse, *ORDER_FIELDS)
-    orders.prepare(changes.schema)
+    orders.table.prepare(changes.schema)
 
     def write(batch: DataFrame, _: int) -> None:
         orders.merge(materialize(orders.last_of(batch)))
@@ -46,7 +48,7 @@ def upsert_orders(
 
 def live_orders(warehouse: Warehouse, name: str = LIVE_ORDERS) -> DataFrame:
     """The orders that exist, as kept by ``upsert_orders``."""
-    return _last_changes(warehouse, name).read().where(~is_delete()).select("order_id", *ORDER_FIELDS, "event_time")
+    return warehouse.table(name).read().where(~is_delete()).select("order_id", *ORDER_FIELDS, "event_time")
 
 
 def track_revenue(
@@ -60,13 +62,11 @@ def track_revenue(
     totals, orders = warehouse.table(name), _last_changes(warehouse, f"{name}_orders")
     changes = _changes(source, warehouse, "order_date", "status", "total_amount")
     totals.prepare(_REVENUE)
-    orders.prepare(changes.schema)
+    orders.table.prepare(changes.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = materialize(orders.last_of(batch))
+        before, after = orders.before_and_after(materialize(orders.last_of(batch)))
         if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
-            before = orders.look_up(newest)
-            after = orders.last_of(before, newest)
             # A group emptied by this batch stays until the next, so that the mark is never lost.
             parts = [live_revenue(warehouse, name), _contribution(before, -1), _contribution(after, 1)]
             summed = (
@@ -75,7 +75,7 @@ def track_revenue(
                 .agg(F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue"))
             )
             totals.rewrite(summed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        orders.merge(newest)
+        orders.store(after)
 
     return start(changes, write, totals, every, cache=False)
 
@@ -94,33 +94,31 @@ def watch_stuck_orders(
 ) -> StreamingQuery:
     """Keep a table of the pending or processing orders that have seen no change for ``patience``.
 
-    Spark's state store holds each order's last change, and a companion table the orders that are
-    waiting. The clock is the newest message time, so any message can make other orders fall due.
+    One companion table holds each order's last change and another the orders that are waiting, so the stream
+    itself has no state. The clock is the newest message time, so any message can make other orders fall due.
     """
     alerts = warehouse.table(name, BY_ORDER_BLOCK)
-    waiting = warehouse.table(f"{name}_waiting", BY_ORDER_BLOCK)
+    waiting, orders = alerts.companion("waiting"), _last_changes(warehouse, f"{name}_orders")
     messages = with_change(source.read_stream(warehouse.spark), order_image("customer_id", "status"))
-    # Every message also counts under the null key, whose state is the clock.
-    clock_key = F.lit(None).cast("bigint")
-    keys = F.array_distinct(F.array(F.when(F.col("ts_ms").isNotNull(), F.col("order_id")), clock_key))
-    last = F.max_by(F.struct("customer_id", "status", "operation", "event_time"), F.struct(*CHANGE_ORDER))
-    states = (
-        messages.withColumn("order_id", F.explode(keys))
-        .groupBy("order_id")
-        .agg(last.alias("last"), F.max("msg_time").alias("clock"))
-        .select("order_id", "last.*", "clock")
-    )
-    alerts.prepare(_waiting(states, patience).schema)
+    change = {column: F.col(column) for column in _WATCHED}
+    # Every message is also a change of the null key at its arrival, so that key's state is the clock.
+    tick = {"order_id": F.lit(None), "event_time": F.col("msg_time"), "ts_ms": F.unix_micros("msg_time")}
+    is_change = F.col("order_id").isNotNull() & F.col("ts_ms").isNotNull()
+    both = as_rows([change | {"counts": is_change}, change | tick | {"counts": F.lit(True)}])
+    changes = messages.select(both).where("counts").drop("counts")
+    alerts.prepare(_waiting(changes, patience).schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        clock = instant(batch.agg(F.unix_micros(F.max("clock"))).first()[0])
+        states = orders.merge(materialize(orders.last_of(batch)))
+        is_clock = F.col("order_id").isNull()
+        clock = instant(states.where(is_clock).agg(F.unix_micros(F.max("event_time"))).first()[0])
         if clock is not None:
-            changed = batch.where(F.col("order_id").isNotNull())
+            changed = states.where(~is_clock)
             upsert(waiting, _waiting(changed, patience), ["order_id"], replacing=changed)
             due = waiting.read().where(F.col("due_time") < clock)
             alerts.overwrite(due, None if alerts.is_empty() else _outdated_blocks(alerts, due, changed))
 
-    return start(states, write, alerts, every, "update")
+    return start(changes, write, alerts, every, cache=False)
 
 
 def stuck_orders(warehouse: Warehouse, name: str = STUCK_ORDERS) -> DataFrame:

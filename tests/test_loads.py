@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,16 @@ from changelake.jobs import change_loads, flat_loads, intake, merges
 from changelake.operators.reconcile import compare_rows
 from changelake.plans import loads_sql
 from changelake.plans.calendar import EXPORTED_AT
-from changelake.schemas import CAPTURED_PRODUCTS, CUSTOMER_REQUESTS, CUSTOMERS, ORDER_REQUESTS, ORDERS
+from changelake.schemas import (
+    CAPTURED_ITEMS,
+    CAPTURED_PRODUCTS,
+    CUSTOMER_REQUESTS,
+    CUSTOMERS,
+    MESSAGE,
+    ORDER_REQUESTS,
+    ORDERS,
+    PRODUCTS,
+)
 from changelake.sources.exports import CUSTOMER_TOPIC
 from changelake.sources.topics import TopicDump
 from changelake.storage import folders
@@ -143,6 +153,61 @@ def test_a_late_flat_message_does_not_undo_a_newer_one(spark, warehouse):
     assert rows(copy.read(), "price") == [(Decimal("2.00"),)]
 
 
+def _flat_change(key, row_id, hours, **fields):
+    """A message that arrives so many hours after noon: a row, or without fields a tombstone."""
+    value = {key: row_id} | fields if fields else None
+    return message_rows([value], msg_key=json.dumps({key: row_id}).encode(), msg_time=NOON + hours * HOUR)[0]
+
+
+def _merge_in_parts(spark, copy, captured, sent, parts):
+    for part in parts:
+        merges.merge_row_changes(frame(spark, MESSAGE, [sent[number] for number in part]), copy, captured)
+
+
+SPLITS = [[range(5)], [(0, 1, 3), (2, 4)], [(2, 4), (0, 1, 3), (2, 4)]]
+
+
+@pytest.mark.parametrize("parts", SPLITS, ids=["whole", "late_ones_last", "late_ones_again"])
+def test_any_split_of_the_product_topic_gives_the_same_copy(spark, warehouse, parts):
+    copy, product = merges.copy_of(CAPTURED_PRODUCTS, warehouse), partial(_flat_change, "product_id")
+    copy.append(frame(spark, PRODUCTS, [{"product_id": n, "category": "kept", "updated_at": NOON} for n in (1, 2, 3)]))
+    sent = [
+        product(1, -24),
+        product(2, 2),
+        product(2, 3, category="older than its tombstone", updated_at=NOON_MILLIS + 1),
+        product(3, 5, category="restored", updated_at=NOON_MILLIS + 5 * 3_600_000),
+        product(3, 4),
+    ]
+    _merge_in_parts(spark, copy, CAPTURED_PRODUCTS, sent, parts)
+    assert rows(copy.read(), "product_id", "category") == [(1, "kept"), (3, "restored")]
+
+
+@pytest.mark.parametrize("parts", SPLITS[1:], ids=["late_ones_last", "late_ones_again"])
+def test_order_lines_without_an_update_time_count_by_arrival(spark, warehouse, parts):
+    copy, line = merges.copy_of(CAPTURED_ITEMS, warehouse), partial(_flat_change, "order_item_id")
+    sent = [line(1, 0, quantity=1), line(2, 2), line(2, 1, quantity=2), line(3, 4, quantity=4), line(3, 3, quantity=3)]
+    _merge_in_parts(spark, copy, CAPTURED_ITEMS, sent, parts)
+    assert rows(copy.read(), "order_item_id", "quantity") == [(1, 1), (3, 4)]
+
+
+def test_inserts_get_their_tables_defaults_but_keep_explicit_nulls(spark, warehouse):
+    customers, products, noon = warehouse.table("customers"), warehouse.table("products"), NOON.replace(tzinfo=None)
+    request = {"request_id": 1, "customer_id": 1, "received_at": NOON}
+    intake.insert_customers(frame(spark, CUSTOMER_REQUESTS, [request]), customers)
+    assert rows(customers.read(), "created_at", "updated_at") == [(noon, noon)]
+
+    inserts = frame(spark, PRODUCTS, [{"product_id": 1}]).drop("category", "stock_quantity", "created_at")
+    intake.insert_rows(inserts, products, CAPTURED_PRODUCTS, NOON)
+    assert rows(products.read(), "category", "stock_quantity", "created_at", "updated_at") == [(None, 0, noon, None)]
+
+
+def test_the_archive_sizes_its_files_by_bytes(inbox, warehouse):
+    for _ in range(4):
+        inbox.deliver(message_rows([{"order_id": 1, "shipping_address": "x" * 900}]))
+    flat_loads.archive_messages(inbox.source, warehouse, payload_per_file=2000)
+    assert len(data_files(warehouse.folder(flat_loads.ARCHIVE))) == 2
+
+
 def test_customer_history_is_the_same_when_messages_come_late_and_again(odd, warehouse):
     topic = odd.shop_topic(CUSTOMER_TOPIC)
     merges.merge_customer_history(topic.where("msg_offset % 2 = 0"), warehouse, odd.table("shop_customers"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.functions.times import DAY
+from changelake.functions.times import DAY, HOUR
 from changelake.jobs.scheduled import nightly_run
 from changelake.plans import upkeep, upkeep_sql
-from changelake.schemas import ORDER_KEY
+from changelake.schemas import ORDER_LOG, subset
 from changelake.storage import maintenance
+from changelake.storage.iceberg import IcebergTable
 from changelake.storage.parquet import ParquetTable
 from changelake.storage.versions import PublishedVersions
 from tests.builders import NOON, after_restart, crash_in, data_files, local, log_of
@@ -69,6 +73,26 @@ def test_a_large_partition_is_packed_into_several_files_near_the_target(spark, w
     assert maintenance.compact(table, target).partitions == 0
 
 
+def _with_filler(numbers):
+    return numbers.withColumn("filler", F.sha2(F.col("id").cast("string"), 256))
+
+
+def test_small_files_beside_full_ones_are_packed(spark, warehouse):
+    table, target = warehouse.table("wide"), 200_000
+    table.append(_with_filler(spark.range(0, 20_000, 1, 6)))
+    table.append(_with_filler(spark.range(0, 2, 1, 2)))
+    assert maintenance.compact(table, target).rows == 20_002
+    assert not any(file["is_small"] for file in records(maintenance.data_files(table, target)))
+
+
+def test_one_run_settles_even_if_packing_shrinks_the_files(spark, warehouse):
+    table = warehouse.table("crumbs")
+    table.append(spark.range(0, 100, 1, 100))
+    assert maintenance.compact(table, 10_000).files_before == {None: 100}
+    assert len(data_files(table.location())) == 1
+    assert maintenance.compact(table, 10_000).partitions == 0
+
+
 def test_the_inventory_accounts_for_every_row_and_byte(odd):
     rows_per_day = Counter()
     for file in records(upkeep.file_inventory(odd.spark, odd.folder)):
@@ -93,17 +117,50 @@ def test_vacuum_frees_drafts_and_old_versions_but_never_the_newest(spark, tmp_pa
     assert [version.number for version in dataset.versions()] == [3]
 
 
-def test_vacuum_only_reports_a_folder_that_another_run_made(spark, tmp_path):
-    (tmp_path / "theirs").mkdir()
-    assert PublishedVersions(spark, str(tmp_path)).vacuum(NOON).left == (str(tmp_path / "theirs"),)
-    assert (tmp_path / "theirs").exists()
+def test_another_process_expires_versions_and_reports_their_files_without_removing_them(spark, tmp_path):
+    dataset = PublishedVersions(spark, str(tmp_path))
+    old, _ = (dataset.publish(spark.range(3), NOON - age * DAY) for age in (9, 1))
+    files = [path for path in local(old.folder).iterdir() if not path.name.startswith(".")]
+    script = f"""
+import datetime
+from changelake.session import build_session
+from changelake.storage.versions import PublishedVersions
+cleanup = PublishedVersions(build_session("vacuum", {{"spark.master": "local"}}), {str(tmp_path)!r}).vacuum({NOON!r})
+print(*cleanup.left, cleanup.files_freed, cleanup.files_left, cleanup.bytes_left)
+"""
+    done = subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, text=True)
+    left, files_freed, files_left, bytes_left = done.stdout.split()[-4:]
 
+    assert (left, int(files_freed)) == (old.folder, 0)
+    assert int(files_left) >= len(files) and int(bytes_left) >= sum(path.stat().st_size for path in files)
+    assert [version.number for version in dataset.versions()] == [2]
+    with pytest.raises(LookupError):
+        dataset.read(old.number)
 
-def test_an_iceberg_table_is_created_and_packed_through_its_catalog(warehouse):
-    table = replace(warehouse, database="shop", iceberg_catalog="lake").change_log()
-    assert table.create_statement(ORDER_KEY).startswith(
-        "CREATE TABLE IF NOT EXISTS `lake`.`shop`.`order_log` (order_id BIGINT, `order_day` date) "
-        "USING iceberg PARTITIONED BY (`order_day`) TBLPROPERTIES ("
+
+@pytest.fixture
+def iceberg_log(warehouse, monkeypatch):
+    """A handle on a change log that its Iceberg catalog doesn't have yet."""
+    monkeypatch.setattr(IcebergTable, "exists", lambda _: False)
+    return replace(warehouse, database="shop", iceberg_catalog="lake").change_log()
+
+
+def test_an_iceberg_table_is_created_with_hidden_days_and_packed_through_its_catalog(iceberg_log):
+    assert iceberg_log.create_statement(subset(ORDER_LOG, "order_id", "order_date")).startswith(
+        "CREATE TABLE IF NOT EXISTS `lake`.`shop`.`order_log` (order_id BIGINT,order_date TIMESTAMP) "
+        "USING iceberg PARTITIONED BY (days(`order_date`)) TBLPROPERTIES ("
     )
     call = "CALL `lake`.system.rewrite_data_files(table => '`shop`.`order_log`', strategy => 'binpack'"
-    assert table.compact_statement(1024).startswith(call)
+    assert iceberg_log.compact_statement(1024).startswith(call)
+
+
+def test_hidden_iceberg_days_are_ranges_of_the_timestamp_in_utc(spark, iceberg_log):
+    log = log_of(spark, *[{"order_date": NOON + hours * HOUR} for hours in (-37, -36, -13, -12)], {"order_date": None})
+    assert rows(log.where(iceberg_log.within({"2025-11-02", None})), "log_id") == [(1,), (2,), (4,)]
+
+
+def test_an_iceberg_rewrite_is_checked_against_the_snapshot_that_it_read(iceberg_log, monkeypatch):
+    monkeypatch.setattr(iceberg_log, "_current_snapshot", iter([7, 8]).__next__)
+    with iceberg_log.writing(), iceberg_log.writing():
+        assert iceberg_log.rewrite_options() == {"isolation-level": "serializable", "validate-from-snapshot-id": "7"}
+    assert iceberg_log.rewrite_options() == {}

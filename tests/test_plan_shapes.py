@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.times import DAY, HOUR
 from changelake.operators.envelopes import log_rows, order_changes
+from changelake.operators.lag import group_positions, liveness_and_lag
 from changelake.schemas import order_image
 from changelake.storage import edits
 from changelake.storage.parquet import ParquetTable
@@ -67,6 +68,12 @@ def test_monitoring_reads_no_payloads(odd, name):
     assert "msg_value" not in plan_of(QUERIES[name](odd.spark, odd.folder))
 
 
+def test_liveness_and_lag_take_one_scan_of_the_topic(odd):
+    hourly = liveness_and_lag(odd.table("order_topic"), group_positions(odd.table("consumer_commits"), "lake_writer"))
+    for result in (hourly, QUERIES["consumer_lag"](odd.spark, odd.folder)):
+        assert len(re.findall(r"Location: .*/order_topic\b", plan_of(result))) == 1
+
+
 def test_a_moment_in_the_past_is_pushed_to_the_scan(odd):
     assert "LessThanOrEqual(event_time" in plan_of(QUERIES["orders_as_of"](odd.spark, odd.folder))
 

@@ -6,7 +6,7 @@ All messages, the broken ones too, are made up for the tests.
 from __future__ import annotations
 
 import logging
-from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -20,9 +20,22 @@ from changelake.schemas import COMMITS, MESSAGE
 from changelake.storage.edits import Removal
 from changelake.storage.latest import LatestRows
 from changelake.storage.layouts import BY_ARRIVAL_DAY
+from changelake.storage.parquet import ParquetTable
 from changelake.storage.table import MissingTableError
-from tests.builders import NOON, NOON_MILLIS, change, crash_in, data_files, frame, log_of, message_rows, messages
+from tests.builders import (
+    NOON,
+    NOON_MILLIS,
+    after_restart,
+    change,
+    crash_in,
+    data_files,
+    frame,
+    log_of,
+    message_rows,
+    messages,
+)
 from tests.compare import assert_same, rows
+from tests.odd_exports import ORDER_TOPIC
 
 TOMORROW = NOON + DAY
 EARLY = [{"order_id": 1, "total_amount": 1.0}, {"order_id": 2, "total_amount": 2.0, "order_date": TOMORROW}]
@@ -60,15 +73,21 @@ def test_a_refresh_clears_the_day_that_an_order_left_also_after_a_crash(spark, w
     assert daily_stats.refresh_current(log_of(spark, *first), warehouse) == 3
     files = data_files(stats.location())
 
-    with crash_in(LatestRows, "merge"):
+    with crash_in(LatestRows, "store"):
         daily_stats.refresh_current(grown, warehouse)
     assert [daily_stats.refresh_current(grown, warehouse) for _ in range(2)] == [2, 0]
     assert untouched_partitions(stats, files) == {"stats_day=2025-11-02"}
     assert_same(stats.rows().drop("last_load"), daily_order_stats(current_orders(grown)))
 
 
-def test_refreshes_are_right_while_changes_wait_to_be_merged(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(daily_stats, "LatestRows", partial(LatestRows, small_partition_rows=0))
+def test_a_refresh_counts_the_rest_of_a_batch_that_it_saw_in_part(spark, warehouse):
+    daily_stats.refresh_current(log_of(spark, *EARLY), warehouse)
+    assert daily_stats.refresh_current(log_of(spark, *EARLY, {"order_id": 3}), warehouse) == 1
+    stats = warehouse.daily_stats(daily_stats.CURRENT_STATS).read()
+    assert rows(stats, "stats_day", "order_count", "last_load") == [(NOON.date(), 2, 1), (TOMORROW.date(), 1, 0)]
+
+
+def test_refreshes_follow_moved_orders_and_ignore_stale_changes(spark, warehouse):
     landed = [{"order_id": number} for number in range(100)]
     daily_stats.refresh_current(log_of(spark, *landed), warehouse)
     moved, stale = {"order_id": 1, "order_date": TOMORROW}, {"order_id": 2, "order_date": TOMORROW, "event_time": None}
@@ -87,8 +106,12 @@ def test_quality_warnings_are_logged_and_fail_nothing(spark, caplog):
 
 
 @pytest.fixture
-def run_hourly(spark, warehouse):
-    topic = messages(spark, change(1), change(2), change(3))
+def topic(spark):
+    return mock.Mock(read=mock.Mock(return_value=messages(spark, change(1), change(2), change(3))))
+
+
+@pytest.fixture
+def run_hourly(spark, warehouse, topic):
     position = message_rows([None])[0] | {"consumer_group": "lake_writer", "next_offset": 1, "committed_at": NOON}
     return lambda now, **more: scheduled.hourly_run(topic, frame(spark, COMMITS, [position]), warehouse, now, **more)
 
@@ -101,6 +124,12 @@ def test_the_hourly_run_stops_at_the_first_step_that_fails(warehouse, run_hourly
     assert not warehouse.daily_stats().exists()
 
 
+def test_the_hourly_run_reads_the_topic_once_from_the_last_message_ingested(spark, warehouse, topic, run_hourly):
+    warehouse.change_log().append(log_of(spark, *EARLY))
+    assert run_hourly(NOON).total_lag == 2
+    topic.read.assert_called_once_with(spark, {ORDER_TOPIC: {0: 0}}, tolerate_loss=True)
+
+
 def test_the_hourly_run_can_refresh_just_the_days_with_new_rows(spark, warehouse, run_hourly):
     log, stats = warehouse.change_log(), warehouse.daily_stats()
     log.append(log_of(spark, *EARLY))
@@ -156,6 +185,22 @@ def test_an_erased_customer_is_in_no_file_of_the_warehouse(spark, warehouse):
     assert rows(spark.read.parquet(*files), "order_id", "customer_id") == [(2, 8)]
 
 
+def test_an_erasure_fails_while_an_earlier_run_has_left_a_copy(spark, warehouse):
+    log, tombstone = warehouse.change_log(), messages(spark, None, msg_key=b'{"customer_id":7}')
+    for customer in (7, 8):
+        log.append(log_of(spark, {"order_id": customer, "customer_id": customer}))
+    with crash_in(ParquetTable, "_insert"):
+        scheduled.nightly_run(log)
+
+    again = after_restart(warehouse).change_log()
+    with pytest.raises(retention.IncompleteErasureError, match="_rewrites/order_log/"):
+        retention.erase_deleted_customers(tombstone, again)
+    assert rows(again.read(), "customer_id") == [(8,)]
+
+    retention.erase_deleted_customers(tombstone, log)
+    assert len(data_files(warehouse.folder())) == 1
+
+
 def test_a_repaired_log_needs_no_second_repair(odd, warehouse):
     once, twice = warehouse.change_log("once"), warehouse.change_log("twice")
     first = retention.repair_replays(odd.table("order_log"), once)

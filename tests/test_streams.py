@@ -139,7 +139,7 @@ def test_progress_and_quarantine_record_a_replayed_batch_once(inbox, warehouse):
 
 
 @pytest.mark.parametrize(
-    "failure", [(ParquetTable, "_insert"), (LatestRows, "merge")], ids=["storing_totals", "storing_orders"]
+    "failure", [(ParquetTable, "_insert"), (LatestRows, "store")], ids=["storing_totals", "storing_orders"]
 )
 def test_revenue_counts_a_batch_once_wherever_it_crashed(inbox, warehouse, failure):
     def run():
@@ -176,3 +176,20 @@ def test_only_the_blocks_whose_alerts_change_are_rewritten(inbox, warehouse):
     current.watch_stuck_orders(inbox.source, warehouse).awaitTermination()
     assert rows(current.stuck_orders(warehouse), "order_id") == [(1,), (IDS_PER_BLOCK,)]
     assert files and files < data_files(alerts.location())
+
+
+def test_watching_stuck_orders_keeps_no_state_in_the_stream(inbox, warehouse):
+    inbox.deliver(message_rows([change(number, status="delivered") for number in range(20)]))
+    stream = current.watch_stuck_orders(inbox.source, warehouse)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators == []
+
+
+def test_an_ingest_without_quarantine_warns_of_what_each_batch_drops(inbox, warehouse, caplog):
+    log = warehouse.change_log()
+    for unusable in ([b"oops", {"order_id": 2}], [b"oops"], []):
+        inbox.deliver(message_rows([change(1), None, *unusable]))
+        change_log.ingest_changes(inbox.source, log).awaitTermination()
+    assert [message for message in caplog.messages if "dropped" in message] == [
+        f"{log.name}: batch {batch} dropped {count} messages that name no order" for batch, count in [(0, 2), (1, 1)]
+    ]

@@ -96,8 +96,8 @@ def test_a_rewrite_that_dies_while_swapping_files_is_finished_later(warehouse, t
     shutil.rmtree(local(table.location()) / TODAY)
 
     again = after_restart(warehouse).open("orders") if restarted else table
-    again.recover()
-    assert ids(again) == [2, 3, 4]
+    with again.writing():
+        assert ids(again) == [2, 3, 4]
 
 
 def test_finished_tasks_of_a_killed_write_are_not_committed_by_the_next(spark, table):
@@ -141,23 +141,45 @@ def test_an_upsert_replaces_adds_and_removes(spark, warehouse):
     assert files_in(stored, "order_block=1") == untouched
 
 
-def test_a_large_partition_is_rewritten_only_once_enough_changes_have_gathered(spark, warehouse):
-    def changes(*pairs):
-        return literal_rows(spark, pairs, "order_id bigint, turn int")
+def test_a_change_rewrites_one_block_however_many_ids_the_table_has(spark, warehouse):
+    stored = warehouse.table("orders", BY_ORDER_BLOCK)
+    stored.append(orders(spark, *[(1 + lap * 2**30, None) for lap in range(-1, 5)], (2**63 - 1, None)))
+    before = data_files(stored.location())
+    edits.upsert(stored, orders(spark, (1, NOON)), ["order_id"])
+    (written,) = data_files(stored.location()) - before
+    assert spark.read.parquet(f"{stored.location()}/{written}").count() == 1
+
 
-    latest = LatestRows(warehouse.table("latest", BY_ORDER_BLOCK), "order_id", ["turn"], small_partition_rows=10)
-    latest.merge(changes(*[(key, 5) for key in range(100)], (IDS_PER_BLOCK, 5)))
-    first_files = files_in(latest.table, "order_block=0")
+def test_the_table_of_last_changes_itself_has_one_row_per_key_at_any_size(spark, warehouse):
+    latest = LatestRows(warehouse.table("latest", BY_ORDER_BLOCK), "order_id", ["turn"])
+    latest.merge(spark.range(250_000).select(F.col("id").alias("order_id"), F.lit(5).alias("turn")))
+    after = latest.merge(literal_rows(spark, [(0, 6), (1, 4), (IDS_PER_BLOCK, 6)], "order_id bigint, turn int"))
+    assert rows(after) == [(0, 6), (1, 5), (IDS_PER_BLOCK, 6)]
+    assert rows(spark.table(latest.table.name).groupBy("turn").count()) == [(5, 249_999), (6, 2)]
 
-    latest.merge(changes((0, 6), (1, 4), (IDS_PER_BLOCK, 6)))
-    assert first_files < files_in(latest.table, "order_block=0")
-    assert rows(latest.read()) == [(0, 6), *[(key, 5) for key in range(1, 100)], (IDS_PER_BLOCK, 6)]
-    assert rows(latest.look_up(changes((0, 0), (1, 0), (200, 0)))) == [(0, 6), (1, 5)]
 
-    latest.merge(changes(*[(key, 7) for key in range(1, 20)]))
-    assert first_files.isdisjoint(files_in(latest.table, "order_block=0"))
-    assert latest.table.read().count() == 101
-    assert rows(latest.read())[:2] == [(0, 6), (1, 7)]
+def test_a_table_with_hidden_days_shows_only_its_declared_columns(spark, warehouse):
+    warehouse.table("orders", BY_ORDER_DAY.hidden()).prepare(orders(spark).schema)
+    stored = warehouse.change_log("orders")
+    stored.append(orders(spark, (1, NOON), (2, NOON), (3, NOON + DAY), (4, None)))
+    stored.overwrite_partitions(orders(spark, (5, NOON + DAY)).withColumn("coupon", F.lit("SAVE5")))
+
+    again = after_restart(warehouse)
+    assert edits.delete_where(again.open("orders"), "order_id = 2") == edits.Removal(1, 3)
+    assert ids(again.open("orders")) == [1, 4, 5]
+    for lake in (warehouse, again):
+        declared = ["order_id", "order_date", "coupon"]
+        assert lake.open("orders").read().columns == spark.table(f"{lake.database}.orders").columns == declared
+
+
+def test_a_read_between_two_times_opens_no_other_day(spark, warehouse):
+    stored = warehouse.table("orders", BY_ORDER_DAY.hidden())
+    stored.append(orders(spark, (1, utc(2025, 11, 3)), (2, NOON), (3, utc(2025, 11, 4))))
+    for name in files_in(stored, TOMORROW):
+        # Corrupted on purpose: opening it would fail the read.
+        (local(stored.location()) / TOMORROW / name).write_bytes(b"not Parquet")
+    found = stored.read_between(NOON, utc(2025, 11, 4))
+    assert (found.columns, rows(found, "order_id")) == (["order_id", "order_date"], [(2,)])
 
 
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
