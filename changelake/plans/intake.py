@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.jobs.intake import ACCEPTED_ORDERS, REJECTED_ORDERS, insert_customers, load_orders, place_trial_orders
+from changelake.jobs.intake import (
+    ACCEPTED_ORDERS,
+    REJECTED_ORDERS,
+    insert_customers,
+    insert_rows,
+    load_orders,
+    place_trial_orders,
+)
+from changelake.jobs.merges import copy_of
 from changelake.operators import components, conflicts, intake
 from changelake.operators.keyed import union_all
-from changelake.plans.calendar import EXPORTED_AT
-from changelake.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+from changelake.plans.calendar import DUMPED_AT, EXPORTED_AT
+from changelake.schemas import CAPTURED_CUSTOMERS, CAPTURED_ITEMS, CAPTURED_PRODUCTS, CUSTOMER_FIELDS, ORDER_FIELDS
+from changelake.session import side_by_side
 from changelake.sources.exports import Exports
 from changelake.storage.layouts import BY_CUSTOMER_BLOCK, BY_ORDER_BLOCK
 from changelake.storage.warehouse import Warehouse
@@ -40,6 +52,29 @@ def apply_order_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.where("is_readable").select("request_id", *ORDER_FIELDS, "created_at", "updated_at")
 
 
+def insert_with_table_defaults(spark: SparkSession, data_dir: str, now: datetime = DUMPED_AT) -> DataFrame:
+    """The stock and times stored for inserts of customers, products and order lines that leave columns out."""
+    data, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    customers, products, items = (
+        copy_of(captured, warehouse) for captured in (CAPTURED_CUSTOMERS, CAPTURED_PRODUCTS, CAPTURED_ITEMS)
+    )
+    side_by_side(
+        spark,
+        partial(insert_rows, data.table("customer_intake").distinct(), customers, CAPTURED_CUSTOMERS, "received_at"),
+        partial(insert_rows, data.table("shop_products"), products, CAPTURED_PRODUCTS, now, nulls_left_out=True),
+        partial(insert_rows, data.table("shop_order_items"), items, CAPTURED_ITEMS, now, nulls_left_out=True),
+    )
+    stored = union_all(
+        table.read().withColumns({"table_name": F.lit(captured.name), "source_id": F.col(source_id)})
+        for captured, table, source_id in [
+            (CAPTURED_CUSTOMERS, customers, "request_id"),
+            (CAPTURED_PRODUCTS, products, "product_id"),
+            (CAPTURED_ITEMS, items, "order_item_id"),
+        ]
+    )
+    return stored.select("table_name", "source_id", "stock_quantity", "created_at", "updated_at")
+
+
 def assign_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive order ids that the waiting requests get."""
     data = Exports(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the intake queries must return, in DuckDB's SQL."""
 
-from changelake.plans.common_sql import PAYLOADS, bigint, from_millis, money, text
+from changelake.plans.common_sql import DUMPED_AT, PAYLOADS, bigint, from_millis, in_utc, money, text
 
 INSERT_CUSTOMERS_IF_ABSENT = """
 SELECT customer_id, email, first_name, last_name, phone, NULL::BIGINT AS request_id FROM shop_customers
@@ -20,6 +20,19 @@ SELECT DISTINCT request_id, {bigint("customer_id")} AS customer_id,
 FROM {PAYLOADS} WHERE doc IS NOT NULL
 """
 
+INSERT_WITH_TABLE_DEFAULTS = f"""
+SELECT DISTINCT 'customers' AS table_name, request_id AS source_id, NULL::INT AS stock_quantity,
+    received_at AS created_at, received_at AS updated_at
+FROM {in_utc("customer_intake", "received_at")}
+UNION ALL
+SELECT 'products', product_id, coalesce(stock_quantity, 0),
+    coalesce(created_at, {DUMPED_AT}), coalesce(updated_at, {DUMPED_AT})
+FROM {in_utc("shop_products", "created_at", "updated_at")}
+UNION ALL
+SELECT 'order_items', order_item_id, NULL, coalesce(created_at, {DUMPED_AT}), NULL
+FROM {in_utc("shop_order_items", "created_at")}
+"""
+
 ASSIGN_ORDER_IDS = f"""
 SELECT request_id, received_at,
     row_number() OVER (ORDER BY received_at, request_id)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from changelake.functions.money import double_total
 from changelake.jobs import daily_stats
 from changelake.operators import marts, sketches, statistics
+from changelake.operators.keyed import union_all
 from changelake.operators.state import current_orders
 from changelake.plans.calendar import DUMPED_AT
+from changelake.schemas import MONEY_TOTAL
 from changelake.sources.exports import ITEM_TOPIC, PRODUCT_TOPIC, Exports
-from changelake.storage.layouts import BY_ORDER_DAY
-from changelake.storage.warehouse import Warehouse
+from changelake.storage.layouts import BY_ORDER_DAY, BY_STATS_DAY
+from changelake.storage.warehouse import DAILY_STATS, Warehouse
 
 CUSTOMER_SPANS = (1, 7, 30)
 
@@ -26,6 +28,24 @@ def daily_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.rows()
 
 
+def write_hidden_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and money per partition of a log and of its statistics, in tables that declare no day column."""
+    changes, warehouse = Exports(spark, data_dir).table("order_log").drop("log_id"), Warehouse.scratch(spark)
+    warehouse.table("orders", BY_ORDER_DAY.hidden()).prepare(changes.schema)
+    warehouse.table(DAILY_STATS, BY_STATS_DAY.hidden()).prepare(statistics.daily_order_stats(changes).schema)
+
+    orders, stats = warehouse.open("orders"), warehouse.open(DAILY_STATS)
+    orders.append(changes)
+    for _ in range(2):
+        daily_stats.publish(orders.read(), stats)
+    return union_all(
+        table.stored()
+        .groupBy(F.lit(table.short_name).alias("table_name"), F.col(table.layout.column).alias("partition_day"))
+        .agg(F.count("*").alias("row_count"), F.sum(F.col(amount).cast(MONEY_TOTAL)).cast(MONEY_TOTAL).alias("amount"))
+        for table, amount in [(orders, "total_amount"), (stats, "total_revenue")]
+    )
+
+
 def daily_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics over current orders, so that an update or delete is not counted as an order."""
     log = Exports(spark, data_dir).table("order_log")

@@ -16,6 +16,12 @@ from changelake.plans.common_sql import (
 
 DAILY_ORDER_STATS = daily_stats(LOG)
 
+WRITE_HIDDEN_DAY_PARTITIONS = f"""
+SELECT unnest(['orders', 'daily_order_stats']) AS table_name, order_date::DATE AS partition_day,
+    unnest([count(*), count(DISTINCT [status])]) AS row_count, {exact_sum("total_amount")}::DECIMAL(20, 2) AS amount
+FROM {LOG} GROUP BY partition_day
+"""
+
 DAILY_STATS_CURRENT = daily_stats(live_orders())
 
 QUALITY_GATED_PUBLISH = f"""
