@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 # The broadcast matrix has at most this many four-byte cells.
 MOST_CELLS = 2**25
 _SMOOTHING = 0.1
+_UNLEARNED_PRIOR = 0.01
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # A text's row and an n-gram's bucket share 32 bits.
@@ -35,14 +36,17 @@ class NgramHasher:
     bits: int
 
     def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix as rows, buckets and counts. A text without a letter has no entry."""
+        """A sparse matrix as rows, buckets and counts, whose entries add up. A text without a letter has none."""
+        return tuple(map(np.concatenate, zip(*map(self._segment_counts, texts.segments()))))
+
+    def _segment_counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letters, owners = _letters(texts)
         in_word = letters != _SPACE
         rows, hashes = owners << self.bits, letters * _HASH_FACTOR
         cells = [(rows | hashes >> 32 - self.bits)[in_word]]
         wanted = in_word[:-1] | in_word[1:]
         for length in range(2, min(self.longest, len(letters)) + 1):
-            hashes = (hashes[:-1] ^ letters[length - 1 :]) * _HASH_FACTOR
+            hashes = ((hashes ^ hashes >> 16)[:-1] + letters[length - 1 :]) * _HASH_FACTOR
             cells.append((rows[1 : len(hashes) + 1] | hashes >> 32 - self.bits)[wanted])
             wanted = wanted[:-1] & in_word[length - 1 : -1]
         filled, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -51,7 +55,10 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each language, and of each n-gram bucket given the language."""
+    """The log probability of each language, and of each n-gram bucket given the language.
+
+    Both have one more row, for all the languages that were not learned. It lowers scores but is never predicted.
+    """
 
     hasher: NgramHasher
     languages: tuple[str, ...]
@@ -65,9 +72,9 @@ class LanguageModel:
         rows, buckets, counts = self.hasher.counts(texts)
         evidence = [np.bincount(rows, language[buckets] * counts, len(texts)) for language in self.log_probabilities]
         joint = np.column_stack(evidence) + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        posterior = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         has_letter = np.bincount(rows, minlength=len(texts)) > 0
-        best = np.array(self.languages, object)[joint.argmax(axis=1)]
+        best = np.array(self.languages, object)[joint[:, :-1].argmax(axis=1)]
         return {"lang_pred": np.where(has_letter, best, UNDETERMINED), "score": np.where(has_letter, posterior, 0.0)}
 
 
@@ -87,22 +94,23 @@ def learn_languages(
     or fewer where that would exceed ``MOST_CELLS``.
 
     Rows with a null label or a null text teach nothing, and a language needs a text with a letter to be learned.
-    Repeated rows count each time. Without anything to learn from, the model knows no language.
+    The n-grams of copies count once. Without anything to learn from, the model knows no language.
     """
     if longest_ngram < 1 or not 8 <= hash_bits <= _MOST_HASH_BITS:
         raise ValueError(f"n-grams have at least one character, and their hashes 8 to {_MOST_HASH_BITS} bits")
-    spark, most_languages = labelled.sparkSession, MOST_CELLS // 2**8
+    spark, most_languages = labelled.sparkSession, MOST_CELLS // 2**8 - 1
     ship_package(spark)
     examples = labelled.select(quoted(label).cast("string").alias("label"), quoted(text).alias("text"))
     sizes = sorted(examples.select("label").dropna().groupBy("label").count().take(most_languages + 1))
     if len(sizes) > most_languages:
         raise ValueError(f"{label} has more than {most_languages} values; is it a language?")
-    hasher = NgramHasher(longest_ngram, min(hash_bits, (MOST_CELLS // max(len(sizes), 1)).bit_length() - 1))
+    hasher = NgramHasher(longest_ngram, min(hash_bits, (MOST_CELLS // (len(sizes) + 1)).bit_length() - 1))
     rates = [(name, number, texts_per_language / size) for number, (name, size) in enumerate(sizes)]
     cells = (
         examples.join(F.broadcast(literal_rows(spark, rates, "label string, language bigint, rate double")), "label")
         .where(F.pmod(F.xxhash64("text"), 2**40) < F.col("rate") * 2**40)
         .select("language", utf8_bytes("text").alias("text"))
+        .distinct()
         .mapInArrow(partial(_count_cells, hasher=hasher, languages=len(sizes)), "cell bigint, ngrams bigint")
         .groupBy("cell")
         .agg(F.sum("ngrams").alias("ngrams"))
@@ -113,14 +121,16 @@ def learn_languages(
     learned = np.flatnonzero(counts.any(axis=1))
     priors = np.array([sizes[number]["count"] for number in learned], np.float64)
     names = tuple(sizes[number].label for number in learned)
-    return LanguageModel(hasher, names, np.log(priors / priors.sum()), _log_probabilities(counts[learned]))
+    log_priors = np.log([*(1 - _UNLEARNED_PRIOR) * priors / priors.sum(), _UNLEARNED_PRIOR])
+    return LanguageModel(hasher, names, log_priors, _log_probabilities(counts[learned]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Add each text's most probable language, ``lang_pred``, and its posterior probability, ``score``.
 
-    Only the text decides. A null text, one without a letter, and any text under a model that knows no
-    language are 'und' with the score 0. Of languages that tie, the first by name wins.
+    Only the text decides. One in a script that was never learned gets some learned language with a score near 0.
+    A null text, one without a letter, and any text under a model that knows no language are 'und' with the
+    score 0. Of languages that tie, the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, text, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
@@ -158,7 +168,14 @@ def _count_cells(batches: Iterator[pa.RecordBatch], hasher: NgramHasher, languag
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Smoothed over the buckets that any language fills. The others are no evidence and weigh nothing."""
+    """Each language's row, smoothed over the buckets that any language fills, and that of the unlearned ones.
+
+    Those spread half of their n-grams evenly over the filled buckets. The other half is new, which a learned
+    language's n-gram is only about as often as one was seen just once; only that ratio is stored for new buckets.
+    """
     known = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True, dtype=np.float64) + _SMOOTHING * known.sum()
-    return np.log((counts + _SMOOTHING) / totals.astype(np.float32)) * known
+    learned = np.log((counts + _SMOOTHING) / totals.astype(np.float32)) * known
+    novelty = (np.count_nonzero(counts.sum(axis=0) == 1) + 1) / (totals.sum() + 1)
+    unlearned = np.log(np.where(known, 0.5 / max(known.sum(), 1), 0.5 / novelty))
+    return np.vstack([learned, unlearned], dtype=np.float32)

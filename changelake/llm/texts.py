@@ -36,6 +36,7 @@ NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 # The bytes of a UTF-8 character after its first.
 CONTINUATION = byte_class(rb"[\x80-\xBF]")
+_GAP = re.compile(rb"\s")
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -65,6 +66,14 @@ class Texts:
         """With A to Z lowered. No offset moves."""
         return Texts(self.data.lower(), self.bounds)
 
+    def segments(self) -> Iterator[Texts]:
+        """A lone long text cut between words into texts of about ``CHUNK_BYTES``; any other chunk as it is."""
+        start = 0
+        while len(self) == 1 and (gap := _GAP.search(self.data, start + CHUNK_BYTES, len(self.data) - 1)):
+            yield Texts.of([self.data[start : gap.start()]])
+            start = gap.end()
+        yield Texts.of([self.data[start:-1]]) if start else self
+
     def mask(self, members: bytes) -> np.ndarray:
         """Which bytes are in a ``byte_class``."""
         return np.frombuffer(self.data.translate(members), np.bool_)

@@ -34,7 +34,9 @@ def model(spark, examples):
 def test_posteriors_equal_those_over_unhashed_ngrams(spark, examples, model):
     counts = {name: ngrams(" ".join(text for _, text, lang, _ in examples if lang == name)) for name in SYLLABLES}
     known = set().union(*counts.values())
-    texts = ["e", "s h", "g", "a l", "ed os", "r", "in"]
+    once = sum(sum(seen[ngram] for seen in counts.values()) == 1 for ngram in known)
+    novelty = (once + 1) / (sum(seen.total() + 0.1 * len(known) for seen in counts.values()) + 1)
+    texts = ["e", "s h", "g", "a l", "ed os", "r", "in", "er ei", "ja ge"]
     for text, row in zip(texts, by_id(identify_language(documents(spark, texts), model))):
         joint = {
             name: sum(example[2] == name for example in examples)
@@ -46,7 +48,9 @@ def test_posteriors_equal_those_over_unhashed_ngrams(spark, examples, model):
             for name, seen in counts.items()
         }
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-3)
+        evidence = math.prod(0.5 / (len(known) if ngram in known else novelty) for ngram in ngrams(text).elements())
+        unlearned = len(examples) / 99 * evidence
+        assert row.score == pytest.approx(max(joint.values()) / (sum(joint.values()) + unlearned), rel=1e-3)
 
 
 def test_unseen_texts_get_their_language_whatever_their_length(spark, model):
@@ -61,8 +65,20 @@ def test_unseen_texts_get_their_language_whatever_their_length(spark, model):
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert model.languages == ("de", "en", "es", "ru")
     for text, row in zip(ODD_TEXTS, by_id(identify_language(documents(spark, ODD_TEXTS), model))):
-        assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, text or "")))
-        assert 0 <= row.score <= 1
+        assert (row.lang_pred == "und") == (not any(map(str.isalpha, text or "")))
+        assert 0 <= row.score <= (row.lang_pred != "und")
+
+
+def test_unlearned_scripts_and_noise_score_low_but_a_stray_word_does_not(spark, model):
+    texts = ["αυτό είναι ελληνικά", "これは日本語です", "xqzv bkxm vvqz", prose(random.Random(1), 30) + " ελληνικά xqzv"]
+    found = by_id(identify_language(documents(spark, texts), model))
+    assert [round(row.score, 3) for row in found] == [0, 0, 0, 1]
+    assert {row.lang_pred for row in found} <= set(model.languages)
+
+
+def test_a_flood_of_copies_teaches_no_more_than_one(spark, examples, model):
+    flooded = learn_languages(table(spark, examples + [examples[0]] * 500), hash_bits=20)
+    assert np.array_equal(flooded.log_probabilities, model.log_probabilities)
 
 
 def test_a_bounded_sample_keeps_rare_languages_and_true_priors(spark, examples, model):
@@ -73,7 +89,7 @@ def test_a_bounded_sample_keeps_rare_languages_and_true_priors(spark, examples,
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = learn_languages(table(spark, [(1, "same", "b", None), (2, "same", "a", None)]))
-    assert identify_language(documents(spark, ["same"]), twins).first()[-2:] == ("a", 0.5)
+    assert identify_language(documents(spark, ["same"]), twins).first()[-2:] == ("a", pytest.approx(0.5, abs=1e-4))
 
 
 def test_without_examples_nothing_is_determined(spark):

@@ -43,6 +43,13 @@ def test_chunks_cover_every_text_once_and_stay_small():
         assert len(texts) == 1 or len(texts.data) <= CHUNK_BYTES + CHUNK_TEXTS
 
 
+def test_a_long_text_is_cut_only_between_words():
+    text = b"some words\n" * CHUNK_BYTES + b"x" * (2 * CHUNK_BYTES)
+    segments = [segment.data for segment in Texts.of([text]).segments()]
+    assert b"".join(segments).split() == text.split()
+    assert max(map(len, segments[:-1])) < CHUNK_BYTES + 10
+
+
 def _with_length(docs):
     return with_text_columns(docs, "text", "bytes bigint", lambda texts: {"bytes": np.diff(texts.bounds) - 1})
 
