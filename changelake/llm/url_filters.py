@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ from changelake.functions.values import is_true
 from changelake.llm.columns import packed, unpacked
 from changelake.operators.keyed import balanced_join, union_all
 from changelake.operators.reports import as_rows
-from changelake.session import materialize
+from changelake.session import materialize, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 TRUST, DISTRUST = "trust", "distrust"
 # Words in a host's name that mark gambling, adult, pharmacy, advertising and spam sites.
 SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_NODE = ["walk", "node"]
 _URL = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -86,44 +88,74 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def host_scores(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def host_scores(
+    edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 0.001, links_per_row: int = 10_000
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every host that has any, from ``seeds`` (host, walk) and ``host_edges``.
 
     Trust is personalised PageRank from the trusted seeds along the links. Distrust is the same from the blocked
     seeds against the links: a host answers for where it points, not for who points at it. Both are scaled to
     one unit per seed, so a threshold means the same on any graph.
 
-    Both walks advance together, and each step moves only the mass that is still under way. They stop when all
-    further steps could add no more than ``tolerance`` of their total.
+    Hosts travel as 64-bit hashes, and links as lists of about ``links_per_row``, so that a hub is spread over many
+    tasks. The lists are partitioned once. Both walks advance together, each step moves only the mass that is
+    still under way, and they stop when all further steps could add no more than ``tolerance`` of their total.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping lies between 0 and 1, and tolerance above 0")
-    moves = materialize(_moves(edges))
-    steps = [materialize(seeds.select("walk", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    started = moving = _mass_per_walk(steps[0])
-    totals = dict(started)
-    while any(mass * damping / (1 - damping) > tolerance * totals[walk] for walk, mass in moving.items()):
-        arrived = balanced_join(moves, steps[-1], ["walk", "host"]).groupBy("walk", F.col("next").alias("host"))
-        steps.append(materialize(arrived.agg((damping * F.sum(F.col("mass") * F.col("share"))).alias("mass"))))
-        moving = _mass_per_walk(steps[-1])
-        totals = {walk: total + moving.get(walk, 0.0) for walk, total in totals.items()}
+    start = materialize(seeds.select("walk", "host").dropna().distinct())
+    steps = [start.select("walk", F.xxhash64("host").alias("node"), F.lit(1.0).alias("mass"))]
+    started = moving = totals = _mass_per_walk(steps[0])
+    with _link_lists(edges, links_per_row) as (fanouts, lists):
+        while any(mass * damping / (1 - damping) > tolerance * totals[walk] for walk, mass in moving.items()):
+            steps.append(materialize(_advance(steps[-1], fanouts, lists, damping)))
+            moving = _mass_per_walk(steps[-1])
+            totals = {walk: total + moving.get(walk, 0.0) for walk, total in totals.items()}
     # A walk that finds no link starts again at a seed, which comes to scaling all of its mass up.
     scales = {walk: started.get(walk, 0.0) / totals.get(walk, 1.0) for walk in (TRUST, DISTRUST)}
     scores = [
         F.sum(F.when(F.col("walk") == walk, F.col("mass") * scale).otherwise(0.0)).alias(walk)
         for walk, scale in scales.items()
     ]
-    return union_all(steps).groupBy("host").agg(*scores)
+    hosts = edges.select(F.explode(F.array("host", "linked")).alias("host")).union(start.select("host")).distinct()
+    scored = union_all(steps).groupBy("node").agg(*scores)
+    return hosts.withColumn("node", F.xxhash64("host")).join(scored, "node").drop("node")
+
 
+@contextmanager
+def _link_lists(edges: DataFrame, links_per_row: int) -> Iterator[list[DataFrame]]:
+    """Per walk and node its ``links`` and their ``parts``, and per part the nodes that come ``next``.
 
-def _moves(edges: DataFrame) -> DataFrame:
-    """The ``share`` of a host's mass that each walk moves to the ``next`` host."""
-    host, linked = F.col("host"), F.col("linked")
-    along = {"walk": F.lit(TRUST), "host": host, "next": linked}
-    against = {"walk": F.lit(DISTRUST), "host": linked, "next": host}
+    Both are cached by their join keys. What a lost executor held is read again from the shared folder.
+    """
+    host, linked = F.xxhash64("host"), F.xxhash64("linked")
+    along = {"walk": F.lit(TRUST), "node": host, "next": linked}
+    against = {"walk": F.lit(DISTRUST), "node": linked, "next": host}
     moves = edges.select(as_rows([along, against]))
-    shares = moves.groupBy("walk", "host").agg((1 / F.count("*")).alias("share"))
-    return balanced_join(moves, materialize(shares), ["walk", "host"])
+    counts = moves.groupBy(*_NODE).agg(F.count("*").alias("links"))
+    fanouts = materialize(counts.withColumn("parts", F.ceil(F.col("links") / links_per_row)))
+    lists = materialize(
+        balanced_join(moves, fanouts.where(F.col("parts") > 1), _NODE, "left")
+        .groupBy(*_NODE, F.zeroifnull(F.pmod("next", "parts")).alias("part"))
+        .agg(F.collect_list("next").alias("next"))
+    )
+    placed = [
+        rows.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+        for rows, keys in [(fanouts, _NODE), (lists, [*_NODE, "part"])]
+    ]
+    try:
+        yield placed
+    finally:
+        for rows in placed:
+            rows.unpersist()
+
+
+def _advance(step: DataFrame, fanouts: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """The mass that arrives at each node when all of ``step`` follows its links."""
+    part, share = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), damping * F.col("mass") / F.col("links")
+    sent = fanouts.join(step, _NODE).select(*_NODE, part.alias("part"), share.alias("mass"))
+    arrived = lists.join(sent, [*_NODE, "part"]).select("walk", F.explode("next").alias("node"), "mass")
+    return arrived.groupBy(*_NODE).agg(F.sum("mass").alias("mass"))
 
 
 def _mass_per_walk(step: DataFrame) -> dict[str, float]:

@@ -66,7 +66,7 @@ def test_scores_are_personalised_page_rank_in_both_directions(spark):
     seeds = [("h1", "trust"), ("h40", "trust"), ("h40", "trust"), ("h0", "distrust"), ("h5", "distrust"), ("h6", None)]
     graph = table(spark, sorted(edges), "host string, linked string")
     given = table(spark, seeds, "host string, walk string")
-    found = {row.host: row[1:] for row in host_scores(graph, given, damping=0.4, tolerance=0.001).collect()}
+    found = {row.host: row[1:] for row in host_scores(graph, given, damping=0.4, links_per_row=10).collect()}
     trust, distrust = zip(*(found.get(host, (0, 0)) for host in hosts))
     assert trust == pytest.approx(page_rank(edges, {"h1", "h40"}, hosts, 0.4), abs=0.002)
     assert distrust == pytest.approx(page_rank({edge[::-1] for edge in edges}, {"h0", "h5"}, hosts, 0.4), abs=0.002)
