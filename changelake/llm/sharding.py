@@ -37,14 +37,16 @@ def assign_shards(
     Sizes alone are range-partitioned, to get each partition's first position and totals. The rows are then
     shuffled once, into those ranges, where running sums plus the totals before give global prefix sums.
 
-    A null text has no bytes and a null order comes first. Ties go by a hash of the text, and repeated rows get
-    consecutive slots. Shards stay empty if there are too few documents, or one that is longer than a shard.
+    A null text has no bytes and a null order comes first. Ties go by a hash of id and text, so that they can
+    be split over many tasks; only rows equal in both stay in one, and get consecutive slots. Shards stay empty
+    if there are too few documents, or one that is longer than a shard.
     """
     if shards < 1 or record_overhead < 1:
         raise ValueError("shards and record_overhead must be at least 1")
+    order = F.col("doc_id") if order is None else order
     rows = packed(
         docs,
-        position=F.array((F.col("doc_id") if order is None else order).cast("bigint"), F.xxhash64(quoted(text))),
+        position=F.array(order.cast("bigint"), F.xxhash64("doc_id", quoted(text))),
         size=F.zeroifnull(F.octet_length(quoted(text))).cast("bigint") + record_overhead,
     )
     sizes = materialize(rows.select("position", "size"))

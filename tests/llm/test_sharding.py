@@ -46,6 +46,12 @@ def test_null_ids_ties_and_repeated_rows_each_get_a_slot(spark):
     assert check_places(assign_shards(table(spark, given[::-1], "doc_id bigint, text string"), 5), 5) == rows
 
 
+def test_copies_that_tie_in_the_order_are_spread_over_all_tasks(spark):
+    assigned = assign_shards(documents(spark, ["copy"] * 2000), 4, order=F.xxhash64("text"))
+    check_places(assigned, 4)
+    assert max(Counter(assigned.select(F.spark_partition_id(), "slot").toArrow()[0].to_pylist()).values()) < 500
+
+
 def test_a_very_long_text_leaves_shards_empty(spark):
     rows = check_places(assign_shards(documents(spark, ["a", "é" * 2_000_000, "b"]), 5), 5)
     assert [row.shard for row in rows] == [0, 2, 4]
