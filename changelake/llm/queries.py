@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document come from benchmark items, from which items, and whether that is too much."""
+    """Which words of each document come from benchmark items, from which items, and whether they are too many."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
@@ -42,6 +42,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        _span_list(F.col("spans")).alias("spans"),
     )
 
 
@@ -146,5 +147,6 @@ def _sorted_list(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
-def _span_list(spans: Column, name: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")
+def _span_list(spans: Column, *names: str) -> Column:
+    fields = (*names, "start", "end")
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, fields))), ",")

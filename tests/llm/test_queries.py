@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from changelake.llm import __main__ as command_line
 from changelake.llm import queries, queries_sql
 from changelake.llm.license_texts import NAMES
 from tests.compare import assert_same
@@ -134,3 +135,9 @@ def test_secret_report(spark, folder, texts):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("learned")] == base
     assert sum("learned" in row.spans for row in found) < len(found) / 100
+
+
+def test_the_command_line_stores_a_result(spark, folder, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    command_line.main(["license_report", folder, str(tmp_path / "report")])
+    assert pq.read_table(tmp_path / "report").num_rows == len(docs)
