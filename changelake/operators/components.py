@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.functions.values import canonical_email, canonical_phone
 from changelake.operators.keyed import balanced_join
 from changelake.operators.reports import as_rows
-from changelake.session import materialize
+from changelake.session import materialize, without_size_estimate
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         )
         if non_roots.where(F.col("degree") > 1).isEmpty():
             return links
-        links = materialize(_small_star(materialize(_large_star(links, non_roots))))
+        links = without_size_estimate(materialize(_small_star(materialize(_large_star(links, non_roots)))))
 
 
 def _large_star(links: DataFrame, non_roots: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from changelake.operators.components import with_linked_group
 from changelake.operators.keyed import balanced_join, union_all
 from changelake.operators.timeline import Timeline, running_sum
 from changelake.schemas import REQUEST_ORDER
-from changelake.session import materialize, shuffle_partitions
+from changelake.session import materialize, shuffle_partitions, without_size_estimate
 
 _UNIQUE = ("customer_id", "email")
 _REQUESTS_PER_WALK = 200_000
@@ -56,14 +56,14 @@ def _winners(candidates: DataFrame, requests_per_walk: int) -> DataFrame:
     before = remaining = math.inf
     while 0 < remaining <= before / 2:
         winners.append(materialize(_first_on_both(contested)))
-        contested = materialize(_unblocked(contested, winners[-1]))
+        contested = _unblocked(contested, winners[-1])
         before, remaining = remaining, contested.count()
     lanes = max(shuffle_partitions(candidates.sparkSession), 4 * remaining // requests_per_walk)
     linked = with_linked_group(contested, "request_id", _UNIQUE)
     contested = materialize(linked.withColumn("lane", F.pmod(F.xxhash64("group_id"), F.lit(lanes))))
     while not contested.isEmpty():
         winners.append(materialize(_walk(_earliest(contested, requests_per_walk))))
-        contested = materialize(_unblocked(contested, winners[-1]))
+        contested = _unblocked(contested, winners[-1])
     return union_all(winners)
 
 
@@ -78,7 +78,7 @@ def _unblocked(candidates: DataFrame, winners: DataFrame) -> DataFrame:
     """The candidates that share no value with a winner; winners themselves drop out too."""
     for name in _UNIQUE:
         candidates = balanced_join(candidates, winners.select(name), [name], "left_anti")
-    return candidates
+    return without_size_estimate(materialize(candidates))
 
 
 def _earliest(contested: DataFrame, count: int) -> DataFrame:

@@ -90,6 +90,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def without_size_estimate(rows: DataFrame) -> DataFrame:
+    """The same materialized rows, of which the planner knows nothing, for the next pass of a loop.
+
+    A checkpoint keeps its plan's estimate and a join multiplies two, so the digits would double with every pass.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps, such as writes to different tables, at the same time and return their results.
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from changelake.functions.times import SECOND
-from changelake.operators.components import identity_groups
+from changelake.operators.components import component_roots, identity_groups
 from changelake.operators.conflicts import insert_outcomes
 from changelake.plans import intake
 from changelake.schemas import CUSTOMER_REQUESTS, CUSTOMERS
@@ -83,3 +83,9 @@ def test_a_long_chain_and_a_crowd_each_become_one_group(spark):
     crowd = [{"customer_id": n, "email": f"{n}@y.test", "phone": "555-0100"} for n in range(1000, 1300)]
     groups = rows(identity_groups(frame(spark, CUSTOMERS, chain + crowd)), "group_id", "group_size")
     assert Counter(groups) == {(0, 400): 400, (1000, 300): 300}
+
+
+def test_size_estimates_do_not_pile_up_along_a_chain(spark):
+    roots = component_roots(spark.range(100).selectExpr("id", "id + 1 AS next"))
+    assert rows(roots) == [(node, 0) for node in range(1, 101)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**64
