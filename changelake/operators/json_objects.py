@@ -22,6 +22,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 # The numbers that may not survive being parsed and printed: those with a fraction or an exponent, and minus zero.
 _FRAGILE_NUMBER = r"(?:-0|-?[0-9]++[.eE])"
+_PRINTED_ODDLY = """'0', 'Infinity', '-Infinity', '"Infinity"', '"-Infinity"'"""
 _FIRST_READING = "get(_frame.items, 0)"
 
 
@@ -68,14 +69,18 @@ def _with_numbers_as_sent(schema: T.DataType) -> Column:
     if not fields:
         return F.expr(_FIRST_READING)
     names = "|".join(sorted({re.escape(name) for name in fields.values()}))
-    # Cheapest test first: the pattern is tried only if some field reads as such a number would be printed.
-    printed = " OR ".join(f"contains({path}, '.') OR contains({path}, 'Infinity') OR {path} = '0'" for path in fields)
-    is_respelled = F.expr(printed) & F.col("_text").rlike(rf'"(?:{names})"\s*+:\s*+{_FRAGILE_NUMBER}')
+    is_respelled = F.expr(" OR ".join(_was_sent_fragile(path, name) for path, name in fields.items()))
     quoted = F.regexp_replace("_text", rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
     second_reading = F.get(_read_frame(quoted, schema)["items"], 0)
     return F.when(is_respelled, second_reading).otherwise(F.expr(_FIRST_READING))
 
 
+def _was_sent_fragile(path: str, name: str) -> str:
+    """SQL, with the cheapest test first: the raw text is searched only if the field reads like a printed number."""
+    is_printed = f"contains({path}, '.') AND NOT contains({path}, ' ') OR {path} IN ({_PRINTED_ODDLY})"
+    return rf"""({is_printed}) AND _text RLIKE r'"{re.escape(name)}"\s*+:\s*+{_FRAGILE_NUMBER}'"""
+
+
 def _text_fields(path: str, data_type: T.DataType) -> Iterator[tuple[str, str]]:
     """The SQL path and the name of every text field below ``path``."""
     if isinstance(data_type, T.StructType):

@@ -14,6 +14,7 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\0\n"
 _own_folders: set[str] = set()
 
 
@@ -76,11 +77,17 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it doesn't exist, or goes meanwhile."""
     system, path = _resolve(spark, folder)
     try:
-        return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+        entries = system.listStatus(path) if system.exists(path) else None
     except Py4JJavaError:
         if system.exists(path):
             raise
+        entries = None
+    if not entries:
         return []
+    # One text for all entries, since each call into the JVM takes a round trip.
+    paths = getattr(spark._jvm, "java.util.Arrays").asList(_hadoop(spark, "fs.FileUtil").stat2Paths(entries))
+    joined = _hadoop(spark, "util.StringUtils").join(_BETWEEN_PATHS, paths)
+    return sorted(entry.rpartition("/")[2] for entry in joined.split(_BETWEEN_PATHS))
 
 
 def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
@@ -121,5 +128,9 @@ def read_marker(spark: SparkSession, location: str) -> Any:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
