@@ -46,7 +46,7 @@ def find_contamination(
     ``first_word`` up to ``end_word``, or code points ``start`` up to ``end`` of the original text.
 
     One broadcast automaton scans each text once, without a shuffle. It is built from at most
-    ``automaton_bytes`` of benchmark text (or one longer item), and takes some 300 times that in a worker.
+    ``automaton_bytes`` of benchmark text (or one longer item), and takes some 200 times that in a worker.
     A larger benchmark gives the same result with one scan per share.
 
     A null or empty text has no words, on either side. An item without an id hits words but isn't listed,
