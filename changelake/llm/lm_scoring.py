@@ -9,8 +9,7 @@ block, and the text is shuffled once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,13 @@ from changelake.llm.texts import NON_SPACE, chunks, offsets_of, utf8_bytes
 from changelake.session import shuffle_partitions
 from changelake.shipping import ship_package
 
-# An n-gram is known by a hash of this length: among a million million, one in 70,000 shares its counts.
+# An n-gram is known by a hash of this length: among a million million, one in 36,000 shares its counts.
 _KEY_BITS = 56
+_ROW_BYTES = 16
 _START, _END = np.uint64(xxh64_intdigest(b" start")), np.uint64(xxh64_intdigest(b" end"))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _QUESTION = "shard bigint, block bigint, ngrams bigint, keys binary, counts binary"
+_SIZES = "words bigint, tokens bigint, target_tokens bigint"
 _ANSWER = "shard bigint, block bigint, counts binary"
 _SCORES = "n_words bigint, target_entropy double, background_entropy double, score double"
 
@@ -40,7 +41,7 @@ def cross_entropy_difference(
     *,
     weights: Sequence[float] = (0.95, 0.3),
     text: str = "text",
-    block_tokens: int = 1_000_000,
+    block_bytes: int = 6 * 1024 * 1024,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``in_target``, ``n_words``, both cross-entropies and their difference.
 
@@ -53,6 +54,8 @@ def cross_entropy_difference(
     like the target. A document's own n-grams are left out of both models, so being in the target is no advantage.
     Those of its copies are not, so remove duplicates first, or a model that has one will know the text by heart.
 
+    A task holds one block of about ``block_bytes`` of text at a time, in some 25 times that much memory.
+
     A null or empty text is only its end token. A null ``is_target`` is false, and a model without documents is
     uniform. Repeated rows are counted and scored each time. No other column of ``docs`` is returned.
     """
@@ -60,14 +63,16 @@ def cross_entropy_difference(
         raise ValueError("each order needs a weight from 0 to below 1")
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", is_true(is_target).alias("in_target"), utf8_bytes(quoted(text)).alias("text"))
-    vocabulary, tokens, target_tokens = _corpus_sizes(rows)
-    blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(tokens / block_tokens))
-    models = _Models(tuple(weights), vocabulary, (tokens, target_tokens), shards=blocks)
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks)).groupBy("block")
-    questions = blocked.applyInArrow(lambda block: models.ask(block), _QUESTION)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER).groupBy("block")
+    size = docs.agg(F.sum(F.zeroifnull(F.octet_length(quoted(text))) + _ROW_BYTES)).first()[0] or 0
+    blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(size / block_bytes))
+    # The input split spreads even rows that are equal in all columns, and is the same when a task is retried.
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), blocks))
+    by_block = blocked.groupBy("block")
+    by_shard = by_block.applyInArrow(lambda block: _ask(block, len(weights), blocks), _QUESTION).groupBy("shard")
+    sizes = by_shard.applyInArrow(_count_words, _SIZES).agg(F.array(*map(F.sum, ["words", "tokens", "target_tokens"])))
+    answers = by_shard.applyInArrow(_answer, _ANSWER).withColumn("sizes", sizes.scalar()).groupBy("block")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, in_target boolean, {_SCORES}"
-    return blocked.cogroup(answers).applyInArrow(lambda block, answered: models.score(block, answered), schema)
+    return by_block.cogroup(answers).applyInArrow(lambda block, totals: _score(block, totals, weights), schema)
 
 
 class _Tokens:
@@ -93,12 +98,14 @@ class _Tokens:
         return shifted
 
     def keys(self, order: int) -> np.ndarray:
-        """For each length up to ``order``, the key of the n-gram that ends with each token."""
+        """For each length up to ``order``, the key of the n-gram that ends with each token. Only words' are odd."""
         levels = [self.hashes]
         while len(levels) < order:
             history = self.previous(levels[-1], _START + len(levels)) * _MIXER
             levels.append(((history ^ history >> 32) + self.hashes) * _MIXER)
-        return np.stack(levels) >> 64 - _KEY_BITS
+        keys = np.stack(levels) >> 65 - _KEY_BITS << 1
+        keys[0] |= 1
+        return keys
 
     def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct keys, and for each how often all documents and those of the target have it."""
@@ -108,77 +115,74 @@ class _Tokens:
         return flagged[starts] >> 1, np.column_stack(counts)
 
 
-@dataclass(frozen=True)
-class _Models:
-    """What every block must know of the background and the target model, beside the counts of its n-grams."""
-
-    weights: tuple[float, ...]
-    vocabulary: int
-    tokens: tuple[int, int]
-    shards: int
-
-    def ask(self, docs: pa.Table) -> pa.Table:
-        """One message per shard: the block's keys there, each as the step from the last, and their counts."""
-        keys, counts = _Tokens(docs).counts(len(self.weights))
-        shards = (keys // (2**_KEY_BITS // self.shards + 1)).astype(np.int64)
-        starts = _run_starts(shards)
-        steps = np.diff(keys, prepend=keys[:1])
-        steps[starts] = keys[starts]
-        bounds = np.append(starts, len(keys))
-        message = {"ngrams": np.diff(bounds), "keys": _packed(steps, bounds), "counts": _packed(counts, 2 * bounds)}
-        return pa.table({"shard": shards[starts], "block": pa.repeat(docs["block"][0], len(starts)), **message})
-
-    def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """The scores of a block's documents, from the totals of its n-grams."""
-        tokens = _Tokens(docs)
-        places, own = _places_and_own_counts(tokens.keys(len(self.weights)), tokens.owners)
-        totals = _unpacked(answers.sort_by("shard")["counts"]).view(np.int64).reshape(-1, 2)
-        own_tokens = np.repeat(tokens.sizes, tokens.sizes)
-        background, target = (
-            self._entropy(tokens, totals[places, model] - own * counted, self.tokens[model] - own_tokens * counted)
-            for model, counted in enumerate([True, tokens.in_target])
-        )
-        scores = {"target_entropy": target, "background_entropy": background, "score": target - background}
-        described = {"doc_id": docs["doc_id"], "in_target": docs["in_target"], "n_words": tokens.sizes - 1}
-        return pa.table(described | scores)
-
-    def _entropy(self, tokens: _Tokens, counts: np.ndarray, histories: np.ndarray) -> np.ndarray:
-        """Each document's mean loss per token. As many documents start as there are end tokens."""
-        probability = np.full(len(histories), 1 / self.vocabulary)
-        for weight, ngrams in zip(self.weights, counts):
-            probability += weight * (histories > 0) * (ngrams / np.maximum(histories, 1) - probability)
-            histories = tokens.previous(ngrams, counts[0][tokens.bounds[1:] - 1])
-        return np.add.reduceat(-np.log2(probability), tokens.bounds[:-1]) / tokens.sizes
-
-
-def _corpus_sizes(rows: DataFrame) -> tuple[int, int, int]:
-    """The size of the shared vocabulary, and the tokens of all documents and of the target."""
-    words = rows.mapInArrow(_count_words, "word bigint, tokens bigint, target_tokens bigint")
-    sizes = words.agg(F.count_distinct("word"), F.sum("tokens"), F.sum("target_tokens")).first()
-    return tuple(size or 0 for size in sizes)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        keys, counts = _Tokens(pa.table(batch)).counts(order=1)
-        yield pa.record_batch({"word": keys.view(np.int64), "tokens": counts[:, 0], "target_tokens": counts[:, 1]})
+def _ask(docs: pa.Table, order: int, shard_count: int) -> pa.Table:
+    """One message per shard: the block's keys there, each as the step from the last, and their counts."""
+    keys, counts = _Tokens(docs).counts(order)
+    shards = (keys // (2**_KEY_BITS // shard_count + 1)).astype(np.int64)
+    starts = _run_starts(shards)
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[starts] = keys[starts]
+    bounds = np.append(starts, len(keys))
+    message = {"ngrams": np.diff(bounds), "keys": _packed(steps, bounds), "counts": _packed(counts, 2 * bounds)}
+    return pa.table({"shard": shards[starts], "block": pa.repeat(docs["block"][0], len(starts)), **message})
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    """Return each message of a shard with the totals of all of them in place of its own counts."""
+def _opened(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts of all of a shard's messages, and the bounds of each message in them."""
     sizes = messages["ngrams"].to_numpy()
-    bounds = offsets_of(sizes)
-    steps = _unpacked(messages["keys"])
+    bounds, steps = offsets_of(sizes), _unpacked(messages["keys"])
     keys = np.cumsum(steps)
     keys -= np.repeat((keys - steps)[bounds[:-1]], sizes)
+    return keys, _unpacked(messages["counts"]).reshape(-1, 2), bounds
+
+
+def _count_words(messages: pa.Table) -> pa.Table:
+    """A shard's share of the vocabulary, and of the tokens of either model."""
+    keys, counts, _ = _opened(messages)
+    is_word = keys & 1 == 1
+    tokens, target_tokens = counts[is_word].sum(axis=0).tolist()
+    words = np.unique_counts(keys[is_word]).values
+    return pa.table({"words": [len(words)], "tokens": [tokens], "target_tokens": [target_tokens]})
+
+
+def _answer(messages: pa.Table) -> pa.Table:
+    """Return each message of a shard with the totals of all of them in place of its own counts."""
+    keys, counts, bounds = _opened(messages)
     order = np.argsort(keys, kind="stable")
     starts = _run_starts(keys[order])
-    counts = _unpacked(messages["counts"]).reshape(-1, 2)
     for model in counts.T:
         model[order] = np.repeat(np.add.reduceat(model[order], starts), np.diff(starts, append=len(keys)))
     return pa.table({"shard": messages["shard"], "block": messages["block"], "counts": _packed(counts, 2 * bounds)})
 
 
+def _score(docs: pa.Table, answers: pa.Table, weights: Sequence[float]) -> pa.Table:
+    """The scores of a block's documents, from the totals of its n-grams."""
+    tokens = _Tokens(docs)
+    places, own = _places_and_own_counts(tokens.keys(len(weights)), tokens.owners)
+    totals = _unpacked(answers.sort_by("shard")["counts"]).view(np.int64).reshape(-1, 2)
+    if len(totals) != places.max() + 1:
+        raise RuntimeError("the documents changed between counting and scoring; store them first")
+    vocabulary, *model_tokens = answers["sizes"][0].as_py()
+    own_tokens, entropies = np.repeat(tokens.sizes, tokens.sizes), []
+    for model, is_counted in enumerate([True, tokens.in_target]):
+        counts, others = totals[places, model] - own * is_counted, model_tokens[model] - own_tokens * is_counted
+        entropies.append(_entropies(tokens, counts, others, vocabulary, weights))
+    background, target = entropies
+    scores = {"target_entropy": target, "background_entropy": background, "score": target - background}
+    return pa.table({"doc_id": docs["doc_id"], "in_target": docs["in_target"], "n_words": tokens.sizes - 1, **scores})
+
+
+def _entropies(
+    tokens: _Tokens, counts: np.ndarray, histories: np.ndarray, vocabulary: int, weights: Sequence[float]
+) -> np.ndarray:
+    """Each document's mean loss per token under one model. As many documents start as there are end tokens."""
+    probability = np.full(len(histories), 1 / vocabulary)
+    for weight, ngrams in zip(weights, counts):
+        probability += weight * (histories > 0) * (ngrams / np.maximum(histories, 1) - probability)
+        histories = tokens.previous(ngrams, counts[0][tokens.bounds[1:] - 1])
+    return np.add.reduceat(-np.log2(probability), tokens.bounds[:-1]) / tokens.sizes
+
+
 def _places_and_own_counts(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: its place among the sorted distinct keys, and how often its own document has it."""
     order = np.argsort(keys, axis=None, kind="stable")

@@ -33,15 +33,15 @@ def entropy(text, others, vocabulary, weights):
     return sum(losses) / len(losses)
 
 
-@pytest.mark.parametrize(("weights", "block_tokens"), [((0.9,), 10**6), ((0.95, 0.3), 10**6), ((0.8, 0.5, 0.4), 30)])
-def test_scores_equal_those_of_models_without_the_document(spark, weights, block_tokens):
+@pytest.mark.parametrize(("weights", "block_bytes"), [((0.9,), 10**6), ((0.95, 0.3), 10**6), ((0.8, 0.5, 0.4), 100)])
+def test_scores_equal_those_of_models_without_the_document(spark, weights, block_bytes):
     chance = random.Random(16)
     texts = [*ODD_TEXTS, *(" ".join(chance.choices("aAbcdé", k=chance.randint(1, 40))) for _ in range(40))]
     rows = [(number, text, chance.choice([True, False, None])) for number, text in enumerate(texts)]
     rows = [(None, "a b", True), *rows, rows[-1]]
     vocabulary = len({word for _, text, _ in rows for word in spaced_words(lowered(text))}) + 1
     docs = table(spark, rows, FLAGGED)
-    found = by_id(cross_entropy_difference(docs, F.col("wanted"), weights=weights, block_tokens=block_tokens))
+    found = by_id(cross_entropy_difference(docs, F.col("wanted"), weights=weights, block_bytes=block_bytes))
     assert len(found) == len(rows)
     for place, ((doc_id, text, wanted), row) in enumerate(zip(rows, found)):
         others = rows[:place] + rows[place + 1 :]
