@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.columns import quoted
@@ -110,8 +110,8 @@ def learn_formats(
 ) -> SecretFormats:
     """Infer one automaton per label of ``credentials`` (label, value), and count the background in all ``docs``.
 
-    The examples are the tokens of ``min_length`` to 512 characters within the values. Of each label at most
-    ``examples_per_label`` distinct ones are collected, chosen by their hash. Rows with a null teach nothing.
+    The examples are the tokens of ``min_length`` to 512 characters within the values. A label's tokens are
+    hashed to ``examples_per_label`` places, and one of each place is collected. Rows with a null teach nothing.
     Without examples there is no format, and a scan finds what its patterns find.
 
     The background is a Markov chain over all tokens of the documents that ``patterns`` don't know to be secret.
@@ -121,13 +121,12 @@ def learn_formats(
     sample = (
         credentials.select(F.col("label").cast("string"), tokens.alias("token"))
         .where(F.col("label").isNotNull() & F.length("token").between(min_length, _LONGEST_EXAMPLE))
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("token"))))
-        .where(F.col("turn") <= examples_per_label)
+        .groupBy("label", F.pmod(F.xxhash64("token"), examples_per_label))
+        .agg(F.min_by("token", F.xxhash64("token")))
         .take(MOST_FORMATS * examples_per_label + 1)
     )
     examples = defaultdict(list)
-    for label, token, _ in sample:
+    for label, _, token in sample:
         examples[label].append(token.encode())
     if len(examples) > MOST_FORMATS:
         raise ValueError(f"the credentials have more than {MOST_FORMATS} labels")
