@@ -21,23 +21,32 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 
 
-def close_pairs(values: np.ndarray, ends: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every ``i < j < ends[i]`` whose unsigned values differ in at most ``radius`` bits, in bounded portions."""
+def close_pairs(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every ``i < starts[i] <= j < ends[i]`` whose values differ in at most ``radius`` bits, in portions."""
     planes = bit_planes(values)
-    starts = np.arange(1, len(values) + 1)
     offsets = offsets_of(np.where(starts < ends, (ends - 1) // LANES - starts // LANES + 1, 0))
     for first in range(0, offsets[-1], _COMPARISONS_AT_ONCE):
         comparisons = np.arange(first, min(first + _COMPARISONS_AT_ONCE, offsets[-1]))
         probes = np.searchsorted(offsets, comparisons, "right") - 1
         blocks = starts[probes] // LANES + comparisons - offsets[probes]
         wanted = _lanes_from(starts[probes] - LANES * blocks) & ~_lanes_from(ends[probes] - LANES * blocks)
-        left, lanes = _lanes_within(planes, values[probes], blocks, wanted, radius)
-        hit, lane = np.nonzero(_bits_of(lanes))
-        yield probes[left][hit], LANES * blocks[left][hit] + lane
+        bits = _varying_bits(values[probes[0] : ends[probes].max()])
+        left, lanes = _lanes_within(planes, bits, values[probes], blocks, wanted, radius)
+        hits, lane = np.bitwise_count(lanes), np.flatnonzero(_bits_of(lanes).view(np.bool_)) & LANES - 1
+        yield np.repeat(probes[left], hits), np.repeat(LANES * blocks[left], hits) + lane
+
+
+def _varying_bits(values: np.ndarray) -> list[int]:
+    """An even number of bits, among them all in which any two of the values differ."""
+    varying = int(np.bitwise_or.reduce(values ^ values[0]))
+    bits = sorted(range(BITS), key=lambda bit: not varying >> bit & 1)
+    return bits[: varying.bit_count() + varying.bit_count() % 2]
 
 
 def _lanes_within(
-    planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
+    planes: np.ndarray, bits: list[int], probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The comparisons that end with any of their ``lanes`` within the radius, and those lanes.
 
@@ -48,8 +57,8 @@ def _lanes_within(
     head_start = 2**digits - 1 - radius
     counters = [np.full_like(lanes, _ALL_LANES if head_start >> digit & 1 else 0) for digit in range(digits)]
     left = np.arange(len(lanes))
-    for done in range(2, BITS + 1, 2):
-        one, other = (planes[bit][blocks] ^ -(probes >> bit & 1) for bit in (done - 2, done - 1))
+    for done in range(2, len(bits) + 1, 2):
+        one, other = (planes[bit][blocks] ^ -(probes >> bit & 1) for bit in bits[done - 2 : done])
         # A carry-save adder takes two planes and the lowest digit; half adders pass its carry up.
         either = one ^ other
         carry = one & other | either & counters[0]

@@ -23,6 +23,8 @@ from changelake.shipping import ship_package
 SEED = 42
 # The size of a bucket is estimated from one fingerprint in so many. It only decides how evenly work is spread.
 _SAMPLE_STEP = 16
+# The low bits of a tile between two parts of a bucket tell which part a row is from. They are 0 in other tiles.
+_PROBING, _PROBED, _SIDE_BITS = 1, 2, 3
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -87,7 +89,7 @@ def fingerprint_links(prints: DataFrame, radius: int, *, key_bands: int = 2, til
 
     The bits are dealt to ``radius + key_bands`` bands, so two close fingerprints agree on ``key_bands`` of them.
     Each choice of bands gives a bucket, and buckets are searched bit-sliced. A bucket of more than about
-    ``tile_rows`` is split into parts, every two of which meet in a tile of their own. A task returns a
+    ``tile_rows`` is split into parts, and each part and every two parts make a tile. A task returns a
     spanning forest of the links that it finds, never the pairs themselves.
     """
     if radius < 0 or key_bands < 1 or radius + key_bands > BITS:
@@ -103,11 +105,13 @@ def fingerprint_links(prints: DataFrame, radius: int, *, key_bands: int = 2, til
         .where(parts > 2)
     )
     own = F.pmod(F.xxhash64(fingerprint), parts)
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).bitwiseAND(~_SIDE_BITS)
+    side = F.when(own < other, _PROBING).when(own > other, _PROBED).otherwise(0)
     return (
         balanced_join(bucketed, materialize(crowded), ["bucket"], "left")
-        .withColumn("other_part", F.explode_outer(F.array_remove(F.sequence(F.lit(0), parts - 1), own)))
-        .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"), fingerprint)
-        .repartition("tile")
+        .withColumn("other_part", F.explode_outer(F.sequence(F.lit(0), parts - 1)))
+        .select((tile + side).alias("tile"), fingerprint)
+        .repartition(F.col("tile").bitwiseAND(~_SIDE_BITS))
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_spanning_edges, radius=radius), "one bigint, other bigint")
     )
@@ -154,7 +158,10 @@ def _spanning_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
     for tiles, values in _whole_tiles(batches):
         distinct, nodes = np.unique(values, return_inverse=True)
         roots = np.arange(len(distinct))
-        for one, other in close_pairs(values.view(np.uint64), np.searchsorted(tiles, tiles, "right"), radius):
+        partners = tiles + (tiles & _SIDE_BITS > 0)
+        starts = np.maximum(np.searchsorted(tiles, partners), np.arange(1, len(tiles) + 1))
+        ends = np.searchsorted(tiles, partners, "right")
+        for one, other in close_pairs(values.view(np.uint64), starts, ends, radius):
             roots = _unite(roots, nodes[one], nodes[other])
         linked = roots != np.arange(len(distinct))
         yield pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})
@@ -165,7 +172,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     pending = np.empty((2, 0), np.int64)
     for batch in filter(len, batches):
         rows = np.hstack([pending, [column.to_numpy() for column in batch.columns]])
-        last_tile = np.searchsorted(rows[0], rows[0, -1])
+        last_tile = np.searchsorted(rows[0], rows[0, -1] & ~_SIDE_BITS)
         yield rows[:, :last_tile]
         pending = rows[:, last_tile:]
     yield pending

@@ -49,8 +49,9 @@ def test_bit_slices_find_exactly_the_close_pairs(radius):
     values = clustered_values(random.Random(radius), 1700)
     sizes = [1, 2, 61, 64, 1, 1571]
     ends, plain = np.repeat(np.cumsum(sizes), sizes), values.tolist()
-    found = [pair for ones, others in close_pairs(values, ends, radius) for pair in zip(ones.tolist(), others.tolist())]
-    pairs = ((one, other) for one in range(len(plain)) for other in range(one + 1, ends[one]))
+    starts = np.arange(1, len(plain) + 1) + np.resize([0, 0, 70], len(plain))
+    found = [pair for portion in close_pairs(values, starts, ends, radius) for pair in zip(*portion)]
+    pairs = ((one, other) for one in range(len(plain)) for other in range(starts[one], ends[one]))
     assert found == [(one, other) for one, other in pairs if is_close(plain[one], plain[other], radius)]
 
 
