@@ -17,6 +17,7 @@ from changelake.session import materialize, shuffle_partitions
 
 # The totals of all partitions travel in the plan, so their number is bounded; beyond it, partitions grow.
 _MOST_PARTITIONS = 2**18
+_LOPSIDED_FACTOR = 4
 
 
 def assign_shards(
@@ -37,9 +38,8 @@ def assign_shards(
     Sizes alone are range-partitioned, to get each partition's first position and totals. The rows are then
     shuffled once, into those ranges, where running sums plus the totals before give global prefix sums.
 
-    A null text has no bytes and a null order comes first. Ties go by a hash of id and text, so that they can
-    be split over many tasks; only rows equal in both stay in one, and get consecutive slots. Shards stay empty
-    if there are too few documents, or one that is longer than a shard.
+    A null text has no bytes and a null order comes first. Ties go by a hash of id and text, and rows equal in
+    both get consecutive slots. Shards stay empty if there are too few documents, or one that is longer than a shard.
     """
     if shards < 1 or record_overhead < 1:
         raise ValueError("shards and record_overhead must be at least 1")
@@ -51,6 +51,12 @@ def assign_shards(
     )
     sizes = materialize(rows.select("position", "size"))
     ranges = _Ranges.of(sizes, partition_bytes)
+    if ranges.is_lopsided:
+        # Nothing in a flood of equal rows tells where to cut it, so the rows are stored with serial numbers that do.
+        serial = F.array_append("position", F.col("serial"))
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id())).withColumn("position", serial)
+        sizes = materialize(rows.select("position", "size"))
+        ranges = _Ranges.of(sizes, partition_bytes)
     first_numbers = dict(ranges.place(sizes, shards).groupBy("shard").agg(F.min("number")).collect())
     first_number = _look_up([first_numbers.get(shard) for shard in range(shards)], F.col("shard"))
     slotted = ranges.place(rows, shards).withColumn("slot", F.col("number") - first_number)
@@ -73,6 +79,7 @@ class _Ranges:
     cuts: list[list[int | None]]
     bytes_before: list[int]
     rows_before: list[int]
+    is_lopsided: bool
 
     @classmethod
     def of(cls, sizes: DataFrame, partition_bytes: int) -> _Ranges:
@@ -84,16 +91,18 @@ class _Ranges:
             .agg(F.min("position").alias("start"), F.sum("size").alias("bytes"), F.count("*").alias("rows"))
             .collect()
         )
+        most_rows = _LOPSIDED_FACTOR * sum(total.rows for total in totals) / partitions
         return cls(
             [total.start for total in totals[1:]],
             list(accumulate((total.bytes for total in totals), initial=0)),
             list(accumulate((total.rows for total in totals), initial=0)),
+            any(total.rows > most_rows and total.bytes > partition_bytes for total in totals),
         )
 
     def place(self, rows: DataFrame, shards: int) -> DataFrame:
         """Add each row's ``number`` in the whole order, and its ``shard``."""
         part, position = F.col("_slice"), F.col("position")
-        so_far = Window.partitionBy(part).orderBy(position[0], position[1], "size")
+        so_far = Window.partitionBy(part).orderBy(position[0], position, "size")
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         middle = _look_up(self.bytes_before, part) + F.sum("size").over(so_far) - F.col("size") / 2
         shard = F.least(F.floor(middle * shards / max(self.bytes_before[-1], 1)), F.lit(shards - 1))

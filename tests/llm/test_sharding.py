@@ -46,9 +46,11 @@ def test_null_ids_ties_and_repeated_rows_each_get_a_slot(spark):
     assert check_places(assign_shards(table(spark, given[::-1], "doc_id bigint, text string"), 5), 5) == rows
 
 
-def test_copies_that_tie_in_the_order_are_spread_over_all_tasks(spark):
-    assigned = assign_shards(documents(spark, ["copy"] * 2000), 4, order=F.xxhash64("text"))
-    check_places(assigned, 4)
+@pytest.mark.parametrize("ids", [range(2000), [None] * 1500 + [1] * 500], ids=["own_ids", "equal_rows"])
+def test_copies_that_tie_in_the_order_are_spread_over_all_tasks(spark, ids):
+    copies = table(spark, [(doc_id, "copy") for doc_id in ids], "doc_id bigint, text string")
+    assigned = assign_shards(copies, 4, order=F.xxhash64("text"), partition_bytes=4000)
+    assert len(check_places(assigned, 4)) == 2000
     assert max(Counter(assigned.select(F.spark_partition_id(), "slot").toArrow()[0].to_pylist()).values()) < 500
 
 
