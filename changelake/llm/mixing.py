@@ -54,6 +54,7 @@ def mix_sources(
 
     Keys are hashes of ``seed``, ``doc_id`` and size, so reruns and retried tasks agree. Texts are not
     shuffled, and no source is sorted in one task: sums per bin of keys find the one bin to sort.
+    Only the table of targets, with one row per source, is ordered as a whole.
 
     A null source is a source. A source without a positive weight, or without any size, gives nothing; a weight
     listed twice adds up. A null or negative size is 0. A null quality is 1, and one that isn't positive comes

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changelake.llm import decontamination, language, licenses, lm_scoring, mixing, quality, sharding, simhash
+from changelake.llm.__main__ import QUERIES
 from changelake.llm.queries import URL_RULES
 from changelake.llm.secret_scans import learn_formats, matched_credentials, scan_secrets
 from changelake.llm.url_filters import filter_urls
-from tests.llm.corpora import ODD_TEXTS, table, with_clashes
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, table, with_clashes
 
+SCHEMAS = {
+    "documents": DOCUMENTS,
+    "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
+}
 ODD_ROWS = [
     (None, None, None, None),
     (None, "no id at all", "en", "web"),
@@ -23,7 +30,7 @@ ODD_ROWS = [
 
 
 def _items(docs):
-    return table(docs.sparkSession, [(1, "no id"), (None, None)], "item_id bigint, text string")
+    return table(docs.sparkSession, [(1, "no id"), (None, None)], SCHEMAS["benchmark"])
 
 
 def _as_pages(docs):
@@ -66,6 +73,19 @@ def test_every_row_gets_a_result_and_other_columns_pass(spark, name):
     assert (empty.collect(), empty.dtypes) == ([], result.dtypes)
 
 
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_corpus")
+    for name, schema in SCHEMAS.items():
+        with_clashes(table(spark, [], schema), "score", "size").write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=[*QUERIES, "pipeline"])
+def test_a_folder_of_empty_tables_gives_no_rows(spark, empty_folder, query):
+    assert query(spark, empty_folder).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_return_rows_of_their_input_unchanged(spark, tmp_path, name, stage):
     clashes = ("score", "lang_pred", "fingerprint", "content", "contaminated", "copies", "epoch", "target")

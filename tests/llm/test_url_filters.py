@@ -86,4 +86,5 @@ def test_pointing_at_blocked_hosts_blocks_but_being_pointed_at_does_not(spark):
     pages = [(None, f"http://{host}/", "".join(f'<a href="http://{to}/">' for to in links[host])) for host in links]
     rules = table(spark, [("bad.test", "/", "block"), ("good.test", "/", "allow")], RULES)
     found = filter_urls(table(spark, pages, PAGES), rules).collect()
-    assert {row.host for row in found if row.verdict == "block"} == {"bad.test", "farm.test", "feeder.test", "tout.test"}
+    blocked = {row.host for row in found if row.verdict == "block"}
+    assert blocked == {"bad.test", "farm.test", "feeder.test", "tout.test"}
