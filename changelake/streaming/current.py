@@ -64,18 +64,21 @@ def track_revenue(
     totals.prepare(_REVENUE)
     orders.table.prepare(changes.schema)
 
+    def add_up(before: DataFrame, after: DataFrame) -> DataFrame:
+        # A group emptied by this batch stays until the next, so that the mark is never lost.
+        return (
+            union_all([live_revenue(warehouse, name), _contribution(before, -1), _contribution(after, 1)])
+            .groupBy("order_day", "status")
+            .agg(F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue"))
+        )
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        before, after = orders.before_and_after(materialize(orders.last_of(batch)))
-        if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
-            # A group emptied by this batch stays until the next, so that the mark is never lost.
-            parts = [live_revenue(warehouse, name), _contribution(before, -1), _contribution(after, 1)]
-            summed = (
-                union_all(parts)
-                .groupBy("order_day", "status")
-                .agg(F.sum("order_count").alias("order_count"), money_total("revenue").alias("revenue"))
-            )
-            totals.rewrite(summed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        orders.store(after)
+        newest = materialize(orders.last_of(batch))
+        with totals.writing(), orders.table.writing():
+            before, after = orders.before_and_after(newest)
+            if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
+                totals.rewrite(add_up(before, after).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            orders.store(after)
 
     return start(changes, write, totals, every, cache=False)
 
