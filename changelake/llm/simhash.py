@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -23,6 +24,8 @@ from changelake.shipping import ship_package
 SEED = 42
 # The size of a bucket is estimated from one fingerprint in so many. It only decides how evenly work is spread.
 _SAMPLE_STEP = 16
+# Shuffling and sorting a fingerprint costs about as much as searching a bucket of this many for its neighbours.
+_SHUFFLE_COST = 2000
 # The low bits of a tile between two parts of a bucket tell which part a row is from. They are 0 in other tiles.
 _PROBING, _PROBED, _SIDE_BITS = 1, 2, 3
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -117,10 +120,24 @@ def fingerprint_links(prints: DataFrame, radius: int, *, key_bands: int = 2, til
     )
 
 
+def cheapest_key_bands(fingerprints: int, radius: int) -> int:
+    """The ``key_bands`` with which ``fingerprint_links`` does least work. Every choice finds the same groups.
+
+    More bands send each fingerprint to more buckets, but put far fewer unrelated ones beside it there.
+    """
+
+    def work(key_bands: int) -> float:
+        bands = radius + key_bands
+        return math.comb(bands, key_bands) * (_SHUFFLE_COST + fingerprints / 2 ** (BITS * key_bands / bands))
+
+    return min((2, 3, 4), key=work) if radius > 0 else 2
+
+
 def _with_group_minimum(prints: DataFrame, value: Column, radius: int, tile_rows: int) -> DataFrame:
     """Add ``lowest``: the least ``value`` among all rows whose fingerprints are connected to the row's."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("lowest"), F.count("*").alias("rows")))
-    roots = component_roots(fingerprint_links(distinct, radius, tile_rows=tile_rows))
+    key_bands = cheapest_key_bands(distinct.count(), radius)
+    roots = component_roots(fingerprint_links(distinct, radius, key_bands=key_bands, tile_rows=tile_rows))
     rooted = balanced_join(distinct, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("lowest").alias("lowest"), F.sum("rows").alias("rows"))

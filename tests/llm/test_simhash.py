@@ -11,7 +11,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from changelake.llm.bit_slices import close_pairs
-from changelake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, with_fingerprint
+from changelake.llm.simhash import (
+    cheapest_key_bands,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    with_fingerprint,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, spaced_words, table
 
 
@@ -55,15 +61,20 @@ def test_bit_slices_find_exactly_the_close_pairs(radius):
     assert found == [(one, other) for one, other in pairs if is_close(plain[one], plain[other], radius)]
 
 
-@pytest.mark.parametrize("tile_rows", [8192, 24])
-def test_links_connect_what_all_pairs_would_also_in_split_buckets(spark, configure, tile_rows):
+@pytest.mark.parametrize(("key_bands", "tile_rows"), [(2, 8192), (2, 24), (3, 24), (4, 8192)])
+def test_links_connect_what_all_pairs_would_also_in_split_buckets(spark, configure, key_bands, tile_rows):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     values = np.unique(clustered_values(random.Random(6), 900)).view(np.int64).tolist()
-    links = fingerprint_links(table(spark, list(zip(values)), "fingerprint bigint"), 4, tile_rows=tile_rows)
+    prints = table(spark, list(zip(values)), "fingerprint bigint")
+    links = fingerprint_links(prints, 4, key_bands=key_bands, tile_rows=tile_rows)
     expected = lowest_reachable(values, (pair for pair in combinations(values, 2) if is_close(*pair)))
     assert lowest_reachable(values, links.collect()) == expected
 
 
+def test_bucket_keys_grow_with_the_corpus():
+    assert [cheapest_key_bands(count, 4) for count in (0, 10**9, 10**10, 10**11, 10**12)] == [2, 2, 3, 3, 4]
+
+
 def test_groups_follow_chains_of_small_edits(spark):
     chance, texts = random.Random(7), list(ODD_TEXTS)
     for _ in range(12):
