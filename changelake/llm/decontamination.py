@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -16,6 +16,7 @@ from changelake.functions.values import fingerprint
 from changelake.llm import varints
 from changelake.llm.columns import packed, quoted, unpacked
 from changelake.llm.texts import ALPHANUMERIC, Columns, Pieces, Texts, utf8_bytes, with_text_columns
+from changelake.llm.window_sieve import WindowSieve
 from changelake.operators.keyed import balanced_join, union_all
 from changelake.session import materialize
 
@@ -34,6 +35,7 @@ def find_contamination(
     text: str = "text",
     item_texts: Sequence[str] = ("text",),
     automaton_bytes: int = 2 * 1024 * 1024,
+    sieve_bytes: int = 64 * 1024 * 1024,
 ) -> DataFrame:
     """Add to each document the passages that it shares with the items of ``benchmark``.
 
@@ -47,18 +49,23 @@ def find_contamination(
 
     One broadcast automaton scans each text once, without a shuffle. It is built from at most
     ``automaton_bytes`` of benchmark text (or one longer item), and takes some 200 times that in a worker.
-    A larger benchmark gives the same result with one scan per share.
+    A larger benchmark gives the same result for one more pass over the corpus: a Bloom filter of
+    ``sieve_bytes`` picks the texts that may hold any further item, and only those meet the further automata.
+    It picks few others while it is about as large as the benchmark's text.
 
     A null or empty text has no words, on either side. An item without an id hits words but isn't listed,
     and items with one id are one item. Repeated rows get equal results.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    rows = packed(docs, text=quoted(text))
-    shares = _shares(benchmark, item_texts, automaton_bytes)
+    if window < 1 or sieve_bytes < 1:
+        raise ValueError("window and sieve_bytes must be at least 1")
+    rows, items = packed(docs, text=quoted(text)), _items(benchmark, item_texts)
+    shares, sieve = _shares(items, automaton_bytes), WindowSieve(window, sieve_bytes)
     hits = _scan(rows, next(shares), window)
-    further = [materialize(_by_content(_scan(rows.select("text"), share, window))) for share in shares]
-    if further:
+    for share in shares:
+        sieve.add(Texts.of([item for _, item in share]))
+    if not sieve.is_empty:
+        suspects, others = materialize(_suspects(rows, sieve)), islice(_shares(items, automaton_bytes), 1, None)
+        further = [materialize(_by_content(_scan(suspects, share, window))) for share in others]
         hits = _with_further_hits(hits, union_all(further))
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
@@ -131,10 +138,15 @@ def _spans(words: Pieces, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), spans)
 
 
-def _shares(benchmark: DataFrame, item_texts: Sequence[str], most_bytes: int) -> Iterator[list[Item]]:
-    """The items in lists of at most ``most_bytes``, fetched one partition at a time. There is always a first."""
+def _items(benchmark: DataFrame, item_texts: Sequence[str]) -> DataFrame:
+    """All item texts in a fixed order. The shortest, which many texts hold, come first and so stay out of the sieve."""
     texts = F.explode(F.array(*[utf8_bytes(quoted(name)) for name in item_texts]))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).where(F.length("text") > 0)
+    return items.orderBy(F.length("text"), "text", "item_id")
+
+
+def _shares(items: DataFrame, most_bytes: int) -> Iterator[list[Item]]:
+    """The items in lists of at most ``most_bytes``, fetched one partition at a time. There is always a first."""
     share, size = [], 0
     for item_id, text in items.toLocalIterator():
         if share and size + len(text) > most_bytes:
@@ -150,6 +162,13 @@ def _scan(rows: DataFrame, items: Sequence[Item], window: int) -> DataFrame:
     return with_text_columns(rows, "text", _HITS, lambda texts: automaton.value.scan(texts))
 
 
+def _suspects(rows: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """The distinct texts that pass the sieve."""
+    shared = rows.sparkSession.sparkContext.broadcast(sieve)
+    sifted = with_text_columns(rows, "text", "passes boolean", lambda texts: {"passes": shared.value.passes(texts)})
+    return sifted.where("passes").select("text").distinct()
+
+
 def _by_content(hits: DataFrame) -> DataFrame:
     """The hits of each distinct text that has any."""
     found = hits.where(F.size("spans") > 0)

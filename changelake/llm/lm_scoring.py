@@ -82,9 +82,7 @@ class _Tokens:
         hashes, sizes = [], []
         for _, texts in chunks(docs["text"].combine_chunks()):
             words = texts.lower().runs(NON_SPACE)
-            indices, distinct = words.encoded()
-            hashed = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
-            hashes.append(np.insert(hashed[indices], words.bounds[1:], _END))
+            hashes.append(np.insert(words.hashed(), words.bounds[1:], _END))
             sizes.append(words.per_text + 1)
         self.hashes, self.sizes = np.concatenate(hashes), np.concatenate(sizes)
         self.bounds = offsets_of(self.sizes)

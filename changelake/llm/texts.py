@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from changelake.llm.columns import other_names, quoted
 from changelake.shipping import ship_package
@@ -136,6 +137,11 @@ class Pieces:
         encoded = self.contents().dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy(zero_copy_only=False)
 
+    def hashed(self) -> np.ndarray:
+        """Each piece's XXH64."""
+        indices, distinct = self.encoded()
+        return np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[indices]
+
     def numbered(self, vocabulary: Mapping[bytes, int]) -> np.ndarray:
         """Each piece's number in ``vocabulary``; 0 if it has none."""
         indices, distinct = self.encoded()

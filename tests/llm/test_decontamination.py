@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from changelake.llm.decontamination import find_contamination
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, word_matches
@@ -32,8 +33,8 @@ def results(found):
     return [(row.n_words, row.n_hit, row.item_ids, row.spans, row.contaminated) for row in by_id(found)]
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**20, 2500])
-def test_planted_passages_are_found_through_case_and_punctuation(spark, automaton_bytes):
+@pytest.mark.parametrize("limits", [{}, {"automaton_bytes": 2500}, {"automaton_bytes": 1500, "sieve_bytes": 1}])
+def test_planted_passages_are_found_through_case_and_punctuation(spark, limits):
     chance = random.Random(1)
     items = [(number, prose(chance, chance.choice([2, 12, 13, 14, 60]), "es")) for number in range(25)]
     items += [(None, prose(chance, 20)), (3, prose(chance, 15)), (30, None), (31, "?!"), items[5], (32, items[6][1])]
@@ -42,11 +43,27 @@ def test_planted_passages_are_found_through_case_and_punctuation(spark, automato
     for _ in range(60):
         quotes = [" ;\n".join((text or "").split()[chance.choice([0, 0, 2]) :]) for _, text in chance.sample(items, 3)]
         texts.append(" ".join([prose(chance, chance.choice([0, 5, 900])), quotes[0].replace("o", "O"), *quotes[1:]]))
-    found = find_contamination(documents(spark, texts), table(spark, items, ITEMS), automaton_bytes=automaton_bytes)
+    found = find_contamination(documents(spark, texts), table(spark, items, ITEMS), **limits)
     assert results(found) == [brute_force(text, items, 13) for text in texts]
     assert {row.contaminated for row in found.where("n_hit > 0").collect()} == {True, False}
 
 
+def test_a_benchmark_of_many_automata_takes_two_passes_over_the_corpus(spark):
+    chance, reads = random.Random(31), spark.sparkContext.accumulator(0)
+    items = [(number, prose(chance, 20)) for number in range(6)]
+    texts = [*(prose(chance, 50) for _ in range(20)), *(f"{text} {items[0][1]}" for _, text in items)]
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, texts).withColumn("text", F.explode(F.array(counted("text"))))
+    found = find_contamination(docs, table(spark, items, ITEMS), automaton_bytes=1, sieve_bytes=4096)
+    assert results(found) == [brute_force(text, items, 13) for text in texts]
+    assert reads.value == 2 * len(texts)
+
+
 def test_dense_overlaps_and_words_that_end_like_others(spark):
     chance = random.Random(2)
     vocabulary = [f"w{number}" for number in range(400)]
