@@ -32,7 +32,7 @@ def insert_outcomes(
     queue = requests.select("request_id", "received_at", *_UNIQUE).distinct()
     for name in _UNIQUE:
         stored = customers.select(name, F.lit(True).alias(f"{name}_stored")).distinct()
-        queue = balanced_join(queue, stored, [name], "left")
+        queue = balanced_join(queue, stored, [name], "left", costly_rows=True)
     queue = materialize(queue)
 
     is_valid = F.col("customer_id").isNotNull() & F.col("email").isNotNull()

@@ -85,7 +85,7 @@ def with_verdict(requests: DataFrame, customers: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        balanced_join(with_order_columns(requests), known, ["customer_id"], "left")
+        balanced_join(with_order_columns(requests), known, ["customer_id"], "left", costly_rows=True)
         .withColumns({"verdict": verdict, "total_amount": amount})
         .drop("is_known", "is_readable")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.session import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING, limit_of, shuffle_partitions
+from changelake.session import BROADCAST_LIMIT_SETTING, HOT_KEY_ROWS_SETTING, limit_of, materialize, shuffle_partitions
 
 _FIELD_BYTES = 16
 # The sample holds about this many rows of the smallest key that is worth splitting.
@@ -41,18 +41,28 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` side that has few rows per key.
 
     The lookup side is measured first and broadcast if it is small. Otherwise both sides are
     shuffled, with the rows of hot keys spread over many tasks and their lookup rows copied to each.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+
+    Finding the hot keys takes a pass over the keys of ``rows``. If they come from a parse or a shuffle,
+    ``costly_rows`` has them stored for that pass, so that they are computed once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    rows = materialize(rows) if costly_rows else rows
     hot_hashes = _hot_key_hashes(rows, keys)
     if not hot_hashes:
         return _join(rows, lookup, keys, how, nulls_match)

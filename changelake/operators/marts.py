@@ -26,7 +26,8 @@ def order_details(orders: DataFrame, customers: DataFrame, items: DataFrame, pro
             F.min_by("product_id", rank).alias("product_id"),
         )
     )
-    lines = balanced_join(lines, products.select("product_id", "product_name", "category"), ["product_id"], "left")
+    catalog = products.select("product_id", "product_name", "category")
+    lines = balanced_join(lines, catalog, ["product_id"], "left", costly_rows=True)
     orders = balanced_join(orders, customers.select("customer_id", "email"), ["customer_id"], "left")
     return orders.join(lines, "order_id", "left").select(
         "order_id",
@@ -76,7 +77,7 @@ def item_prices_as_of(item_messages: DataFrame, product_messages: DataFrame, pro
     priced = greatest_as_of(lines.drop(*ARRIVAL_ORDER), prices, ["product_id"], "created_at", "change")
     exported = products.select("product_id", F.struct("price").alias("export"))
     change, export = F.col("change"), F.col("export")
-    return balanced_join(priced, exported, ["product_id"], "left").select(
+    return balanced_join(priced, exported, ["product_id"], "left", costly_rows=True).select(
         "order_item_id",
         "product_id",
         "created_at",

@@ -61,9 +61,34 @@ def test_a_salted_join_spreads_the_hot_keys(spark, skewed, fullest_task_share):
     assert fullest_task_share(balanced_join(skewed, lookup, ["key"], "left")) < 0.3
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_costly_rows_are_computed_once_for_a_salted_join(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    narrow, lookup = skewed.select("key", "id"), spark.range(1000).selectExpr("id AS key", "id AS label")
+    joined = balanced_join(narrow.mapInArrow(counted, narrow.schema), lookup, ["key"], "left", costly_rows=True)
+    assert_same(joined, narrow.join(lookup, "key", "left"))
+    assert computed.value == ROWS
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
-    "name", ["check_foreign_keys", "consumer_lag", "erase_deleted_customers", "offset_gaps", "status_transitions"]
+    "name",
+    [
+        "check_foreign_keys",
+        "consumer_lag",
+        "erase_deleted_customers",
+        "item_prices_as_of",
+        "offset_gaps",
+        "order_details_wide",
+        "status_transitions",
+        "validated_order_load",
+    ],
 )
 def test_queries_are_right_when_nothing_is_small_enough_to_broadcast(odd, name):
     assert_same(QUERIES[name](odd.spark, odd.folder), run_sql(STATEMENTS[name], odd.folder))
