@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from changelake.llm.bit_slices import BITS, close_pairs
+from changelake.llm.bit_slices import BITS, LANES, close_pairs
 from changelake.llm.columns import packed, quoted, unpacked
 from changelake.llm.texts import NON_SPACE, Texts, offsets_of, with_text_columns
 from changelake.operators.components import component_roots
@@ -93,7 +93,8 @@ def fingerprint_links(prints: DataFrame, radius: int, *, key_bands: int = 2, til
     The bits are dealt to ``radius + key_bands`` bands, so two close fingerprints agree on ``key_bands`` of them.
     Each choice of bands gives a bucket, and buckets are searched bit-sliced. A bucket of more than about
     ``tile_rows`` is split into parts, and each part and every two parts make a tile. A task returns a
-    spanning forest of the links that it finds, never the pairs themselves.
+    spanning forest of the links that it finds, never the pairs themselves, and skips most comparisons
+    within a group that it has already connected.
     """
     if radius < 0 or key_bands < 1 or radius + key_bands > BITS:
         raise ValueError(f"a radius of {radius} leaves no {key_bands} bands of {BITS} bits")
@@ -174,16 +175,34 @@ def _spanning_edges(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
     """Link each fingerprint to the lowest one that it reaches within its batch of tiles."""
     for tiles, values in _whole_tiles(batches):
         distinct, nodes = np.unique(values, return_inverse=True)
-        roots = np.arange(len(distinct))
-        partners = tiles + (tiles & _SIDE_BITS > 0)
-        starts = np.maximum(np.searchsorted(tiles, partners), np.arange(1, len(tiles) + 1))
-        ends = np.searchsorted(tiles, partners, "right")
-        for one, other in close_pairs(values.view(np.uint64), starts, ends, radius):
-            roots = _unite(roots, nodes[one], nodes[other])
+        roots = _lowest_reached(tiles, nodes, distinct.view(np.uint64), radius)
         linked = roots != np.arange(len(distinct))
         yield pa.record_batch({"one": distinct[linked], "other": distinct[roots[linked]]})
 
 
+def _lowest_reached(tiles: np.ndarray, nodes: np.ndarray, values: np.ndarray, radius: int) -> np.ndarray:
+    """For each of ``values``, the lowest that it reaches through rows (tile, node) that are sorted by tile.
+
+    Every look orders the tiles by the groups known so far, and each row meets partners on either side of its own
+    group. Two short looks finish the small tiles and connect most of a dense group, which leaves little to the
+    last look, in which each row meets all of them.
+    """
+    roots, partners = np.arange(len(values)), tiles + (tiles & _SIDE_BITS > 0)
+    firsts, ends = np.searchsorted(tiles, partners), np.searchsorted(tiles, partners, "right")
+    starts = np.maximum(firsts, np.arange(1, len(tiles) + 1))
+    for reach in (LANES, 4 * LANES, len(tiles)):
+        if np.array_equal(starts, ends):
+            break
+        nodes = nodes[np.lexsort([roots[nodes], tiles])]
+        groups, own = (rows * len(values) + roots[nodes] for rows in (np.searchsorted(tiles, tiles), firsts))
+        own_starts, own_ends = (np.searchsorted(groups, own, side).clip(starts, ends) for side in ("left", "right"))
+        for first, end in [(starts, own_starts), (own_ends, ends)]:
+            for one, other in close_pairs(values[nodes], first, np.minimum(end, first + reach), radius):
+                roots = _unite(roots, nodes[one], nodes[other])
+        ends = np.where(ends - firsts > reach, ends, starts)
+    return roots
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The two columns of rows sorted by tile, cut only between tiles."""
     pending = np.empty((2, 0), np.int64)

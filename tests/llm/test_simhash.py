@@ -71,6 +71,20 @@ def test_links_connect_what_all_pairs_would_also_in_split_buckets(spark, configu
     assert lowest_reachable(values, links.collect()) == expected
 
 
+@pytest.mark.parametrize("tile_rows", [8192, 400])
+def test_rare_links_between_the_groups_of_one_crowded_bucket_are_found(spark, tile_rows):
+    chance, values = random.Random(32), []
+    # The bits of two bands never change, and each step changes all four others, so just one bucket has the link.
+    for _ in range(1200):
+        step = sum(1 << chance.randrange(band, 60, 6) for band in range(2, 6))
+        values.append(chance.choice(values) ^ step if values and chance.random() < 0.98 else step)
+    values = sorted(set(values))
+    links = fingerprint_links(table(spark, list(zip(values)), "fingerprint bigint"), 4, tile_rows=tile_rows)
+    expected = lowest_reachable(values, (pair for pair in combinations(values, 2) if is_close(*pair)))
+    assert lowest_reachable(values, links.collect()) == expected
+    assert 1 < len(set(expected.values())) < 40
+
+
 def test_bucket_keys_grow_with_the_corpus():
     assert [cheapest_key_bands(count, 4) for count in (0, 10**9, 10**10, 10**11, 10**12)] == [2, 2, 3, 3, 4]
 
