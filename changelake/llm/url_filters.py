@@ -99,15 +99,18 @@ def host_scores(
 
     Hosts travel as 64-bit hashes, and links as lists of about ``links_per_row``, so that a hub is spread over many
     tasks. The lists are partitioned once. Both walks advance together, each step moves only the mass that is
-    still under way, and they stop when all further steps could add no more than ``tolerance`` of their total.
+    still under way, and they stop when all further steps could move no host's score by more than ``tolerance``,
+    however many seeds there are.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping lies between 0 and 1, and tolerance above 0")
     start = materialize(seeds.select("walk", "host").dropna().distinct())
     steps = [start.select("walk", F.xxhash64("host").alias("node"), F.lit(1.0).alias("mass"))]
     started = moving = totals = _mass_per_walk(steps[0])
+    # This much mass under way, in the scores' units, adds at most the tolerance over all further steps.
+    negligible = tolerance * (1 - damping) / damping
     with _link_lists(edges, links_per_row) as (fanouts, lists):
-        while any(mass * damping / (1 - damping) > tolerance * totals[walk] for walk, mass in moving.items()):
+        while any(mass * started[walk] / totals[walk] > negligible for walk, mass in moving.items()):
             steps.append(materialize(_advance(steps[-1], fanouts, lists, damping)))
             moving = _mass_per_walk(steps[-1])
             totals = {walk: total + moving.get(walk, 0.0) for walk, total in totals.items()}

@@ -88,3 +88,15 @@ def test_pointing_at_blocked_hosts_blocks_but_being_pointed_at_does_not(spark):
     found = filter_urls(table(spark, pages, PAGES), rules).collect()
     blocked = {row.host for row in found if row.verdict == "block"}
     assert blocked == {"bad.test", "farm.test", "feeder.test", "tout.test"}
+
+
+def test_unlinked_seeds_leave_the_verdicts_of_a_link_chain_unchanged(spark):
+    chain = ["bad.net", "farm.test", "feeder.test", "tout.test"]
+    pages = [(depth, f"http://{chain[depth]}/", f'<a href="http://{chain[depth - 1]}/">') for depth in (1, 2, 3)]
+    rules = table(spark, [("net", "/", "block")], RULES)
+    for unlinked in (0, 10_000):
+        others = spark.range(unlinked).selectExpr("-id", "concat('http://h', id, '.net/')", "''")
+        found = by_id(filter_urls(table(spark, pages, PAGES).union(others), rules).where("page_id > 0"), "page_id")
+        assert [row.verdict for row in found] == ["block"] * 3
+        scale = (unlinked + 1) / (unlinked + sum(0.85**depth for depth in range(4)))
+        assert [row.distrust for row in found] == pytest.approx([scale * 0.85**depth for depth in (1, 2, 3)])
