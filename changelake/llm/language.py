@@ -89,9 +89,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count n-grams per language in Spark, and make a model of them.
 
-    Priors come from all rows. The n-grams of a language come from about ``texts_per_language`` of its texts, or
-    all if it has no more, chosen by a hash of the text. The model has ``2 ** hash_bits`` buckets per language,
-    or fewer where that would exceed ``MOST_CELLS``.
+    Priors come from all rows. The n-grams of a language come from about ``texts_per_language`` of its distinct
+    texts, or all if it has no more, chosen by a hash of the text. The model has ``2 ** hash_bits`` buckets per
+    language, or fewer where that would exceed ``MOST_CELLS``.
 
     Rows with a null label or a null text teach nothing, and a language needs a text with a letter to be learned.
     The n-grams of copies count once. Without anything to learn from, the model knows no language.
@@ -101,14 +101,16 @@ def learn_languages(
     spark, most_languages = labelled.sparkSession, MOST_CELLS // 2**8 - 1
     ship_package(spark)
     examples = labelled.select(quoted(label).cast("string").alias("label"), quoted(text).alias("text"))
-    sizes = sorted(examples.select("label").dropna().groupBy("label").count().take(most_languages + 1))
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    measures = [F.count("*").alias("rows"), F.count_distinct(text_hash).alias("texts")]
+    sizes = sorted(examples.dropna(subset="label").groupBy("label").agg(*measures).take(most_languages + 1))
     if len(sizes) > most_languages:
         raise ValueError(f"{label} has more than {most_languages} values; is it a language?")
     hasher = NgramHasher(longest_ngram, min(hash_bits, (MOST_CELLS // (len(sizes) + 1)).bit_length() - 1))
-    rates = [(name, number, texts_per_language / size) for number, (name, size) in enumerate(sizes)]
+    rates = [(size.label, number, texts_per_language / max(size.texts, 1)) for number, size in enumerate(sizes)]
     cells = (
         examples.join(F.broadcast(literal_rows(spark, rates, "label string, language bigint, rate double")), "label")
-        .where(F.pmod(F.xxhash64("text"), 2**40) < F.col("rate") * 2**40)
+        .where(F.pmod(text_hash, 2**40) < F.col("rate") * 2**40)
         .select("language", utf8_bytes("text").alias("text"))
         .distinct()
         .mapInArrow(partial(_count_cells, hasher=hasher, languages=len(sizes)), "cell bigint, ngrams bigint")
@@ -119,7 +121,7 @@ def learn_languages(
     counts = np.zeros((len(sizes), 2**hasher.bits), np.float32)
     counts.flat[cells["cell"].to_numpy()] = cells["ngrams"].to_numpy()
     learned = np.flatnonzero(counts.any(axis=1))
-    priors = np.array([sizes[number]["count"] for number in learned], np.float64)
+    priors = np.array([sizes[number].rows for number in learned], np.float64)
     names = tuple(sizes[number].label for number in learned)
     log_priors = np.log([*(1 - _UNLEARNED_PRIOR) * priors / priors.sum(), _UNLEARNED_PRIOR])
     return LanguageModel(hasher, names, log_priors, _log_probabilities(counts[learned]))

@@ -94,3 +94,13 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_examples_nothing_is_determined(spark):
     assert identify_language(documents(spark, ["text"]), learn_languages(table(spark, []))).first()[-2:] == ("und", 0)
+
+
+def test_copies_and_null_texts_do_not_thin_the_sample(spark, examples, model):
+    for text in (examples[0][1], None):
+        flood = table(spark, [(0, text, examples[0][2], "web")]).crossJoin(spark.range(20_000)).drop("id")
+        flooded = learn_languages(table(spark, examples).union(flood), hash_bits=20, texts_per_language=len(examples))
+        assert np.array_equal(flooded.log_probabilities, model.log_probabilities)
+        rows = Counter(name for _, _, name, _ in examples) + Counter({examples[0][2]: 20_000})
+        shares = [0.99 * rows[name] / rows.total() for name in model.languages]
+        assert np.exp(flooded.log_priors[:-1]) == pytest.approx(shares)
