@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -38,9 +38,20 @@ PATTERNS = (
 LEARNED = "learned"
 MOST_FORMATS = 256
 
-# What candidates are made of: the alphabets of base 64 and all smaller encodings.
-_TOKEN_CHARACTERS = "[A-Za-z0-9+/_-]"
+# What candidates are made of: the alphabets of base 64 and all smaller encodings, with dots and padding.
+_TOKEN_CHARACTERS = "[A-Za-z0-9+/_.=-]"
 _IN_TOKEN = byte_class(_TOKEN_CHARACTERS.encode())
+# '.' and '=' may belong to a credential or stand beside it. So a token is read without its outer punctuation,
+# then from after its first '=', then split at '=', then split at both with and without padding, and last as it stands.
+_READINGS = (
+    "[A-Za-z0-9+/_-](?:[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-])?",
+    "[A-Za-z0-9+/_-](?<==.)(?:[A-Za-z0-9+/_.=-]*[A-Za-z0-9+/_=-])?",
+    "[A-Za-z0-9+/_-](?:[A-Za-z0-9+/_.-]*[A-Za-z0-9+/_-])?",
+    "[A-Za-z0-9+/_-]+(?:=++(?![A-Za-z0-9+/_-]))?",
+    "[A-Za-z0-9+/_-]+",
+    f"{_TOKEN_CHARACTERS}+",
+)
+_READERS = [re.compile(reading.encode()) for reading in _READINGS]
 _LONGEST_EXAMPLE = 512
 # A candidate may be this much less likely per symbol, in nats, than nearly all examples of its format.
 _FIT_MARGIN = 0.25
@@ -84,6 +95,17 @@ class SecretFormats:
                 best, label = likelihood, known.label
         return label, best if label is None else best - self.background.log_likelihood(token)
 
+    def likely_parts(self, token: bytes, min_log_odds: float) -> list[tuple[int, int, str, float]]:
+        """The start, end, label and log odds of each likely reading of the token that overlaps no earlier one."""
+        likely, taken = [], bytearray(len(token))
+        for start, end in _readings(token):
+            if end - start >= self.min_length and 1 not in taken[start:end]:
+                label, odds = self.best(token[start:end])
+                if label is not None and odds >= min_log_odds:
+                    likely.append((start, end, label, odds))
+                    taken[start:end] = [1] * (end - start)
+        return likely
+
 
 def matched_credentials(docs: DataFrame, *, patterns: Sequence[Pattern] = PATTERNS, text: str = "text") -> DataFrame:
     """Every credential that ``patterns`` find in the documents, as a ``value`` with its kind as the ``label``."""
@@ -104,20 +126,21 @@ def learn_formats(
     *,
     patterns: Sequence[Pattern] = PATTERNS,
     text: str = "text",
-    min_length: int = 12,
+    min_length: int = 8,
     examples_per_label: int = 1000,
     significance: float = 0.01,
 ) -> SecretFormats:
     """Infer one automaton per label of ``credentials`` (label, value), and count the background in all ``docs``.
 
-    The examples are the tokens of ``min_length`` to 512 characters within the values. A label's tokens are
-    hashed to ``examples_per_label`` places, and one of each place is collected. Rows with a null teach nothing.
-    Without examples there is no format, and a scan finds what its patterns find.
+    The examples are the tokens within the values, and their parts between '.' and '=', of ``min_length`` to 512
+    characters. A label's examples are hashed to ``examples_per_label`` places, and one of each place is collected.
+    Rows with a null teach nothing. Without examples there is no format, and a scan finds what its patterns find.
 
     The background is a Markov chain over all tokens of the documents that ``patterns`` don't know to be secret.
     """
     ship_package(docs.sparkSession)
-    tokens = F.explode(F.regexp_extract_all("value", F.lit(f"{_TOKEN_CHARACTERS}+"), 0))
+    readings = [F.regexp_extract_all("value", F.lit(reading), 0) for reading in _READINGS]
+    tokens = F.explode(F.array_distinct(F.concat(*readings)))
     sample = (
         credentials.select(F.col("label").cast("string"), tokens.alias("token"))
         .where(F.col("label").isNotNull() & F.length("token").between(min_length, _LONGEST_EXAMPLE))
@@ -144,9 +167,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add the ``secrets`` of each text: their ``kind`` and code points ``start`` up to ``end``, never their value.
 
-    Each pattern gives its leftmost matches that don't overlap. Then every token outside them is scored. One
-    that fits a format and is ``min_log_odds`` nats likelier under it than under the background is a secret
-    of the kind 'learned', with that ``format`` and its ``log_odds``.
+    Each pattern gives its leftmost matches that don't overlap. Then every token is scored, whole and else in
+    its parts between '.' and '='. One that fits a format and is ``min_log_odds`` nats likelier under it than under
+    the background is a secret of the kind 'learned', with that ``format`` and its ``log_odds``, unless matches
+    cover all of it. Where they cover a part, the token is scored whole, and else what they leave of it.
 
     Secrets are sorted by start, then in the order of the patterns. Of formats that tie, the first by label wins.
     A null or empty text has none. Repeated rows get equal results.
@@ -195,24 +219,46 @@ def _matches(texts: Texts, patterns: Sequence[Pattern]) -> list[_Finding]:
     return found
 
 
-def _candidates(texts: Texts, matches: Sequence[_Finding], min_length: int) -> Pieces:
-    """The tokens that are long enough and overlap no match."""
-    runs = texts.runs(_IN_TOKEN)
-    tokens = runs.where(runs.ends - runs.starts >= min_length)
-    begun = np.searchsorted(sorted(match.start for match in matches), tokens.ends)
-    ended = np.searchsorted(sorted(match.end for match in matches), tokens.starts, "right")
-    return tokens.where(begun == ended)
+def _readings(token: bytes) -> Iterable[tuple[int, int]]:
+    """Where in a token a credential may start and end."""
+    if token.isalnum():
+        return [(0, len(token))]
+    return dict.fromkeys(part.span() for reader in _READERS for part in reader.finditer(token))
+
+
+def _candidates(texts: Texts, hidden: np.ndarray, min_length: int) -> Pieces:
+    """The tokens that are long enough without the ``hidden`` bytes."""
+    runs = Texts((np.frombuffer(texts.data, np.uint8) * ~hidden).tobytes(), texts.bounds).runs(_IN_TOKEN)
+    return runs.where(runs.ends - runs.starts >= min_length)
+
+
+def _learned(
+    texts: Texts, matches: Sequence[_Finding], rank: int, formats: SecretFormats, min_log_odds: float
+) -> list[_Finding]:
+    """What the formats add to the matches. A keyword that leads up to a credential is no part of any token."""
+    keywords, covered = np.zeros((2, len(texts.data)), np.bool_)
+    for match in matches:
+        keywords[match.start : texts.data.rfind(match.credential, match.start, match.end)] = True
+        covered[match.start : match.end] = True
+    whole, rests = (_candidates(texts, hidden, formats.min_length) for hidden in (keywords, covered))
+    found = []
+    for tokens in (whole, rests.where(covered[rests.starts - 1] | covered[rests.ends])):
+        indices, distinct = tokens.encoded()
+        parts = [formats.likely_parts(token, min_log_odds) for token in distinct]
+        is_likely = np.array(list(map(bool, parts)), np.bool_)[indices]
+        likely = tokens.where(is_likely)
+        for offset, owner, index in zip(likely.starts, likely.owners, indices[is_likely]):
+            for first, last, label, odds in parts[index]:
+                start, end = offset + first, offset + last
+                if not covered[start:end].all():
+                    covered[start:end] = True
+                    found.append(_Finding(start, rank, end, owner, texts.data[start:end], label, odds))
+    return found
 
 
 def _secrets(texts: Texts, patterns: Sequence[Pattern], formats: SecretFormats, min_log_odds: float) -> Columns:
     found = _matches(texts, patterns)
-    tokens = _candidates(texts, found, formats.min_length)
-    indices, distinct = tokens.encoded()
-    verdicts = [formats.best(token) for token in distinct]
-    is_likely = np.array([label is not None and odds >= min_log_odds for label, odds in verdicts], np.bool_)[indices]
-    likely = tokens.where(is_likely)
-    for start, end, owner, index in zip(likely.starts, likely.ends, likely.owners, indices[is_likely]):
-        found.append(_Finding(start, len(patterns), end, owner, distinct[index], *verdicts[index]))
+    found += _learned(texts, found, len(patterns), formats, min_log_odds)
     found.sort()
     kinds = [*(pattern.kind for pattern in patterns), LEARNED]
     places = texts.code_points(np.array([(finding.start, finding.end) for finding in found], np.int64)).tolist()

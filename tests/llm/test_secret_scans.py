@@ -89,3 +89,29 @@ def test_formats_are_learned_from_what_the_patterns_find(spark):
     docs = documents(spark, texts)
     found = by_id(scan_secrets(docs, learn_formats(matched_credentials(docs), docs)))
     assert list(map(spans, found)) == [[("learned", 4, 28)], *map(pattern_spans, texts[1:])]
+
+
+def learned_values(spark, chance, values, texts):
+    docs = documents(spark, [*texts, *(prose(chance, 300) for _ in range(100))])
+    formats = learn_formats(table(spark, [("key", value) for value in values], CREDENTIALS), docs)
+    found = by_id(scan_secrets(docs, formats))
+    assert not any(row.secrets for row in found[len(texts) :])
+    return [row.text[start:end] for row in found for kind, start, end in spans(row) if kind == "learned"]
+
+
+@pytest.mark.parametrize("shape", ["K#######", "K####.#####.#####", "K####=#####==", "K" + "#" * 20])
+def test_short_dotted_and_padded_credentials_are_found_without_their_surroundings(spark, shape):
+    chance = random.Random(23)
+    # Credentials made up for the test.
+    values = [re.sub("#", lambda _: chance.choice(FORMATS["access"][1]), shape) for _ in range(303)]
+    texts = [f"use {values[0]} here", f"é {values[1]}.", f"setting.name={values[2]}"]
+    assert learned_values(spark, chance, values[3:], texts) == values[:3]
+
+
+def test_tokens_that_a_pattern_covers_in_part_are_scored(spark):
+    chance = random.Random(24)
+    # Credentials made up for the test.
+    values = [f"demo_{chance.randbytes(16).hex()}_{chance.randbytes(3).hex()}" for _ in range(303)]
+    values += [credential(chance, "vendor") for _ in range(301)]
+    texts = [f"use {values[0]} here", f"my_token={values[1]}", credential(chance, "access") + values[-1]]
+    assert learned_values(spark, chance, values[3:-1], texts) == [values[0], values[-1]]
