@@ -1,7 +1,13 @@
-"""The names, notices and short texts of common public licences, as (label, wording)."""
+"""The names, notices and texts of common public licences, as (label, wording)."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
+# A heading or a short sentence tells no licence on its own, so paragraphs are joined up to this many words.
+_CLAUSE_WORDS = 20
+
 NAMES = (
     ("gpl", "GNU General Public License"),
     ("apache", "Apache License"),
@@ -15,6 +21,12 @@ rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
 and this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
@@ -30,9 +42,23 @@ distribution."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -40,6 +66,18 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE_TERMS = """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the
+public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org/>"""
+
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
 
@@ -76,3 +114,42 @@ TEMPLATES = (
     ("cc0", "CC0 1.0 Universal"),
     ("all-rights-reserved", "All rights reserved"),
 )
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Complete licences, with blank lines between paragraphs. The long ones are files named <label>_<version>.txt."""
+    short = {
+        "mit": (_MIT, _MIT_DISCLAIMER),
+        "bsd-2-clause": (_BSD, _BSD_DISCLAIMER),
+        "bsd-3-clause": (_BSD, _BSD_THIRD_CLAUSE, _BSD_DISCLAIMER),
+        "isc": (_ISC, _ISC_DISCLAIMER),
+        "unlicense": (_UNLICENSE, _UNLICENSE_TERMS),
+    }
+    long = sorted(files(__package__).joinpath("license_terms").iterdir(), key=lambda file: file.name)
+    return [
+        *((label, "\n\n".join(paragraphs)) for label, paragraphs in short.items()),
+        *((file.name.partition("_")[0], file.read_text(encoding="utf-8")) for file in long),
+    ]
+
+
+def all_templates() -> list[tuple[str, str]]:
+    """The notices in ``TEMPLATES``, the ``whole_texts``, and each of their clauses.
+
+    The GNU licences share clauses that differ only in the licence's name, so those are listed under each name.
+    """
+    whole, gpl = whole_texts(), _GNU_NAMES["gpl"]
+    clauses = [(label, clause) for label, text in whole for clause in _clauses(text)]
+    shared = [clause for label, clause in clauses if label == "gpl" and gpl in clause]
+    renamed = [(label, clause.replace(gpl, name)) for label, name in _GNU_NAMES.items() for clause in shared]
+    return list(dict.fromkeys([*TEMPLATES, *whole, *clauses, *renamed]))
+
+
+def _clauses(text: str) -> list[str]:
+    clauses, words = [], []
+    for paragraph in re.split(r"\n[\s*]*\n", text):
+        words += paragraph.split()
+        if len(words) >= _CLAUSE_WORDS:
+            clauses.append(words)
+            words = []
+    clauses[-1] += words
+    return list(map(" ".join, clauses))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ def scan_licenses(
     docs: DataFrame,
     *,
     names: Wordings = license_texts.NAMES,
-    templates: Wordings = license_texts.TEMPLATES,
+    templates: Wordings | None = None,
     min_match: int = 3,
     max_gap: int = 20,
     min_coverage: float = 0.8,
@@ -32,6 +33,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences that each document names or quotes. ``names`` and ``templates`` are (label, wording).
 
+    The default templates are the notices, whole texts and single clauses of ``license_texts.all_templates``.
+
     Texts are compared by their words, with A to Z lowered. ``mentions`` lists every place where all the words
     of a name stand in a row. ``spans`` lists the quoted templates: matches of ``min_match`` words or more are
     chained in the template's order, across up to ``max_gap`` changed words, such as a holder's name. A chain
@@ -45,6 +48,7 @@ def scan_licenses(
     """
     if min_match < 2:
         raise ValueError("a match has at least two words")
+    templates = license_texts.all_templates() if templates is None else templates
     scanner = LicenseScanner(names, templates, min_match, max_gap, min_coverage)
     shared = docs.sparkSession.sparkContext.broadcast(scanner)
     return with_text_columns(docs, text, _FINDINGS, lambda texts: shared.value.scan(texts))
@@ -71,6 +75,7 @@ class LicenseScanner:
         self.vocabulary = {word: number for number, word in enumerate(words.encoded()[1], start=1)}
         tokens = words.numbered(self.vocabulary)
         sequences = [tokens[first:end].tolist() for first, end in pairwise(words.bounds)]
+        self.next_words = [[*sequence, None] for sequence in sequences]
         self.sizes = [len(sequence) for sequence in sequences]
         self.lone_words = [sequence[0] for sequence in sequences if len(sequence) == 1]
         self.word_pairs = np.unique(self._pairs(tokens))
@@ -113,8 +118,8 @@ class LicenseScanner:
     def _pairs(self, tokens: np.ndarray) -> np.ndarray:
         return tokens[:-1] * (len(self.vocabulary) + 1) + tokens[1:]
 
-    def _statistics(self, words: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The end word, state and length of the longest match at each word that can be part of a useful one.
+    def _statistics(self, words: Pieces) -> np.ndarray:
+        """The end word, state, length and next token of the longest match at each word that can be in a useful one.
 
         Those are the words that some wording has beside their neighbour. The unknown token 0 parts their runs.
         """
@@ -124,26 +129,41 @@ class LicenseScanner:
         follows[words.bounds] = False
         useful = np.flatnonzero(follows[:-1] | follows[1:] | np.isin(tokens, self.lone_words))
         breaks = np.flatnonzero(~follows[useful])
-        states, lengths = self.automaton.matching_statistics(np.insert(tokens[useful], breaks, 0).tolist())
-        return np.insert(useful + 1, breaks, 0), np.array(states, np.int64), np.array(lengths, np.int64)
+        parted = np.insert(tokens[useful], breaks, 0)
+        states, lengths = self.automaton.matching_statistics(parted.tolist())
+        return np.array([np.insert(useful + 1, breaks, 0), states, lengths, np.append(parted, 0)[1:]], np.int64).T
 
     def _matches(self, words: Pieces) -> set[Chain]:
-        """Every whole wording, and every long match that can't be made longer, at each place that it fits."""
-        ends, states, lengths = self._statistics(words)
-        statistics = np.column_stack([ends, states, lengths])
-        is_maximal = (lengths >= self.min_match) & (np.diff(lengths, append=0) <= 0)
+        """Every whole wording, and every long match at each place where it fits and can't be made longer."""
+        statistics = self._statistics(words)
+        _, states, lengths, _ = statistics.T
         whole = {
             Chain(end, end - size, wording, size, size)
-            for end, state, length in statistics[self.has_ending[states]].tolist()
+            for end, state, length, _ in statistics[self.has_ending[states]].tolist()
             for wording in self.endings[state]
             if (size := self.sizes[wording]) <= length
         }
+        breaking_off = cache(self._breaking_off)
         return whole | {
-            Chain(end, end - length, wording, reached, length)
-            for end, state, length in statistics[is_maximal].tolist()
-            for wording, reached in self.places[state]
+            Chain(end, end - size, wording, reached, size)
+            for end, state, length, following in statistics[lengths >= self.min_match].tolist()
+            for wording, reached, size in breaking_off(state, length, following)
         }
 
+    def _breaking_off(self, state: int, length: int, following: int) -> list[tuple[int, int, int]]:
+        """The places that a match or a long suffix of it fits and ``following`` doesn't continue, and its size there.
+
+        Suffixes count so that a longer match with one wording doesn't hide a shorter one with another.
+        """
+        sizes = {}
+        for suffix in self.automaton.suffix_states(state):
+            if (size := min(length, self.automaton.lengths[suffix])) < self.min_match:
+                break
+            for wording, reached in self.places[suffix]:
+                if self.next_words[wording][reached] != following:
+                    sizes.setdefault((wording, reached), size)
+        return [(*place, size) for place, size in sizes.items()]
+
     def _chained(self, matches: Sequence[Chain]) -> list[Chain]:
         """For each match with one template, by end, the chain that covers most and ends with that match."""
         chains: list[Chain] = []

@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changelake.llm.license_texts import NAMES, TEMPLATES
+from changelake.llm.license_texts import NAMES, TEMPLATES, whole_texts
 from changelake.llm.licenses import scan_licenses
 from changelake.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, word_matches
@@ -81,3 +81,31 @@ def test_plain_and_odd_texts_have_no_licence(spark):
 def test_a_very_long_text_is_scanned_to_its_end(spark):
     text = (longest_template("isc") + " filler" * 200 + "\n") * 1000
     assert len(scan_licenses(documents(spark, [text])).select("spans").first().spans) == 1000
+
+
+def test_a_whole_licence_is_one_span_to_its_last_word(spark):
+    labels, texts = zip(*whole_texts())
+    for label, row in zip(labels, by_id(scan_licenses(documents(spark, texts))), strict=True):
+        assert [span[:3] for span in row.spans] == [(label, 0, row.n_words)]
+
+
+def test_later_clauses_are_found_on_their_own(spark):
+    clauses = {
+        "mit": """The software is provided "as is", without warranty of any kind, express or implied, including but not
+            limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no
+            event shall the authors or copyright holders be liable for any claim, damages or other liability, whether
+            in an action of contract, tort or otherwise, arising from, out of or in connection with the software""",
+        "apache": """Trademarks. This License does not grant permission to use the trade names, trademarks, service
+            marks, or product names of the Licensor, except as required for reasonable and customary use in describing
+            the origin of the Work and reproducing the content of the NOTICE file""",
+        "agpl": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+            even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero
+            General Public License for more details""",
+    }
+    for label, row in zip(clauses, by_id(scan_licenses(documents(spark, clauses.values()))), strict=True):
+        assert [span[:3] for span in row.spans] == [(label, 0, row.n_words)]
+
+
+def test_a_match_that_runs_into_the_next_clause_still_counts_for_its_own(spark):
+    text = longest_template("mit").replace("any person", "anyone") + " The software is provided"
+    assert [span.label for span in scan_licenses(documents(spark, [text])).first().spans] == ["mit"]
