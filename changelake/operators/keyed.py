@@ -78,7 +78,7 @@ def balanced_join(
 
 
 def absent_from(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``new``, unique by ``keys``, whose key ``stored`` lacks. Nulls equal nulls.
+    """The rows of ``new``, which has few per key, whose key ``stored`` lacks. Nulls equal nulls.
 
     The stored side is first narrowed to the new keys, so a small batch never shuffles a large table.
     """
@@ -86,6 +86,20 @@ def absent_from(new: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return _join(new, present.distinct(), keys, "left_anti", nulls_match=True)
 
 
+def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the copies of hot keys dropped where they lie, so that a shuffle can't pile them up in one task.
+
+    Other copies stay, and their rows are not shuffled. Materialize ``rows`` first if it is costly to compute.
+    """
+    is_hot = has_hot_key(rows, keys)
+    return union_all([rows.where(~is_hot), rows.where(is_hot).distinct()])
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is among the few that would crowd a task. Finding them takes a pass over ``rows``."""
+    return F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured now, stay within the session's broadcast limit."""
     row_bytes = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")

@@ -62,6 +62,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The size that the session aims at for one task's share of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def limit_of(spark: SparkSession, setting: str) -> int:
     """The value of one of this library's settings in the session."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

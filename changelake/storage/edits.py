@@ -13,6 +13,7 @@ from changelake.functions.values import is_true
 from changelake.operators.keyed import absent_from, balanced_join, union_all
 from changelake.operators.reports import literal_rows
 from changelake.session import materialize
+from changelake.storage.distinct import Distinct
 from changelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -26,17 +27,18 @@ class Removal:
     kept: int
 
 
-def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str], distinct: Distinct | None = None) -> int:
     """Append the ``rows``, unique by ``keys``, that the table lacks. Repeating it adds nothing.
 
     Equal keys must agree in the time or id that the table is partitioned by, which narrows the search.
+    With ``distinct``, a row may come several times and is stored once.
     """
     with table.writing():
         table.prepare(rows.schema)
         if not table.is_empty():
             rows = materialize(rows)
             rows = absent_from(rows, table.rows_near(rows), keys)
-        return table.append(rows)
+        return table.append(rows, distinct)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:

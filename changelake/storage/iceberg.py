@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.storage.distinct import Distinct
 from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
 
 _PROPERTIES = {"write.format.default": "parquet", "write.parquet.compression-codec": "snappy"}
@@ -48,7 +49,8 @@ class IcebergTable(Table):
         ranges = [f"{time} >= timestamp_seconds({at}) AND {time} < timestamp_seconds({at} + 86400)" for at in starts]
         return F.expr(" OR ".join(ranges + [f"{time} IS NULL"] * (None in partitions)))
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, distinct: Distinct | None = None) -> int:
+        rows = rows.distinct() if distinct else rows
         return counted(self._aligned(rows), lambda data: data.writeTo(self.name).append())
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:

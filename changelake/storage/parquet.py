@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from changelake.session import shuffle_partitions
 from changelake.storage import folders
+from changelake.storage.distinct import Distinct
 from changelake.storage.layouts import LAYOUTS, Layout
 from changelake.storage.leases import Lease, leased
 from changelake.storage.table import Partition, Table, counted, quoted, sql_properties, sql_text
@@ -76,9 +77,9 @@ class ParquetTable(Table):
         if self.layout:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, distinct: Distinct | None = None) -> int:
         with self.writing():
-            return counted(self._clustered(self._aligned(rows)), lambda data: self._insert("INTO", data))
+            return counted(self._clustered(self._aligned(rows), distinct), lambda data: self._insert("INTO", data))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:
         with self.writing():
@@ -215,10 +216,12 @@ class ParquetTable(Table):
                 self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {spec} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few files; Spark splits a large partition again."""
+    def _clustered(self, rows: DataFrame, distinct: Distinct | None = None) -> DataFrame:
+        """Bring each partition's rows together for few files; a large partition is split again."""
         if not self.layout:
-            return rows
+            return rows.distinct() if distinct else rows
+        if distinct:
+            return distinct.clustered(rows, self.layout)
         if self.layout.holds_totals:
             # Going by bytes, Spark would have a single task create every partition's file in turn.
             return rows.repartition(shuffle_partitions(self.spark), self.layout.column)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from changelake.functions.times import MICROSECOND
 from changelake.storage import folders
+from changelake.storage.distinct import Distinct
 from changelake.storage.layouts import Layout
 
 # A partition is named by its value as text; None is the partition of null values.
@@ -174,8 +175,8 @@ class Table(ABC):
         """The folder that holds the table's data."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows``; the files that are there stay as they are."""
+    def append(self, rows: DataFrame, distinct: Distinct | None = None) -> int:
+        """Add ``rows``, or just the ``distinct`` ones; the files that are there stay as they are."""
 
     @abstractmethod
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> int:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators.flat_rows import carries, typed_columns, with_sent_fields
-from changelake.operators.keyed import union_all
+from changelake.operators.keyed import union_all, without_hot_copies
 from changelake.schemas import CAPTURED_TABLES, MESSAGE_ID, CapturedTable
 from changelake.session import materialize, side_by_side
 from changelake.sources.topics import TopicSource
+from changelake.storage.distinct import Distinct, total_bytes
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.layouts import BY_ARRIVAL_DAY
 from changelake.storage.warehouse import Warehouse
@@ -38,10 +39,14 @@ def route_topics(
     def bound_for(name: str, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("target") == name).select(*columns[name], *_POSITION)
 
+    def insert(name: str, messages: DataFrame, sizes: Sequence[Row]) -> None:
+        distinct = Distinct({day: size for target, day, size in sizes if target == name})
+        insert_if_absent(targets[name], bound_for(name, messages), MESSAGE_ID, distinct)
+
     def write(batch: DataFrame, _: int) -> None:
-        once = materialize(batch.distinct())
-        inserts = [partial(insert_if_absent, targets[name], bound_for(name, once), MESSAGE_ID) for name in targets]
-        side_by_side(warehouse.spark, *inserts)
+        messages = without_hot_copies(materialize(batch), MESSAGE_ID)
+        sizes = _daily_bytes(messages)
+        side_by_side(warehouse.spark, *[partial(insert, name, messages, sizes) for name in targets])
 
     for name, table in targets.items():
         table.prepare(bound_for(name, decoded).schema)
@@ -59,6 +64,12 @@ def routed_messages(warehouse: Warehouse, tables: Sequence[CapturedTable] = CAPT
     )
 
 
+def _daily_bytes(messages: DataFrame) -> list[Row]:
+    """The bytes that each target gets for each arrival day, from one pass."""
+    days = messages.groupBy("target", BY_ARRIVAL_DAY.derive().alias("day")).agg(total_bytes(messages).alias("bytes"))
+    return days.select("target", F.col("day").cast("string"), "bytes").collect()
+
+
 def _decode(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     """Each message's ``target`` and fields, from one parse. Only an unrouted message keeps its bytes."""
     claims = [F.when(carries(table) & F.isnotnull(f"doc.{table.key}"), table.name) for table in tables]
