@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 from changelake.functions.times import utc_day
 from changelake.functions.values import differing_fields, fingerprint, is_true
 from changelake.operators.envelopes import order_changes
-from changelake.operators.keyed import first_per_key, union_all
+from changelake.operators.keyed import first_per_key, has_hot_key, union_all
 from changelake.operators.reports import as_rows
 from changelake.operators.state import is_delete, log_order
 from changelake.operators.timeline import Timeline, previous
 from changelake.schemas import CHANGE_ORDER, CREATE, DELETE, OPERATIONS, ORDER_FIELDS, ORDER_IMAGE, UPDATE
-from changelake.session import materialize
+from changelake.session import materialize, shuffle_partitions
 
 TOTAL_RECORDS = "total_records"
 
@@ -104,15 +104,18 @@ def impossible_sequences(log: DataFrame) -> DataFrame:
 
 def lost_updates(messages: DataFrame) -> DataFrame:
     """The updates whose before image differs from the after image of their order's previous change."""
+    before, earlier = F.col("before"), F.col("earlier")
     changes = order_changes(messages, before=ORDER_IMAGE).select(
-        fingerprint(F.col("msg_value")).alias("digest"), "order_id", "operation", "before", "after", *CHANGE_ORDER
+        fingerprint(F.col("msg_value")).alias("digest"),
+        "order_id",
+        F.when(F.col("operation") == UPDATE, before.dropFields("order_id")).alias("before"),
+        F.col("after").dropFields("order_id").alias("after"),
+        *CHANGE_ORDER,
     )
-    sent_once = materialize(first_per_key(changes, ["digest"], ["msg_partition", "msg_offset"]).drop("digest"))
-    before, earlier = F.col("before"), F.col("earlier")
+    last_change = previous(F.struct("msg_partition", "msg_offset", "after"))
     return (
-        Timeline.of(sent_once, ["order_id"], CHANGE_ORDER)
-        .scan(earlier=previous(F.struct("msg_partition", "msg_offset", "after")))
-        .rows.where((F.col("operation") == UPDATE) & before.isNotNull() & earlier["after"].isNotNull())
+        union_all(history.scan(earlier=last_change).rows for history in _histories(materialize(changes)))
+        .where(before.isNotNull() & earlier["after"].isNotNull())
         .select(
             "msg_partition",
             "msg_offset",
@@ -125,6 +128,26 @@ def lost_updates(messages: DataFrame) -> DataFrame:
     )
 
 
+def _histories(changes: DataFrame) -> list[Timeline]:
+    """Each payload's first delivery, in one timeline of the ordinary orders and one of the hot ones.
+
+    Equal payloads name the same order, so one shuffle by order serves to drop the repeats and to order the rest.
+    A hot order would crowd its task, so its repeats are dropped across all tasks before it is cut into slices.
+    """
+
+    def sent_once(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["order_id", "digest"], ["msg_partition", "msg_offset"]).drop("digest")
+
+    is_hot, tasks = has_hot_key(changes, ["order_id"]), shuffle_partitions(changes.sparkSession)
+    # A task that does both holds two sorts, so it gets half as many rows.
+    ordinary = sent_once(changes.where(~is_hot).repartition(2 * tasks, "order_id"))
+    hot = materialize(sent_once(changes.where(is_hot)))
+    return [
+        Timeline(ordinary, ("order_id",), CHANGE_ORDER, has_cuts=False),
+        Timeline.of(hot, ["order_id"], CHANGE_ORDER).spread_over(tasks),
+    ]
+
+
 def column_statistics(rows: DataFrame) -> DataFrame:
     """One row per column of any stored table: nulls, exact distinct values, and range or greatest length.
 

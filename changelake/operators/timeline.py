@@ -83,6 +83,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -108,11 +109,17 @@ class Timeline:
         """Keep the rows that meet ``condition``; later scans see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def spread_over(self, tasks: int) -> Timeline:
+        """Have scans use so many tasks. Going by compressed bytes, Spark may merge the slices of very similar rows."""
+        return replace(self, tasks=tasks)
+
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per named scan."""
         # With _is_cut among the window's keys, the summaries of a later scan don't sort the other keys' rows.
-        window = Window.partitionBy(*self.keys, *(_SLICE_COLUMNS if self.has_cuts else ())).orderBy(*self.order)
-        scanned = self.sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
+        groups = (*self.keys, *(_SLICE_COLUMNS if self.has_cuts else ()))
+        window = Window.partitionBy(*groups).orderBy(*self.order)
+        dealt = self.sliced.repartition(self.tasks, *groups) if self.tasks else self.sliced
+        scanned = dealt.withColumns({name: scan.inside(window) for name, scan in scans.items()})
         carried = dict.fromkeys(scans, F.lit(None))
         if self.has_cuts:
             # One row per slice, and the capped sample allows at most 2 * _MOST_SLICES cuts.

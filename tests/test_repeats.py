@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from changelake.functions.times import DAY
 from changelake.operators.keyed import without_hot_copies
+from changelake.operators.quality import lost_updates
+from changelake.schemas import MESSAGE
 from changelake.session import HOT_KEY_ROWS_SETTING
 from changelake.storage.distinct import Distinct, total_bytes
 from changelake.storage.layouts import BY_EVENT_DAY, BY_ORDER_BLOCK
 from changelake.streaming import router
-from tests.builders import NOON, data_files, message_rows
+from tests.builders import NOON, change, data_files, frame, message_rows
 from tests.compare import assert_same, rows
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -115,3 +117,47 @@ def test_routing_drops_only_messages_that_are_equal(inbox, warehouse):
         (4, "unrouted", None, False),
         (5, "orders", 3, True),
     ]
+
+
+def update(order_id, at, was, now):
+    return change(order_id, at=at, status=now) | {"before": {"order_id": order_id, "status": was}}
+
+
+def test_the_search_for_lost_updates_shuffles_a_change_once(spark, shuffled_rows, configure):
+    configure(HOT_KEY_ROWS_SETTING, "10000")
+    sent = frame(spark, MESSAGE, message_rows(update(n % 250, n, "a", "b") for n in range(1000)))
+    found = []
+    assert 1000 <= shuffled_rows(lambda: found.extend(lost_updates(sent).collect())) < 1100
+    assert len(found) == 750
+
+
+@pytest.mark.parametrize("hot_rows", ["16", "10000"], ids=["hot", "ordinary"])
+def test_only_a_payloads_first_delivery_counts_for_lost_updates(spark, configure, hot_rows):
+    configure(HOT_KEY_ROWS_SETTING, hot_rows)
+    values = [
+        update(1, 5, "a", "b"),
+        update(1, 5, "b", "c"),
+        update(1, 5, "a", "b"),
+        update(1, 5, "a", "b") | {"note": "the same fields in other bytes"},
+        change(1, "c", at=None),
+        update(1, 6, "x", "d") | {"op": None},
+        change(1, "d", at=7),
+        update(1, 8, "y", None),
+        {"before": {}, "after": {"order_id": 1, "status": "e"}, "op": "u", "ts_ms": 9},
+        {"before": {"order_id": 1}, "after": {}, "op": "u", "ts_ms": 10},
+        update(1, 11, "f", "g"),
+        update(None, 12, "a", "b"),
+        None,
+        b"",
+    ]
+    found = lost_updates(frame(spark, MESSAGE, message_rows(values) * 3))
+    assert rows(found) == [(0, own, 1, 0, earlier, "status") for own, earlier in [(0, 4), (3, 1), (9, 8), (10, 9)]]
+    assert lost_updates(frame(spark, MESSAGE, [])).isEmpty()
+
+
+def test_the_lost_updates_of_a_hot_order_are_found_in_many_tasks(spark):
+    values = [update(1, None, "a", str(n)) for n in range(2000)]
+    found = lost_updates(frame(spark, MESSAGE, message_rows(values * 2))).withColumn("task", F.spark_partition_id())
+    found = found.toArrow()
+    assert rows(found, "msg_offset", "previous_offset") == [(n + 1, n) for n in range(1999)]
+    assert found["task"].to_pandas().value_counts().max() < 2000 / 3
