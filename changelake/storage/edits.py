stream_drop_redeliveries: drop repeats in the write's own shuffle

Symptom: Streaming 0.02 GB of changes wrote and read 77 MB of shuffle.
Evidence: Every event was shuffled twice: 39 MB for distinct(), then 38 MB to gather its day for the write.
Fix: The shuffle that gathers the days now drops the repeats too, after a flood of one payload is thinned. To size its tasks from one parse, the first batch is checkpointed as later ones already were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 299 -> 339 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 117 -> 151 MB; at 6 GB of input CPU 844 -> 879 s, shuffle 4.61 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.41 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 235 -> 151 MB; with hot keys, at 1 GB of input CPU 315 -> 332 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 117 -> 151 MB.

@@ -27,16 +27,19 @@ class Removal:
     kept: int
 
 
-def insert_if_absent(table: Table, rows: DataFrame, keys: Sequence[str], distinct: Distinct | None = None) -> int:
+def insert_if_absent(
+    table: Table, rows: DataFrame, keys: Sequence[str], distinct: Distinct | None = None, *, materialized: bool = False
+) -> int:
     """Append the ``rows``, unique by ``keys``, that the table lacks. Repeating it adds nothing.
 
     Equal keys must agree in the time or id that the table is partitioned by, which narrows the search.
     With ``distinct``, a row may come several times and is stored once.
+    The search reads ``rows`` several times, so it stores them first unless they are ``materialized`` already.
     """
     with table.writing():
         table.prepare(rows.schema)
         if not table.is_empty():
-            rows = materialize(rows)
+            rows = rows if materialized else materialize(rows)
             rows = absent_from(rows, table.rows_near(rows), keys)
         return table.append(rows, distinct)
 

@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 
 from changelake.functions.values import fingerprint
 from changelake.operators.envelopes import MALFORMED, MISSING_KEY, log_rows, order_changes, quarantine_rows, with_change
+from changelake.operators.keyed import without_hot_copies
 from changelake.schemas import BIGINT, COMMITS, ORDER_IMAGE, TOPIC_PARTITION, extended
-from changelake.session import side_by_side
+from changelake.session import materialize, side_by_side
 from changelake.sources.topics import TopicSource
+from changelake.storage.distinct import Distinct, total_bytes
 from changelake.storage.edits import insert_if_absent
 from changelake.storage.maintenance import compact
 from changelake.storage.parquet import ParquetTable
@@ -160,6 +162,8 @@ def ingest_distinct_events(source: TopicSource, events: Table, every: str | None
     events.prepare(rows.schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        insert_if_absent(events, batch.distinct(), ["digest"])
+        new = without_hot_copies(materialize(batch), ["digest"])
+        sizes = dict(events.per_partition(new, total_bytes(new)).collect())
+        insert_if_absent(events, new, ["digest"], Distinct(sizes), materialized=True)
 
     return start(rows, write, events, every, cache=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from changelake.schemas import MESSAGE
 from changelake.session import HOT_KEY_ROWS_SETTING
 from changelake.storage.distinct import Distinct, total_bytes
 from changelake.storage.layouts import BY_EVENT_DAY, BY_ORDER_BLOCK
-from changelake.streaming import router
-from tests.builders import NOON, change, data_files, frame, message_rows
+from changelake.streaming import change_log, router
+from tests.builders import NOON, NOON_MILLIS, change, data_files, frame, message_rows
 from tests.compare import assert_same, rows
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -161,3 +163,24 @@ def test_the_lost_updates_of_a_hot_order_are_found_in_many_tasks(spark):
     found = found.toArrow()
     assert rows(found, "msg_offset", "previous_offset") == [(n + 1, n) for n in range(1999)]
     assert found["task"].to_pandas().value_counts().max() < 2000 / 3
+
+
+def test_distinct_events_are_shuffled_once_and_get_a_file_per_day(inbox, warehouse, shuffled_rows, configure):
+    configure(HOT_KEY_ROWS_SETTING, "10000")
+    events = warehouse.table("events", BY_EVENT_DAY)
+    values = [change(n, at=n % 2 * NOON_MILLIS) for n in range(1000)]
+    source = inbox.deliver(message_rows(values + values[:20])).source
+    assert 1000 <= shuffled_rows(lambda: change_log.ingest_distinct_events(source, events).awaitTermination()) < 1100
+    assert events.read().count() == 1000
+    assert len(data_files(events.location())) == 2
+
+
+@pytest.mark.parametrize("layout", [BY_EVENT_DAY, None], ids=["days", "flat"])
+def test_only_equal_bytes_are_one_event(inbox, warehouse, layout):
+    events = warehouse.table("events", layout)
+    flooding, timeless = change(1, status="pending"), change(2, at=None, total_amount=-0.0)
+    indented = json.dumps(flooding, indent=1).encode()
+    for batch in ([flooding] * 200 + [timeless], [None, b"", {}], [flooding, indented] * 100 + [timeless, change(3)]):
+        change_log.ingest_distinct_events(inbox.deliver(message_rows(batch) * 2).source, events).awaitTermination()
+    stored = events.read().select("order_id", "status", F.col("total_amount").cast("string"))
+    assert rows(stored) == [(1, "pending", None), (1, "pending", None), (2, None, "0.0"), (3, None, None)]
